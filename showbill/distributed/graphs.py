@@ -1,0 +1,97 @@
+"""Connected components and PageRank as joins and aggregations."""
+
+from __future__ import annotations
+
+from functools import reduce
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from showbill.distributed.joins import skew_join
+from showbill.sources.scratch import materialize
+
+# Steps of a walk that share one query, and so one shuffle of the links.
+_STEPS_PER_QUERY = 5
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """Add `component` to `nodes(node, ...)`: a label shared by exactly the nodes that `edges(a, b)` connect.
+
+    This is randomised contraction (Boegeholz, Brand and Todor, ICDE 2020). Each pass merges every node into
+    the member of its neighbourhood with the least hash. The graph shrinks by a constant share each time,
+    whatever its diameter, and a node of huge degree costs only a partial aggregate.
+    """
+    merges = []
+    edges = materialize(_simple(edges))
+    while not edges.isEmpty():
+        leaders = materialize(_leaders(edges, seed=len(merges)))
+        merges.append(leaders)
+        edges = materialize(_simple(_follow(_follow(edges, "a", leaders), "b", leaders)))
+
+    labelled = nodes.withColumn("component", F.col("node"))
+    if not merges:
+        return labelled
+    # Going from the last and smallest pass backwards joins each large table only once.
+    final = reduce(lambda later, earlier: _follow(earlier, "leader", later), reversed(merges))
+    return _follow(labelled, "component", final)
+
+
+def _simple(edges: DataFrame) -> DataFrame:
+    proper = edges.where(F.col("a") != F.col("b"))
+    return proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+
+def _leaders(edges: DataFrame, seed: int) -> DataFrame:
+    def lot(column: str):
+        return F.xxhash64(F.lit(seed), column)
+
+    luckier = F.when(lot("a") < lot("b"), F.col("a")).otherwise(F.col("b"))
+    ends = edges.select(F.explode(F.array("a", "b")).alias("member"), luckier.alias("leader"))
+    return ends.groupBy("member").agg(F.min_by("leader", lot("leader")).alias("leader"))
+
+
+def _follow(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
+    """Replace the node in a column by its leader, if it has one."""
+    moves = leaders.select(F.col("member").alias(column), F.col("leader").alias("_moved_to"))
+    moved = skew_join(rows, moves, column, "left")
+    return moved.withColumn(column, F.coalesce("_moved_to", column)).drop("_moved_to")
+
+
+def pagerank(nodes: DataFrame, links: DataFrame, iterations: int, damping: float) -> DataFrame:
+    """Add `score` to `nodes(node, ...)`: PageRank after so many iterations from a uniform start.
+
+    `links(source, node, share)` should be a stored table in which each source's shares sum to 1. A node
+    without links shares its score among all nodes.
+
+    Every iteration gives all nodes one equal amount, which depends on a global sum, and waiting for that sum
+    would make each iteration a job of its own. But the update is linear. So a unit from every node is walked
+    along the links with no global step, and the final score is a weighted sum over the steps of that walk.
+    """
+    node_count = nodes.count()
+    if node_count == 0 or iterations == 0:
+        return nodes.withColumn("score", F.lit(1 / max(node_count, 1)))
+    walk = _damped_walk(links, iterations, damping)
+    in_motion = dict(walk.groupBy("step").agg(F.sum("mass")).collect())
+
+    # grants[k] is the equal amount of k iterations ago: whatever then brought the scores' sum back to 1.
+    grants = [1 / node_count]
+    for _ in range(iterations):
+        passed_on = sum(grant * in_motion.get(age + 1, 0.0) for age, grant in enumerate(grants))
+        grants.insert(0, (1 - passed_on) / node_count)
+
+    received = walk.groupBy("node").agg(F.sum(F.col("mass") * F.get(F.lit(grants), "step")).alias("score"))
+    return nodes.join(received, "node", "left").withColumn("score", F.coalesce("score", F.lit(0.0)) + grants[0])
+
+
+def _damped_walk(links: DataFrame, steps: int, damping: float) -> DataFrame:
+    """`(node, step, mass)`: where a unit placed on every node has got to after each step."""
+    stored, pending = [], []
+    leaving = links.withColumn("mass", F.lit(1.0))
+    for step in range(1, steps + 1):
+        arrived = leaving.groupBy("node").agg((F.sum(F.col("mass") * F.col("share")) * damping).alias("mass"))
+        pending.append(arrived.withColumn("step", F.lit(step)))
+        if len(pending) == _STEPS_PER_QUERY or step == steps:
+            stored.append(materialize(reduce(DataFrame.unionByName, pending)))
+            arrived, pending = stored[-1].where(F.col("step") == step), []
+        leaving = skew_join(links, arrived.select(F.col("node").alias("source"), "mass"), "source")
+    return reduce(DataFrame.unionByName, stored)
