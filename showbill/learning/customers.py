@@ -1,0 +1,83 @@
+"""Which customers will come back, and what kinds of customer there are. Only live gigs count."""
+
+from __future__ import annotations
+
+from datetime import date
+
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from showbill.learning.linear import Features, LinearModel, fit_logistic
+from showbill.model import CUSTOMER
+from showbill.operators.customers import visits
+from showbill.operators.schedule import live_gigs
+from showbill.sources.scratch import materialize
+from showbill.sources.tables import Tables
+
+
+def _dated_visits(t: Tables) -> DataFrame:
+    return visits(t, live_gigs(t).select("gigid", F.col("gigdate").cast("date").alias("day")))
+
+
+def customer_histories(t: Tables, cutoff: date) -> DataFrame:
+    """Each customer's record as it stands at the cut-off (`now`) and as it stood a year before (`then`)."""
+
+    def record(as_of: Column) -> Column:
+        age = F.datediff(as_of, "day")
+        seen = age > 0
+        return F.struct(
+            F.count_if(seen).alias("gigs"),
+            F.count_if(age.between(1, 365)).alias("gigs_last_year"),
+            F.count_if(age.between(366, 730)).alias("gigs_year_before"),
+            F.sum(F.when(seen, F.col("spend"))).alias("spend"),
+            F.min(F.when(seen, age)).alias("idle_days"),
+            F.max(F.when(seen, age)).alias("known_days"),
+        )
+
+    past = _dated_visits(t).where(F.col("day") < cutoff)
+    return past.groupBy(*CUSTOMER).agg(record(F.lit(cutoff)).alias("now"), record(F.add_months(F.lit(cutoff), -12)).alias("then"))
+
+
+def _return_features(record: Column) -> Features:
+    counts = ("gigs", "gigs_last_year", "gigs_year_before", "spend", "idle_days", "known_days")
+    return {
+        **{name: F.log1p(record[name]) for name in counts},
+        "idle_years": record["idle_days"] / 365,
+        "came_twice": record["gigs"] > 1,
+    }
+
+
+def fit_returns(histories: DataFrame) -> LinearModel:
+    """Learn from the last full year: who, of the customers known at its start, came during it."""
+    known_then = histories.where(F.col("then.gigs") > 0)
+    return fit_logistic(known_then, _return_features(F.col("then")), F.col("now.gigs") > F.col("then.gigs"))
+
+
+def predict_returns(model: LinearModel, histories: DataFrame) -> DataFrame:
+    """The probability that each customer buys again in the year after the cut-off."""
+    chance = model.probability(_return_features(F.col("now")))
+    return histories.select(*CUSTOMER, F.col("now.gigs").alias("past_gigs"), chance.alias("p_return"))
+
+
+def segment_customers(t: Tables, segments: int = 5, starts: int = 3) -> DataFrame:
+    """Cluster customers by how often, how much and how recently they buy, keeping the best of a few starts."""
+    latest_gig = live_gigs(t).agg(F.max("gigdate").cast("date")).scalar()
+    totals = _dated_visits(t).groupBy(*CUSTOMER).agg(F.count("*").alias("gigs"), F.sum("spend").alias("spend"), F.max("day").alias("day"))
+    customers = materialize(totals.withColumn("idle_days", F.datediff(latest_gig, "day")).drop("day"))
+
+    axes = [F.log1p("gigs"), F.log1p("spend"), F.col("idle_days").cast("double")]
+    means, deviations = customers.agg(F.array(*map(F.avg, axes)), F.array(*map(F.stddev_pop, axes))).first()
+    point = [(axis - mean) / deviation for axis, mean, deviation in zip(axes, means, deviations, strict=True) if deviation]
+    if not point:
+        return customers.withColumn("segment", F.lit(0))
+
+    # Customers with equal figures are one weighted point, so the clustering sees far fewer rows.
+    profiles = materialize(customers.groupBy("gigs", "spend", "idle_days").count())
+    points = profiles.select(array_to_vector(F.array(*point)).alias("features"), "count")
+    models = [KMeans(k=segments, weightCol="count", seed=seed, tol=1e-2).fit(points) for seed in range(starts)]
+    centres = sorted(centre.tolist() for centre in min(models, key=lambda m: m.summary.trainingCost).clusterCenters())
+
+    distances = F.array(*[sum((axis - at) ** 2 for axis, at in zip(point, centre, strict=True)) for centre in centres])
+    return customers.withColumn("segment", (F.array_position(distances, F.array_min(distances)) - 1).cast("int"))
