@@ -10,6 +10,8 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
+from showbill.distributed.joins import shuffle_partitions
+
 
 def best_assignments(offers: DataFrame, keys: Sequence[str], left: str, right: str, gain: str) -> DataFrame:
     """In each group, the offers of greatest total gain that use no `left` or `right` value twice.
@@ -27,7 +29,8 @@ def best_assignments(offers: DataFrame, keys: Sequence[str], left: str, right: s
         gains[row, column] = group[gain].to_numpy()
         return group.filter(cheapest_assignment(-gains)[column] == row)
 
-    return offers.groupBy(*keys).applyInArrow(solve, offers.schema)
+    # The groups are small in bytes but long in work, so adaptive execution must not pack them into one task.
+    return offers.repartition(shuffle_partitions(offers), *keys).groupBy(*keys).applyInArrow(solve, offers.schema)
 
 
 def cheapest_assignment(cost: np.ndarray) -> np.ndarray:

@@ -14,101 +14,81 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
-from showbill.distributed.joins import null_safe_join
+from showbill.distributed.joins import null_safe_join, shuffle_partitions
 from showbill.distributed.measures import Measure, Value
 from showbill.sources.scratch import materialize
 
 # The session setting for the size up to which a group is never worth splitting.
-MIN_SLICE_ROWS = "spark.showbill.minSliceRows"
-DEFAULT_MIN_SLICE_ROWS = 100_000
+MIN_HOT_ROWS = "spark.showbill.minHotRows"
+DEFAULT_MIN_HOT_ROWS = 100_000
 
-# Bounds the hot groups and cut points of one table, and with them all that is collected or broadcast here.
-MAX_SLICES = 8192
+# A hot group holds at least one part in this many of its table, which bounds what a measurement collects.
+MAX_HOT_GROUPS = 8192
 
-_SAMPLES_PER_SLICE = 50
-_FULL_PRECISION = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+# How often a group that is just hot is expected to show up in the measuring sample.
+_SIGHTINGS = 50
 
 
 @dataclass(frozen=True)
 class Groups:
     """The estimated spread of a table's rows over some keys.
 
-    It also serves any rows derived from that table, as long as their groups have not grown.
+    It also serves any rows derived from that table, as long as their groups have not grown much.
     """
 
     keys: tuple[str, ...]
-    table_rows: int
-    slice_rows: int
     hot: Mapping[int, int]
-    """The size of each group that is larger than one slice, by a hash of its keys."""
+    """For each hot group, by a hash of its keys, the number of fair shares that it holds."""
+    table_shares: int = 1
 
     @classmethod
     def of(cls, rows: DataFrame, *keys: str) -> Groups:
         """Measure the groups with one pass over the key columns. Without keys, the table is one group."""
-        conf = rows.sparkSession.conf
-        min_rows = int(conf.get(MIN_SLICE_ROWS, str(DEFAULT_MIN_SLICE_ROWS)))
-        slices = min(4 * int(conf.get("spark.sql.shuffle.partitions")), MAX_SLICES)
-        rate = min(1.0, _SAMPLES_PER_SLICE / min_rows)
+        min_rows = int(rows.sparkSession.conf.get(MIN_HOT_ROWS, str(DEFAULT_MIN_HOT_ROWS)))
+        if _planned_rows(rows) <= min_rows:
+            return cls(keys, {})
+        shares = min(4 * shuffle_partitions(rows), MAX_HOT_GROUPS)
+        rate = min(1.0, _SIGHTINGS / min_rows)
         counts = rows.sample(rate, seed=0).select(_fingerprint(keys).alias("group")).rollup("group").count()
-        largest = counts.orderBy(F.desc("count")).limit(slices + 1).collect()
-        sizes = {group: int(sampled / rate) for group, sampled in largest}
+        sizes = {group: seen / rate for group, seen in counts.orderBy(F.desc("count")).limit(shares + 1).collect()}
         table_rows = sizes.pop(None, 0)
-        slice_rows = max(min_rows, math.ceil(table_rows / slices))
-        return cls(keys, table_rows, slice_rows, {g: size for g, size in sizes.items() if size > slice_rows})
+        share = max(min_rows, table_rows / shares)
+        hot = {group: math.ceil(size / share) for group, size in sizes.items() if size > share}
+        return cls(keys, hot, math.ceil(table_rows / share))
 
     def whole(self) -> Groups:
         """The same table taken as one group."""
-        return replace(self, keys=(), hot={0: self.table_rows} if self.table_rows > self.slice_rows else {})
-
-    def is_hot(self) -> Column:
-        return _fingerprint(self.keys).isin(list(self.hot))
+        return replace(self, keys=(), hot={0: self.table_shares} if self.table_shares > 1 else {})
 
     def join(self, rows: DataFrame, other: DataFrame, how: str = "inner", also: Sequence[str] = ()) -> DataFrame:
         """Join on the keys, and on the columns in `also`. `how` is inner or one of the left joins.
 
-        The rows of a hot group are scattered by a hash of their values, and their partners in `other` are
-        repeated to meet them. A hash, unlike a random salt, sends a recomputed row to the same task. Exact
-        copies stay together, and are left for adaptive execution to split.
+        The rows of a hot group are scattered by a salt, and their partners in `other` are repeated to meet
+        them. The salt is a hash of the row and its input partition. That parts even exact copies, and unlike
+        a random salt it sends a recomputed row to the same task.
         """
         on = [*self.keys, *also]
         if not self.hot:
             return rows.join(other, on, how)
-        ways = F.when(self.is_hot(), math.ceil(4 * max(self.hot.values()) / self.slice_rows)).otherwise(1)
-        scattered = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), ways))
-        repeated = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
+        salts = F.when(self._is_hot(), 4 * max(self.hot.values())).otherwise(1)
+        scattered = rows.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *rows.columns), salts))
+        repeated = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
         return scattered.join(repeated, [*on, "_salt"], how).drop("_salt")
 
     def running(self, rows: DataFrame, order: Sequence[Value], **measures: Measure) -> DataFrame:
         """Add a column for each measure, taken over the rows of a group in ascending `order`."""
-        order = [F.col(column) if isinstance(column, str) else column for column in order]
         if not self.hot:
             return _windowed(rows, self.keys, order, measures)
-        ordinary = _windowed(rows.where(~self.is_hot()), self.keys, order, measures)
-        return ordinary.unionByName(self._running_in_slices(rows.where(self.is_hot()), order, measures))
-
-    def _running_in_slices(self, rows: DataFrame, order: list[Column], measures: dict[str, Measure]) -> DataFrame:
-        """Measure each slice on its own, then correct it with one summary row of each other slice."""
-        # The stored serial lets a cut fall between exact copies, and fall there again if a task is rerun.
-        stored = materialize(
-            rows.withColumns({"_group": _fingerprint(self.keys), "_serial": F.monotonically_increasing_id()})
-        )
-        order = [*order, F.col("_serial")]
-        place = F.struct("_group", *[column.alias(f"by{index}") for index, column in enumerate(order)])
-        sliced = stored.withColumn("_slice", _slice_number(stored, place, self.slice_rows))
-
-        group = ["_group", *self.keys]
-        one_slice = [*group, "_slice"]
-        summaries = sliced.groupBy(one_slice).agg(*[m.summary(place).alias(name) for name, m in measures.items()])
-        slices = Window.partitionBy(group).orderBy("_slice")
-        carried = summaries.select(
-            *one_slice, *[m.carry(F.col(name), slices).alias(f"_carried_{name}") for name, m in measures.items()]
-        )
-        return null_safe_join(_windowed(sliced, one_slice, order, measures), F.broadcast(carried), one_slice).select(
-            *rows.columns,
-            *[m.merge(F.col(name), F.col(f"_carried_{name}")).alias(name) for name, m in measures.items()],
-        )
+        ordinary = _windowed(rows.where(~self._is_hot()), self.keys, order, measures)
+        return ordinary.unionByName(_windowed_in_slices(rows.where(self._is_hot()), self.keys, order, measures))
+
+    def laid_out_in_order(self, rows: DataFrame) -> DataFrame:
+        """Partition by ranges of the keys where no group is hot, so that a window and a sort share a shuffle."""
+        return rows if self.hot else rows.repartitionByRange(*self.keys)
+
+    def _is_hot(self) -> Column:
+        return _fingerprint(self.keys).isin(list(self.hot))
 
 
 def top(rows: DataFrame, keys: Sequence[str], order: Sequence[Value], limit: int, name: str) -> DataFrame:
@@ -120,30 +100,41 @@ def top(rows: DataFrame, keys: Sequence[str], order: Sequence[Value], limit: int
     return numbered.where(F.col(name) <= limit).withColumn(name, F.col(name).cast("long"))
 
 
+def _planned_rows(rows: DataFrame) -> int:
+    """A rough row count from the size that `explain("cost")` shows. It needs no job, and errs upwards after a join."""
+    plan = rows._jdf.queryExecution().optimizedPlan()
+    return int(plan.stats().sizeInBytes()) // max(plan.schema().defaultSize(), 1)
+
+
 def _fingerprint(keys: Sequence[str]) -> Column:
     return F.xxhash64(*keys) if keys else F.lit(0)
 
 
-def _windowed(rows: DataFrame, keys: Sequence[str], order: list[Column], measures: dict[str, Measure]) -> DataFrame:
+def _windowed(rows: DataFrame, keys: Sequence[str], order: Sequence[Value], measures: dict[str, Measure]) -> DataFrame:
     window = Window.partitionBy(*keys).orderBy(*order)
     return rows.withColumns({name: measure.within(window) for name, measure in measures.items()})
 
 
-def _slice_number(stored: DataFrame, place: Column, slice_rows: int) -> Column:
-    """An expression that rises with `place` and steps up about once every `slice_rows` rows."""
-    row_count = stored.count()
-    rows_per_cut = max(slice_rows, row_count / MAX_SLICES)
-    stride = min(_SAMPLES_PER_SLICE, int(rows_per_cut))
-    sample = stored.sample(stride / rows_per_cut, seed=0).select(place.alias("place"))
-    chosen = F.filter(F.sort_array(F.collect_list("place")), lambda _, index: index % stride == stride - 1)
-    # One JSON literal brings the cut points into the plan far faster than a literal for each value.
-    cut_count, as_json = sample.agg(F.size(chosen), F.to_json(chosen, _FULL_PRECISION)).first()
-    cuts = F.sort_array(F.from_json(F.lit(as_json), ArrayType(sample.schema["place"].dataType), _FULL_PRECISION))
-
-    # A binary search for the number of cuts at or below the row's place.
-    steps = F.lit([2**bit for bit in range(cut_count.bit_length(), -1, -1)])
-    return F.aggregate(
-        steps,
-        F.lit(0),
-        lambda passed, step: F.when(F.get(cuts, passed + step - 1) <= place, passed + step).otherwise(passed),
+def _windowed_in_slices(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Value], measures: dict[str, Measure]
+) -> DataFrame:
+    """Cut the sorted rows into even slices, measure each on its own, and correct it with the others' summaries.
+
+    The slices are stored, so that both readings see the same cuts even if tasks are rerun.
+    """
+    lanes = shuffle_partitions(rows)
+    # Breaking ties by input partition lets a cut fall between exact copies.
+    ranged = rows.withColumn("_input", F.spark_partition_id()).repartitionByRange(lanes, *keys, *order, "_input")
+    sliced = materialize(ranged.withColumns({"_group": _fingerprint(keys), "_slice": F.spark_partition_id()}))
+
+    group = ["_group", *keys]
+    piece = [*group, "_slice"]
+    summaries = sliced.groupBy(piece).agg(*[m.summary(F.struct(*order)).alias(name) for name, m in measures.items()])
+    across = Window.partitionBy(group).orderBy("_slice")
+    carried = summaries.select(*piece, *[m.carry(F.col(name), across).alias(f"_{name}_") for name, m in measures.items()])
+
+    within = _windowed(sliced.repartitionById(lanes, "_slice"), piece, order, measures)
+    # There is at most one summary for each hot group and one more for each cut.
+    return null_safe_join(within, F.broadcast(carried), piece).select(
+        *rows.columns, *[m.merge(F.col(name), F.col(f"_{name}_")).alias(name) for name, m in measures.items()]
     )

@@ -11,6 +11,10 @@ BROADCAST_ROWS = 200_000
 _MAX_FAN_OUT_SALTS = 256
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def null_safe_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on equally named columns, with null matching null. `how` is inner or one of the left joins."""
     aliases = {key: f"_other_{key}" for key in keys}
@@ -32,16 +36,14 @@ def skew_join(rows: DataFrame, other: DataFrame, keys: str | Sequence[str], how:
     return null_safe_join(rows, other.dropna(subset=keys), keys, how)
 
 
-def fan_out_join(
-    rows: DataFrame, other: DataFrame, key: str, broadcast_rows: int = BROADCAST_ROWS
-) -> DataFrame:
+def fan_out_join(rows: DataFrame, other: DataFrame, key: str, broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
     """An inner join on a key with few values, each with many rows on both sides.
 
     The output dwarfs the input, so Spark's own choices, which go by input size, would leave it to a few
     tasks. `rows` is dealt evenly over the cluster instead. `other` is broadcast if a count proves it small,
     and is otherwise repeated to meet a salt.
     """
-    lanes = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    lanes = shuffle_partitions(rows)
     if other.count() <= broadcast_rows:
         return rows.repartition(lanes, *rows.columns).join(F.broadcast(other), key)
     salts = min(lanes, _MAX_FAN_OUT_SALTS)

@@ -1,4 +1,4 @@
-"""Connected components and PageRank as joins and aggregations."""
+"""PageRank as joins and aggregations."""
 
 from __future__ import annotations
 
@@ -14,49 +14,6 @@ from showbill.sources.scratch import materialize
 _STEPS_PER_QUERY = 5
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """Add `component` to `nodes(node, ...)`: a label shared by exactly the nodes that `edges(a, b)` connect.
-
-    This is randomised contraction (Boegeholz, Brand and Todor, ICDE 2020). Each pass merges every node into
-    the member of its neighbourhood with the least hash. The graph shrinks by a constant share each time,
-    whatever its diameter, and a node of huge degree costs only a partial aggregate.
-    """
-    merges = []
-    edges = materialize(_simple(edges))
-    while not edges.isEmpty():
-        leaders = materialize(_leaders(edges, seed=len(merges)))
-        merges.append(leaders)
-        edges = materialize(_simple(_follow(_follow(edges, "a", leaders), "b", leaders)))
-
-    labelled = nodes.withColumn("component", F.col("node"))
-    if not merges:
-        return labelled
-    # Going from the last and smallest pass backwards joins each large table only once.
-    final = reduce(lambda later, earlier: _follow(earlier, "leader", later), reversed(merges))
-    return _follow(labelled, "component", final)
-
-
-def _simple(edges: DataFrame) -> DataFrame:
-    proper = edges.where(F.col("a") != F.col("b"))
-    return proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-
-
-def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    def lot(column: str):
-        return F.xxhash64(F.lit(seed), column)
-
-    luckier = F.when(lot("a") < lot("b"), F.col("a")).otherwise(F.col("b"))
-    ends = edges.select(F.explode(F.array("a", "b")).alias("member"), luckier.alias("leader"))
-    return ends.groupBy("member").agg(F.min_by("leader", lot("leader")).alias("leader"))
-
-
-def _follow(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
-    """Replace the node in a column by its leader, if it has one."""
-    moves = leaders.select(F.col("member").alias(column), F.col("leader").alias("_moved_to"))
-    moved = skew_join(rows, moves, column, "left")
-    return moved.withColumn(column, F.coalesce("_moved_to", column)).drop("_moved_to")
-
-
 def pagerank(nodes: DataFrame, links: DataFrame, iterations: int, damping: float) -> DataFrame:
     """Add `score` to `nodes(node, ...)`: PageRank after so many iterations from a uniform start.
 

@@ -47,10 +47,13 @@ def magnitude(column: str) -> Column:
     return F.log1p(F.least(F.coalesce(column, F.lit(0)), F.lit(_LARGEST_FEATURE)))
 
 
-def appeal_features() -> Features:
-    """What draws an audience, apart from the price: the room, the closing act and the date."""
+def room_features() -> Features:
+    return {"capacity": magnitude("capacity")}
+
+
+def show_features() -> Features:
+    """The closing act and the date."""
     return {
-        "capacity": magnitude("capacity"),
         "closer_fee": magnitude("standardfee"),
         "unpaid_closer": F.coalesce("standardfee", F.lit(0)) == 0,
         **{f"weekday_{day}": F.weekday("gigdate") == day for day in range(1, 7)},
@@ -58,8 +61,17 @@ def appeal_features() -> Features:
     }
 
 
+def price_features() -> Features:
+    return {"price": magnitude("adult_price"), "unpriced": F.coalesce("adult_price", F.lit(0)) == 0}
+
+
+def appeal_features() -> Features:
+    """What draws an audience, apart from the price."""
+    return {**room_features(), **show_features()}
+
+
 def _sales_features() -> Features:
-    return {**appeal_features(), "price": magnitude("adult_price"), "unpriced": F.coalesce("adult_price", F.lit(0)) == 0}
+    return {**appeal_features(), **price_features()}
 
 
 def _risk_features() -> Features:
@@ -87,14 +99,10 @@ def seated(log_demand: Column) -> Column:
     return F.greatest(F.least(F.expm1(log_demand), "capacity"), F.lit(0.0))
 
 
-def expected_sales(model: LinearModel) -> Column:
-    """The forecast for a row with `gigdate`, `capacity`, `standardfee` and `adult_price`."""
-    return seated(model.score(_sales_features()))
-
-
 def predict_sales(model: LinearModel, facts: DataFrame, cutoff: date) -> DataFrame:
     """The tickets that each coming gig is expected to sell."""
-    return facts.where(is_on_sale() & ~is_past(cutoff)).select("gigid", expected_sales(model).alias("predicted_sold"))
+    forecast = seated(model.score(_sales_features()))
+    return facts.where(is_on_sale() & ~is_past(cutoff)).select("gigid", forecast.alias("predicted_sold"))
 
 
 def fit_cancellations(facts: DataFrame, cutoff: date) -> LinearModel:

@@ -24,9 +24,12 @@ class LinearModel:
     intercept: float
     weights: Mapping[str, float]
 
+    def effect(self, features: Features) -> Column:
+        """The weighted sum of some of the features. A null feature counts as 0."""
+        return sum((_number(value) * self.weights[name] for name, value in features.items()), F.lit(0.0))
+
     def score(self, features: Features) -> Column:
-        """The weighted sum. A null feature counts as 0."""
-        return sum((_number(features[name]) * weight for name, weight in self.weights.items()), F.lit(self.intercept))
+        return self.effect(features) + self.intercept
 
     def probability(self, features: Features) -> Column:
         return 1 / (1 + F.exp(-self.score(features)))

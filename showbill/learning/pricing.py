@@ -65,7 +65,7 @@ def suggest_prices(model: PriceModel, facts: DataFrame, cutoff: date) -> DataFra
     coming = facts.where(is_on_sale() & ~is_past(cutoff)).withColumns(
         {
             "going_rate": F.exp(model.going_rate.score(appeal)),
-            "free_demand": model.demand.score({**appeal, "markup": F.lit(0)}),
+            "free_demand": model.demand.score(appeal),
         }
     )
 

@@ -15,16 +15,19 @@ from pyspark.sql import functions as F
 
 from showbill.distributed.groups import top
 from showbill.distributed.joins import skew_join
-from showbill.distributed.measures import group_total, position, previous
+from showbill.distributed.measures import group_total, lowest, position, previous
+from showbill.functions.exact import ceil_div
 from showbill.learning.gigs import is_past
 from showbill.model import CUSTOMER
 from showbill.operators.headliners import headline_acts
-from showbill.operators.regulars import labelled_tickets
 from showbill.operators.schedule import bills, live_gigs
-from showbill.operators.seating import sales_by_gig
+from showbill.operators.seating import labelled_tickets, sales_by_gig
 from showbill.sources.scratch import materialize
 from showbill.sources.tables import Tables
 
+# Votes are counted in whole millionths, so that sums and ties do not depend on the order of addition.
+_VOTE = 1_000_000
+
 
 def recommend_acts(t: Tables, cutoff: date, choices: int = 5, neighbours: int = 10) -> DataFrame:
     """For each past customer, the best headliners that they have not yet bought for.
@@ -35,33 +38,52 @@ def recommend_acts(t: Tables, cutoff: date, choices: int = 5, neighbours: int =
     sales = headlined.groupBy("actid").agg(F.sum("sold").alias("sold"))
     chart = materialize(t.groups("act").running(sales, [-F.col("sold"), "actid"], act=position()).drop("sold"))
 
-    labels = t.groups("act_gig", "actid").join(headlined, chart).select("gigid", "act")
-    discoveries = labelled_tickets(t, labels).groupBy(*CUSTOMER, "act").agg(F.min("ticketid").alias("ticketid"))
-    history = t.groups("ticket", *CUSTOMER).running(
-        discoveries, ["ticketid", "act"], turn=position(), came_from=previous("act"), reach=group_total(F.lit(1))
-    )
-    history = materialize(history.drop("ticketid"))
+    history = materialize(_discoveries(t, t.groups("act_gig", "actid").join(headlined, chart).select("gigid", "act")))
+    scored = _candidates(history, _nearest_acts(history, neighbours), choices)
+    best = top(scored, ["customer"], [F.desc("score"), "act"], choices, "choice")
+    customers = history.where(F.col("turn") == 1).select("customer", *CUSTOMER)
+    named = skew_join(best, chart, "act").join(customers, "customer")
+    return named.select(*CUSTOMER, F.col("choice").cast("int"), "actid")
 
-    liked = skew_join(history, _nearest_acts(history, neighbours), "act").select(*CUSTOMER, F.col("neighbour").alias("act"), "score")
-    # The first reach + choices acts of the chart must include enough new ones. Each row lists its share.
-    turn = F.col("turn")
-    hits = F.sequence(turn, F.when(turn == F.col("reach"), turn + choices).otherwise(turn))
-    popular = history.select(*CUSTOMER, F.explode(hits).alias("act"), F.lit(0.0).alias("score"))
-    known = history.select(*CUSTOMER, "act", F.lit(float("-inf")).alias("score"))
 
-    scored = liked.unionByName(popular).unionByName(known).groupBy(*CUSTOMER, "act").agg(F.sum("score").alias("score"))
-    best = top(scored.where(F.col("score") >= 0), CUSTOMER, [F.round("score", 9).desc(), "act"], choices, "choice")
-    return skew_join(best, chart, "act").select(*CUSTOMER, F.col("choice").cast("int"), "actid")
+def _discoveries(t: Tables, labels: DataFrame) -> DataFrame:
+    """Each customer's acts in the `turn` of first purchase, with the act they `came_from` and their `reach`.
+
+    `customer`, their first ticketid, stands in for name and email through the shuffles that follow.
+    """
+    tickets = labelled_tickets(t, labels, "ticketid", *CUSTOMER)
+    firsts = tickets.groupBy(*CUSTOMER, "act").agg(F.min("ticketid").alias("ticketid"))
+    return t.groups("ticket", *CUSTOMER).running(
+        firsts,
+        ["ticketid", "act"],
+        customer=lowest("ticketid"),
+        turn=position(),
+        came_from=previous("act"),
+        reach=group_total(F.lit(1)),
+    )
 
 
 def _nearest_acts(history: DataFrame, neighbours: int) -> DataFrame:
-    """`(act, neighbour, score)`. The scores of one act's neighbours sum to 1."""
+    """`(act, neighbour, score)`. The neighbours of one act share one whole vote."""
     both_ways = F.array(
         F.struct("act", F.col("came_from").alias("neighbour")),
         F.struct(F.col("came_from").alias("act"), F.col("act").alias("neighbour")),
     )
     moves = history.dropna(subset="came_from").select(F.inline(both_ways), "reach")
-    votes = moves.groupBy("act", "neighbour").agg(F.round(F.sum(1 / F.col("reach")), 9).alias("votes"))
+    votes = moves.groupBy("act", "neighbour").agg(F.sum(ceil_div(F.lit(_VOTE), F.col("reach"))).alias("votes"))
     nearest = top(votes, ["act"], [F.desc("votes"), "neighbour"], neighbours, "closeness")
-    score = F.try_divide("votes", F.sum("votes").over(Window.partitionBy("act")))
-    return nearest.select("act", "neighbour", score.alias("score"))
+    share = F.col("votes") / F.sum("votes").over(Window.partitionBy("act"))
+    return nearest.select("act", "neighbour", F.ceil(share * _VOTE).alias("score"))
+
+
+def _candidates(history: DataFrame, nearest: DataFrame, choices: int) -> DataFrame:
+    """`(customer, act, score)` for new acts: the neighbours of known ones, and enough from the top of the chart."""
+    liked = skew_join(history, nearest, "act").select("customer", F.col("neighbour").alias("act"), "score")
+    # The first reach + choices acts of the chart must include enough new ones. Each row lists its share of them.
+    turn = F.col("turn")
+    hits = F.sequence(turn, F.when(turn == F.col("reach"), turn + choices).otherwise(turn))
+    popular = history.select("customer", F.explode(hits).alias("act"), F.lit(0).alias("score"))
+    known = history.select("customer", "act", F.lit(True).alias("known"))
+
+    pooled = liked.unionByName(popular).unionByName(known, allowMissingColumns=True).groupBy("customer", "act")
+    return pooled.agg(F.sum("score").alias("score"), F.count("known").alias("known")).where(F.col("known") == 0)

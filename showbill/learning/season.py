@@ -24,10 +24,11 @@ from showbill.distributed.joins import skew_join
 from showbill.distributed.measures import position
 from showbill.functions.clock import offtime, plus_minutes, wall_clock
 from showbill.functions.exact import quotient
-from showbill.learning.gigs import expected_sales
+from showbill.learning.gigs import price_features, room_features, seated, show_features
 from showbill.learning.linear import LinearModel
 from showbill.operators.feasibility import Market
 from showbill.operators.schedule import live_gigs, live_performances
+from showbill.sources.scratch import materialize
 from showbill.sources.tables import Tables
 
 DOORS = time(20)
@@ -68,24 +69,33 @@ def season_offers(t: Tables, sales: LinearModel, season: Season, circuit_venues:
     """Every feasible gig that is expected to make a profit, on the nights dealt to its act."""
     market = Market.of(t)
     circuits = max(math.ceil(t.venue.count() / circuit_venues), 1)
-    venues = t.groups("venue").running(market.venues, ["capacity", "venueid"], circuit=position())
-    market = Market(market.price, venues.withColumn("circuit", F.col("circuit") % circuits))
+    # The sales model is a sum, so the room's and the show's parts are each worked out before they are paired.
+    rooms = t.groups("venue").running(market.venues, ["capacity", "venueid"], size_rank=position())
+    rooms = rooms.withColumns({"circuit": F.col("size_rank") % circuits, "room_draw": sales.score(room_features())})
+    shows = _shows(t, season).withColumn("adult_price", F.lit(round(market.price)))
+    shows = shows.withColumn("show_draw", sales.effect({**show_features(), **price_features()}))
+
+    gigs = Market(market.price, rooms).affordable(shows).where(F.col("circuit") == F.col("hand") % circuits)
+    sold = seated(F.col("room_draw") + F.col("show_draw"))
+    offers = gigs.select(
+        *("night", "circuit", "venueid", "actid", "gigdate", "adult_price"),
+        F.col("standardfee").alias("actfee"),
+        sold.alias("expected_sold"),
+        (sold * F.col("adult_price") - F.col("total_cost")).alias("expected_profit"),
+    )
+    profitable = offers.where(F.col("expected_profit") > 0)
+    return skew_join(profitable, materialize(_venue_nights_taken(t, season)), ["venueid", "night"], "left_anti")
+
 
+def _shows(t: Tables, season: Season) -> DataFrame:
+    """Each act on the nights dealt to it, if it is free then. One `hand` of the deal serves every night once."""
     acts = t.groups("act").running(t.act.select("actid", "standardfee"), ["standardfee", "actid"], deal=position())
     spacing = season.nights // season.gigs_per_act
     nights = F.array(*[(F.col("deal") + gig * spacing) % season.nights for gig in range(season.gigs_per_act)])
-    acts = acts.withColumn("night", F.explode(nights))
-    acts = acts.join(_nights_taken(live_performances(t), "actid", F.col("ontime"), offtime(), season), ["actid", "night"], "left_anti")
-
-    pairs = market.affordable(acts).where(F.col("circuit") == quotient(F.col("deal"), season.nights) % circuits)
+    taken = _nights_taken(live_performances(t), "actid", F.col("ontime"), offtime(), season)
+    free = acts.withColumn("night", F.explode(nights)).join(taken, ["actid", "night"], "left_anti")
     doors = plus_minutes(wall_clock(datetime.combine(season.first_night, DOORS)), F.col("night").cast("int") * 24 * 60)
-    gigs = pairs.withColumns({"gigdate": doors, "adult_price": F.lit(round(market.price)), "actfee": F.col("standardfee")})
-    gigs = gigs.withColumn("expected_sold", expected_sales(sales))
-    gigs = gigs.withColumn("expected_profit", F.col("expected_sold") * F.col("adult_price") - F.col("total_cost"))
-    offers = gigs.where(F.col("expected_profit") > 0).select(
-        "night", "circuit", "venueid", "actid", "gigdate", "actfee", "adult_price", "expected_sold", "expected_profit"
-    )
-    return skew_join(offers, _venue_nights_taken(t, season), ["venueid", "night"], "left_anti")
+    return free.withColumns({"gigdate": doors, "hand": quotient(F.col("deal"), season.nights)})
 
 
 def _venue_nights_taken(t: Tables, season: Season) -> DataFrame:

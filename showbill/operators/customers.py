@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from showbill.distributed.graphs import connected_components
+from showbill.distributed.components import connected_components
 from showbill.distributed.joins import skew_join
 from showbill.functions.text import fold
 from showbill.model import CUSTOMER
@@ -42,7 +42,7 @@ def customer_directory(t: Tables) -> DataFrame:
 def yearly_spend(t: Tables) -> DataFrame:
     """What each customer spent on the live gigs of each year in which they hold a ticket."""
     years = live_gigs(t).select("gigid", F.year("gigdate").alias("year"))
-    tickets = t.groups("ticket", "gigid").join(t.ticket.drop("pricetype"), years)
+    tickets = t.groups("ticket", "gigid").join(t.ticket.select("gigid", "cost", *CUSTOMER), years)
     return tickets.groupBy(*CUSTOMER, "year").agg(F.sum("cost").alias("spend"))
 
 
@@ -68,8 +68,8 @@ def customer_identities(t: Tables) -> DataFrame:
     customers = materialize(customers)
 
     # Everyone who shares a clue is linked to its first holder, which connects them with no pairs listed.
-    # A mailbox has no `@`, so the two kinds of clue cannot be mistaken for each other.
-    clues = F.array(F.array(email, F.lit("")), F.array(mailbox, fold("customername")))
+    # No email with a mailbox starts with `@`, so the two kinds of clue cannot be mistaken for each other.
+    clues = F.array(email, F.concat(F.lit("@"), mailbox, F.lit("@"), fold("customername")))
     held = customers.where(mailbox.isNotNull()).select(F.col("node").alias("a"), F.explode(clues).alias("clue"))
     shared = held.groupBy("clue").agg(F.min("a").alias("b"), F.count("*").alias("holders")).where("holders > 1")
     labelled = connected_components(customers, skew_join(held, shared, "clue").select("a", "b"))

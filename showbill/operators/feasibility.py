@@ -40,16 +40,31 @@ class Market:
         return cls(price, judged.withColumn("fee_limit", full_house - F.col("hirecost")))
 
     def affordable(self, acts: DataFrame) -> DataFrame:
-        """Each row that has a `standardfee`, beside every venue that can pay it, with their `total_cost`."""
-        venues = self.venues.withColumn("block", F.explode(blocks_up_to(F.col("fee_limit"))))
-        offers = acts.withColumn("block", F.explode(blocks_holding(F.col("standardfee"))))
-        total_cost = F.col("hirecost").cast("long") + F.col("standardfee")
-        return fan_out_join(offers, venues, "block").drop("block").withColumn("total_cost", total_cost)
-
-    def ticket_required(self) -> Column:
-        """The fewest tickets that cover `total_cost`. At a price of 0, only a cost of 0 is affordable."""
-        scaled_cost = wide_product(F.col("total_cost"), self.price.denominator)
-        return ceil_div(scaled_cost, self.price.numerator or 1).alias("ticket_required")
+        """Each row that has a `standardfee`, beside every venue that can pay it.
+
+        A pair also gets its `total_cost` and `ticket_required`, the fewest tickets that cover that. Hire and
+        fee are each divided by the price beforehand, which leaves only cheap additions to do for each pair.
+        """
+        venues = self.venues.withColumn("hire", self._in_tickets("hirecost"))
+        venues = venues.withColumn("block", F.explode(blocks_up_to(F.col("fee_limit"))))
+        offers = acts.withColumn("fee", self._in_tickets("standardfee"))
+        offers = offers.withColumn("block", F.explode(blocks_holding(F.col("standardfee"))))
+        left_over = ceil_div(F.col("hire.rest") + F.col("fee.rest"), self._divisor)
+        costs = {
+            "total_cost": F.col("hirecost").cast("long") + F.col("standardfee"),
+            "ticket_required": F.col("hire.tickets") + F.col("fee.tickets") + left_over,
+        }
+        return fan_out_join(offers, venues, "block").withColumns(costs).drop("block", "hire", "fee")
+
+    @property
+    def _divisor(self) -> int:
+        """At a price of 0 only a cost of 0 is affordable, and any divisor gives that 0 tickets."""
+        return self.price.numerator or 1
+
+    def _in_tickets(self, cost: str) -> Column:
+        scaled = wide_product(F.col(cost), self.price.denominator)
+        rest = (scaled % self._divisor).cast("long")
+        return F.struct(quotient(scaled, self._divisor).alias("tickets"), rest.alias("rest"))
 
 
 def _seat_share() -> Column:
@@ -58,10 +73,9 @@ def _seat_share() -> Column:
 
 def tickets_required(t: Tables) -> DataFrame:
     """Every venue and act that could break even together, with their cost and the tickets needed."""
-    market = Market.of(t)
-    pairs = market.affordable(t.act.select("actid", "actname", "standardfee"))
+    pairs = Market.of(t).affordable(t.act.select("actid", "actname", "standardfee"))
     names = ["venueid", "actid", "venuename", "actname"]
-    return pairs.select(*names, "hirecost", "standardfee", "total_cost", "capacity", market.ticket_required())
+    return pairs.select(*names, "hirecost", "standardfee", "total_cost", "capacity", "ticket_required")
 
 
 def feasible_pairs(t: Tables) -> DataFrame:
@@ -73,7 +87,8 @@ def feasible_gigs(t: Tables) -> DataFrame:
     """The feasible pairs by venue name, those that need the greatest share of the seats first."""
     pairs = tickets_required(t).select("venueid", "actid", "venuename", "actname", "ticket_required", "capacity")
     order = [-_seat_share(), "actname", "venueid", "actid"]
-    placed = Groups.of(pairs, "venuename").running(pairs, order, place=position())
+    venues = Groups.of(pairs, "venuename")
+    placed = venues.running(venues.laid_out_in_order(pairs), order, place=position())
     return placed.drop("capacity").orderBy("venuename", "place")
 
 
@@ -103,8 +118,7 @@ def best_venues_per_act(t: Tables, choices: int = 3) -> DataFrame:
 
     The answer depends on nothing but the act's fee, so it is worked out once for each distinct fee.
     """
-    market = Market.of(t)
-    pairs = market.affordable(t.act.select("standardfee").distinct()).where(F.col("capacity") > 0)
-    pairs = pairs.select("standardfee", "venueid", "capacity", market.ticket_required())
+    pairs = Market.of(t).affordable(t.act.select("standardfee").distinct()).where(F.col("capacity") > 0)
+    pairs = pairs.select("standardfee", "venueid", "capacity", "ticket_required")
     best = top(pairs, ["standardfee"], [_seat_share(), "venueid"], choices, "choice")
     return skew_join(t.act, best, "standardfee").select("actid", "choice", "venueid", "ticket_required")

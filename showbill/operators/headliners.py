@@ -14,7 +14,7 @@ from showbill.distributed.measures import position
 from showbill.functions.text import fold, year_or_total
 from showbill.model import CUSTOMER, RUNNING_ORDER
 from showbill.operators.schedule import bills, live_gigs, with_act_names
-from showbill.operators.seating import sales_by_gig
+from showbill.operators.seating import labelled_tickets, sales_by_gig
 from showbill.sources.tables import Tables
 
 
@@ -62,7 +62,7 @@ def headliner_index(t: Tables) -> DataFrame:
 def headline_tickets(t: Tables) -> DataFrame:
     """Each ticket of a live gig under each of its headliners. A gig without sales has null ticket columns."""
     labels = live_headliners(t)
-    sold = t.groups("ticket", "gigid").join(t.ticket.select("gigid", "ticketid", *CUSTOMER), labels)
+    sold = labelled_tickets(t, labels, "ticketid", *CUSTOMER)
     # As an outer join, a hot gig's tickets could be neither salted nor split.
     unsold = labels.join(t.ticket.select("gigid").distinct(), "gigid", "left_anti")
     return sold.unionByName(unsold, allowMissingColumns=True).select(*labels.columns, "ticketid", *CUSTOMER)

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from showbill.distributed.graphs import connected_components, pagerank
+from showbill.distributed.components import connected_components
 from showbill.distributed.joins import skew_join
 from showbill.distributed.measures import group_total
+from showbill.distributed.pagerank import pagerank
 from showbill.functions.exact import or_zero
 from showbill.operators.headliners import closers
 from showbill.operators.schedule import bills, live_gigs

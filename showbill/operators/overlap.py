@@ -19,9 +19,8 @@ from showbill.functions.exact import one_if, or_zero
 from showbill.model import CUSTOMER
 from showbill.operators.headliners import live_headliners
 from showbill.operators.lookups import resolve_acts
-from showbill.operators.regulars import labelled_tickets
 from showbill.operators.schedule import live_gigs
-from showbill.operators.seating import with_venues
+from showbill.operators.seating import labelled_tickets, with_venues
 from showbill.sources.scratch import materialize
 from showbill.sources.tables import Tables
 
@@ -38,7 +37,7 @@ def _side(rows: DataFrame, side: str, *keep: str) -> DataFrame:
 def venue_audience_overlap(t: Tables) -> DataFrame:
     """The customers that each two venues share, for the pairs that share any."""
     gigs = with_venues(t, live_gigs(t), "left_semi").select("gigid", "venueid")
-    visited = labelled_tickets(t, gigs).groupBy(*CUSTOMER).agg(F.collect_set("venueid").alias("items"))
+    visited = labelled_tickets(t, gigs, *CUSTOMER).groupBy(*CUSTOMER).agg(F.collect_set("venueid").alias("items"))
     counts = materialize(cooccurrence(visited).toDF("venueid_a", "venueid_b", "shared"))
 
     same_venue = F.col("venueid_a") == F.col("venueid_b")
@@ -104,7 +103,8 @@ def _audience_members(t: Tables, heavy_from: int) -> DataFrame:
     `size` and `heavies` count the audience's members and its heavy members.
     """
     labels = resolve_acts(t, live_headliners(t)).select("gigid", "actid")
-    members = labelled_tickets(t, labels).groupBy("actid", *CUSTOMER).agg(F.min("ticketid").alias("ticketid"))
+    tickets = labelled_tickets(t, labels, "ticketid", *CUSTOMER)
+    members = tickets.groupBy("actid", *CUSTOMER).agg(F.min("ticketid").alias("ticketid"))
     members = t.groups("ticket", *CUSTOMER).running(
         members, ["ticketid"], customer=lowest("ticketid"), reach=group_total(F.lit(1))
     )

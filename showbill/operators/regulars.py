@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from showbill.distributed.groups import Groups
@@ -11,6 +11,7 @@ from showbill.distributed.measures import position
 from showbill.functions.text import fold
 from showbill.model import CUSTOMER
 from showbill.operators.headliners import headline_careers, live_headliners
+from showbill.operators.seating import labelled_tickets
 from showbill.sources.scratch import materialize
 from showbill.sources.tables import Tables
 
@@ -18,21 +19,25 @@ from showbill.sources.tables import Tables
 NO_REGULARS = "[None]"
 
 
-def labelled_tickets(t: Tables, labels: DataFrame) -> DataFrame:
-    """Each ticket beside every row of `labels(gigid, ...)` for its gig."""
-    return t.groups("ticket", "gigid").join(t.ticket.drop("pricetype"), labels)
-
-
 def customer_years(t: Tables) -> DataFrame:
     """Each headliner, customer and year in which that customer bought for it."""
-    return labelled_tickets(t, live_headliners(t)).select("actname", *CUSTOMER, "year").distinct()
+    return labelled_tickets(t, live_headliners(t), *CUSTOMER).select("actname", *CUSTOMER, "year").distinct()
+
+
+def _distinct_years(t: Tables) -> Column:
+    """An aggregate that counts distinct years. Where they fit a bitmask, it spares a second shuffle."""
+    first, last = t.act_gig.agg(F.year(F.min("ontime")), F.year(F.max("ontime"))).first()
+    if first is None or last - first >= 64:
+        return F.count_distinct("year")
+    year_bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("year") - first)
+    return F.bit_count(F.bit_or(year_bit)).cast("long")
 
 
 def _followings(t: Tables, labels: DataFrame) -> DataFrame:
     """What each customer bought for each headliner. Further columns of `labels` must describe the name."""
     about_act = [column for column in labels.columns if column not in ("gigid", "year")]
-    return labelled_tickets(t, labels).groupBy(*about_act, *CUSTOMER).agg(
-        F.count_distinct("year").alias("years"),
+    return labelled_tickets(t, labels, "cost", *CUSTOMER).groupBy(*about_act, *CUSTOMER).agg(
+        _distinct_years(t).alias("years"),
         F.min("year").alias("first_year"),
         F.max("year").alias("last_year"),
         F.count("*").alias("tickets"),
@@ -90,7 +95,7 @@ def lapsed_regulars(t: Tables, min_career_years: int = 3) -> DataFrame:
 
 def customer_namesakes(t: Tables) -> DataFrame:
     """Customer names that stand for several emails in one headliner's audience."""
-    tickets = labelled_tickets(t, live_headliners(t))
+    tickets = labelled_tickets(t, live_headliners(t), *CUSTOMER)
     people = tickets.groupBy("actname", "customername", fold("customeremail")).count()
     names = people.groupBy("actname", "customername").agg(
         F.count("*").alias("emails"), F.sum("count").alias("tickets"), F.max("count").alias("top_tickets")

@@ -46,7 +46,7 @@ def lineup(t: Tables, gigid: int | None = None) -> DataFrame:
     printed = timetable(t).select(
         "gigid", "actname", *[clock_text(F.col(time)).alias(time) for time in ("ontime", "offtime")]
     )
-    numbered = bills(t).running(printed, ["ontime", "offtime", "actname"], slot=position())
+    numbered = bills(t).running(bills(t).laid_out_in_order(printed), ["ontime", "offtime", "actname"], slot=position())
     return numbered.select("gigid", "slot", "actname", "ontime", "offtime").orderBy("gigid", "slot")
 
 

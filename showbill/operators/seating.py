@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from showbill.distributed.measures import position
 from showbill.functions.exact import or_zero
+from showbill.sources.scratch import materialize
 from showbill.sources.tables import Tables
 
 
@@ -26,6 +27,15 @@ def with_sales(t: Tables, gigs: DataFrame) -> DataFrame:
     return joined.select(*gigs.columns, or_zero("sold"), or_zero("income"))
 
 
+def labelled_tickets(t: Tables, labels: DataFrame, *columns: str, how: str = "inner") -> DataFrame:
+    """Some columns of each ticket, beside every row of `labels(gigid, ...)` for its gig.
+
+    The labels are stored first. Spark then knows their size when it plans the join, and where they are small
+    enough to broadcast it does not start shuffling the tickets.
+    """
+    return t.groups("ticket", "gigid").join(t.ticket.select("gigid", *columns), materialize(labels), how)
+
+
 def houses(t: Tables) -> DataFrame:
     """Every gig with its venue, its sales and `seats_left`, which is null where the venue is unknown."""
     sales = with_sales(t, with_venues(t, t.gig, "left"))
@@ -48,7 +58,7 @@ def occupancy(t: Tables) -> DataFrame:
 def number_seats(t: Tables) -> DataFrame:
     """The tickets of known gigs with a `seat` in order of sale, null for those beyond the capacity."""
     audiences = t.groups("ticket", "gigid")
-    tickets = audiences.join(t.ticket, with_venues(t, t.gig, "left").select("gigid", "capacity"))
-    queued = audiences.running(tickets, ["ticketid"], turn=position())
+    queued = audiences.running(t.ticket, ["ticketid"], turn=position())
+    queued = audiences.join(queued, materialize(with_venues(t, t.gig, "left").select("gigid", "capacity")))
     seated = F.col("capacity").isNull() | (F.col("turn") <= F.col("capacity"))
     return queued.select(*t.ticket.columns, F.when(seated, F.col("turn")).alias("seat"))

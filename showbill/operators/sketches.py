@@ -11,7 +11,7 @@ from showbill.functions.text import fold, year_or_total
 from showbill.model import CUSTOMER
 from showbill.operators.customers import yearly_spend
 from showbill.operators.headliners import live_headliners
-from showbill.operators.regulars import labelled_tickets
+from showbill.operators.seating import labelled_tickets
 from showbill.sources.tables import Tables
 
 # 2**13 registers give a standard error of about 1.1%.
@@ -23,7 +23,7 @@ _QUANTILE_ACCURACY = 2000
 
 def audience_sketches(t: Tables) -> DataFrame:
     """Per headliner and year, the ticket count and a HyperLogLog sketch of the customers."""
-    return labelled_tickets(t, live_headliners(t)).groupBy("actname", "year").agg(
+    return labelled_tickets(t, live_headliners(t), *CUSTOMER).groupBy("actname", "year").agg(
         F.count("*").alias("tickets"), F.hll_sketch_agg(F.xxhash64(*CUSTOMER), _REGISTER_BITS).alias("sketch")
     )
 

@@ -58,14 +58,25 @@ def start_booking(t: Tables, requests: DataFrame, target: str, every: str | None
 
     def apply(batch: DataFrame, before: Snapshot) -> Update:
         last_id = before.marks["ticketid"]
-        sales = materialize(booking.sell(batch, SEATS.read(before), list_prices(t), F.lit(last_id)))
+        sales = materialize(booking.sell(_first_deliveries(batch, before), SEATS.read(before), list_prices(t), F.lit(last_id)))
         sold = sales.where(booking.is_booked())
         seats = sold.groupBy("gigid").agg((F.max("seats_left") - F.count("*")).alias("seats_left"))
         rows = {NEW_TICKETS: sold, REFUSED_BOOKINGS: sales.where(~booking.is_booked()), SEATS: seats}
         return Update(rows, {"ticketid": _highest(sold, "ticketid", last_id)})
 
     seed(requests.sparkSession, target, lambda: Update({SEATS: houses(t)}, {"ticketid": _highest(t.ticket, "ticketid", 0)}))
-    return start_applying(requests.dropDuplicates(["seq"]), target, apply, every)
+    return start_applying(requests, target, apply, every)
+
+
+def _first_deliveries(batch: DataFrame, before: Snapshot) -> DataFrame:
+    """The booking calls that no earlier batch has answered."""
+    if NEW_TICKETS.name not in before:
+        return batch
+    answered = NEW_TICKETS.read(before).select("seq").union(REFUSED_BOOKINGS.read(before).select("seq"))
+    # As `seq` rises with time, this bound lets the scan skip all but the latest files.
+    oldest = batch.agg(F.min("seq")).first()[0]
+    recent = answered.where(F.col("seq") >= F.lit(oldest))
+    return batch if recent.isEmpty() else batch.distinct().join(recent, "seq", "left_anti")
 
 
 def start_organising(

@@ -33,7 +33,7 @@ CLEAN_FOLDER = "clean"
 QUARANTINE_FOLDER = "quarantine"
 
 
-def dated_calls(requests: DataFrame, *columns: str) -> DataFrame:
+def _dated_calls(requests: DataFrame, *columns: str) -> DataFrame:
     """Each call that has a gig and a time, once."""
     dated = requests.dropna(subset=["gigid", "requested_at"])
     return dated.select("seq", "gigid", "requested_at", *columns).dropDuplicates(["seq"])
@@ -74,7 +74,7 @@ def start_hourly_demand(t: Tables, requests: DataFrame, gigs: Groups, target: st
 
     `gigs` measures earlier calls by gig. It tells the join with the price list which gigs to salt.
     """
-    priced = gigs.join(dated_calls(requests, "pricetype"), list_prices(t), "left", also=["pricetype"])
+    priced = gigs.join(_dated_calls(requests, "pricetype"), list_prices(t), "left", also=["pricetype"])
     hours = priced.groupBy("gigid", floor_to_minutes(F.col("requested_at"), 60).alias("hour_start")).agg(
         F.count("*").alias("requests"), F.count("list_price").alias("priced"), or_zero(F.sum("list_price")).alias("list_value")
     )
@@ -91,7 +91,7 @@ def start_rush_alerts(
     slide: str = "5 minutes",
 ) -> StreamingQuery:
     """Keep an alert in `RUSHES` for each gig and sliding window with many calls."""
-    windows = dated_calls(requests).groupBy("gigid", F.window("requested_at", length, slide)).agg(
+    windows = _dated_calls(requests).groupBy("gigid", F.window("requested_at", length, slide)).agg(
         F.count("*").alias("requests"), F.min("seq").alias("first_seq")
     )
     alerts = windows.where(F.col("requests") >= min_requests).withColumn("window_start", F.col("window.start"))

@@ -2,6 +2,7 @@
 
 A stream-stream join would list every booking with every such cancel call, all of a hot gig's in one task.
 Instead both streams feed one history, and each batch sweeps again over the days of the gigs that it touches.
+A redelivered call falls on the same day as its first delivery and is dropped there.
 """
 
 from __future__ import annotations
@@ -17,7 +18,6 @@ from showbill.functions.clock import latest_first, plus_minutes
 from showbill.functions.exact import one_if
 from showbill.sources.scratch import materialize
 from showbill.sources.snapshots import Snapshot
-from showbill.streaming.demand import dated_calls
 from showbill.streaming.sink import Output, Update, start_applying
 
 MATCHED_BOOKINGS = Output(
@@ -41,7 +41,7 @@ def match_bookings(calls: DataFrame) -> DataFrame:
     kinds = F.when(F.col("cancels"), F.lit([_CANCEL_CALL])).otherwise(F.lit([_DAY_ENDS, _DAY_BEGINS]))
     moment = F.when(kind == _DAY_ENDS, plus_minutes(time, _DAY_MINUTES)).otherwise(time)
     swept = Groups.of(calls, "gigid").running(
-        calls.withColumn("kind", F.explode(kinds)),
+        calls.distinct().withColumn("kind", F.explode(kinds)),
         [latest_first(moment), kind],
         met=total(one_if(F.col("cancels"))),
         nearest=lowest(F.when(F.col("cancels"), F.struct(time, "seq"))),
@@ -62,9 +62,10 @@ def start_matching(bookings: DataFrame, cancellations: DataFrame, target: str, e
             calls = materialize(_earlier_calls_near(batch, _CALLS.read(before)).unionByName(batch))
         return Update({_CALLS: batch, MATCHED_BOOKINGS: match_bookings(calls)})
 
-    booking_calls = dated_calls(bookings).withColumn("cancels", F.lit(False))
-    cancel_calls = dated_calls(cancellations).withColumn("cancels", F.lit(True))
-    return start_applying(booking_calls.unionByName(cancel_calls), target, apply, every)
+    def calls_of(log: DataFrame, cancels: bool) -> DataFrame:
+        return log.select("seq", "gigid", "requested_at", F.lit(cancels).alias("cancels")).dropna()
+
+    return start_applying(calls_of(bookings, False).union(calls_of(cancellations, True)), target, apply, every)
 
 
 def _earlier_calls_near(batch: DataFrame, history: DataFrame) -> DataFrame:

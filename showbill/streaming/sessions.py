@@ -2,7 +2,8 @@
 
 Spark's session windows cannot serve here: they drop calls behind a watermark, count no distinct values and
 hold a whole buyer in one task. Instead each batch reopens just the sessions that its calls touch, and cuts
-that stretch of the buyer's history into sessions afresh.
+that stretch of the buyer's history into sessions afresh. A redelivered call always reopens the session of
+its first delivery and is dropped there, so no other state is needed.
 """
 
 from __future__ import annotations
@@ -33,7 +34,7 @@ def split_into_sessions(calls: DataFrame, gap_minutes: int) -> DataFrame:
     buyers = Groups.of(calls, "email")
     order = ["requested_at", "seq"]
     time = F.col("requested_at")
-    spaced = buyers.running(calls, order, last_heard=previous(time))
+    spaced = buyers.running(calls.distinct(), order, last_heard=previous(time))
     opening = F.when(time <= plus_minutes(F.col("last_heard"), gap_minutes), None).otherwise(time)
     return buyers.running(spaced, order, session_start=highest(opening)).groupBy("email", "session_start").agg(
         F.max(time).alias("session_end"), F.count("*").alias("requests"), F.count_distinct("gigid").alias("gigs")
@@ -53,7 +54,7 @@ def start_sessions(requests: DataFrame, target: str, every: str | None = None, *
 
     calls = requests.select(fold("customeremail").alias("email"), "requested_at", "seq", "gigid")
     usable = calls.where((F.col("email") != "") & F.col("requested_at").isNotNull())
-    return start_applying(usable.dropDuplicates(["seq"]), target, apply, every)
+    return start_applying(usable, target, apply, every)
 
 
 def _touched_sessions(sessions: DataFrame, batch: DataFrame, gap_minutes: int) -> DataFrame:

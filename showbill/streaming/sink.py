@@ -7,6 +7,7 @@ rows; for a keyed table, readers take the newest row of each key.
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 
@@ -25,8 +26,14 @@ _BATCH_MARK = "batch"
 FOLDERS_PER_MERGE = 16
 
 # Late rows count however late they are, so state never expires and has to live outside the JVM heap.
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# These settings apply where the session has no choice of its own.
+_STATE_STORE = "spark.sql.streaming.stateStore"
+_STATE_SETTINGS = {
+    f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+    f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
+}
+_starting = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -110,14 +117,16 @@ def start(writer: DataStreamWriter, spark: SparkSession, checkpoint: str, every:
     """Start a query that runs `every` so often (`"30 seconds"`), or else until its input is used up."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = writer.option("checkpointLocation", checkpoint).trigger(**trigger)
-    if spark.conf.get(_STATE_STORE, None):
-        return writer.start()
-    # A query copies the session's settings when it starts.
-    spark.conf.set(_STATE_STORE, _ROCKSDB)
-    try:
-        return writer.start()
-    finally:
-        spark.conf.unset(_STATE_STORE)
+    # A query copies the session's settings when it starts, so they need to be in place only for that moment.
+    with _starting:
+        unset = [key for key in _STATE_SETTINGS if spark.conf.get(key, None) is None]
+        for key in unset:
+            spark.conf.set(key, _STATE_SETTINGS[key])
+        try:
+            return writer.start()
+        finally:
+            for key in unset:
+                spark.conf.unset(key)
 
 
 def _start_publishing(
