@@ -51,11 +51,14 @@ def room_features() -> Features:
     return {"capacity": magnitude("capacity")}
 
 
+def closer_features() -> Features:
+    return {"closer_fee": magnitude("standardfee"), "unpaid_closer": F.coalesce("standardfee", F.lit(0)) == 0}
+
+
 def show_features() -> Features:
     """The closing act and the date."""
     return {
-        "closer_fee": magnitude("standardfee"),
-        "unpaid_closer": F.coalesce("standardfee", F.lit(0)) == 0,
+        **closer_features(),
         **{f"weekday_{day}": F.weekday("gigdate") == day for day in range(1, 7)},
         **{f"month_{month}": F.month("gigdate") == month for month in range(2, 13)},
     }

@@ -1,8 +1,8 @@
 """Suggesting the adult price that earns a coming gig the most.
 
 Dear gigs sell more than cheap ones, because stars charge more. To see the effect of the price itself, a
-first regression finds the going rate for a gig of its appeal. A second learns how sales respond to the
-markup over that rate. Suggestions stay within the markups that were commonly tried, since the data says
+first regression finds the going rate for a room and a closing act. A second learns how sales respond to
+the markup over that rate. Suggestions stay within the markups that were commonly tried, since the data says
 nothing about any others. Other price types are assumed to move with the adult price.
 """
 
@@ -15,8 +15,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from showbill.learning.gigs import appeal_features, is_on_sale, is_past, past_sales, seated
-from showbill.learning.linear import LinearModel, fit_linear
+from showbill.learning.gigs import appeal_features, closer_features, is_on_sale, is_past, past_sales, room_features, seated
+from showbill.learning.linear import Features, LinearModel, fit_linear
 from showbill.sources.snapshots import Snapshot
 from showbill.sources.tables import Tables
 
@@ -47,25 +47,28 @@ class PriceModel:
         return cls(*models, *snapshot.read("markup_range").first())
 
 
+def _rate_features() -> Features:
+    """The date is left out: chance differences between months would pass straight into the suggestions."""
+    return {**room_features(), **closer_features()}
+
+
 def fit_prices(t: Tables, facts: DataFrame, cutoff: date) -> PriceModel:
     priced = past_sales(t, facts.where(F.col("adult_price") > 0), cutoff)
-    appeal = appeal_features()
-    going_rate = fit_linear(priced, appeal, F.log("adult_price"))
-    markup = F.col("adult_price") / F.exp(going_rate.score(appeal))
-    demand = fit_linear(priced, {**appeal, "markup": markup}, F.log1p("sold"))
+    going_rate = fit_linear(priced, _rate_features(), F.log("adult_price"))
+    markup = F.col("adult_price") / F.exp(going_rate.score(_rate_features()))
+    demand = fit_linear(priced, {**appeal_features(), "markup": markup}, F.log1p("sold"))
     lowest, highest = priced.agg(F.percentile_approx(markup, _COMMON_MARKUPS)).first()[0] or (1.0, 1.0)
     return PriceModel(going_rate, demand, lowest, highest)
 
 
 def suggest_prices(model: PriceModel, facts: DataFrame, cutoff: date) -> DataFrame:
     """Each coming gig's best whole price, with the sales and income expected at it and at the listed one."""
-    appeal = appeal_features()
     slope = model.demand.weights["markup"]
     rate, free_demand = F.col("going_rate"), F.col("free_demand")
     coming = facts.where(is_on_sale() & ~is_past(cutoff)).withColumns(
         {
-            "going_rate": F.exp(model.going_rate.score(appeal)),
-            "free_demand": model.demand.score(appeal),
+            "going_rate": F.exp(model.going_rate.score(_rate_features())),
+            "free_demand": model.demand.score(appeal_features()),
         }
     )
 
