@@ -20,9 +20,6 @@ from showbill.operators.seating import with_sales, with_venues
 from showbill.sources.scratch import materialize
 from showbill.sources.tables import Tables
 
-# Placeholders such as an online stage's two billion seats would otherwise dominate a fit.
-_LARGEST_FEATURE = 200_000
-
 
 def gig_facts(t: Tables) -> DataFrame:
     """Every gig with its venue, the size and fees of its bill, its closer's fee and its adult price."""
@@ -43,16 +40,18 @@ def is_on_sale() -> Column:
     return is_live() & F.col("capacity").isNotNull() & F.col("sets").isNotNull()
 
 
-def magnitude(column: str) -> Column:
-    return F.log1p(F.least(F.coalesce(column, F.lit(0)), F.lit(_LARGEST_FEATURE)))
+def _amount(column: str) -> Features:
+    """A quantity on a log scale, with a flag for where it is 0 or unknown."""
+    size = F.log(F.when(F.col(column) > 0, F.col(column)))
+    return {f"log_{column}": size, f"no_{column}": size.isNull()}
 
 
 def room_features() -> Features:
-    return {"capacity": magnitude("capacity")}
+    return _amount("capacity")
 
 
 def closer_features() -> Features:
-    return {"closer_fee": magnitude("standardfee"), "unpaid_closer": F.coalesce("standardfee", F.lit(0)) == 0}
+    return _amount("standardfee")
 
 
 def show_features() -> Features:
@@ -65,7 +64,7 @@ def show_features() -> Features:
 
 
 def price_features() -> Features:
-    return {"price": magnitude("adult_price"), "unpriced": F.coalesce("adult_price", F.lit(0)) == 0}
+    return _amount("adult_price")
 
 
 def appeal_features() -> Features:
@@ -78,13 +77,7 @@ def _sales_features() -> Features:
 
 
 def _risk_features() -> Features:
-    return {
-        **_sales_features(),
-        "fees": magnitude("fees"),
-        "sets": magnitude("sets"),
-        "no_bill": F.col("sets").isNull(),
-        "no_venue": F.col("capacity").isNull(),
-    }
+    return {**_sales_features(), **_amount("fees"), **_amount("sets")}
 
 
 def past_sales(t: Tables, facts: DataFrame, cutoff: date) -> DataFrame:

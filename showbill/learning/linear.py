@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.ml import Estimator
@@ -18,15 +19,26 @@ Features = Mapping[str, Column]
 _INTERCEPT = "intercept"
 _PRIOR_WEIGHT = 1e-3
 
+# Features are held within these quantiles of their training values. A placeholder such as an online stage's
+# two billion seats then neither bends the fit nor draws a forecast far beyond anything seen.
+_TRUSTED_QUANTILES = [0.005, 0.995]
+
+
+class Term(NamedTuple):
+    weight: float
+    lowest: float
+    highest: float
+
 
 @dataclass(frozen=True)
 class LinearModel:
     intercept: float
-    weights: Mapping[str, float]
+    terms: Mapping[str, Term]
 
     def effect(self, features: Features) -> Column:
-        """The weighted sum of some of the features. A null feature counts as 0."""
-        return sum((_number(value) * self.weights[name] for name, value in features.items()), F.lit(0.0))
+        """The weighted sum of some of the features."""
+        terms = ((self.terms[name], value) for name, value in features.items())
+        return sum((_within(value, term.lowest, term.highest) * term.weight for term, value in terms), F.lit(0.0))
 
     def score(self, features: Features) -> Column:
         return self.effect(features) + self.intercept
@@ -35,18 +47,19 @@ class LinearModel:
         return 1 / (1 + F.exp(-self.score(features)))
 
     def to_table(self, spark: SparkSession) -> DataFrame:
-        """`(term, weight)`, which can be published in the same snapshot as the model's scores."""
-        terms = {_INTERCEPT: self.intercept, **self.weights}
-        return spark.createDataFrame(pa.table({"term": list(terms), "weight": list(terms.values())})).coalesce(1)
+        """One row per term, which can be published in the same snapshot as the model's scores."""
+        terms = {_INTERCEPT: Term(self.intercept, 1.0, 1.0), **self.terms}
+        records = [{"term": name, **term._asdict()} for name, term in terms.items()]
+        return spark.createDataFrame(pa.Table.from_pylist(records)).coalesce(1)
 
     @classmethod
-    def from_table(cls, terms: DataFrame) -> LinearModel:
-        weights = dict(terms.collect())
-        return cls(weights.pop(_INTERCEPT), weights)
+    def from_table(cls, stored: DataFrame) -> LinearModel:
+        terms = {name: Term(*values) for name, *values in stored.collect()}
+        return cls(terms.pop(_INTERCEPT).weight, terms)
 
 
 def fit_linear(rows: DataFrame, features: Features, label: Column) -> LinearModel:
-    """Ridge regression, in one pass over the rows."""
+    """Ridge regression by the normal equations."""
     return _fit(LinearRegression(solver="normal", regParam=1e-3, weightCol="weight"), rows, features, label)
 
 
@@ -56,18 +69,31 @@ def fit_logistic(rows: DataFrame, features: Features, label: Column) -> LinearMo
     return _fit(estimator, rows, features, label)
 
 
-def _number(feature: Column) -> Column:
-    return F.coalesce(feature.cast("double"), F.lit(0.0))
+def _within(feature: Column, lowest: float, highest: float) -> Column:
+    """The feature as a number in its trusted range. Null counts as the lowest value."""
+    return F.least(F.greatest(feature.cast("double"), F.lit(lowest)), F.lit(highest))
+
+
+def _trusted_ranges(examples: DataFrame, names: list[str]) -> dict[str, list[float]]:
+    """Yes-or-no features keep their whole range, however rare one answer is."""
+    kinds = dict(examples.dtypes)
+    measured = [name for name in names if kinds[name] != "boolean"]
+    quantiles = [F.percentile_approx(F.col(name).cast("double"), _TRUSTED_QUANTILES).alias(name) for name in measured]
+    found = examples.agg(*quantiles).first().asDict()
+    return {name: found.get(name) or [0.0, 1.0] for name in names}
 
 
 def _fit(estimator: Estimator, rows: DataFrame, features: Features, label: Column) -> LinearModel:
-    examples = rows.select(F.array(*map(_number, features.values())), label.cast("double"), F.lit(1.0))
+    examples = rows.select(label.cast("double").alias("label"), *[value.alias(name) for name, value in features.items()])
+    ranges = _trusted_ranges(examples, list(features))
+    values = F.array(*[_within(F.col(name), *bounds) for name, bounds in ranges.items()])
     # A faint prior keeps the fit defined where there is no history, or where it shows only one outcome.
     prior = rows.sparkSession.range(0, 4, numPartitions=1).select(
         F.array_repeat(F.getbit("id", F.lit(0)).cast("double"), len(features)),
         F.getbit("id", F.lit(1)).cast("double"),
         F.lit(_PRIOR_WEIGHT),
     )
-    training = examples.union(prior).toDF("values", "label", "weight")
-    model = estimator.fit(training.withColumn("features", array_to_vector(F.col("values"))))
-    return LinearModel(float(model.intercept), dict(zip(features, map(float, model.coefficients), strict=True)))
+    training = examples.select(values, "label", F.lit(1.0)).union(prior).toDF("values", "label", "weight")
+    fitted = estimator.fit(training.withColumn("features", array_to_vector(F.col("values"))))
+    weights = dict(zip(features, map(float, fitted.coefficients), strict=True))
+    return LinearModel(float(fitted.intercept), {name: Term(weights[name], *ranges[name]) for name in features})

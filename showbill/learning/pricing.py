@@ -63,7 +63,7 @@ def fit_prices(t: Tables, facts: DataFrame, cutoff: date) -> PriceModel:
 
 def suggest_prices(model: PriceModel, facts: DataFrame, cutoff: date) -> DataFrame:
     """Each coming gig's best whole price, with the sales and income expected at it and at the listed one."""
-    slope = model.demand.weights["markup"]
+    slope = model.demand.terms["markup"].weight
     rate, free_demand = F.col("going_rate"), F.col("free_demand")
     coming = facts.where(is_on_sale() & ~is_past(cutoff)).withColumns(
         {
