@@ -9,19 +9,20 @@ steers how work is divided: every row is processed, and results never depend on
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from showbill.distributed.joins import null_safe_join, shuffle_partitions
+from showbill.distributed.joins import has_at_most, null_safe_join, shuffle_partitions
 from showbill.distributed.measures import Measure, Value
 from showbill.sources.scratch import materialize
 
 # The session setting for the size up to which a group is never worth splitting.
 MIN_HOT_ROWS = "spark.showbill.minHotRows"
-DEFAULT_MIN_HOT_ROWS = 100_000
+DEFAULT_MIN_HOT_ROWS = 500_000
 
 # A hot group holds at least one part in this many of its table, which bounds what a measurement collects.
 MAX_HOT_GROUPS = 8192
@@ -43,10 +44,13 @@ class Groups:
     table_shares: int = 1
 
     @classmethod
-    def of(cls, rows: DataFrame, *keys: str) -> Groups:
-        """Measure the groups with one pass over the key columns. Without keys, the table is one group."""
-        min_rows = int(rows.sparkSession.conf.get(MIN_HOT_ROWS, str(DEFAULT_MIN_HOT_ROWS)))
-        if _planned_rows(rows) <= min_rows:
+    def of(cls, rows: DataFrame, *keys: str, growth: int = 1) -> Groups:
+        """Measure the groups with one pass over the key columns. Without keys, the table is one group.
+
+        `growth` is the number of rows that each row will have become by the time the groups are used.
+        """
+        min_rows = math.ceil(int(rows.sparkSession.conf.get(MIN_HOT_ROWS, str(DEFAULT_MIN_HOT_ROWS))) / growth)
+        if has_at_most(rows, min_rows):
             return cls(keys, {})
         shares = min(4 * shuffle_partitions(rows), MAX_HOT_GROUPS)
         rate = min(1.0, _SIGHTINGS / min_rows)
@@ -65,14 +69,14 @@ class Groups:
         """Join on the keys, and on the columns in `also`. `how` is inner or one of the left joins.
 
         The rows of a hot group are scattered by a salt, and their partners in `other` are repeated to meet
-        them. The salt is a hash of the row and its input partition. That parts even exact copies, and unlike
-        a random salt it sends a recomputed row to the same task.
+        them. The salt is a hash of the row, so that a recomputed row goes to the same task. Exact copies
+        stay together, and the join has the shape in which adaptive execution splits those.
         """
         on = [*self.keys, *also]
         if not self.hot:
             return rows.join(other, on, how)
-        salts = F.when(self._is_hot(), 4 * max(self.hot.values())).otherwise(1)
-        scattered = rows.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *rows.columns), salts))
+        salts = self._salts()
+        scattered = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))
         repeated = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
         return scattered.join(repeated, [*on, "_salt"], how).drop("_salt")
 
@@ -90,6 +94,14 @@ class Groups:
     def _is_hot(self) -> Column:
         return _fingerprint(self.keys).isin(list(self.hot))
 
+    def _salts(self) -> Column:
+        """At least two salts for each share of a group. Powers of four keep this to a few set lookups."""
+        tiers = defaultdict(list)
+        for group, shares in self.hot.items():
+            tiers[4 ** math.ceil(math.log(2 * shares, 4))].append(group)
+        lookups = [F.when(_fingerprint(self.keys).isin(groups), salts) for salts, groups in tiers.items()]
+        return F.coalesce(*lookups, F.lit(1))
+
 
 def top(rows: DataFrame, keys: Sequence[str], order: Sequence[Value], limit: int, name: str) -> DataFrame:
     """The first `limit` rows of each group, numbered from 1 in the column `name`.
@@ -100,12 +112,6 @@ def top(rows: DataFrame, keys: Sequence[str], order: Sequence[Value], limit: int
     return numbered.where(F.col(name) <= limit).withColumn(name, F.col(name).cast("long"))
 
 
-def _planned_rows(rows: DataFrame) -> int:
-    """A rough row count from the size that `explain("cost")` shows. It needs no job, and errs upwards after a join."""
-    plan = rows._jdf.queryExecution().optimizedPlan()
-    return int(plan.stats().sizeInBytes()) // max(plan.schema().defaultSize(), 1)
-
-
 def _fingerprint(keys: Sequence[str]) -> Column:
     return F.xxhash64(*keys) if keys else F.lit(0)
 
@@ -131,10 +137,10 @@ def _windowed_in_slices(
     piece = [*group, "_slice"]
     summaries = sliced.groupBy(piece).agg(*[m.summary(F.struct(*order)).alias(name) for name, m in measures.items()])
     across = Window.partitionBy(group).orderBy("_slice")
-    carried = summaries.select(*piece, *[m.carry(F.col(name), across).alias(f"_{name}_") for name, m in measures.items()])
+    carries = [m.carry(F.col(name), across).alias(f"_carry_{name}") for name, m in measures.items()]
+    # There is at most one summary for each hot group and one more for each cut.
+    carried = F.broadcast(summaries.select(*piece, *carries))
 
     within = _windowed(sliced.repartitionById(lanes, "_slice"), piece, order, measures)
-    # There is at most one summary for each hot group and one more for each cut.
-    return null_safe_join(within, F.broadcast(carried), piece).select(
-        *rows.columns, *[m.merge(F.col(name), F.col(f"_{name}_")).alias(name) for name, m in measures.items()]
-    )
+    merged = [m.merge(F.col(name), F.col(f"_carry_{name}")).alias(name) for name, m in measures.items()]
+    return null_safe_join(within, carried, piece).select(*rows.columns, *merged)

@@ -15,6 +15,11 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def has_at_most(rows: DataFrame, limit: int) -> bool:
+    """An exact size check that reads no column, and stops as soon as it has seen one row too many."""
+    return rows.select().offset(limit).isEmpty()
+
+
 def null_safe_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on equally named columns, with null matching null. `how` is inner or one of the left joins."""
     aliases = {key: f"_other_{key}" for key in keys}
@@ -44,7 +49,7 @@ def fan_out_join(rows: DataFrame, other: DataFrame, key: str, broadcast_rows: in
     and is otherwise repeated to meet a salt.
     """
     lanes = shuffle_partitions(rows)
-    if other.count() <= broadcast_rows:
+    if has_at_most(other, broadcast_rows):
         return rows.repartition(lanes, *rows.columns).join(F.broadcast(other), key)
     salts = min(lanes, _MAX_FAN_OUT_SALTS)
     scattered = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))

@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from showbill.distributed.groups import Groups
 from showbill.distributed.measures import highest
 
+# Each row is repeated once per halving of its sequence: about this often where that is long enough to matter.
+TYPICAL_LEVELS = 16
+
 
 def neighbours_on_arrival(groups: Groups, rows: DataFrame, arrival: Column, value: Column) -> DataFrame:
     """Add `before` and `after`: the `value` of the nearest row on either side that arrived earlier.

@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from showbill.distributed.joins import skew_join
+from showbill.distributed.groups import Groups
 from showbill.sources.scratch import materialize
 
 # Steps of a walk that share one query, and so one shuffle of the links.
@@ -42,6 +42,7 @@ def pagerank(nodes: DataFrame, links: DataFrame, iterations: int, damping: float
 
 def _damped_walk(links: DataFrame, steps: int, damping: float) -> DataFrame:
     """`(node, step, mass)`: where a unit placed on every node has got to after each step."""
+    sources = Groups.of(links, "source")
     stored, pending = [], []
     leaving = links.withColumn("mass", F.lit(1.0))
     for step in range(1, steps + 1):
@@ -50,5 +51,5 @@ def _damped_walk(links: DataFrame, steps: int, damping: float) -> DataFrame:
         if len(pending) == _STEPS_PER_QUERY or step == steps:
             stored.append(materialize(reduce(DataFrame.unionByName, pending)))
             arrived, pending = stored[-1].where(F.col("step") == step), []
-        leaving = skew_join(links, arrived.select(F.col("node").alias("source"), "mass"), "source")
+        leaving = sources.join(links, arrived.select(F.col("node").alias("source"), "mass"))
     return reduce(DataFrame.unionByName, stored)

@@ -24,7 +24,9 @@ from showbill.sources.tables import Tables
 def gig_facts(t: Tables) -> DataFrame:
     """Every gig with its venue, the size and fees of its bill, its closer's fee and its adult price."""
     bills = t.act_gig.groupBy("gigid").agg(
-        F.count("*").alias("sets"), F.sum("actfee").alias("fees"), F.max(F.struct(*RUNNING_ORDER))["actid"].alias("actid")
+        F.count("*").alias("sets"),
+        F.sum("actfee").alias("fees"),
+        F.max(F.struct(*RUNNING_ORDER))["actid"].alias("actid"),
     )
     bills = t.groups("act_gig", "actid").join(bills, t.act.select("actid", "standardfee"))
     gigs = with_venues(t, t.gig, "left").drop("gigtitle", "venuename")

@@ -84,7 +84,7 @@ def _trusted_ranges(examples: DataFrame, names: list[str]) -> dict[str, list[flo
 
 
 def _fit(estimator: Estimator, rows: DataFrame, features: Features, label: Column) -> LinearModel:
-    examples = rows.select(label.cast("double").alias("label"), *[value.alias(name) for name, value in features.items()])
+    examples = rows.withColumns({**features, "label": label.cast("double")})
     ranges = _trusted_ranges(examples, list(features))
     values = F.array(*[_within(F.col(name), *bounds) for name, bounds in ranges.items()])
     # A faint prior keeps the fit defined where there is no history, or where it shows only one outcome.

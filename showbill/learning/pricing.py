@@ -15,7 +15,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from showbill.learning.gigs import appeal_features, closer_features, is_on_sale, is_past, past_sales, room_features, seated
+from showbill.learning.gigs import (
+    appeal_features,
+    closer_features,
+    is_on_sale,
+    is_past,
+    past_sales,
+    room_features,
+    seated,
+)
 from showbill.learning.linear import Features, LinearModel, fit_linear
 from showbill.sources.snapshots import Snapshot
 from showbill.sources.tables import Tables
@@ -92,5 +100,9 @@ def suggest_prices(model: PriceModel, facts: DataFrame, cutoff: date) -> DataFra
 
 def _candidate_prices(lowest: Column, highest: Column, steps: int = 200) -> Column:
     """Every whole price in a range, or evenly spaced ones where the range is wider than `steps`."""
-    first, last = (F.greatest(F.least(F.round(end), F.lit(_HIGHEST_PRICE)), F.lit(1)).cast("int") for end in (lowest, highest))
+
+    def nearest_price(amount: Column) -> Column:
+        return F.greatest(F.least(F.round(amount), F.lit(_HIGHEST_PRICE)), F.lit(1)).cast("int")
+
+    first, last = nearest_price(lowest), nearest_price(highest)
     return F.sequence(first, last, F.greatest(F.ceil((last - first) / steps), F.lit(1)).cast("int"))

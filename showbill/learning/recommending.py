@@ -36,7 +36,7 @@ def recommend_acts(t: Tables, cutoff: date, choices: int = 5, neighbours: int =
     """
     headlined = materialize(bills(t).join(headline_acts(t, live_gigs(t).where(is_past(cutoff))), sales_by_gig(t)))
     sales = headlined.groupBy("actid").agg(F.sum("sold").alias("sold"))
-    chart = materialize(t.groups("act").running(sales, [-F.col("sold"), "actid"], act=position()).drop("sold"))
+    chart = materialize(t.groups("act_gig").running(sales, [-F.col("sold"), "actid"], act=position()).drop("sold"))
 
     history = materialize(_discoveries(t, t.groups("act_gig", "actid").join(headlined, chart).select("gigid", "act")))
     scored = _candidates(history, _nearest_acts(history, neighbours), choices)
@@ -51,7 +51,7 @@ def _discoveries(t: Tables, labels: DataFrame) -> DataFrame:
 
     `customer`, their first ticketid, stands in for name and email through the shuffles that follow.
     """
-    tickets = labelled_tickets(t, labels, "ticketid", *CUSTOMER)
+    tickets = labelled_tickets(t, labels, *CUSTOMER)
     firsts = tickets.groupBy(*CUSTOMER, "act").agg(F.min("ticketid").alias("ticketid"))
     return t.groups("ticket", *CUSTOMER).running(
         firsts,

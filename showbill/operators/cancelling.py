@@ -13,7 +13,6 @@ from showbill.model import CANCELLED
 from showbill.operators.change import Change
 from showbill.operators.headliners import closing_act
 from showbill.operators.lookups import resolve_acts
-from showbill.operators.schedule import bills
 from showbill.operators.seating import houses
 from showbill.operators.withdrawals import departures, judge_withdrawals
 from showbill.sources.scratch import materialize
@@ -63,8 +62,7 @@ def gigs_losing_closer(t: Tables, requests: DataFrame) -> DataFrame:
 
 def remove_performances(t: Tables, pairs: DataFrame) -> DataFrame:
     """The performances, less all those of the given `(gigid, actid)` pairs. Nothing is rescheduled."""
-    kept = bills(t).join(t.act_gig, pairs.select("gigid", "actid").distinct(), "left_anti", also=["actid"])
-    return kept.select(t.act_gig.columns)
+    return skew_join(t.act_gig, pairs.select("gigid", "actid").distinct(), ["gigid", "actid"], "left_anti")
 
 
 def _marked(gigids: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ stored tables themselves.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import reduce
 
@@ -64,7 +64,7 @@ def _report(rows: DataFrame, counts: Mapping[Constraint, Column]) -> DataFrame:
     return rows.agg(F.array(*answers).alias("answers")).select(F.inline("answers"))
 
 
-def _count_lines(lines: DataFrame, constraints: Iterable[Constraint], breaks: Callable[[Constraint], Column]) -> DataFrame:
+def _count_lines(lines: DataFrame, constraints: list[Constraint], breaks: Callable[[Constraint], Column]) -> DataFrame:
     shapely = feed.split_fields(lines).select(
         "fields", F.coalesce(*[F.when(feed.offered_to(table), table) for table in STORED]).alias("tablename")
     )
@@ -99,7 +99,8 @@ def _all_ids(t: Tables, lines: DataFrame, tables: list[str]) -> DataFrame:
 
 def _count_repeats(ids: DataFrame) -> DataFrame:
     surplus = ids.groupBy("tablename", "id").agg(F.greatest(F.count("id") - 1, F.lit(0)).alias("surplus"))
-    return _report(surplus, {key: F.sum(F.when(F.col("tablename") == key.table, F.col("surplus"))) for key in UNIQUE_KEYS})
+    counts = {key: F.sum(F.when(F.col("tablename") == key.table, F.col("surplus"))) for key in UNIQUE_KEYS}
+    return _report(surplus, counts)
 
 
 def _count_orphans(pointers: DataFrame, ids: DataFrame) -> DataFrame:
@@ -107,7 +108,8 @@ def _count_orphans(pointers: DataFrame, ids: DataFrame) -> DataFrame:
     parent = F.get(F.lit([key.field.parent for key in FOREIGN_KEYS]), "number")
     wanted = pointers.groupBy("number", "id").agg(F.count("id").alias("uses")).withColumn("tablename", parent)
     orphans = wanted.join(ids.distinct(), ["tablename", "id"], "left_anti")
-    return _report(orphans, {key: F.sum(F.when(F.col("number") == n, F.col("uses"))) for n, key in enumerate(FOREIGN_KEYS)})
+    counts = {key: F.sum(F.when(F.col("number") == number, F.col("uses"))) for number, key in enumerate(FOREIGN_KEYS)}
+    return _report(orphans, counts)
 
 
 def check_primary_keys(t: Tables, lines: DataFrame) -> DataFrame:

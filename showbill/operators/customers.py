@@ -20,6 +20,11 @@ def visits(t: Tables, gigs: DataFrame, how: str = "inner") -> DataFrame:
     return t.groups("ticket", "gigid").join(bought, gigs, how)
 
 
+def dated_visits(t: Tables) -> DataFrame:
+    """The visits to live gigs, each with its `day`."""
+    return visits(t, live_gigs(t).select("gigid", F.col("gigdate").cast("date").alias("day")))
+
+
 def customer_directory(t: Tables) -> DataFrame:
     """Every customer's totals. Dates and the favourite venue go by live gigs alone."""
     history = visits(t, live_gigs(t).select("gigid", "venueid", "gigdate"), "left")
@@ -42,7 +47,7 @@ def customer_directory(t: Tables) -> DataFrame:
 def yearly_spend(t: Tables) -> DataFrame:
     """What each customer spent on the live gigs of each year in which they hold a ticket."""
     years = live_gigs(t).select("gigid", F.year("gigdate").alias("year"))
-    tickets = t.groups("ticket", "gigid").join(t.ticket.select("gigid", "cost", *CUSTOMER), years)
+    tickets = t.groups("ticket", "gigid").join(t.ticket.drop("pricetype"), years)
     return tickets.groupBy(*CUSTOMER, "year").agg(F.sum("cost").alias("spend"))
 
 
@@ -74,5 +79,7 @@ def customer_identities(t: Tables) -> DataFrame:
     shared = held.groupBy("clue").agg(F.min("a").alias("b"), F.count("*").alias("holders")).where("holders > 1")
     labelled = connected_components(customers, skew_join(held, shared, "clue").select("a", "b"))
 
-    accounts = labelled.groupBy("component").agg(F.min("node").alias("account"), F.sum("tickets").alias("account_tickets"))
+    accounts = labelled.groupBy("component").agg(
+        F.min("node").alias("account"), F.sum("tickets").alias("account_tickets")
+    )
     return skew_join(labelled, accounts, "component").select(*CUSTOMER, "account", "account_tickets")

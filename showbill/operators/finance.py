@@ -128,7 +128,9 @@ def venue_year_results(t: Tables) -> DataFrame:
 def act_earnings(t: Tables) -> DataFrame:
     """What every act is paid for live gigs, against its standard fee, with the exact median per gig."""
     finales = headline_time(t).join(live_gigs(t), "gigid", "left_semi").select("gigid", F.col("ontime").alias("finale"))
-    engagements = t.act_gig.groupBy("gigid", "actid").agg(F.sum("actfee").alias("pay"), F.max("ontime").alias("last_on"))
+    engagements = t.act_gig.groupBy("gigid", "actid").agg(
+        F.sum("actfee").alias("pay"), F.max("ontime").alias("last_on")
+    )
     engagements = bills(t).join(engagements, finales)
 
     # Spark's `median` would gather all of an act's pay in one task. Ranking it finds the middle rows instead.

@@ -15,7 +15,8 @@ from showbill.functions.text import fold, year_or_total
 from showbill.model import CUSTOMER, RUNNING_ORDER
 from showbill.operators.schedule import bills, live_gigs, with_act_names
 from showbill.operators.seating import labelled_tickets, sales_by_gig
-from showbill.sources.tables import Tables
+from showbill.sources.scratch import materialize
+from showbill.sources.tables import Tables, view
 
 
 def headline_time(t: Tables) -> DataFrame:
@@ -29,6 +30,7 @@ def headline_acts(t: Tables, gigs: DataFrame | None = None) -> DataFrame:
     return bills(t).join(t.act_gig.select("gigid", "actid", "ontime"), finales, also=["ontime"]).distinct()
 
 
+@view
 def live_headliners(t: Tables) -> DataFrame:
     """`(gigid, actname, year)` for each name that headlines a live gig."""
     return with_act_names(t, headline_acts(t, live_gigs(t))).select("gigid", "actname", "year").distinct()
@@ -61,8 +63,8 @@ def headliner_index(t: Tables) -> DataFrame:
 
 def headline_tickets(t: Tables) -> DataFrame:
     """Each ticket of a live gig under each of its headliners. A gig without sales has null ticket columns."""
-    labels = live_headliners(t)
-    sold = labelled_tickets(t, labels, "ticketid", *CUSTOMER)
+    labels = materialize(live_headliners(t))
+    sold = labelled_tickets(t, labels, *CUSTOMER)
     # As an outer join, a hot gig's tickets could be neither salted nor split.
     unsold = labels.join(t.ticket.select("gigid").distinct(), "gigid", "left_anti")
     return sold.unionByName(unsold, allowMissingColumns=True).select(*labels.columns, "ticketid", *CUSTOMER)

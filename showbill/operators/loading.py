@@ -110,7 +110,8 @@ def upsert_tickets(t: Tables, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     details = F.struct(*[column for column in STORED["ticket"] if column != "ticketid"])
     offered = _latest_sound(screened, "ticket", ["ticketid"]).select("ticketid", details.alias("new"))
     both = t.ticket.select("ticketid", details.alias("old")).join(offered, "ticketid", "full")
-    effect = F.when(F.col("old").isNull(), "inserted").when(F.col("old") != F.col("new"), "updated").otherwise("unchanged")
+    old, new = F.col("old"), F.col("new")
+    effect = F.when(old.isNull(), "inserted").when(old != new, "updated").otherwise("unchanged")
     merged = both.select("ticketid", F.coalesce("new", "old").alias("now"), effect.alias("effect"))
     return merged.select("ticketid", "now.*", "effect"), _quarantine(screened)
 

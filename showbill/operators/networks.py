@@ -37,7 +37,7 @@ def act_prestige(t: Tables, iterations: int = 20, damping: float = 0.85) -> Data
     weights = _support_links(t).groupBy("actid", "closer").agg(F.count_distinct("gigid").alias("gigs"))
     weights = t.groups("act_gig", "actid").running(weights, ["closer"], all_gigs=group_total("gigs"))
     share = F.col("gigs") / F.col("all_gigs")
-    links = materialize(weights.select(F.col("actid").alias("source"), F.col("closer").alias("node"), share.alias("share")))
+    links = materialize(weights.select("actid", "closer", share).toDF("source", "node", "share"))
 
     scores = pagerank(t.act.select(F.col("actid").alias("node")), links, iterations, damping)
     supporters = links.groupBy("node").agg(F.count("*").alias("supporters"))

@@ -71,7 +71,8 @@ def similar_audiences(
     # The best conceivable partner for the heaviest members of an audience consists of just those members.
     in_prefix = is_enough(F.col("standing"), F.col("size"), F.col("standing"))
     probes = members.where(~F.col("heavy") | in_prefix)
-    meetings = skew_join(_side(probes, "a", "customer", "heavy"), _side(probes.drop("heavy"), "b", "customer"), "customer")
+    first, second = _side(probes, "a", "customer", "heavy"), _side(probes.drop("heavy"), "b", "customer")
+    meetings = skew_join(first, second, "customer")
     most_shared = F.when(F.col("heavy"), F.least("standing_a", "standing_b")).otherwise(F.least("size_a", "size_b"))
     meetings = meetings.where((F.col("actid_a") < F.col("actid_b")) & enough_for_pair(most_shared))
 
@@ -103,7 +104,7 @@ def _audience_members(t: Tables, heavy_from: int) -> DataFrame:
     `size` and `heavies` count the audience's members and its heavy members.
     """
     labels = resolve_acts(t, live_headliners(t)).select("gigid", "actid")
-    tickets = labelled_tickets(t, labels, "ticketid", *CUSTOMER)
+    tickets = labelled_tickets(t, labels, *CUSTOMER)
     members = tickets.groupBy("actid", *CUSTOMER).agg(F.min("ticketid").alias("ticketid"))
     members = t.groups("ticket", *CUSTOMER).running(
         members, ["ticketid"], customer=lowest("ticketid"), reach=group_total(F.lit(1))

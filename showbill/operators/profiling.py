@@ -11,54 +11,38 @@ from showbill.distributed.joins import skew_join
 from showbill.functions.clock import date_time_text
 from showbill.functions.exact import or_zero
 from showbill.functions.text import fold
-from showbill.model import ID, NUMBER, PRIMARY_KEYS, STORED, TEXT, TIME
+from showbill.model import PRIMARY_KEYS, STORED, TIME
 from showbill.operators.seating import with_sales, with_venues
 from showbill.sources.tables import Tables
 
-# Values of all columns share one long table, each in the holder that sorts its type correctly.
-_HOLDERS = {"number": (ID, NUMBER), "time": (TIME,), "text": (TEXT,)}
-
 
 def describe_tables(t: Tables) -> DataFrame:
     """For each stored column: its table's rows, its exact distinct values, and the least and greatest."""
-    values = reduce(DataFrame.unionByName, [_value_counts(t[table], table) for table in STORED])
+    return reduce(DataFrame.union, [_describe(t, table, column) for table in STORED for column in STORED[table]])
 
-    def as_text(extreme) -> Column:
-        return F.coalesce(extreme("number").cast("string"), date_time_text(extreme("time")), extreme("text"))
 
-    described = values.groupBy("table_name", "column_name").agg(
-        F.sum("count").alias("row_count"),
-        F.count("*").alias("distinct_values"),
-        as_text(F.min).alias("low"),
-        as_text(F.max).alias("high"),
-    )
-    names = F.lit([[table, column] for table, fields in STORED.items() for column in fields])
-    declared = t.gig.sparkSession.tvf.explode(names).select(
-        F.col("col")[0].alias("table_name"), F.col("col")[1].alias("column_name")
-    )
-    return declared.join(described, declared.columns, "left").fillna(0, ["row_count", "distinct_values"])
+def _describe(t: Tables, table: str, column: str) -> DataFrame:
+    """Parquet is read by column, so a scan for each costs no more than one scan for all."""
 
+    def as_text(value: Column) -> Column:
+        return date_time_text(value) if STORED[table][column].type == TIME else value.cast("string")
 
-def _value_counts(rows: DataFrame, table: str) -> DataFrame:
-    cells = [
-        F.struct(
-            F.lit(column).alias("column_name"),
-            *[
-                (F.col(column) if field.type in kinds else F.lit(None)).cast(kinds[0]).alias(holder)
-                for holder, kinds in _HOLDERS.items()
-            ],
-        )
-        for column, field in STORED[table].items()
-    ]
-    counts = rows.select(F.inline(F.array(*cells))).groupBy("column_name", *_HOLDERS).count()
-    return counts.withColumn("table_name", F.lit(table))
+    return t[table].groupBy(column).count().agg(
+        F.lit(table).alias("table_name"),
+        F.lit(column).alias("column_name"),
+        or_zero(F.sum("count")).alias("row_count"),
+        F.count(column).alias("distinct_values"),
+        as_text(F.min(column)).alias("low"),
+        as_text(F.max(column)).alias("high"),
+    )
 
 
 def orphan_references(t: Tables) -> DataFrame:
     """Each missing venue that gigs point at, and each missing gig that tickets point at."""
     homeless = with_sales(t, with_venues(t, t.gig, "left_anti"))
     venues = homeless.groupBy("venueid").agg(F.count("*"), F.min("gigid"), F.sum("income"))
-    gigs = t.ticket.groupBy("gigid").agg(F.count("*"), F.min("ticketid"), F.sum("cost")).join(t.gig, "gigid", "left_anti")
+    sales = t.ticket.groupBy("gigid").agg(F.count("*"), F.min("ticketid"), F.sum("cost"))
+    gigs = sales.join(t.gig, "gigid", "left_anti")
     found = venues.select(F.lit("gig"), "*").union(gigs.select(F.lit("ticket"), "*"))
     return found.toDF("table_name", "missing_id", "orphan_rows", "first_id", "income")
 

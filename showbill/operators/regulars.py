@@ -24,9 +24,9 @@ def customer_years(t: Tables) -> DataFrame:
     return labelled_tickets(t, live_headliners(t), *CUSTOMER).select("actname", *CUSTOMER, "year").distinct()
 
 
-def _distinct_years(t: Tables) -> Column:
+def _distinct_years(labels: DataFrame) -> Column:
     """An aggregate that counts distinct years. Where they fit a bitmask, it spares a second shuffle."""
-    first, last = t.act_gig.agg(F.year(F.min("ontime")), F.year(F.max("ontime"))).first()
+    first, last = labels.agg(F.min("year"), F.max("year")).first()
     if first is None or last - first >= 64:
         return F.count_distinct("year")
     year_bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("year") - first)
@@ -35,9 +35,10 @@ def _distinct_years(t: Tables) -> Column:
 
 def _followings(t: Tables, labels: DataFrame) -> DataFrame:
     """What each customer bought for each headliner. Further columns of `labels` must describe the name."""
+    labels = materialize(labels)
     about_act = [column for column in labels.columns if column not in ("gigid", "year")]
     return labelled_tickets(t, labels, "cost", *CUSTOMER).groupBy(*about_act, *CUSTOMER).agg(
-        _distinct_years(t).alias("years"),
+        _distinct_years(labels).alias("years"),
         F.min("year").alias("first_year"),
         F.max("year").alias("last_year"),
         F.count("*").alias("tickets"),
@@ -58,18 +59,23 @@ def customer_year_counts(t: Tables) -> DataFrame:
     return _followings(t, live_headliners(t)).drop("tickets", "spend")
 
 
+def _regulars(t: Tables, labels: DataFrame) -> DataFrame:
+    came_every_year = F.col("years") == F.col("career_years")
+    return _followings(t, labels).where(came_every_year).select("actname", *CUSTOMER, "tickets")
+
+
 def qualified_regulars(t: Tables) -> DataFrame:
     """Customers who bought for a headliner in every year that it headlined, with their ticket count."""
-    followings = _followings(t, _headliners_with_careers(t))
-    return followings.where(F.col("years") == F.col("career_years")).select("actname", *CUSTOMER, "tickets")
+    return _regulars(t, _headliners_with_careers(t))
 
 
 def _placed_regulars(t: Tables) -> DataFrame:
     """Every headliner gets a stand-in row. It sorts last, and so takes first place only where it is alone."""
-    stand_ins = live_headliners(t).select("actname").distinct().select(
+    labels = materialize(_headliners_with_careers(t))
+    stand_ins = labels.select("actname").distinct().select(
         "actname", F.lit(NO_REGULARS).alias("customername"), F.lit(0).alias("tickets")
     )
-    rows = materialize(qualified_regulars(t).unionByName(stand_ins, allowMissingColumns=True))
+    rows = materialize(_regulars(t, labels).unionByName(stand_ins, allowMissingColumns=True))
     placed = Groups.of(rows, "actname").running(rows, [-F.col("tickets"), *CUSTOMER], place=position())
     return placed.where((F.col("tickets") > 0) | (F.col("place") == 1)).select("actname", "place", *CUSTOMER, "tickets")
 

@@ -53,7 +53,7 @@ def lineup(t: Tables, gigid: int | None = None) -> DataFrame:
 def slots(t: Tables, gigs: DataFrame, **measures: Measure) -> DataFrame:
     """The performances of some gigs, each with its `slot`, `previous_end` and any further measures.
 
-    The opener's `previous_end` is the start of the gig, so the same rules judge every changeover.
+    The opener's `previous_end` is the start of the gig, so the same rules apply to every changeover.
     """
     dated = bills(t).join(t.act_gig.drop("actfee"), gigs.select("gigid", "gigdate"))
     ordered = bills(t).running(dated, RUNNING_ORDER, slot=position(), previous_end=previous(offtime()), **measures)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from showbill.distributed.measures import position
 from showbill.functions.exact import or_zero
 from showbill.sources.scratch import materialize
-from showbill.sources.tables import Tables
+from showbill.sources.tables import Tables, view
 
 
 def with_venues(t: Tables, gigs: DataFrame, how: str = "inner") -> DataFrame:
@@ -16,6 +16,7 @@ def with_venues(t: Tables, gigs: DataFrame, how: str = "inner") -> DataFrame:
     return t.groups("gig", "venueid").join(gigs, t.venue, how)
 
 
+@view
 def sales_by_gig(t: Tables) -> DataFrame:
     """`(gigid, sold, income)` for each gigid among the tickets. Refunded tickets still count as sold."""
     return t.ticket.groupBy("gigid").agg(F.count("*").alias("sold"), F.sum("cost").alias("income"))
@@ -27,13 +28,13 @@ def with_sales(t: Tables, gigs: DataFrame) -> DataFrame:
     return joined.select(*gigs.columns, or_zero("sold"), or_zero("income"))
 
 
-def labelled_tickets(t: Tables, labels: DataFrame, *columns: str, how: str = "inner") -> DataFrame:
-    """Some columns of each ticket, beside every row of `labels(gigid, ...)` for its gig.
+def labelled_tickets(t: Tables, labels: DataFrame, *columns: str) -> DataFrame:
+    """The id and some columns of each ticket, beside every row of `labels(gigid, ...)` for its gig.
 
     The labels are stored first. Spark then knows their size when it plans the join, and where they are small
     enough to broadcast it does not start shuffling the tickets.
     """
-    return t.groups("ticket", "gigid").join(t.ticket.select("gigid", *columns), materialize(labels), how)
+    return t.groups("ticket", "gigid").join(t.ticket.select("gigid", "ticketid", *columns), materialize(labels))
 
 
 def houses(t: Tables) -> DataFrame:

@@ -62,5 +62,6 @@ def heavy_buyers(t: Tables, one_in: int = 1000) -> DataFrame:
     emails = t.ticket.select(fold("customeremail").alias("email"))
     summary = emails.freqItems(["email"], support=0.5 / one_in)
     suspects = summary.select(F.explode("email_freqItems").alias("email"))
-    counts = emails.join(F.broadcast(suspects), "email", "left_semi").groupBy("email").agg(F.count("*").alias("tickets"))
+    suspected = emails.join(F.broadcast(suspects), "email", "left_semi")
+    counts = suspected.groupBy("email").agg(F.count("*").alias("tickets"))
     return counts.where(F.col("tickets") * one_in >= t.ticket.agg(F.count("*")).scalar())

@@ -34,11 +34,12 @@ def replacement_acts(t: Tables, requests: DataFrame) -> DataFrame:
     # Pass over those who play that day, and then over those on the bill.
     entries = skew_join(entries, _first_idle(t, entries, queue), ["day", "place"])
     taken = on_bill.select("gigid", F.col("place").alias("idle"), F.lit(True).alias("taken"))
-    entries = bills(t).join(entries, taken, "left", also=["idle"])
+    entries = skew_join(entries, taken, ["gigid", "idle"], "left")
     entries = bills(t).running(entries, [-F.col("place")], free=lowest(F.when(F.col("taken").isNull(), F.col("idle"))))
 
     found = skew_join(vacancies, entries.select("gigid", "place", "free"), ["gigid", "place"])
-    stand_ins = queue.withColumnsRenamed({"place": "free", "actid": "replacement_actid", "standardfee": "replacement_fee"})
+    renamed = {"place": "free", "actid": "replacement_actid", "standardfee": "replacement_fee"}
+    stand_ins = queue.withColumnsRenamed(renamed)
     # A search that ran on into the next genre has found nobody.
     suggested = skew_join(found, stand_ins, ["free", "genre"], "left")
     return suggested.select("gigid", "actid", "replacement_actid", "replacement_fee")

@@ -10,8 +10,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from showbill import outcomes
+from showbill.distributed.groups import Groups
+from showbill.distributed.joins import skew_join
 from showbill.distributed.measures import following, group_total, highest, position, previous, total
-from showbill.distributed.neighbours import neighbours_on_arrival
+from showbill.distributed.neighbours import TYPICAL_LEVELS, neighbours_on_arrival
 from showbill.functions.clock import offtime
 from showbill.functions.exact import one_if
 from showbill.functions.rules import HOUSE_RULES, Rules
@@ -40,7 +42,7 @@ def departures(t: Tables, calls: DataFrame) -> DataFrame:
     """
     firsts = calls.groupBy("gigid", "actid").agg(F.min("seq").alias("seq"))
     gigs = t.gig.select("gigid", "gigdate").join(calls.select("gigid").distinct(), "gigid", "left_semi")
-    return bills(t).join(bills(t).join(t.act_gig.drop("actfee"), gigs), firsts, "left", also=["actid"])
+    return skew_join(bills(t).join(t.act_gig.drop("actfee"), gigs), firsts, ["gigid", "actid"], "left")
 
 
 def judge_withdrawals(t: Tables, sets: DataFrame, seats: DataFrame, rules: Rules) -> DataFrame:
@@ -56,11 +58,14 @@ def judge_withdrawals(t: Tables, sets: DataFrame, seats: DataFrame, rules: Rules
     # Complementing reverses the order of any bigint, and the nulls of those who stay sort first.
     rewind = F.bitwise_not("seq")
     numbered = bills(t).running(sets, RUNNING_ORDER, slot=position(), slots=group_total(F.lit(1)))
-    placed = neighbours_on_arrival(bills(t), numbered, rewind, F.struct("ontime", offtime().alias("offtime")))
+    long_bills = Groups.of(sets, "gigid", growth=TYPICAL_LEVELS)
+    placed = neighbours_on_arrival(long_bills, numbered, rewind, F.struct("ontime", offtime().alias("offtime")))
 
     previous_end = F.coalesce("before.offtime", "gigdate")
     added = _own_faults(rules, previous_end) + _faults_passed_on(rules, previous_end, F.col("after.ontime"))
-    steps = placed.groupBy("gigid", "seq").agg(F.sum(added).alias("added"), F.max(F.struct("slot", "actid")).alias("last"))
+    steps = placed.groupBy("gigid", "seq").agg(
+        F.sum(added).alias("added"), F.max(F.struct("slot", "actid")).alias("last")
+    )
     states = bills(t).running(steps, [rewind], faults=total("added"), closer=highest("last"))
 
     calls = states.dropna(subset="seq").select(

@@ -6,14 +6,13 @@ scores new rows with the stored model and does not train.
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from showbill.learning import customers, gigs, pricing, recommending, season
+from showbill.learning import gigs, pricing, recommending, returning, season, segments
 from showbill.learning.linear import LinearModel
-from showbill.plans.targets import publish, publish_table
+from showbill.plans.targets import publish_table
 from showbill.sources.scratch import materialize, scratch_scope
 from showbill.sources.snapshots import Snapshot
 from showbill.sources.tables import load_tables
@@ -21,20 +20,8 @@ from showbill.sources.tables import load_tables
 CUTOFF = date(2025, 1, 1)
 
 
-def _fit_and_score(
-    spark: SparkSession,
-    target: str | None,
-    model_from: str | None,
-    name: str,
-    inputs: DataFrame,
-    fit: Callable[[DataFrame], LinearModel],
-    score: Callable[[LinearModel, DataFrame], DataFrame],
-) -> DataFrame:
-    model_table, score_table = f"{name}_model", f"{name}_forecast"
-    with scratch_scope():
-        inputs = materialize(inputs)
-        model = LinearModel.from_table(Snapshot.current(spark, model_from).read(model_table)) if model_from else fit(inputs)
-        return publish(spark, target, {model_table: model.to_table(spark), score_table: score(model, inputs)}).read(score_table)
+def _stored_model(spark: SparkSession, folder: str | None, name: str) -> LinearModel | None:
+    return LinearModel.from_table(Snapshot.current(spark, folder).read(name)) if folder else None
 
 
 def predict_ticket_sales(
@@ -42,38 +29,33 @@ def predict_ticket_sales(
 ) -> DataFrame:
     """Forecast how many tickets coming gigs will sell."""
     t = load_tables(spark, source)
-    return _fit_and_score(
-        spark,
-        target,
-        model_from,
-        "sales",
-        gigs.gig_facts(t),
-        lambda facts: gigs.fit_sales(t, facts, cutoff),
-        lambda model, facts: gigs.predict_sales(model, facts, cutoff),
-    )
+    with scratch_scope():
+        facts = materialize(gigs.gig_facts(t))
+        model = _stored_model(spark, model_from, "sales_model") or gigs.fit_sales(t, facts, cutoff)
+        forecast = gigs.predict_sales(model, facts, cutoff)
+        return publish_table(spark, target, "sales_forecast", forecast, sales_model=model.to_table(spark))
 
 
 def predict_cancellations(
     spark: SparkSession, source: str, target: str | None = None, cutoff: date = CUTOFF, model_from: str | None = None
 ) -> DataFrame:
     """Score coming gigs by their risk of being cancelled."""
-    return _fit_and_score(
-        spark,
-        target,
-        model_from,
-        "cancellation",
-        gigs.gig_facts(load_tables(spark, source)),
-        lambda facts: gigs.fit_cancellations(facts, cutoff),
-        lambda model, facts: gigs.predict_cancellations(model, facts, cutoff),
-    )
+    with scratch_scope():
+        facts = materialize(gigs.gig_facts(load_tables(spark, source)))
+        model = _stored_model(spark, model_from, "risk_model") or gigs.fit_cancellations(facts, cutoff)
+        risks = gigs.predict_cancellations(model, facts, cutoff)
+        return publish_table(spark, target, "cancellation_risks", risks, risk_model=model.to_table(spark))
 
 
 def predict_returning_customers(
     spark: SparkSession, source: str, target: str | None = None, cutoff: date = CUTOFF, model_from: str | None = None
 ) -> DataFrame:
     """Score past customers by how likely they are to buy again in the coming year."""
-    histories = customers.customer_histories(load_tables(spark, source), cutoff)
-    return _fit_and_score(spark, target, model_from, "return", histories, customers.fit_returns, customers.predict_returns)
+    with scratch_scope():
+        histories = materialize(returning.customer_histories(load_tables(spark, source), cutoff))
+        model = _stored_model(spark, model_from, "return_model") or returning.fit_returns(histories)
+        chances = returning.predict_returns(model, histories)
+        return publish_table(spark, target, "return_chances", chances, return_model=model.to_table(spark))
 
 
 def suggest_adult_prices(
@@ -87,8 +69,8 @@ def suggest_adult_prices(
             model = pricing.PriceModel.from_snapshot(Snapshot.current(spark, model_from))
         else:
             model = pricing.fit_prices(t, facts, cutoff)
-        tables = {"suggested_prices": pricing.suggest_prices(model, facts, cutoff), **model.to_tables(spark)}
-        return publish(spark, target, tables).read("suggested_prices")
+        suggestions = pricing.suggest_prices(model, facts, cutoff)
+        return publish_table(spark, target, "suggested_prices", suggestions, **model.to_tables(spark))
 
 
 def plan_season(
@@ -110,9 +92,10 @@ def plan_season(
 def recommend_acts(spark: SparkSession, source: str, target: str | None = None, cutoff: date = CUTOFF) -> DataFrame:
     """Publish, for each customer, five headliners that they have not yet bought for."""
     with scratch_scope():
-        return publish_table(spark, target, "recommendations", recommending.recommend_acts(load_tables(spark, source), cutoff))
+        recommendations = recommending.recommend_acts(load_tables(spark, source), cutoff)
+        return publish_table(spark, target, "recommendations", recommendations)
 
 
 def segment_customers(spark: SparkSession, source: str) -> DataFrame:
     """Split customers into five segments by how often, how much and how recently they buy."""
-    return customers.segment_customers(load_tables(spark, source))
+    return segments.segment_customers(load_tables(spark, source))

@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from showbill.operators import audit, feasibility, finance, headliners, profiling, regulars, schedule
+from showbill.operators import audit, feasibility, finance, headliners, profiling, regulars, schedule, seating
 from showbill.plans.targets import publish, target_folder
 from showbill.sources.scratch import scratch_scope
 from showbill.sources.tables import Tables, load_tables, write_tables
@@ -35,8 +35,8 @@ def publish_reports(
     """Publish the audit and the five reports from one state of the tables, and count their rows."""
     if not reports or not set(reports) <= set(REPORTS):
         raise ValueError(f"reports must be some of: {', '.join(REPORTS)}")
-    t = load_tables(spark, source, verify=True)
     with scratch_scope():
+        t = load_tables(spark, source, verify=True).storing(seating.sales_by_gig, headliners.live_headliners)
         tables = {name: REPORTS[name](t) for name in reports}
         snapshot = publish(spark, target, tables)
     counts = [snapshot.read(name).agg(F.lit(name).alias("report"), F.count("*").alias("row_count")) for name in tables]

@@ -15,7 +15,8 @@ text_cell AS (
     UNION ALL SELECT 'act', * FROM (UNPIVOT (SELECT actname, genre FROM act) ON COLUMNS(*))
     UNION ALL SELECT 'gig', * FROM (UNPIVOT (SELECT gigtitle, gigstatus FROM gig) ON COLUMNS(*))
     UNION ALL SELECT 'gig_ticket', 'pricetype', pricetype FROM gig_ticket
-    UNION ALL SELECT 'ticket', * FROM (UNPIVOT (SELECT pricetype, customername, customeremail FROM ticket) ON COLUMNS(*))
+    UNION ALL SELECT 'ticket', * FROM (UNPIVOT (SELECT pricetype, customername, customeremail FROM ticket)
+                                       ON COLUMNS(*))
 ),
 described (table_name, column_name, row_count, distinct_values, low, high) AS (
     SELECT table_name, name, count(*), count(DISTINCT value), min(value)::VARCHAR, max(value)::VARCHAR

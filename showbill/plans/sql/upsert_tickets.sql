@@ -7,6 +7,7 @@ WITH latest AS (
 differing AS (
     SELECT * FROM latest EXCEPT SELECT * FROM ticket
 )
-SELECT *, CASE WHEN ticketid IN (SELECT ticketid FROM ticket) THEN 'updated' ELSE 'inserted' END AS effect FROM differing
+SELECT *, CASE WHEN ticketid IN (SELECT ticketid FROM ticket) THEN 'updated' ELSE 'inserted' END AS effect
+FROM differing
 UNION ALL
 SELECT *, 'unchanged' FROM ticket ANTI JOIN differing USING (ticketid)

@@ -9,5 +9,6 @@ arrival AS (
     GROUP BY a.venueid, a.gigid, a.starts, a.ends
 )
 SELECT venueid, block_start, max(ends) AS block_end, count(*) AS gigs, max(holders) AS peak, min(gigid) AS first_gigid
-FROM (SELECT *, max(starts) FILTER (opens_block) OVER (PARTITION BY venueid ORDER BY starts) AS block_start FROM arrival)
+FROM (SELECT *, max(starts) FILTER (opens_block) OVER (PARTITION BY venueid ORDER BY starts) AS block_start
+      FROM arrival)
 GROUP BY ALL HAVING gigs > 1

@@ -20,7 +20,9 @@ from showbill.streaming.inputs import Inbox, table_stream
 Starter = Callable[[Tables, DataFrame, str], StreamingQuery]
 
 
-def _run_in_order(spark: SparkSession, source: str, target: str | None, log: str, start: Starter, batches: int) -> Snapshot:
+def _run_in_order(
+    spark: SparkSession, source: str, target: str | None, log: str, start: Starter, batches: int
+) -> Snapshot:
     """Feed a log to a stream by ascending `seq`, letting it catch up after each delivery."""
     folder = target_folder(spark, target)
     t = load_tables(spark, source, verify=True)
@@ -34,17 +36,20 @@ def _run_in_order(spark: SparkSession, source: str, target: str | None, log: str
 
 def stream_book_tickets(spark: SparkSession, source: str, target: str | None = None, batches: int = 3) -> DataFrame:
     """Sell tickets as booking calls arrive, never overselling across batches or restarts."""
-    return calls.NEW_TICKETS.read(_run_in_order(spark, source, target, "booking_request", calls.start_booking, batches))
+    state = _run_in_order(spark, source, target, "booking_request", calls.start_booking, batches)
+    return calls.NEW_TICKETS.read(state)
 
 
 def stream_organise_gigs(spark: SparkSession, source: str, target: str | None = None, batches: int = 3) -> DataFrame:
     """Create gigs as organise calls arrive, keeping gigs, prices and line-ups in step."""
-    return calls.created_lineups(_run_in_order(spark, source, target, "gig_request", calls.start_organising, batches))
+    state = _run_in_order(spark, source, target, "gig_request", calls.start_organising, batches)
+    return calls.created_lineups(state)
 
 
 def stream_cancel_acts(spark: SparkSession, source: str, target: str | None = None, batches: int = 3) -> DataFrame:
     """Apply withdrawals as they arrive, keeping each gig's bill, status and refunds current."""
-    return calls.CHANGED_GIGS.read(_run_in_order(spark, source, target, "cancel_request", calls.start_cancelling, batches))
+    state = _run_in_order(spark, source, target, "cancel_request", calls.start_cancelling, batches)
+    return calls.CHANGED_GIGS.read(state)
 
 
 def stream_ingest_bookings(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:

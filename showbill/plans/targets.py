@@ -24,9 +24,9 @@ def publish(spark: SparkSession, target: str | None, tables: Mapping[str, DataFr
     return Snapshot.current(spark, target_folder(spark, target)).publish(replace=tables)
 
 
-def publish_table(spark: SparkSession, target: str | None, name: str, rows: DataFrame) -> DataFrame:
-    """Publish one derived table and read it back."""
-    return publish(spark, target, {name: rows}).read(name)
+def publish_table(spark: SparkSession, target: str | None, name: str, rows: DataFrame, **also: DataFrame) -> DataFrame:
+    """Publish one derived table, along with any that belong to it, and read it back."""
+    return publish(spark, target, {name: rows, **also}).read(name)
 
 
 class Ledger:

@@ -59,9 +59,3 @@ class Location:
 
     def make_folder(self) -> None:
         self._system.mkdirs(self._path)
-
-    def remove(self) -> None:
-        self._system.delete(self._path, True)
-
-    def remove_on_exit(self) -> None:
-        self._system.deleteOnExit(self._path)

@@ -8,13 +8,12 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from weakref import WeakSet
 
 from pyspark.sql import DataFrame, SparkSession
 
 from showbill.sources.files import Location
 
-_made_in_scope: ContextVar[list[Location] | None] = ContextVar("made_in_scope", default=None)
-
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a local session may go without one."""
@@ -33,27 +32,48 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/showbill/{purpose}-{uuid.uuid4().hex}"
 
 
+class _ScratchFolder(Location):
+    """A folder that this run has named and made itself. The library removes no other."""
+
+    def __init__(self, spark: SparkSession):
+        super().__init__(spark, new_folder(spark, "scratch"))
+
+    def remove(self) -> None:
+        self._system.delete(self._path, True)
+
+    def remove_on_exit(self) -> None:
+        self._system.deleteOnExit(self._path)
+
+
+_made_in_scope: ContextVar[list[_ScratchFolder] | None] = ContextVar("made_in_scope", default=None)
+_materialized: WeakSet[DataFrame] = WeakSet()
+
+
 def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
-    """Compute the rows once, into a scratch table that lasts until the application ends.
+    """Compute the rows once, into a table that lasts until the `scratch_scope` or the application ends.
 
     This cuts lineage and survives the loss of executors. Unlike a checkpoint, the table also gives later
     steps column pruning and a true size to plan joins with. `reader` reads it back in another session.
     """
+    if rows in _materialized:
+        return rows
     spark = reader or rows.sparkSession
-    folder = Location(spark, new_folder(spark, "scratch"))
+    folder = _ScratchFolder(spark)
     rows.write.parquet(folder.path)
     made = _made_in_scope.get()
     if made is None:
         folder.remove_on_exit()
     else:
         made.append(folder)
-    return spark.read.schema(rows.schema).parquet(folder.path)
+    table = spark.read.schema(rows.schema).parquet(folder.path)
+    _materialized.add(table)
+    return table
 
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Remove the scratch tables made inside the block when it ends, for work that has published its result."""
-    made: list[Location] = []
+    made: list[_ScratchFolder] = []
     outer = _made_in_scope.set(made)
     try:
         yield

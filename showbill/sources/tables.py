@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import replace
-from functools import cache
+from functools import cache, wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
 from showbill.distributed.groups import Groups
 from showbill.model import SCHEMAS, STORED
 from showbill.sources.files import Location
+from showbill.sources.scratch import materialize
 from showbill.sources.snapshots import Snapshot
 
 
@@ -24,6 +25,7 @@ class Tables:
     def __init__(self, open_table: Callable[[str], DataFrame]):
         self._open = cache(open_table)
         self._groups: dict[str, dict[tuple[str, ...], Groups]] = {name: {} for name in SCHEMAS}
+        self._stored_views: dict[View, DataFrame] = {}
 
     @classmethod
     def of(cls, **tables: DataFrame) -> Tables:
@@ -44,6 +46,19 @@ class Tables:
         changed._groups = {name: {} if name in tables else known for name, known in self._groups.items()}
         return changed
 
+    def narrow(self, **subsets: DataFrame) -> Tables:
+        """The same state with some tables cut down to a subset of their rows, which needs no new measuring."""
+        narrowed = self.replace(**subsets)
+        narrowed._groups |= {name: dict(self._groups[name]) for name in subsets}
+        return narrowed
+
+    def storing(self, *views: View) -> Tables:
+        """The same state with some views computed once, for a job whose operators would each repeat them."""
+        sharing = self.replace()
+        for stored in views:
+            sharing._stored_views[stored] = materialize(stored(sharing))
+        return sharing
+
     def append(self, **rows: DataFrame) -> Tables:
         """The same state with rows added to some tables."""
         return self.replace(**{name: self[name].unionByName(added) for name, added in rows.items()})
@@ -57,6 +72,19 @@ class Tables:
         return known[keys]
 
 
+View = Callable[[Tables], DataFrame]
+
+
+def view(define: View) -> View:
+    """Marks a function of the tables as one that `Tables.storing` can compute ahead."""
+
+    @wraps(define)
+    def read(t: Tables) -> DataFrame:
+        return t._stored_views[read] if read in t._stored_views else define(t)
+
+    return read
+
+
 def conform(name: str, rows: DataFrame) -> DataFrame:
     """The declared columns of a table, in order. Raises `SchemaError` if one is missing or mistyped."""
     found = {column.name.lower(): column.dataType.simpleString() for column in rows.schema}
@@ -84,7 +112,7 @@ def load_tables(spark: SparkSession, path: str, *, verify: bool = False) -> Tabl
         if snapshot.origin and not Location(spark, files).exists():
             return load_tables(spark, snapshot.origin, verify=verify)[name]
         if verify:
-            conform(name, spark.read.parquet(files))
+            return conform(name, spark.read.parquet(files))
         return spark.read.schema(SCHEMAS[name]).parquet(files)
 
     return Tables(open_table)

@@ -58,13 +58,17 @@ def start_booking(t: Tables, requests: DataFrame, target: str, every: str | None
 
     def apply(batch: DataFrame, before: Snapshot) -> Update:
         last_id = before.marks["ticketid"]
-        sales = materialize(booking.sell(_first_deliveries(batch, before), SEATS.read(before), list_prices(t), F.lit(last_id)))
+        calls = _first_deliveries(batch, before)
+        sales = materialize(booking.sell(calls, SEATS.read(before), list_prices(t), F.lit(last_id)))
         sold = sales.where(booking.is_booked())
         seats = sold.groupBy("gigid").agg((F.max("seats_left") - F.count("*")).alias("seats_left"))
         rows = {NEW_TICKETS: sold, REFUSED_BOOKINGS: sales.where(~booking.is_booked()), SEATS: seats}
         return Update(rows, {"ticketid": _highest(sold, "ticketid", last_id)})
 
-    seed(requests.sparkSession, target, lambda: Update({SEATS: houses(t)}, {"ticketid": _highest(t.ticket, "ticketid", 0)}))
+    def opening_state() -> Update:
+        return Update({SEATS: houses(t)}, {"ticketid": _highest(t.ticket, "ticketid", 0)})
+
+    seed(requests.sparkSession, target, opening_state)
     return start_applying(requests, target, apply, every)
 
 
@@ -113,8 +117,8 @@ def start_cancelling(
     """Apply withdrawals continuously, keeping `CHANGED_GIGS` current and listing `REFUND_EMAILS` once."""
 
     def apply(batch: DataFrame, before: Snapshot) -> Update:
-        standing = cancelling.remove_performances(t, WITHDRAWALS.read(before))
-        now = t.replace(act_gig=materialize(bills(t).join(standing, batch.select("gigid").distinct(), "left_semi")))
+        named = t.narrow(act_gig=bills(t).join(t.act_gig, batch.select("gigid").distinct(), "left_semi"))
+        now = named.narrow(act_gig=cancelling.remove_performances(named, WITHDRAWALS.read(before)))
         decisions = materialize(cancelling.decide_cancellations(now, batch, HOUSES.read(before), rules))
         changed = materialize(_changed_gigs(now, decisions, before))
         rows = {WITHDRAWALS: decisions, CHANGED_GIGS: changed}

@@ -59,7 +59,8 @@ def start_ingesting(requests: DataFrame, target: str, every: str | None = None)
         return start(writer.partitionBy(*by), requests.sparkSession, f"{target}/_checkpoint/{folder}", every)
 
     is_clean = F.col("verdict") == outcomes.CLEAN
-    return [land(judged.where(is_clean), CLEAN_FOLDER, "request_date"), land(judged.where(~is_clean), QUARANTINE_FOLDER)]
+    clean, faulty = judged.where(is_clean), judged.where(~is_clean)
+    return [land(clean, CLEAN_FOLDER, "request_date"), land(faulty, QUARANTINE_FOLDER)]
 
 
 def landed_calls(spark: SparkSession, target: str) -> DataFrame:
@@ -69,14 +70,18 @@ def landed_calls(spark: SparkSession, target: str) -> DataFrame:
     return clean.unionByName(quarantine)
 
 
-def start_hourly_demand(t: Tables, requests: DataFrame, gigs: Groups, target: str, every: str | None = None) -> StreamingQuery:
+def start_hourly_demand(
+    t: Tables, requests: DataFrame, gigs: Groups, target: str, every: str | None = None
+) -> StreamingQuery:
     """Keep the number and list value of calls per gig and hour in `HOURLY_DEMAND`.
 
     `gigs` measures earlier calls by gig. It tells the join with the price list which gigs to salt.
     """
     priced = gigs.join(_dated_calls(requests, "pricetype"), list_prices(t), "left", also=["pricetype"])
     hours = priced.groupBy("gigid", floor_to_minutes(F.col("requested_at"), 60).alias("hour_start")).agg(
-        F.count("*").alias("requests"), F.count("list_price").alias("priced"), or_zero(F.sum("list_price")).alias("list_value")
+        F.count("*").alias("requests"),
+        F.count("list_price").alias("priced"),
+        or_zero(F.sum("list_price")).alias("list_value"),
     )
     return start_upserting(hours, target, HOURLY_DEMAND, every)
 

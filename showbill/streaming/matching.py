@@ -53,7 +53,9 @@ def match_bookings(calls: DataFrame) -> DataFrame:
     return bookings.where(F.col("matches") > 0)
 
 
-def start_matching(bookings: DataFrame, cancellations: DataFrame, target: str, every: str | None = None) -> StreamingQuery:
+def start_matching(
+    bookings: DataFrame, cancellations: DataFrame, target: str, every: str | None = None
+) -> StreamingQuery:
     """Keep `MATCHED_BOOKINGS` current, whichever of two matching calls arrives first."""
 
     def apply(batch: DataFrame, before: Snapshot) -> Update:

@@ -31,7 +31,8 @@ def start_break_even_board(t: Tables, tickets: DataFrame, target: str, every: st
 
     def board(gigs: DataFrame) -> DataFrame:
         outstanding = F.greatest(F.col("total_cost") - F.col("income"), F.lit(0))
-        return gigs.withColumns({"outstanding": outstanding, "still_to_sell": ceil_div(outstanding, F.col("adult_price"))})
+        still_to_sell = ceil_div(outstanding, F.col("adult_price"))
+        return gigs.withColumns({"outstanding": outstanding, "still_to_sell": still_to_sell})
 
     unsold = goals.withColumns({"sold": F.lit(0), "income": F.lit(0)})
     seed(tickets.sparkSession, target, lambda: Update({BREAK_EVEN_BOARD: board(unsold)}))
@@ -39,7 +40,9 @@ def start_break_even_board(t: Tables, tickets: DataFrame, target: str, every: st
     return start_upserting(sales, target, BREAK_EVEN_BOARD, every, lambda changed: board(changed.join(goals, "gigid")))
 
 
-def start_headline_board(t: Tables, tickets: DataFrame, gigs: Groups, target: str, every: str | None = None) -> StreamingQuery:
+def start_headline_board(
+    t: Tables, tickets: DataFrame, gigs: Groups, target: str, every: str | None = None
+) -> StreamingQuery:
     """Keep tickets, income and the exact audience size per headliner and year in `HEADLINE_BOARD`.
 
     `gigs` measures earlier tickets by gig. It tells the join with the headliners which gigs to salt.

@@ -41,7 +41,7 @@ def split_into_sessions(calls: DataFrame, gap_minutes: int) -> DataFrame:
     )
 
 
-def start_sessions(requests: DataFrame, target: str, every: str | None = None, *, gap_minutes: int = 30) -> StreamingQuery:
+def start_sessions(requests: DataFrame, target: str, every: str | None = None, gap_minutes: int = 30) -> StreamingQuery:
     """Keep `SESSIONS` current. A late call may extend a session, or join two into one."""
 
     def apply(batch: DataFrame, before: Snapshot) -> Update:
@@ -49,7 +49,8 @@ def start_sessions(requests: DataFrame, target: str, every: str | None = None, *
             return Update({_CALLS: batch, SESSIONS: split_into_sessions(batch, gap_minutes)})
         reopened = materialize(_touched_sessions(SESSIONS.read(before), batch, gap_minutes))
         calls = materialize(_calls_of(reopened, _CALLS.read(before)).unionByName(batch))
-        sessions = split_into_sessions(calls, gap_minutes).join(reopened.select(*SESSIONS.keys), list(SESSIONS.keys), "full")
+        # A reopened session whose start does not come out again has been absorbed by another.
+        sessions = split_into_sessions(calls, gap_minutes).join(reopened.drop("session_end"), [*SESSIONS.keys], "full")
         return Update({_CALLS: batch, SESSIONS: sessions.withColumn("deleted", F.col("requests").isNull())})
 
     calls = requests.select(fold("customeremail").alias("email"), "requested_at", "seq", "gigid")

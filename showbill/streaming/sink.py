@@ -54,7 +54,7 @@ class Output:
     def read(self, snapshot: Snapshot) -> DataFrame:
         schema = self.schema
         if self.name not in snapshot:
-            return snapshot.spark.sql("SELECT 1").select(*[F.lit(None).cast(c.dataType).alias(c.name) for c in schema]).limit(0)
+            return snapshot.spark.createDataFrame([], schema).limit(0)
         rows = snapshot.read(self.name)
         if self.keys:
             rows = (self._newest(rows) if len(snapshot.folders[self.name]) > 1 else rows).where(~F.col("deleted"))

@@ -74,7 +74,8 @@ class _Business:
 
     def _sent_at(self):
         minutes = self.pick([0, 0, 0, 24 * 60, 48 * 60]) + self.pick([0, 5, 9, 10, 40, 70, 101, 200])
-        return self._mostly(datetime(2025, 3, 30, 1) + timedelta(minutes=minutes, microseconds=self._mostly(0, 1)), None)
+        delay = timedelta(minutes=minutes, microseconds=self._mostly(0, 1))
+        return self._mostly(datetime(2025, 3, 30, 1) + delay, None)
 
     def _venues(self):
         sizes = [(100, 12), (0, 0), (40, 6), (0, 30), (INT_MAX, 9), (300, 2_000_000_000), (100, 12), (50, 24)]
@@ -113,11 +114,13 @@ class _Business:
         for gigid, _, _, gigdate, _ in self.tables["gig"]:
             start = gigdate + timedelta(minutes=self._mostly(0, -5, 20, 25))
             sets = 150 if gigid == self.long_gig else self.pick([0, 1, 2, 3, 4, 5, 6, 9])
-            found += [(actid, gigid, self._mostly(fee, INT_MAX, chance=0.02), *rest) for actid, fee, *rest in self._lineup(start, sets)]
+            for actid, fee, ontime, duration in self._lineup(start, sets):
+                found.append((actid, gigid, self._mostly(fee, INT_MAX, chance=0.02), ontime, duration))
         return self._with_copies(found) + [found[-1]] * 40
 
     def _prices(self):
-        types = [(gigid, kind) for gigid in self.gigids for kind in self._mostly(["A", "C"], [], ["a"], ["A", "A"], chance=0.3)]
+        listings = {gigid: self._mostly(["A", "C"], [], ["a"], ["A", "A"], chance=0.3) for gigid in self.gigids}
+        types = [(gigid, kind) for gigid, kinds in listings.items() for kind in kinds]
         return self._with_copies([(*pair, self.pick([0, 10, 10, 25, 25, 30])) for pair in types])
 
     def _any_gigid(self):
@@ -175,13 +178,18 @@ class _Business:
 
     def _import_lines(self):
         def fields_for(table):
-            fields = [str(value)[:19] if isinstance(value, datetime) else str(value) for value in self.pick(self.tables[table])]
+            row = self.pick(self.tables[table])
+            fields = [str(value.replace(microsecond=0) if isinstance(value, datetime) else value) for value in row]
             fields[0] = self._mostly(fields[0], *map(str, range(200, 212)), chance=0.6)
             fields = [self._mostly(field, *ODD_FIELDS, "15") for field in fields]
             return self._mostly(fields, fields[:-1], [*fields, ""], chance=0.05)
 
         offered = [self.pick(list(STORED)) for _ in range(900)]
         return [
-            (3 * number, self._mostly(table, None, "Ticket", chance=0.03), self._mostly("\t".join(fields_for(table)), None, chance=0.02))
+            (
+                3 * number,
+                self._mostly(table, None, "Ticket", chance=0.03),
+                self._mostly("\t".join(fields_for(table)), None, chance=0.02),
+            )
             for number, table in enumerate(offered)
         ]

@@ -81,7 +81,7 @@ class Business:
             return False
         if any(entry is None or None in entry for entry in call.lineup):
             return False
-        sound = all(self.find("act", actid=actid) and fee >= 0 and minutes >= 0 for actid, fee, _, minutes in call.lineup)
+        sound = all(self.find("act", actid=actid) and min(fee, minutes) >= 0 for actid, fee, _, minutes in call.lineup)
         return sound and len(call.gigtitle) <= 100 and call.adult_price >= 0
 
     def book(self, call):
@@ -104,7 +104,8 @@ class Business:
         outcome = self._withdraw(call)
         if outcome.startswith("CANCEL"):
             for ticket in self.find("ticket", gigid=call.gigid):
-                self.emailed.setdefault(ticket.ticketid, (call.gigid, ticket.ticketid, ticket.customeremail, ticket.cost))
+                notice = (call.gigid, ticket.ticketid, ticket.customeremail, ticket.cost)
+                self.emailed.setdefault(ticket.ticketid, notice)
             self._update("gig", call.gigid, gigstatus="Cancelled")
             self._update("ticket", call.gigid, cost=0)
         return outcome, call.gigid, None

@@ -69,7 +69,8 @@ def test_each_withdrawal_sees_the_earlier_ones(sample_with, calls, outcomes):
 def test_organising_adds_a_whole_gig_or_nothing(sample_with):
     lineup = [(2, 5, at("2021-01-01 19:00"), 30), (1, 9, at("2021-01-01 19:40"), 60)]
     lineups = [lineup[::-1], lineup, [], [(99, *lineup[0][1:])]]
-    t = sample_with(gig_request=numbered(*[("Hall", "New", sets, 12) for sets in lineups], ("Nowhere", "New", lineup, 12)))
+    calls = [("Hall", "New", sets, 12) for sets in lineups] + [("Nowhere", "New", lineup, 12)]
+    t = sample_with(gig_request=numbered(*calls))
     change = organising.organise_gigs(t, t.gig_request)
     assert rows(change.records[organising.OUTCOMES].orderBy("seq"), "outcome", "gigid") == [
         ("TIME CONFLICT", None),
@@ -98,7 +99,8 @@ def test_jobs_that_share_a_target_build_on_each_other(spark, messy_tables, messy
 def test_replay_equals_the_calls_one_by_one_however_it_is_split(spark, folder_of, target, seed, pause_at):
     tables = messy.tables(seed)
     later = {log: [call for call in tables[log] if pause_at and call[0] > pause_at] for log in LOGS.values()}
-    source = folder_of(**{name: [row for row in table if row not in later.get(name, [])] for name, table in tables.items()})
+    sooner = {log: [call for call in tables[log] if call not in calls] for log, calls in later.items()}
+    source = folder_of(**tables | sooner)
     outcomes = changes.replay_calls(spark, source, target)
     assert bag(record(spark, target, "audit_before")) == expected_bag("audit_gigs", source)
     if pause_at:
@@ -150,7 +152,10 @@ def test_an_import_loads_each_line_once_or_quarantines_it(spark, messy_tables, m
 
 @pytest.mark.parametrize(
     ("job", "table", "quarantine"),
-    [(changes.upsert_tickets, "ticket", "ticket_quarantine"), (changes.upsert_prices, "gig_ticket", "price_quarantine")],
+    [
+        (changes.upsert_tickets, "ticket", "ticket_quarantine"),
+        (changes.upsert_prices, "gig_ticket", "price_quarantine"),
+    ],
 )
 def test_merging_the_same_lines_again_changes_nothing(spark, messy_dir, target, job, table, quarantine):
     states = []

@@ -101,7 +101,8 @@ def test_segments_explain_most_of_the_variance(spark, large):
 def test_recommendations_find_the_new_buyers_of_small_acts_too(spark, large):
     purchases = truth(large, PURCHASES)
     history = purchases[purchases.in_history]
-    later = purchases[~purchases.in_history & purchases.actid.isin(history.actid)].merge(history[CUSTOMER].drop_duplicates())
+    later = purchases[~purchases.in_history & purchases.actid.isin(history.actid)]
+    later = later.merge(history[CUSTOMER].drop_duplicates())
     judged = later.merge(forecasts.recommend_acts(spark, large).toArrow().to_pandas(), "left")
     assert judged.choice.notna().groupby(judged.actid).mean().mean() > 0.1
 
@@ -124,18 +125,25 @@ def test_everyone_gets_five_new_acts_or_all_that_are_left(splitting_spark, messy
 
 @pytest.mark.parametrize(
     "job",
-    [forecasts.predict_ticket_sales, forecasts.predict_returning_customers, forecasts.suggest_adult_prices, forecasts.recommend_acts],
+    [
+        forecasts.predict_ticket_sales,
+        forecasts.predict_returning_customers,
+        forecasts.suggest_adult_prices,
+        forecasts.recommend_acts,
+    ],
 )
 def test_tickets_of_coming_gigs_change_nothing(spark, folder_of, messy_tables, messy_dir, job):
     coming = {gigid for gigid, _, _, gigdate, _ in messy_tables["gig"] if gigdate >= CUTOFF}
-    unsold = folder_of(**{**messy_tables, "ticket": [ticket for ticket in messy_tables["ticket"] if ticket[1] not in coming]})
+    past_tickets = [ticket for ticket in messy_tables["ticket"] if ticket[1] not in coming]
+    unsold = folder_of(**{**messy_tables, "ticket": past_tickets})
     assert comparable(job(spark, unsold)) == comparable(job(spark, messy_dir))
 
 
 def test_the_status_of_coming_gigs_does_not_change_their_risk(spark, folder_of, messy_tables, messy_dir):
     gigs = [(*gig[:4], "Cancelled" if gig[3] >= CUTOFF else gig[4]) for gig in messy_tables["gig"]]
     all_off = folder_of(**{**messy_tables, "gig": gigs})
-    assert comparable(forecasts.predict_cancellations(spark, all_off)) == comparable(forecasts.predict_cancellations(spark, messy_dir))
+    risks = [comparable(forecasts.predict_cancellations(spark, source)) for source in (all_off, messy_dir)]
+    assert risks[0] == risks[1]
 
 
 @pytest.mark.parametrize("job", [forecasts.predict_ticket_sales, forecasts.suggest_adult_prices])

@@ -38,7 +38,8 @@ def test_lineup_keeps_an_hour_that_the_clocks_skip(sample_with):
 
 
 def test_tickets_to_sell_rounds_up_and_goes_negative_in_profit(t):
-    assert rows(finance.tickets_to_sell(t), "gigid", "adult_ticket_to_sell") == [(1, 5), (2, 4), (3, -1), (4, 2), (5, 16)]
+    needed = rows(finance.tickets_to_sell(t), "gigid", "adult_ticket_to_sell")
+    assert needed == [(1, 5), (2, 4), (3, -1), (4, 2), (5, 16)]
 
 
 def test_a_free_adult_price_spoils_only_its_own_row(sample_with):

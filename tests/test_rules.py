@@ -63,7 +63,8 @@ def test_the_limits_can_be_changed(cases):
 
 
 def test_the_strict_audit_judges_whole_bills(cases):
-    verdicts = {gigid: rest for gigid, *rest in rows(audit.audit_whole_bills(cases), "gigid", "act_overtime", "date_crossed")}
+    audited = rows(audit.audit_whole_bills(cases), "gigid", "act_overtime", "date_crossed")
+    verdicts = {gigid: faults for gigid, *faults in audited}
     assert verdicts[GIGIDS["two long sets by one act"]] == [True, False]
     assert verdicts[GIGIDS["changeover across midnight"]] == [False, True]
 

@@ -71,12 +71,13 @@ def test_calls_are_applied_once_despite_a_failure(spark, messy_tables, messy_dir
     after = calls.with_streamed_changes(load_tables(spark, messy_dir), target)
     assert {table: bag(after[table]) for table in STORED} == business.stored()
     assert bag(calls.REFUND_EMAILS.current(spark, target)) == Counter(business.emailed.values())
-    recorded = (bag(o.current(spark, target), "seq", "outcome") for o in (calls.REJECTED_GIGS, calls.REFUSED_BOOKINGS, calls.WITHDRAWALS))
+    logs = (calls.REJECTED_GIGS, calls.REFUSED_BOOKINGS, calls.WITHDRAWALS)
+    recorded = (bag(log.current(spark, target), "seq", "outcome") for log in logs)
     assert sum(recorded, Counter()) == Counter(a[1:3] for a in answers if a[2] not in ("CREATED", "BOOKED"))
 
 
 @pytest.mark.parametrize("published", [False, True])
-def test_an_aggregate_keeps_its_state_through_a_failure(spark, folder_of, messy_tables, messy_dir, target, power_cut, published):
+def test_an_aggregate_survives_a_failure(spark, folder_of, messy_tables, messy_dir, target, power_cut, published):
     source = folder_of(**{**messy_tables, "ticket": messy_tables["ticket"][::2]})
     power_cut(0, published=published)
     with pytest.raises(StreamingQueryException, match="power cut"):
@@ -103,13 +104,15 @@ def test_a_late_call_joins_two_sessions_and_leaves_the_others(spark, folder_of,
         return sorted((f"{start:%H:%M}", requests) for start, requests in found)
 
     source = folder_of()
-    assert sessions_after("08:00", "10:00", "11:00", "11:31") == [("08:00", 1), ("10:00", 1), ("11:00", 1), ("11:31", 1)]
+    far_apart = ["08:00", "10:00", "11:00", "11:31"]
+    assert sessions_after(*far_apart) == [(clock, 1) for clock in far_apart]
     assert sessions_after("10:30") == [("08:00", 1), ("10:00", 3), ("11:31", 1)]
 
 
 def test_clean_calls_land_in_one_folder_per_day(spark, messy_dir, target):
-    days = {day for _, verdict, day in rows(streams.stream_ingest_bookings(spark, messy_dir, target)) if verdict == "CLEAN"}
-    assert {path.name for path in Path(target, "clean").glob("request_date=*")} == {f"request_date={day}" for day in days}
+    landed = rows(streams.stream_ingest_bookings(spark, messy_dir, target))
+    folders = {f"request_date={day}" for _, verdict, day in landed if verdict == "CLEAN"}
+    assert {path.name for path in Path(target, "clean").glob("request_date=*")} == folders
 
 
 def test_folders_are_merged_without_changing_a_table(spark, target, monkeypatch):
@@ -118,7 +121,8 @@ def test_folders_are_merged_without_changing_a_table(spark, target, monkeypatch)
     snapshot = Snapshot.current(spark, target)
     for number in range(10):
         row = spark.range(number, number + 1, numPartitions=1).withColumn("key", F.col("id") % 4)
-        snapshot = sink.publish(snapshot, sink.Update({log: row, latest: row.withColumn("deleted", F.lit(number == 7))}))
+        update = sink.Update({log: row, latest: row.withColumn("deleted", F.lit(number == 7))})
+        snapshot = sink.publish(snapshot, update)
     assert sorted(rows(log.read(snapshot))) == [(number,) for number in range(10)]
     assert sorted(rows(latest.read(snapshot))) == [(0, 8), (1, 9), (2, 6)]
     assert len(snapshot.folders["log"]) == len(snapshot.folders["latest"]) == 2
