@@ -129,18 +129,18 @@ def _windowed_in_slices(
     The slices are stored, so that both readings see the same cuts even if tasks are rerun.
     """
     lanes = shuffle_partitions(rows)
+    group = ["_group", *keys]
+    piece = [*group, "_slice"]
     # Breaking ties by input partition lets a cut fall between exact copies.
     ranged = rows.withColumn("_input", F.spark_partition_id()).repartitionByRange(lanes, *keys, *order, "_input")
-    sliced = materialize(ranged.withColumns({"_group": _fingerprint(keys), "_slice": F.spark_partition_id()}))
+    sliced = ranged.drop("_input").withColumns({"_group": _fingerprint(keys), "_slice": F.spark_partition_id()})
+    measured = materialize(_windowed(sliced.repartitionById(lanes, "_slice"), [*keys, "_slice"], order, measures))
 
-    group = ["_group", *keys]
-    piece = [*group, "_slice"]
-    summaries = sliced.groupBy(piece).agg(*[m.summary(F.struct(*order)).alias(name) for name, m in measures.items()])
+    summaries = measured.groupBy(piece).agg(*[m.summary(F.struct(*order)).alias(name) for name, m in measures.items()])
     across = Window.partitionBy(group).orderBy("_slice")
     carries = [m.carry(F.col(name), across).alias(f"_carry_{name}") for name, m in measures.items()]
     # There is at most one summary for each hot group and one more for each cut.
     carried = F.broadcast(summaries.select(*piece, *carries))
 
-    within = _windowed(sliced.repartitionById(lanes, "_slice"), piece, order, measures)
     merged = [m.merge(F.col(name), F.col(f"_carry_{name}")).alias(name) for name, m in measures.items()]
-    return null_safe_join(within, carried, piece).select(*rows.columns, *merged)
+    return null_safe_join(measured, carried, piece).select(*rows.columns, *merged)

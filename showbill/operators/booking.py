@@ -16,7 +16,7 @@ from showbill.functions.exact import one_if, or_zero
 from showbill.model import CUSTOMER, SCHEMAS, STORED
 from showbill.operators.change import Change, highest_id, number_after
 from showbill.operators.lookups import list_prices
-from showbill.operators.seating import houses
+from showbill.operators.seating import houses, labelled_tickets
 from showbill.sources.scratch import materialize
 from showbill.sources.tables import Tables
 
@@ -34,6 +34,9 @@ def allocate_seats(queues: Groups, requests: DataFrame, seats: DataFrame, prices
     null meaning no limit. A gig's status is not looked at.
     """
     gigs = seats.select("gigid", "seats_left", F.lit(True).alias("gig_exists"))
+    if queues.hot:
+        # Hot and ordinary queues are worked off separately, and would each count the tickets again.
+        gigs, prices = materialize(gigs), materialize(prices)
     calls = queues.join(requests.drop("requested_at").distinct(), prices, "left", also=["pricetype"])
     name_fits, email_fits = (STORED["ticket"][column].accepts(F.col(column)) for column in CUSTOMER)
     refusal = (
@@ -80,11 +83,13 @@ def sell_outs(t: Tables, requests: DataFrame) -> DataFrame:
         F.count_if(refused).alias("refused"),
         or_zero(F.sum(F.when(refused, F.col("list_price")))).alias("lost_income"),
     )
-    holders = t.ticket.select("gigid", "customeremail").distinct().withColumn("holds_ticket", F.lit(True))
+    callers = materialize(callers)
+    sold_out = callers.where(F.col("refused") > 0).select("gigid").distinct()
+    holders = labelled_tickets(t, sold_out, "customeremail").groupBy("gigid", "customeremail").count()
     gigs = callers.join(holders, ["gigid", "customeremail"], "left").groupBy("gigid", "free_seats").agg(
         F.max("last_seat_seq").alias("last_seat_seq"),
         F.sum("refused").alias("refused"),
         F.sum("lost_income").alias("lost_income"),
-        F.count_if(F.col("last_seat_seq").isNull() & F.col("holds_ticket").isNull()).alias("shut_out"),
+        F.count_if(F.col("last_seat_seq").isNull() & F.col("count").isNull()).alias("shut_out"),
     )
     return gigs.where(F.col("refused") > 0)

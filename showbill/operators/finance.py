@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from showbill import outcomes
+from showbill.distributed.joins import skew_join
 from showbill.distributed.measures import group_total, position, total
 from showbill.functions.exact import ceil_div, or_zero
 from showbill.functions.rules import is_live
@@ -15,6 +16,7 @@ from showbill.operators.headliners import headline_time
 from showbill.operators.lookups import list_prices, resolve_venues
 from showbill.operators.schedule import bills, live_gigs
 from showbill.operators.seating import sales_by_gig, with_sales, with_venues
+from showbill.sources.scratch import materialize
 from showbill.sources.tables import Tables
 
 
@@ -87,9 +89,8 @@ def reconcile_ticket_prices(t: Tables) -> DataFrame:
     Each distinct gig, type and cost is judged once, so the tickets themselves take part in a single join.
     """
     sale = ["gigid", "pricetype", "cost"]
-    audiences = t.groups("ticket", "gigid")
-    kinds = audiences.join(t.ticket.select(sale).distinct(), t.gig.select("gigid", "gigstatus"), "left")
-    kinds = audiences.join(kinds, list_prices(t), "left", also=["pricetype"])
+    kinds = skew_join(t.ticket.select(sale).distinct(), t.gig.select("gigid", "gigstatus"), "gigid", "left")
+    kinds = skew_join(kinds, list_prices(t), ["gigid", "pricetype"], "left")
     kinds = kinds.join(t.gig_ticket.distinct().withColumn("listed", F.lit(True)), sale, "left")
     finding = (
         F.when(F.col("gigstatus").isNull(), outcomes.GIG_NOT_FOUND)
@@ -98,7 +99,7 @@ def reconcile_ticket_prices(t: Tables) -> DataFrame:
         .when(F.col("listed").isNull(), outcomes.PRICE_DIFFERS)
     )
     findings = kinds.select(*sale, finding.alias("finding"), "list_price").dropna(subset="finding")
-    found = audiences.join(t.ticket.select("ticketid", *sale), findings, also=["pricetype", "cost"])
+    found = t.groups("ticket", *sale).join(t.ticket.select("ticketid", *sale), materialize(findings))
     return found.select("ticketid", "gigid", "finding", "cost", "list_price")
 
 

@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from showbill.operators import audit, feasibility, finance, headliners, profiling, regulars, schedule, seating
-from showbill.plans.targets import publish, target_folder
+from showbill.plans.targets import target_folder
 from showbill.sources.scratch import scratch_scope
+from showbill.sources.snapshots import Snapshot
 from showbill.sources.tables import Tables, load_tables, write_tables
 
 REPORTS = {
@@ -38,6 +39,7 @@ def publish_reports(
     with scratch_scope():
         t = load_tables(spark, source, verify=True).storing(seating.sales_by_gig, headliners.live_headliners)
         tables = {name: REPORTS[name](t) for name in reports}
-        snapshot = publish(spark, target, tables)
+        # Reports that are not wanted this time must not linger beside those of a newer state.
+        snapshot = Snapshot.current(spark, target_folder(spark, target)).without(*REPORTS).publish(replace=tables)
     counts = [snapshot.read(name).agg(F.lit(name).alias("report"), F.count("*").alias("row_count")) for name in tables]
     return reduce(DataFrame.union, counts)

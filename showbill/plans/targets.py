@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,14 +17,9 @@ def target_folder(spark: SparkSession, target: str | None) -> str:
     return str(target) if target else new_folder(spark, "output")
 
 
-def publish(spark: SparkSession, target: str | None, tables: Mapping[str, DataFrame]) -> Snapshot:
-    """Publish derived tables together, in place of their earlier versions."""
-    return Snapshot.current(spark, target_folder(spark, target)).publish(replace=tables)
-
-
 def publish_table(spark: SparkSession, target: str | None, name: str, rows: DataFrame, **also: DataFrame) -> DataFrame:
     """Publish one derived table, along with any that belong to it, and read it back."""
-    return publish(spark, target, {name: rows, **also}).read(name)
+    return Snapshot.current(spark, target_folder(spark, target)).publish(replace={name: rows, **also}).read(name)
 
 
 class Ledger:

@@ -57,6 +57,11 @@ class Snapshot:
     def read(self, table: str) -> DataFrame:
         return self._read(table, self.folders[table])
 
+    def without(self, *tables: str) -> Snapshot:
+        """This state with some tables left out of whatever is published next."""
+        kept = {name: folders for name, folders in self.folders.items() if name not in tables}
+        return dataclasses.replace(self, folders=kept)
+
     def detach_newest(self, table: str, count: int) -> tuple[Snapshot, DataFrame]:
         """This state without a table's newest folders, and their rows. Appending those again merges them."""
         folders = self.folders[table]

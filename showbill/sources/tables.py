@@ -97,6 +97,18 @@ def conform(name: str, rows: DataFrame) -> DataFrame:
     return rows.select(SCHEMAS[name].names)
 
 
+def locate(snapshot: Snapshot, name: str) -> tuple[str, list[str]]:
+    """A root, and the folders under it that hold a table: as published, as plain files, or in the origin."""
+    if name in snapshot:
+        return snapshot.root, snapshot.folders[name]
+    plain = f"{name}.parquet"
+    if Location(snapshot.spark, f"{snapshot.root}/{plain}").exists():
+        return snapshot.root, [plain]
+    if snapshot.origin:
+        return locate(Snapshot.current(snapshot.spark, snapshot.origin), name)
+    raise FileNotFoundError(f"{snapshot.root} holds no table {name}")
+
+
 def load_tables(spark: SparkSession, path: str, *, verify: bool = False) -> Tables:
     """Open a folder of `<table>.parquet` files or folders, or the current snapshot of a job's target.
 
@@ -106,14 +118,11 @@ def load_tables(spark: SparkSession, path: str, *, verify: bool = False) -> Tabl
     snapshot = Snapshot.current(spark, path)
 
     def open_table(name: str) -> DataFrame:
-        if name in snapshot:
-            return snapshot.read(name).select(SCHEMAS[name].names)
-        files = f"{path}/{name}.parquet"
-        if snapshot.origin and not Location(spark, files).exists():
-            return load_tables(spark, snapshot.origin, verify=verify)[name]
+        root, folders = locate(snapshot, name)
+        paths = [f"{root}/{folder}" for folder in folders]
         if verify:
-            return conform(name, spark.read.parquet(files))
-        return spark.read.schema(SCHEMAS[name]).parquet(files)
+            conform(name, spark.read.parquet(*paths))
+        return spark.read.schema(SCHEMAS[name]).parquet(*paths)
 
     return Tables(open_table)
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from showbill import outcomes
+from showbill.distributed.joins import skew_join
 from showbill.functions.exact import or_zero
 from showbill.functions.rules import HOUSE_RULES, Rules
 from showbill.model import CANCELLED
@@ -58,8 +59,10 @@ def start_booking(t: Tables, requests: DataFrame, target: str, every: str | None
 
     def apply(batch: DataFrame, before: Snapshot) -> Update:
         last_id = before.marks["ticketid"]
+        gigs = batch.select("gigid").distinct()
+        prices = list_prices(t.narrow(gig_ticket=skew_join(t.gig_ticket, gigs, "gigid", "left_semi")))
         calls = _first_deliveries(batch, before)
-        sales = materialize(booking.sell(calls, SEATS.read(before), list_prices(t), F.lit(last_id)))
+        sales = materialize(booking.sell(calls, SEATS.read(before, only=gigs), prices, F.lit(last_id)))
         sold = sales.where(booking.is_booked())
         seats = sold.groupBy("gigid").agg((F.max("seats_left") - F.count("*")).alias("seats_left"))
         rows = {NEW_TICKETS: sold, REFUSED_BOOKINGS: sales.where(~booking.is_booked()), SEATS: seats}
@@ -139,7 +142,7 @@ def _changed_gigs(t: Tables, decisions: DataFrame, before: Snapshot) -> DataFram
     gigs = (
         gigs.join(HOUSES.read(before), "gigid")
         .join(remaining, "gigid", "left")
-        .join(CHANGED_GIGS.read(before).select("gigid", "cancelled_seq"), "gigid", "left")
+        .join(CHANGED_GIGS.read(before, only=gigs.select("gigid")).select("gigid", "cancelled_seq"), "gigid", "left")
     )
     first_fall = F.coalesce("cancelled_seq", "fell_at")
     return gigs.select(

@@ -10,16 +10,19 @@ from pyspark.sql import functions as F
 
 from showbill.model import SCHEMAS
 from showbill.sources.files import Location
+from showbill.sources.snapshots import Snapshot
+from showbill.sources.tables import locate
 
 # By default a file source ignores files that are a week older than the newest it has seen.
 _ANY_AGE = "36500d"
 
 
 def table_stream(spark: SparkSession, source: str, name: str, bytes_per_batch: int = 64 * 2**30) -> DataFrame:
-    """Follow `<source>/<name>.parquet` in place, be it one file or a growing folder. Rows come in any order."""
+    """Follow a table in place, be it one file or a folder that is only ever added to. Rows come in any order."""
+    root, folders = locate(Snapshot.current(spark, source), name)
     reader = spark.readStream.schema(SCHEMAS[name]).options(maxBytesPerTrigger=bytes_per_batch, maxFileAge=_ANY_AGE)
     # The braces make this a glob, which unlike a plain path may name a single file.
-    return reader.parquet(f"{source}/{{{name}.parquet}}")
+    return reader.parquet(root + "/{" + ",".join(folders) + "}")
 
 
 class Inbox:

@@ -47,7 +47,8 @@ def start_sessions(requests: DataFrame, target: str, every: str | None = None, g
     def apply(batch: DataFrame, before: Snapshot) -> Update:
         if SESSIONS.name not in before:
             return Update({_CALLS: batch, SESSIONS: split_into_sessions(batch, gap_minutes)})
-        reopened = materialize(_touched_sessions(SESSIONS.read(before), batch, gap_minutes))
+        known = SESSIONS.read(before, only=batch.select("email").distinct())
+        reopened = materialize(_touched_sessions(known, batch, gap_minutes))
         calls = materialize(_calls_of(reopened, _CALLS.read(before)).unionByName(batch))
         # A reopened session whose start does not come out again has been absorbed by another.
         sessions = split_into_sessions(calls, gap_minutes).join(reopened.drop("session_end"), [*SESSIONS.keys], "full")

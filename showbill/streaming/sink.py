@@ -17,6 +17,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from showbill.distributed.groups import top
+from showbill.distributed.joins import skew_join
 from showbill.sources.scratch import materialize, scratch_scope
 from showbill.sources.snapshots import Snapshot
 
@@ -51,11 +52,14 @@ class Output:
     def schema(self) -> StructType:
         return StructType.fromDDL(self.columns)
 
-    def read(self, snapshot: Snapshot) -> DataFrame:
+    def read(self, snapshot: Snapshot, only: DataFrame | None = None) -> DataFrame:
+        """The table, or its rows that match those of `only`, which holds distinct values of some key columns."""
         schema = self.schema
         if self.name not in snapshot:
             return snapshot.spark.createDataFrame([], schema).limit(0)
         rows = snapshot.read(self.name)
+        if only is not None:
+            rows = skew_join(rows, only, only.columns, "left_semi")
         if self.keys:
             rows = (self._newest(rows) if len(snapshot.folders[self.name]) > 1 else rows).where(~F.col("deleted"))
         return rows.select(schema.names)

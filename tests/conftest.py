@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 from pathlib import Path
 
 import pytest
@@ -52,7 +53,13 @@ def data_dir() -> Path:
 @pytest.fixture(scope="session")
 def folder_of(tmp_path_factory):
     """Writes tables, given as lists of tuples, to a new source folder. Tables not given are empty."""
-    return lambda **tables: write_folder(tmp_path_factory.mktemp("source"), tables)
+    sources = tmp_path_factory.mktemp("sources")
+    return lambda **tables: write_folder(Path(tempfile.mkdtemp(dir=sources)), tables)
+
+
+@pytest.fixture(scope="session")
+def empty_dir(folder_of) -> str:
+    return folder_of()
 
 
 @pytest.fixture(scope="session")

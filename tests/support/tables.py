@@ -26,7 +26,8 @@ def add_rows(folder: str | Path, table: str, new_rows: Sequence[tuple]) -> None:
     files = Path(folder, f"{table}.parquet")
     files.mkdir(exist_ok=True)
     records = [dict(zip(schema.names, row, strict=True)) for row in new_rows]
-    pq.write_table(pa.Table.from_pylist(records, schema), files / f"{uuid.uuid4().hex}.parquet")
+    pq.write_table(pa.Table.from_pylist(records, schema), files / "_unfinished")
+    (files / "_unfinished").rename(files / f"{uuid.uuid4().hex}.parquet")
 
 
 def write_folder(folder: Path, tables: Mapping[str, Sequence[tuple]]) -> str:

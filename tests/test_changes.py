@@ -14,6 +14,8 @@ from tests.support.one_by_one import LOGS, Business
 from tests.support.sample import BOB, CY, TABLES, ZOE
 from tests.support.tables import add_rows, at, bag, expected_bag, rows
 
+pytestmark = pytest.mark.side_by_side
+
 HEADLINER = "CANCEL GIG DUE TO HEADLINE ACT"
 RULES = "CANCEL GIG DUE TO INTERVAL / TIME CONFLICT"
 

@@ -21,6 +21,8 @@ from showbill.distributed.ranges import blocks_holding, blocks_up_to
 from showbill.functions.exact import ceil_div, share_key
 from tests.support.tables import bag, rows
 
+pytestmark = pytest.mark.side_by_side
+
 ROWS = 6000
 
 

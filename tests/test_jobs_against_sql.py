@@ -1,16 +1,14 @@
 """Every job on generated, messy and empty tables. Where plain SQL can state its result, it must equal that."""
 
-from __future__ import annotations
-
 from collections import Counter
-from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
 
 import pytest
 
 from showbill.plans.catalog import jobs, plain_sql
 from tests.support.tables import duck, rows
 
+pytestmark = [pytest.mark.side_by_side, pytest.mark.parametrize("job", jobs())]
+
 SQL_TYPES = {"string": "VARCHAR", "int": "INTEGER", "timestamp_ntz": "TIMESTAMP"}
 
 # The reports whose order is part of the result, with the columns that fix it.
@@ -25,54 +23,36 @@ SORTED_BY = {
 SLOW_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
-@dataclass
-class Result:
-    columns: list[tuple[str, str]]
-    rows: list[tuple]
-    plan: str = ""
-
-    def rounded(self) -> Counter:
-        return Counter(tuple(round(v, 9) if isinstance(v, float) else v for v in row) for row in self.rows)
+def to_nine_places(found: list[tuple]) -> Counter:
+    return Counter(tuple(round(value, 9) if isinstance(value, float) else value for value in row) for row in found)
 
 
-def run_both(session, folder: str, job: str) -> tuple[Result, Result | None]:
+def run_and_check(session, folder: str, job: str) -> list[tuple]:
     result = jobs()[job](session, folder)
-    columns = [(name, SQL_TYPES.get(kind, kind.upper())) for name, kind in result.dtypes]
-    actual = Result(columns, rows(result), result._jdf.queryExecution().executedPlan().toString())
-    if not plain_sql(job):
-        return actual, None
-    connection = duck(folder)
-    connection.execute(f"CREATE TABLE expected AS {plain_sql(job)}")
-    columns = [column[:2] for column in connection.execute("DESCRIBE expected").fetchall()]
-    return actual, Result(columns, connection.execute("FROM expected").fetchall())
-
-
-@pytest.fixture(scope="module")
-def results(request, spark, splitting_spark, data_dir, messy_dir, folder_of):
-    """Runs the selected cases side by side: on so little data, one job keeps only one core busy."""
-    sources = {
-        "generated": (spark, str(data_dir / "sf0.01")),
-        "messy": (splitting_spark, messy_dir),
-        "empty": (spark, folder_of()),
-    }
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
-    pool = ThreadPoolExecutor(6)
-    yield {(c["source"], c["job"]): pool.submit(run_both, *sources[c["source"]], c["job"]) for c in cases}
-    pool.shutdown(cancel_futures=True)
-
-
-@pytest.mark.parametrize("job", jobs())
-@pytest.mark.parametrize("source", ["generated", "messy", "empty"])
-def test_job(results, source, job):
-    actual, expected = results[source, job].result()
-
-    assert not [operator for operator in SLOW_OPERATORS if operator in actual.plan]
-    if source != "empty":
-        assert actual.rows
-    if expected:
-        assert actual.columns == expected.columns
-        assert actual.rounded() == expected.rounded()
+    found = rows(result)
+
+    plan = result._jdf.queryExecution().executedPlan().toString()
+    assert not [operator for operator in SLOW_OPERATORS if operator in plan]
     if job in SORTED_BY:
-        names = [name for name, _ in actual.columns]
-        keys = [[row[names.index(column)] for column in SORTED_BY[job]] for row in actual.rows]
+        positions = [result.columns.index(column) for column in SORTED_BY[job]]
+        keys = [[row[position] for position in positions] for row in found]
         assert keys == sorted(keys)
+    if sql := plain_sql(job):
+        connection = duck(folder)
+        connection.execute(f"CREATE TABLE expected AS {sql}")
+        columns = [column[:2] for column in connection.execute("DESCRIBE expected").fetchall()]
+        assert [(name, SQL_TYPES.get(kind, kind.upper())) for name, kind in result.dtypes] == columns
+        assert to_nine_places(found) == to_nine_places(connection.execute("FROM expected").fetchall())
+    return found
+
+
+def test_on_generated_tables(spark, data_dir, job):
+    assert run_and_check(spark, str(data_dir / "sf0.01"), job)
+
+
+def test_on_messy_tables_with_hot_groups_split(splitting_spark, messy_dir, job):
+    assert run_and_check(splitting_spark, messy_dir, job)
+
+
+def test_on_empty_tables(spark, empty_dir, job):
+    run_and_check(spark, empty_dir, job)

@@ -17,6 +17,8 @@ from tests.support.one_by_one import ROW, Business, first_broken_rule
 from tests.support.sample import ZOE
 from tests.support.tables import duck, expected_bag, rows
 
+pytestmark = pytest.mark.side_by_side
+
 CUTOFF = datetime(2025, 1, 1)
 CUSTOMER = ["customername", "customeremail"]
 

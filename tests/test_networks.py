@@ -8,6 +8,8 @@ from showbill.plans import acts
 from tests.support.one_by_one import Business, in_running_order
 from tests.support.tables import rows
 
+pytestmark = pytest.mark.side_by_side
+
 
 @pytest.fixture(scope="module")
 def business(messy_tables):

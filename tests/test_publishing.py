@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from showbill import Tables, cli, load_tables, write_tables
 from showbill.model import STORED
-from showbill.plans import changes, publishing
+from showbill.plans import changes, publishing, streams
 from showbill.sources.scratch import materialize, scratch_scope, shared_folder
 from showbill.sources.snapshots import Snapshot
 from showbill.sources.tables import SchemaError
+from showbill.streaming import sink
 from tests.support.sample import TABLES, ZOE
 from tests.support.tables import bag, expected_bag, rows
 
@@ -55,6 +56,13 @@ def test_a_folder_can_be_its_own_target(spark, folder_of):
     assert load_tables(spark, folder).ticket.count() == len(TABLES["ticket"]) + 1
 
 
+def test_a_target_can_feed_a_stream_and_a_missing_table_cannot(spark, folder_of, target, tmp_path):
+    changes.book_tickets(spark, folder_of(**TABLES, booking_request=[(1, 1, *ZOE, "A", None)]), target)
+    assert dict(rows(streams.stream_break_even(spark, target), "gigid", "sold"))[1] == 5
+    with pytest.raises(FileNotFoundError, match="booking_request"):
+        streams.stream_booking_rushes(spark, str(tmp_path))
+
+
 @pytest.mark.parametrize(
     ("columns", "complaint"),
     [
@@ -87,12 +95,27 @@ def test_all_reports_are_published_in_their_order(spark, messy_dir, target):
     assert written == sorted(written)
 
 
-def test_only_the_wanted_reports_are_published(spark, messy_dir, target):
-    assert rows(publishing.publish_reports(spark, messy_dir, target, ["lineup"]), "report") == [("lineup",)]
+def test_a_set_of_reports_never_includes_one_from_an_earlier_state(spark, messy_dir, target):
+    for report in ("tickets_to_sell", "lineup"):
+        assert rows(publishing.publish_reports(spark, messy_dir, target, [report]), "report") == [(report,)]
+        assert set(Snapshot.current(spark, target).folders) == {report}
     with pytest.raises(ValueError, match="reports must be"):
         publishing.publish_reports(spark, messy_dir, target, ["gossip"])
 
 
+def test_a_streams_folders_are_merged_without_changing_a_table(spark, target, monkeypatch):
+    monkeypatch.setattr(sink, "FOLDERS_PER_MERGE", 3)
+    log, latest = sink.Output("log", "id long"), sink.Output("latest", "key long, id long", keys=("key",))
+    snapshot = Snapshot.current(spark, target)
+    for number in range(10):
+        row = spark.range(number, number + 1, numPartitions=1).withColumn("key", F.col("id") % 4)
+        update = sink.Update({log: row, latest: row.withColumn("deleted", F.lit(number == 7))})
+        snapshot = sink.publish(snapshot, update)
+    assert sorted(rows(log.read(snapshot))) == [(number,) for number in range(10)]
+    assert sorted(rows(latest.read(snapshot))) == [(0, 8), (1, 9), (2, 6)]
+    assert len(snapshot.folders["log"]) == len(snapshot.folders["latest"]) == 2
+
+
 def test_scratch_tables_live_in_the_shared_folder_until_their_scope_ends(spark, t):
     with scratch_scope():
         [file] = materialize(t.venue).inputFiles()

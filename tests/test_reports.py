@@ -10,6 +10,8 @@ from showbill.sources.tables import load_tables
 from tests.support.sample import BOB, CY, TABLES, ZOE
 from tests.support.tables import at, bag, duck, rows
 
+pytestmark = pytest.mark.side_by_side
+
 
 def headlining_once_in(*years):
     """Tables in which Alpha is alone on the bill of one gig per given year."""

@@ -10,17 +10,20 @@ from showbill.plans.catalog import plain_sql
 from showbill.sources.snapshots import Snapshot
 from tests.support.tables import duck, rows
 
+pytestmark = [pytest.mark.side_by_side, pytest.mark.parametrize("data", ["generated", "messy"])]
+
 
 def is_close(estimate: int, exact: int) -> bool:
     return abs(estimate - exact) <= max(0.05 * exact, 2)
 
 
-@pytest.fixture(params=["generated", "messy"])
-def source(request, data_dir, messy_dir) -> str:
-    return str(data_dir / "sf0.1") if request.param == "generated" else messy_dir
+@pytest.fixture(scope="module")
+def sources(data_dir, messy_dir) -> dict[str, str]:
+    return {"generated": str(data_dir / "sf0.1"), "messy": messy_dir}
 
 
-def test_audience_sizes_per_year_in_total_and_for_a_range(spark, source, target):
+def test_audience_sizes_per_year_in_total_and_for_a_range(spark, sources, data, target):
+    source = sources[data]
     found = rows(audiences.approx_audience_sizes(spark, source, target))
     stored = Snapshot.current(spark, target).read("audience_sketches")
     found += [(name, "Range", *figures) for name, *figures in rows(sketches.audience_between(stored, 2020, 2023))]
@@ -35,7 +38,8 @@ def test_audience_sizes_per_year_in_total_and_for_a_range(spark, source, target)
         assert estimated[:3] == counted[:3] and is_close(estimated[3], counted[3])
 
 
-def test_spend_quantiles_lie_within_half_a_percent_of_their_rank(spark, source):
+def test_spend_quantiles_lie_within_half_a_percent_of_their_rank(spark, sources, data):
+    source = sources[data]
     spends = duck(source).execute(
         """SELECT year, list(spend ORDER BY spend)
            FROM (SELECT year(gigdate) AS year, customername, customeremail, sum(cost) AS spend

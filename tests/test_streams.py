@@ -5,17 +5,19 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import functions as F
 
 from showbill.model import STORED
 from showbill.plans import streams
 from showbill.sources.snapshots import Snapshot
 from showbill.sources.tables import load_tables
 from showbill.streaming import calls, sink
+from showbill.streaming.inputs import table_stream
 from tests.support.one_by_one import Business
 from tests.support.sample import TABLES, ZOE
 from tests.support.tables import add_rows, at, bag, expected_bag, rows
 
+pytestmark = pytest.mark.side_by_side
+
 ORDER_FREE = {
     "stream_ingest_bookings": ["booking_request"],
     "stream_hourly_demand": ["booking_request"],
@@ -28,24 +30,22 @@ ORDER_FREE = {
 IN_ORDER = {"stream_organise_gigs": "organise", "stream_book_tickets": "book", "stream_cancel_acts": "cancel"}
 
 
-@pytest.fixture
-def power_cut(monkeypatch):
-    """Makes one batch fail, either before or just after it is published. Spark never hears that it finished."""
-
-    def arrange(batch: int, *, published: bool) -> None:
-        publish = sink.publish
-
-        def fail_once(snapshot, update):
-            if update.marks.get("batch") != batch:
-                return publish(snapshot, update)
-            monkeypatch.undo()
-            if published:
-                publish(snapshot, update)
-            raise OSError("power cut")
+@pytest.fixture(scope="module")
+def power_cuts():
+    """Set `[target, batch]` to make that batch fail once: just after it is published if true, else before."""
+    planned, publish = {}, sink.publish
 
-        monkeypatch.setattr(sink, "publish", fail_once)
+    def publish_or_fail(snapshot, update):
+        published = planned.pop((snapshot.root, update.marks.get("batch")), None)
+        if published is None:
+            return publish(snapshot, update)
+        if published:
+            publish(snapshot, update)
+        raise OSError("power cut")
 
-    return arrange
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(sink, "publish", publish_or_fail)
+        yield planned
 
 
 @pytest.mark.parametrize("name", ORDER_FREE)
@@ -59,9 +59,9 @@ def test_rows_may_arrive_in_any_order_across_restarts(spark, folder_of, messy_ta
 
 
 @pytest.mark.parametrize(("name", "published"), list(zip(IN_ORDER, [False, True, True], strict=True)))
-def test_calls_are_applied_once_despite_a_failure(spark, messy_tables, messy_dir, target, power_cut, name, published):
+def test_calls_are_applied_once_despite_a_failure(spark, messy_tables, messy_dir, target, power_cuts, name, published):
     job = getattr(streams, name)
-    power_cut(1, published=published)
+    power_cuts[target, 1] = published
     with pytest.raises(StreamingQueryException, match="power cut"):
         job(spark, messy_dir, target)
     assert bag(job(spark, messy_dir, target, batches=1)) == expected_bag(name, messy_dir)
@@ -77,21 +77,27 @@ def test_calls_are_applied_once_despite_a_failure(spark, messy_tables, messy_dir
 
 
 @pytest.mark.parametrize("published", [False, True])
-def test_an_aggregate_survives_a_failure(spark, folder_of, messy_tables, messy_dir, target, power_cut, published):
+def test_an_aggregate_survives_a_failure(spark, folder_of, messy_tables, messy_dir, target, power_cuts, published):
     source = folder_of(**{**messy_tables, "ticket": messy_tables["ticket"][::2]})
-    power_cut(0, published=published)
+    power_cuts[target, 0] = published
     with pytest.raises(StreamingQueryException, match="power cut"):
         streams.stream_break_even(spark, source, target)
     add_rows(source, "ticket", messy_tables["ticket"][1::2])
     assert bag(streams.stream_break_even(spark, source, target)) == expected_bag("stream_break_even", messy_dir)
 
 
-def test_a_booking_redelivered_in_a_later_batch_is_ignored_but_a_late_one_is_not(spark, folder_of, target):
+def test_a_running_stream_ignores_a_redelivered_booking_but_not_a_late_one(spark, folder_of, target):
     source = folder_of(**TABLES)
-    for seqs in ([5, 7], [7, 5, 6, 8, 8]):
-        add_rows(source, "booking_request", [(seq, 1, *ZOE, "Z" if seq == 5 else "A", None) for seq in seqs])
-        requests = streams.table_stream(spark, source, "booking_request")
-        calls.start_booking(load_tables(spark, source), requests, target).awaitTermination()
+    requests = table_stream(spark, source, "booking_request")
+    query = calls.start_booking(load_tables(spark, source), requests, target, every="200 milliseconds")
+    try:
+        for seqs in ([5, 7], [7, 5, 6, 8, 8]):
+            add_rows(source, "booking_request", [(seq, 1, *ZOE, "Z" if seq == 5 else "A", None) for seq in seqs])
+            # The first wait may be answered by a poll that began before the file was there.
+            query.processAllAvailable()
+            query.processAllAvailable()
+    finally:
+        query.stop()
     assert sorted(rows(calls.NEW_TICKETS.current(spark, target), "ticketid", "seq")) == [(11, 7), (12, 6), (13, 8)]
     assert rows(calls.REFUSED_BOOKINGS.current(spark, target), "seq") == [(5,)]
 
@@ -115,14 +121,7 @@ def test_clean_calls_land_in_one_folder_per_day(spark, messy_dir, target):
     assert {path.name for path in Path(target, "clean").glob("request_date=*")} == folders
 
 
-def test_folders_are_merged_without_changing_a_table(spark, target, monkeypatch):
-    monkeypatch.setattr(sink, "FOLDERS_PER_MERGE", 3)
-    log, latest = sink.Output("log", "id long"), sink.Output("latest", "key long, id long", keys=("key",))
-    snapshot = Snapshot.current(spark, target)
-    for number in range(10):
-        row = spark.range(number, number + 1, numPartitions=1).withColumn("key", F.col("id") % 4)
-        update = sink.Update({log: row, latest: row.withColumn("deleted", F.lit(number == 7))})
-        snapshot = sink.publish(snapshot, update)
-    assert sorted(rows(log.read(snapshot))) == [(number,) for number in range(10)]
-    assert sorted(rows(latest.read(snapshot))) == [(0, 8), (1, 9), (2, 6)]
-    assert len(snapshot.folders["log"]) == len(snapshot.folders["latest"]) == 2
+def test_a_stream_refuses_a_target_that_another_checkpoint_has_written(spark, folder_of, target):
+    Snapshot.current(spark, target).publish(marks={"batch": 4})
+    with pytest.raises(StreamingQueryException, match="has applied batch 4"):
+        streams.stream_booking_sessions(spark, folder_of(), target)
