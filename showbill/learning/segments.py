@@ -7,6 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from showbill.distributed.threads import map_together
 from showbill.model import CUSTOMER
 from showbill.operators.customers import dated_visits
 from showbill.operators.schedule import live_gigs
@@ -48,6 +49,7 @@ def _best_centres(customers: DataFrame, point: list[Column], segments: int, star
     # Customers with equal figures are one weighted point, so the clustering sees far fewer rows.
     profiles = materialize(customers.groupBy("gigs", "spend", "idle_days").count())
     points = profiles.select(array_to_vector(F.array(*point)).alias("features"), "count")
-    models = [KMeans(k=segments, weightCol="count", seed=seed, tol=1e-2).fit(points) for seed in range(starts)]
+    attempts = [KMeans(k=segments, weightCol="count", seed=seed, tol=1e-2) for seed in range(starts)]
+    models = map_together(customers.sparkSession, lambda attempt: attempt.fit(points), attempts)
     best = min(models, key=lambda model: model.summary.trainingCost)
     return sorted(centre.tolist() for centre in best.clusterCenters())

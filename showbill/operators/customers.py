@@ -68,14 +68,14 @@ def customer_identities(t: Tables) -> DataFrame:
     first ticket.
     """
     email = fold("customeremail")
-    mailbox = F.when(F.instr(email, "@") > 1, F.substring_index(email, "@", 1))
+    mailbox = F.substring_index(email, "@", 1)
     customers = t.ticket.groupBy(*CUSTOMER).agg(F.min("ticketid").alias("node"), F.count("*").alias("tickets"))
-    customers = materialize(customers)
-
-    # Everyone who shares a clue is linked to its first holder, which connects them with no pairs listed.
     # No email with a mailbox starts with `@`, so the two kinds of clue cannot be mistaken for each other.
     clues = F.array(email, F.concat(F.lit("@"), mailbox, F.lit("@"), fold("customername")))
-    held = customers.where(mailbox.isNotNull()).select(F.col("node").alias("a"), F.explode(clues).alias("clue"))
+    customers = materialize(customers.withColumn("clues", F.when(F.instr(email, "@") > 1, clues)))
+
+    # Everyone who shares a clue is linked to its first holder, which connects them with no pairs listed.
+    held = customers.select(F.col("node").alias("a"), F.explode("clues").alias("clue"))
     shared = held.groupBy("clue").agg(F.min("a").alias("b"), F.count("*").alias("holders")).where("holders > 1")
     labelled = connected_components(customers, skew_join(held, shared, "clue").select("a", "b"))
 

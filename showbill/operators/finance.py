@@ -56,12 +56,14 @@ def tickets_to_sell(t: Tables) -> DataFrame:
     """For each listed adult price, the further tickets that cover the gig's costs; null for a price of 0."""
     adult = t.gig_ticket.where(F.col("pricetype") == ADULT)
     priced = t.groups("gig_ticket", "gigid").join(adult, balance(t))
-    return priced.select(
+    report = priced.select(
         "gigid",
         "cost_to_reimburse",
         F.col("cost").alias("adult_ticket_price"),
         ceil_div(F.col("cost_to_reimburse"), F.col("cost")).alias("adult_ticket_to_sell"),
-    ).orderBy("gigid")
+    )
+    # The further keys let the sort divide a gig that has very many price rows.
+    return report.orderBy("gigid", "adult_ticket_price", F.spark_partition_id())
 
 
 def average_ticket_price(t: Tables) -> DataFrame:

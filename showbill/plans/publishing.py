@@ -8,6 +8,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from showbill.distributed.threads import map_together
+from showbill.model import STORED
 from showbill.operators import audit, feasibility, finance, headliners, profiling, regulars, schedule, seating
 from showbill.plans.targets import target_folder
 from showbill.sources.scratch import scratch_scope
@@ -36,9 +38,12 @@ def publish_reports(
     """Publish the audit and the five reports from one state of the tables, and count their rows."""
     if not reports or not set(reports) <= set(REPORTS):
         raise ValueError(f"reports must be some of: {', '.join(REPORTS)}")
+    stored = load_tables(spark, source, verify=True)
+    # Opening a table lists its files. Doing that for all at the outset fixes the state that every report sees.
+    map_together(spark, lambda name: stored[name], STORED)
     with scratch_scope():
-        t = load_tables(spark, source, verify=True).storing(seating.sales_by_gig, headliners.live_headliners)
-        tables = {name: REPORTS[name](t) for name in reports}
+        t = stored.storing(seating.sales_by_gig, headliners.live_headliners)
+        tables = dict(map_together(spark, lambda name: (name, REPORTS[name](t)), reports))
         # Reports that are not wanted this time must not linger beside those of a newer state.
         snapshot = Snapshot.current(spark, target_folder(spark, target)).without(*REPORTS).publish(replace=tables)
     counts = [snapshot.read(name).agg(F.lit(name).alias("report"), F.count("*").alias("row_count")) for name in tables]

@@ -105,6 +105,5 @@ def stream_break_even(spark: SparkSession, source: str, target: str | None = Non
 def stream_headline_sales(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Keep tickets, income and exact audience size per headliner and year current."""
     folder, t = target_folder(spark, target), load_tables(spark, source)
-    tickets = table_stream(spark, source, "ticket")
-    sales.start_headline_board(t, tickets, t.groups("ticket", "gigid"), folder).awaitTermination()
+    sales.start_headline_board(t, table_stream(spark, source, "ticket"), folder).awaitTermination()
     return sales.HEADLINE_BOARD.current(spark, folder)

@@ -16,13 +16,12 @@ import dataclasses
 import json
 import uuid
 from collections.abc import Mapping
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from showbill.distributed.threads import map_together
 from showbill.sources.files import Location
 
 MANIFESTS = "_snapshots"
@@ -81,7 +80,7 @@ class Snapshot:
         tables = {**replace, **append}
         version = self.version + 1
         written = {name: f"{name}/{version:08d}-{uuid.uuid4().hex[:12]}" for name in tables}
-        self._write_all({f"{self.root}/{written[name]}": rows for name, rows in tables.items()})
+        map_together(self.spark, lambda name: tables[name].write.parquet(f"{self.root}/{written[name]}"), tables)
 
         kept = {name: folders for name, folders in self.folders.items() if name not in replace}
         state = {
@@ -97,14 +96,3 @@ class Snapshot:
     def _read(self, table: str, folders: list[str]) -> DataFrame:
         paths = [f"{self.root}/{folder}" for folder in folders]
         return self.spark.read.schema(StructType.fromJson(self.schemas[table])).parquet(*paths)
-
-    def _write_all(self, tables: Mapping[str, DataFrame]) -> None:
-        """Run the writes side by side, so that small tables do not leave the cluster idle."""
-
-        def write(path: str) -> None:
-            tables[path].write.parquet(path)
-
-        with ThreadPoolExecutor() as pool:
-            writes = [pool.submit(inheritable_thread_target(self.spark)(write), path) for path in tables]
-        for finished in writes:
-            finished.result()

@@ -130,4 +130,4 @@ def load_tables(spark: SparkSession, path: str, *, verify: bool = False) -> Tabl
 def write_tables(t: Tables, path: str) -> Snapshot:
     """Publish the six stored tables as one snapshot that replaces the last."""
     tables = {name: conform(name, t[name]) for name in STORED}
-    return Snapshot.current(t.gig.sparkSession, path).publish(replace=tables)
+    return Snapshot.current(t.venue.sparkSession, path).publish(replace=tables)

@@ -6,16 +6,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from showbill.distributed.groups import Groups
 from showbill.functions.exact import ceil_div
 from showbill.model import CUSTOMER
 from showbill.operators.finance import gig_costs
 from showbill.operators.headliners import live_headliners
 from showbill.operators.lookups import adult_prices
 from showbill.operators.schedule import live_gigs
+from showbill.operators.seating import labelled_tickets
 from showbill.sources.scratch import materialize
+from showbill.sources.snapshots import Snapshot
 from showbill.sources.tables import Tables
-from showbill.streaming.sink import Output, Update, seed, start_upserting
+from showbill.streaming.sink import Output, Update, seed, start_applying, start_upserting
 
 BREAK_EVEN_BOARD = Output(
     "break_even_board", "gigid long, sold long, income long, outstanding long, still_to_sell long", keys=("gigid",)
@@ -23,6 +24,7 @@ BREAK_EVEN_BOARD = Output(
 HEADLINE_BOARD = Output(
     "headline_board", "actname string, year int, tickets long, income long, customers long", keys=("actname", "year")
 )
+_AUDIENCES = Output("headline_audiences", "actname string, year int, customername string, customeremail string")
 
 
 def start_break_even_board(t: Tables, tickets: DataFrame, target: str, every: str | None = None) -> StreamingQuery:
@@ -40,19 +42,26 @@ def start_break_even_board(t: Tables, tickets: DataFrame, target: str, every: st
     return start_upserting(sales, target, BREAK_EVEN_BOARD, every, lambda changed: board(changed.join(goals, "gigid")))
 
 
-def start_headline_board(
-    t: Tables, tickets: DataFrame, gigs: Groups, target: str, every: str | None = None
-) -> StreamingQuery:
+def start_headline_board(t: Tables, tickets: DataFrame, target: str, every: str | None = None) -> StreamingQuery:
     """Keep tickets, income and the exact audience size per headliner and year in `HEADLINE_BOARD`.
 
-    `gigs` measures earlier tickets by gig. It tells the join with the headliners which gigs to salt.
+    An audience grows by the customers who are new to it. Spark's streaming `dropDuplicates` could spot those,
+    but would send all of a box office's tickets for a gig to one task. So each batch is summed per customer
+    first, and then compared with a table of the customers seen so far.
     """
-    labelled = gigs.join(tickets, materialize(live_headliners(t)))
-    # A stream cannot count distinct values, but it can count each customer's first appearance.
-    newcomers = labelled.select("actname", "year", *CUSTOMER).dropDuplicates()
-    newcomers = newcomers.select("actname", "year", F.lit(1).alias("newcomer"))
-    events = labelled.select("actname", "year", "cost").unionByName(newcomers, allowMissingColumns=True)
-    totals = events.groupBy("actname", "year").agg(
-        F.count("cost").alias("tickets"), F.sum("cost").alias("income"), F.count("newcomer").alias("customers")
-    )
-    return start_upserting(totals, target, HEADLINE_BOARD, every)
+    labels = materialize(live_headliners(t))
+    entry, member = list(HEADLINE_BOARD.keys), [*HEADLINE_BOARD.keys, *CUSTOMER]
+
+    def apply(batch: DataFrame, before: Snapshot) -> Update:
+        buyers = labelled_tickets(t.replace(ticket=batch), labels, "cost", *CUSTOMER).groupBy(member)
+        buyers = buyers.agg(F.count("*").alias("tickets"), F.sum("cost").alias("income"))
+        touched = labels.join(batch.select("gigid").distinct(), "gigid").select(entry).distinct()
+        seen = _AUDIENCES.read(before, only=touched).withColumn("customers", F.lit(0))
+        buyers = materialize(buyers.join(seen, member, "left").fillna({"customers": 1}))
+
+        so_far = HEADLINE_BOARD.read(before, only=touched)
+        sums = [F.sum(column).alias(column) for column in ("tickets", "income", "customers")]
+        totals = buyers.drop(*CUSTOMER).unionByName(so_far).groupBy(entry).agg(*sums)
+        return Update({HEADLINE_BOARD: totals, _AUDIENCES: buyers.where(F.col("customers") == 1)})
+
+    return start_applying(tickets, target, apply, every)
