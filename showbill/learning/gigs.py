@@ -56,13 +56,10 @@ def closer_features() -> Features:
     return _amount("standardfee")
 
 
-def show_features() -> Features:
-    """The closing act and the date."""
-    return {
-        **closer_features(),
-        **{f"weekday_{day}": F.weekday("gigdate") == day for day in range(1, 7)},
-        **{f"month_{month}": F.month("gigdate") == month for month in range(2, 13)},
-    }
+def date_features() -> Features:
+    """How the date differs from a Monday in January."""
+    weekdays = {f"weekday_{day}": F.weekday("gigdate") == day for day in range(1, 7)}
+    return weekdays | {f"month_{month}": F.month("gigdate") == month for month in range(2, 13)}
 
 
 def price_features() -> Features:
@@ -71,15 +68,15 @@ def price_features() -> Features:
 
 def appeal_features() -> Features:
     """What draws an audience, apart from the price."""
-    return {**room_features(), **show_features()}
+    return room_features() | closer_features() | date_features()
 
 
 def _sales_features() -> Features:
-    return {**appeal_features(), **price_features()}
+    return appeal_features() | price_features()
 
 
 def _risk_features() -> Features:
-    return {**_sales_features(), **_amount("fees"), **_amount("sets")}
+    return _sales_features() | _amount("fees") | _amount("sets")
 
 
 def past_sales(t: Tables, facts: DataFrame, cutoff: date) -> DataFrame:

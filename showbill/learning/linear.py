@@ -14,7 +14,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-Features = Mapping[str, Column]
+Features = dict[str, Column]
 
 _INTERCEPT = "intercept"
 _PRIOR_WEIGHT = 1e-3

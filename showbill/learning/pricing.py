@@ -57,14 +57,14 @@ class PriceModel:
 
 def _rate_features() -> Features:
     """The date is left out: chance differences between months would pass straight into the suggestions."""
-    return {**room_features(), **closer_features()}
+    return room_features() | closer_features()
 
 
 def fit_prices(t: Tables, facts: DataFrame, cutoff: date) -> PriceModel:
     priced = past_sales(t, facts.where(F.col("adult_price") > 0), cutoff)
     going_rate = fit_linear(priced, _rate_features(), F.log("adult_price"))
     markup = F.col("adult_price") / F.exp(going_rate.score(_rate_features()))
-    demand = fit_linear(priced, {**appeal_features(), "markup": markup}, F.log1p("sold"))
+    demand = fit_linear(priced, appeal_features() | {"markup": markup}, F.log1p("sold"))
     lowest, highest = priced.agg(F.percentile_approx(markup, _COMMON_MARKUPS)).first()[0] or (1.0, 1.0)
     return PriceModel(going_rate, demand, lowest, highest)
 

@@ -1,12 +1,12 @@
 """Planning a season of new gigs for the greatest expected profit.
 
-Each planned gig is one act on one night at one venue, paid its standard fee and sold at the average ticket
-price. A venue hosts one gig a night, an act plays once a night, and neither is used on a date that a live
-gig already takes. The plan is therefore legal and free of clashes by construction.
+A planned gig puts one act into one slot, which is a venue on a night. The act gets its standard fee, and
+tickets go at the average price. Neither a venue nor an act is used on a date that a live gig already takes,
+so the plan is legal and free of clashes by construction.
 
-The whole season is one huge assignment problem. It is split by dealing the acts evenly over the nights, so
-that every night gets a like share of big and small acts; each night is then solved exactly. Splitting in
-this way loses little when acts are many (Narayanan et al., SOSP 2021).
+Matching acts to slots is one huge assignment problem. Both are therefore ranked and dealt out like cards into
+pools, so that each pool is a miniature of the whole, and every pool is solved exactly. Splitting in this way
+loses little (Narayanan et al., SOSP 2021).
 """
 
 from __future__ import annotations
@@ -19,12 +19,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from showbill.distributed.assignment import best_assignments
-from showbill.distributed.groups import top
+from showbill.distributed.groups import Groups, top
 from showbill.distributed.joins import skew_join
 from showbill.distributed.measures import position
 from showbill.functions.clock import offtime, plus_minutes, wall_clock
 from showbill.functions.exact import quotient
-from showbill.learning.gigs import price_features, room_features, seated, show_features
+from showbill.learning.gigs import closer_features, date_features, price_features, room_features, seated
 from showbill.learning.linear import LinearModel
 from showbill.operators.feasibility import Market
 from showbill.operators.schedule import live_gigs, live_performances
@@ -34,12 +34,14 @@ from showbill.sources.tables import Tables
 DOORS = time(20)
 SET_MINUTES = 90
 
-# Venues are planned in circuits of at most this many, which bounds the problem that one task solves.
-CIRCUIT_VENUES = 256
+# The most slots in one pool. One task solves a pool, from at most the square of this many offers.
+POOL_SLOTS = 256
 
 
 @dataclass(frozen=True)
 class Season:
+    """The nights fall into `gigs_per_act` periods of equal length, and an act plays at most once in each."""
+
     first_night: date
     nights: int = 28
     gigs_per_act: int = 1
@@ -54,58 +56,65 @@ def day_after_last_gig(t: Tables) -> date:
     return (last or date.today()) + timedelta(days=1)
 
 
-def plan_season(t: Tables, sales: LinearModel, season: Season, circuit_venues: int = CIRCUIT_VENUES) -> DataFrame:
+def plan_season(t: Tables, sales: LinearModel, season: Season, pool_slots: int = POOL_SLOTS) -> DataFrame:
     """One row per planned gig, with its expected sales and profit."""
-    offers = season_offers(t, sales, season, circuit_venues)
-    # Dropping a venue's lesser offers loses nothing: the other venues of its circuit cannot take all its best.
-    offers = top(offers, ["night", "venueid"], [F.desc("expected_profit"), "actid"], circuit_venues, "preference")
-    chosen = best_assignments(offers, ["night", "circuit"], "venueid", "actid", "expected_profit")
+    offers = season_offers(t, sales, season, pool_slots)
+    # Dropping a slot's lesser offers loses nothing: the other slots of its pool cannot take all its best acts.
+    offers = top(offers, ["period", "slot"], [F.desc("expected_profit"), "actid"], pool_slots, "preference")
+    chosen = best_assignments(offers, ["period", "pool"], "slot", "actid", "expected_profit")
     return chosen.withColumn("duration", F.lit(SET_MINUTES)).select(
         "venueid", "actid", "gigdate", "duration", "actfee", "adult_price", "expected_sold", "expected_profit"
     )
 
 
-def season_offers(t: Tables, sales: LinearModel, season: Season, circuit_venues: int = CIRCUIT_VENUES) -> DataFrame:
-    """Every feasible gig that is expected to make a profit, on the nights dealt to its act."""
+def season_offers(t: Tables, sales: LinearModel, season: Season, pool_slots: int = POOL_SLOTS) -> DataFrame:
+    """Every feasible gig within a pool that is expected to make a profit."""
     market = Market.of(t)
-    circuits = max(math.ceil(t.venue.count() / circuit_venues), 1)
-    # The sales model is a sum, so the room's and the show's parts are each worked out before they are paired.
-    rooms = t.groups("venue").running(market.venues, ["capacity", "venueid"], size_rank=position())
-    rooms = rooms.withColumns({"circuit": F.col("size_rank") % circuits, "room_draw": sales.score(room_features())})
-    shows = _shows(t, season).withColumn("adult_price", F.lit(round(market.price)))
-    shows = shows.withColumn("show_draw", sales.effect({**show_features(), **price_features()}))
-
-    gigs = Market(market.price, rooms).affordable(shows).where(F.col("circuit") == F.col("hand") % circuits)
-    sold = seated(F.col("room_draw") + F.col("show_draw"))
+    most_slots = t.venue.count() * math.ceil(season.nights / season.gigs_per_act)
+    pools = max(math.ceil(most_slots / pool_slots), 1)
+
+    # The sales model is a sum, so the slot's and the act's parts are each worked out before they are paired.
+    slots = _free_slots(t, market.venues, season).withColumn("adult_price", F.lit(round(market.price)))
+    slots = materialize(slots.withColumn("draw", sales.score(room_features() | date_features() | price_features())))
+    slots = Groups.of(slots, "period").running(slots, [-F.col("draw"), "hirecost", "venueid", "night"], slot=position())
+    acts = t.groups("act").running(t.act, [-F.col("standardfee"), "actid"], rank=position()).select(
+        "actid",
+        "standardfee",
+        sales.effect(closer_features()).alias("pull"),
+        (F.col("rank") % pools).alias("pool"),
+        F.explode(F.lit(list(range(season.gigs_per_act)))).alias("period"),
+    )
+    gigs = Market(market.price, slots.withColumn("pool", F.col("slot") % pools)).affordable(acts, "period", "pool")
+
+    sold = seated(F.col("draw") + F.col("pull"))
     offers = gigs.select(
-        *("night", "circuit", "venueid", "actid", "gigdate", "adult_price"),
+        *("period", "pool", "slot", "night", "venueid", "actid", "gigdate", "adult_price"),
         F.col("standardfee").alias("actfee"),
         sold.alias("expected_sold"),
         (sold * F.col("adult_price") - F.col("total_cost")).alias("expected_profit"),
     )
-    profitable = offers.where(F.col("expected_profit") > 0)
-    return skew_join(profitable, materialize(_venue_nights_taken(t, season)), ["venueid", "night"], "left_anti")
+    engaged = materialize(_nights_taken(live_performances(t), "actid", F.col("ontime"), offtime(), season))
+    return skew_join(offers.where(F.col("expected_profit") > 0), engaged, ["actid", "night"], "left_anti")
 
 
-def _shows(t: Tables, season: Season) -> DataFrame:
-    """Each act on the nights dealt to it, if it is free then. One `hand` of the deal serves every night once."""
-    acts = t.groups("act").running(t.act.select("actid", "standardfee"), ["standardfee", "actid"], deal=position())
-    spacing = season.nights // season.gigs_per_act
-    nights = F.array(*[(F.col("deal") + gig * spacing) % season.nights for gig in range(season.gigs_per_act)])
-    taken = _nights_taken(live_performances(t), "actid", F.col("ontime"), offtime(), season)
-    free = acts.withColumn("night", F.explode(nights)).join(taken, ["actid", "night"], "left_anti")
-    doors = plus_minutes(wall_clock(datetime.combine(season.first_night, DOORS)), F.col("night").cast("int") * 24 * 60)
-    return free.withColumns({"gigdate": doors, "hand": quotient(F.col("deal"), season.nights)})
-
-
-def _venue_nights_taken(t: Tables, season: Season) -> DataFrame:
+def _free_slots(t: Tables, venues: DataFrame, season: Season) -> DataFrame:
+    """Each venue on each `night` that no live gig takes, with its `period` and `gigdate`."""
     bills = t.act_gig.groupBy("gigid").agg(F.min("ontime").alias("on"), F.max(offtime()).alias("off"))
     gigs = live_gigs(t).join(bills, "gigid", "left")
-    return _nights_taken(gigs, "venueid", F.least("gigdate", "on"), F.greatest("gigdate", "off"), season)
+    taken = _nights_taken(gigs, "venueid", F.least("gigdate", "on"), F.greatest("gigdate", "off"), season)
+
+    night = F.col("night")
+    first_doors = wall_clock(datetime.combine(season.first_night, DOORS))
+    return (
+        venues.withColumn("night", F.explode(F.sequence(F.lit(0), F.lit(season.nights - 1))))
+        .join(taken, ["venueid", "night"], "left_anti")
+        .withColumn("period", quotient(night * season.gigs_per_act, season.nights).cast("int"))
+        .withColumn("gigdate", plus_minutes(first_doors, night * 24 * 60))
+    )
 
 
 def _nights_taken(spans: DataFrame, holder: str, starts: Column, ends: Column, season: Season) -> DataFrame:
     """`(holder, night)` for each night of the season, counted from 0, whose date a span touches."""
-    first, last = (F.datediff(end.cast("date"), F.lit(season.first_night)).cast("long") for end in (starts, ends))
+    first, last = (F.datediff(end.cast("date"), F.lit(season.first_night)) for end in (starts, ends))
     first, last = F.greatest(first, F.lit(0)), F.least(last, F.lit(season.nights - 1))
     return spans.where(first <= last).select(holder, F.explode(F.sequence(first, last)).alias("night")).distinct()

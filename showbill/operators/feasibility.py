@@ -39,8 +39,8 @@ class Market:
         judged = t.venue.where(F.lit(totals.tickets > 0))
         return cls(price, judged.withColumn("fee_limit", full_house - F.col("hirecost")))
 
-    def affordable(self, acts: DataFrame) -> DataFrame:
-        """Each row that has a `standardfee`, beside every venue that can pay it.
+    def affordable(self, acts: DataFrame, *also: str) -> DataFrame:
+        """Each row that has a `standardfee`, beside every venue that can pay it and agrees in the `also` columns.
 
         A pair also gets its `total_cost` and `ticket_required`, the fewest tickets that cover that. Hire and
         fee are each divided by the price beforehand, which leaves only cheap additions to do for each pair.
@@ -54,7 +54,7 @@ class Market:
             "total_cost": F.col("hirecost").cast("long") + F.col("standardfee"),
             "ticket_required": F.col("hire.tickets") + F.col("fee.tickets") + left_over,
         }
-        return fan_out_join(offers, venues, "block").withColumns(costs).drop("block", "hire", "fee")
+        return fan_out_join(offers, venues, "block", *also).withColumns(costs).drop("block", "hire", "fee")
 
     @property
     def _divisor(self) -> int:

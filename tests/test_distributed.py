@@ -102,7 +102,7 @@ def test_blocks_match_each_value_within_a_limit_once(spark, broadcast_rows):
     limits = [-(2**40), -1, *values, 2**31, 2**60]
     left = table(spark, value=values).withColumn("block", F.explode(blocks_holding(F.col("value"))))
     right = table(spark, limit=limits).withColumn("block", F.explode(blocks_up_to(F.col("limit"))))
-    pairs = bag(fan_out_join(left, right, "block", broadcast_rows), "value", "limit")
+    pairs = bag(fan_out_join(left, right, "block", broadcast_rows=broadcast_rows), "value", "limit")
     assert pairs == Counter((value, limit) for value in values for limit in limits if value <= limit)
 
 

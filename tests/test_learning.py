@@ -175,12 +175,12 @@ def test_pricing_finds_the_peak_of_a_known_demand_curve(spark, folder_of):
     assert advice.expected_income > advice.income_at_listed_price
 
 
-@pytest.mark.parametrize("circuit_venues", [3, 256])
-def test_a_season_is_legal_free_of_clashes_and_optimal_each_night(spark, messy_tables, messy_dir, circuit_venues):
+@pytest.mark.parametrize("pool_slots", [3, 256])
+def test_a_season_is_legal_feasible_and_free_of_clashes(spark, messy_tables, messy_dir, pool_slots):
     t, business = load_tables(spark, messy_dir), Business(messy_tables)
     dates = season.Season(date(2025, 3, 29), nights=4, gigs_per_act=2)
     model = fit_sales(t, gig_facts(t), dates.first_night)
-    plan = season.plan_season(t, model, dates, circuit_venues).collect()
+    plan = season.plan_season(t, model, dates, pool_slots).collect()
 
     live = {gig.gigid: gig for gig in business.rows["gig"] if gig.gigstatus != "Cancelled"}
     uses = Counter({("venue", gig.venueid, gig.gigdate.date()) for gig in live.values()})
@@ -193,15 +193,14 @@ def test_a_season_is_legal_free_of_clashes_and_optimal_each_night(spark, messy_t
     assert max(uses.values()) == 1
     assert max(Counter(gig.actid for gig in plan).values()) <= 2
 
-    offers = season.season_offers(t, model, dates, circuit_venues).collect()
-    best = sum(best_profit([offer for offer in offers if offer.night == night]) for night in range(dates.nights))
-    assert sum(gig.expected_profit for gig in plan) == pytest.approx(best)
 
+def test_a_season_solved_in_pools_earns_nearly_as_much_as_the_best_possible(spark, data_dir):
+    t = load_tables(spark, str(data_dir / "sf0.01"))
+    dates = season.Season(date(2026, 1, 1), nights=7)
+    model = fit_sales(t, gig_facts(t), dates.first_night)
+
+    def profit(pool_slots: int) -> float:
+        return sum(gain for (gain,) in rows(season.plan_season(t, model, dates, pool_slots), "expected_profit"))
 
-def best_profit(offers) -> float:
-    """The most that one night's offers can earn, by trying every combination."""
-    if not offers:
-        return 0.0
-    first, *rest = offers
-    compatible = [offer for offer in rest if offer.venueid != first.venueid and offer.actid != first.actid]
-    return max(best_profit(rest), first.expected_profit + best_profit(compatible))
+    best = profit(t.venue.count() * dates.nights)
+    assert 0.98 * best < profit(season.POOL_SLOTS) <= best
