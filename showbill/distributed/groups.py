@@ -11,7 +11,7 @@ from __future__ import annotations
 import math
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -41,29 +41,25 @@ class Groups:
     keys: tuple[str, ...]
     hot: Mapping[int, int]
     """For each hot group, by a hash of its keys, the number of fair shares that it holds."""
-    table_shares: int = 1
+    is_small: bool = False
+    """Whether the table has too few rows for a hot group, whatever the keys."""
 
     @classmethod
     def of(cls, rows: DataFrame, *keys: str, growth: int = 1) -> Groups:
-        """Measure the groups with one pass over the key columns. Without keys, the table is one group.
+        """Measure the groups with one pass over the key columns.
 
         `growth` is the number of rows that each row will have become by the time the groups are used.
         """
         min_rows = math.ceil(int(rows.sparkSession.conf.get(MIN_HOT_ROWS, str(DEFAULT_MIN_HOT_ROWS))) / growth)
         if has_at_most(rows, min_rows):
-            return cls(keys, {})
+            return cls(keys, {}, is_small=True)
         shares = min(4 * shuffle_partitions(rows), MAX_HOT_GROUPS)
         rate = min(1.0, _SIGHTINGS / min_rows)
-        counts = rows.sample(rate, seed=0).select(_fingerprint(keys).alias("group")).rollup("group").count()
+        counts = rows.sample(rate, seed=0).select(F.xxhash64(*keys).alias("group")).rollup("group").count()
         sizes = {group: seen / rate for group, seen in counts.orderBy(F.desc("count")).limit(shares + 1).collect()}
         table_rows = sizes.pop(None, 0)
         share = max(min_rows, table_rows / shares)
-        hot = {group: math.ceil(size / share) for group, size in sizes.items() if size > share}
-        return cls(keys, hot, math.ceil(table_rows / share))
-
-    def whole(self) -> Groups:
-        """The same table taken as one group."""
-        return replace(self, keys=(), hot={0: self.table_shares} if self.table_shares > 1 else {})
+        return cls(keys, {group: math.ceil(size / share) for group, size in sizes.items() if size > share})
 
     def join(self, rows: DataFrame, other: DataFrame, how: str = "inner", also: Sequence[str] = ()) -> DataFrame:
         """Join on the keys, and on the columns in `also`. `how` is inner or one of the left joins.
@@ -92,14 +88,14 @@ class Groups:
         return rows if self.hot else rows.repartitionByRange(*self.keys)
 
     def _is_hot(self) -> Column:
-        return _fingerprint(self.keys).isin(list(self.hot))
+        return F.xxhash64(*self.keys).isin(list(self.hot))
 
     def _salts(self) -> Column:
         """At least two salts for each share of a group. Powers of four keep this to a few set lookups."""
         tiers = defaultdict(list)
         for group, shares in self.hot.items():
             tiers[4 ** math.ceil(math.log(2 * shares, 4))].append(group)
-        lookups = [F.when(_fingerprint(self.keys).isin(groups), salts) for salts, groups in tiers.items()]
+        lookups = [F.when(F.xxhash64(*self.keys).isin(groups), salts) for salts, groups in tiers.items()]
         return F.coalesce(*lookups, F.lit(1))
 
 
@@ -112,10 +108,6 @@ def top(rows: DataFrame, keys: Sequence[str], order: Sequence[Value], limit: int
     return numbered.where(F.col(name) <= limit).withColumn(name, F.col(name).cast("long"))
 
 
-def _fingerprint(keys: Sequence[str]) -> Column:
-    return F.xxhash64(*keys) if keys else F.lit(0)
-
-
 def _windowed(rows: DataFrame, keys: Sequence[str], order: Sequence[Value], measures: dict[str, Measure]) -> DataFrame:
     window = Window.partitionBy(*keys).orderBy(*order)
     return rows.withColumns({name: measure.within(window) for name, measure in measures.items()})
@@ -129,15 +121,14 @@ def _windowed_in_slices(
     The slices are stored, so that both readings see the same cuts even if tasks are rerun.
     """
     lanes = shuffle_partitions(rows)
-    group = ["_group", *keys]
-    piece = [*group, "_slice"]
+    piece = [*keys, "_slice"]
     # Breaking ties by input partition lets a cut fall between exact copies.
     ranged = rows.withColumn("_input", F.spark_partition_id()).repartitionByRange(lanes, *keys, *order, "_input")
-    sliced = ranged.drop("_input").withColumns({"_group": _fingerprint(keys), "_slice": F.spark_partition_id()})
-    measured = materialize(_windowed(sliced.repartitionById(lanes, "_slice"), [*keys, "_slice"], order, measures))
+    sliced = ranged.drop("_input").withColumn("_slice", F.spark_partition_id())
+    measured = materialize(_windowed(sliced.repartitionById(lanes, "_slice"), piece, order, measures))
 
     summaries = measured.groupBy(piece).agg(*[m.summary(F.struct(*order)).alias(name) for name, m in measures.items()])
-    across = Window.partitionBy(group).orderBy("_slice")
+    across = Window.partitionBy(*keys).orderBy("_slice")
     carries = [m.carry(F.col(name), across).alias(f"_carry_{name}") for name, m in measures.items()]
     # There is at most one summary for each hot group and one more for each cut.
     carried = F.broadcast(summaries.select(*piece, *carries))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from showbill.distributed.groups import top
 from showbill.distributed.joins import skew_join
 from showbill.distributed.measures import group_total, lowest, position, previous
+from showbill.distributed.numbering import number_rows
 from showbill.functions.exact import ceil_div
 from showbill.learning.gigs import is_past
 from showbill.model import CUSTOMER
@@ -36,7 +37,7 @@ def recommend_acts(t: Tables, cutoff: date, choices: int = 5, neighbours: int =
     """
     headlined = materialize(bills(t).join(headline_acts(t, live_gigs(t).where(is_past(cutoff))), sales_by_gig(t)))
     sales = headlined.groupBy("actid").agg(F.sum("sold").alias("sold"))
-    chart = materialize(t.groups("act_gig").running(sales, [-F.col("sold"), "actid"], act=position()).drop("sold"))
+    chart = number_rows(sales, [F.desc("sold"), "actid"], "act").drop("sold")
 
     history = materialize(_discoveries(t, t.groups("act_gig", "actid").join(headlined, chart).select("gigid", "act")))
     scored = _candidates(history, _nearest_acts(history, neighbours), choices)

@@ -22,6 +22,7 @@ from showbill.distributed.assignment import best_assignments
 from showbill.distributed.groups import Groups, top
 from showbill.distributed.joins import skew_join
 from showbill.distributed.measures import position
+from showbill.distributed.numbering import number_rows
 from showbill.functions.clock import offtime, plus_minutes, wall_clock
 from showbill.functions.exact import quotient
 from showbill.learning.gigs import closer_features, date_features, price_features, room_features, seated
@@ -77,7 +78,7 @@ def season_offers(t: Tables, sales: LinearModel, season: Season, pool_slots: int
     slots = _free_slots(t, market.venues, season).withColumn("adult_price", F.lit(round(market.price)))
     slots = materialize(slots.withColumn("draw", sales.score(room_features() | date_features() | price_features())))
     slots = Groups.of(slots, "period").running(slots, [-F.col("draw"), "hirecost", "venueid", "night"], slot=position())
-    acts = t.groups("act").running(t.act, [-F.col("standardfee"), "actid"], rank=position()).select(
+    acts = number_rows(t.act.select("actid", "standardfee"), [F.desc("standardfee"), "actid"], "rank").select(
         "actid",
         "standardfee",
         sales.effect(closer_features()).alias("pull"),

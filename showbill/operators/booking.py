@@ -27,12 +27,13 @@ def is_booked() -> Column:
     return F.col("outcome") == outcomes.BOOKED
 
 
-def allocate_seats(queues: Groups, requests: DataFrame, seats: DataFrame, prices: DataFrame) -> DataFrame:
+def allocate_seats(requests: DataFrame, seats: DataFrame, prices: DataFrame) -> DataFrame:
     """Each distinct request with its `outcome`, `list_price` and the gig's `seats_left` before the batch.
 
-    `queues` measures the requests by gig. `seats(gigid, seats_left)` has a row for every gig that exists,
-    null meaning no limit. A gig's status is not looked at.
+    `seats(gigid, seats_left)` has a row for every gig that exists, null meaning no limit. A gig's status is
+    not looked at.
     """
+    queues = Groups.of(requests, "gigid")
     gigs = seats.select("gigid", "seats_left", F.lit(True).alias("gig_exists"))
     if queues.hot:
         # Hot and ordinary queues are worked off separately, and would each count the tickets again.
@@ -50,23 +51,21 @@ def allocate_seats(queues: Groups, requests: DataFrame, seats: DataFrame, prices
     return queued.withColumn("outcome", F.coalesce("outcome", seating)).drop("turn")
 
 
-def sell(requests: DataFrame, seats: DataFrame, prices: DataFrame, last_ticketid: Column) -> DataFrame:
+def sell(requests: DataFrame, seats: DataFrame, prices: DataFrame, last_ticketid: int) -> DataFrame:
     """`allocate_seats`, with a `ticketid` and `cost` on the booked requests."""
-    queues = Groups.of(requests, "gigid")
-    decided = allocate_seats(queues, requests, seats, prices)
-    numbered = number_after(last_ticketid, decided, "ticketid", is_booked(), queues)
+    numbered = number_after(last_ticketid, allocate_seats(requests, seats, prices), "ticketid", is_booked())
     return numbered.withColumn("cost", F.when(is_booked(), F.col("list_price")))
 
 
 def booking_decisions(t: Tables, requests: DataFrame) -> DataFrame:
     """The outcome that each request would have, and what a booked one would pay."""
-    decided = allocate_seats(Groups.of(requests, "gigid"), requests, houses(t), list_prices(t))
+    decided = allocate_seats(requests, houses(t), list_prices(t))
     return decided.select("seq", "gigid", "outcome", F.when(is_booked(), F.col("list_price")).alias("cost"))
 
 
 def book_tickets(t: Tables, requests: DataFrame) -> Change:
     """Add a ticket at list price for every request that finds a seat."""
-    sales = materialize(sell(requests, houses(t), list_prices(t), highest_id(t.ticket, "ticketid")))
+    sales = sell(requests, houses(t), list_prices(t), highest_id(t.ticket, "ticketid"))
     return Change(
         added={"ticket": sales.where(is_booked()).select(SCHEMAS["ticket"].names)},
         records={OUTCOMES: sales.select("seq", "gigid", "outcome", "ticketid", "cost")},
@@ -75,7 +74,7 @@ def book_tickets(t: Tables, requests: DataFrame) -> Change:
 
 def sell_outs(t: Tables, requests: DataFrame) -> DataFrame:
     """For each gig that turns valid requests away: when it filled, and the income and customers lost."""
-    decided = allocate_seats(Groups.of(requests, "gigid"), requests, houses(t), list_prices(t))
+    decided = allocate_seats(requests, houses(t), list_prices(t))
     refused = F.col("outcome") == outcomes.NO_AVAILABLE_SEAT
     callers = decided.where(is_booked() | refused).groupBy("gigid", "customeremail").agg(
         F.greatest(F.max("seats_left"), F.lit(0)).alias("free_seats"),

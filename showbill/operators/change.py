@@ -8,9 +8,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from showbill.distributed.groups import Groups
-from showbill.distributed.measures import total
-from showbill.functions.exact import one_if, or_zero
+from showbill.distributed.numbering import number_rows
 from showbill.sources.tables import Tables
 
 
@@ -32,20 +30,20 @@ class Change:
         return t.append(**self.added).replace(**self.replaced)
 
 
-def highest_id(existing: DataFrame, id_column: str) -> Column:
-    """The highest id in a table, 0 if it is empty."""
-    return existing.agg(or_zero(F.max(id_column))).scalar()
+def highest_id(rows: DataFrame, id_column: str, if_none: int = 0) -> int:
+    highest = rows.agg(F.max(id_column)).first()[0]
+    return if_none if highest is None else highest
 
 
-def number_after(last_id: Column, rows: DataFrame, id_column: str, accepted: Column, log: Groups) -> DataFrame:
+def number_after(last_id: int, rows: DataFrame, id_column: str, accepted: Column) -> DataFrame:
     """Give the accepted rows consecutive ids after `last_id` in `seq` order, and the others null.
 
-    `log` is the measured table of calls that the rows come from.
+    The result is stored, and so may be read many times.
     """
-    counted = log.whole().running(rows, ["seq"], **{id_column: total(one_if(accepted))})
-    return counted.withColumn(id_column, F.when(accepted, last_id + F.col(id_column)))
+    numbered = number_rows(rows, [accepted.desc(), "seq"], id_column)
+    return numbered.withColumn(id_column, F.when(accepted, F.col(id_column) + last_id))
 
 
 def assign_ids(new: DataFrame, existing: DataFrame, id_column: str) -> DataFrame:
     """Give new rows gap-free ids that continue a table's, in `seq` order, however they are partitioned."""
-    return number_after(highest_id(existing, id_column), new.distinct(), id_column, F.lit(True), Groups.of(new))
+    return number_after(highest_id(existing, id_column), new.distinct(), id_column, F.lit(True))

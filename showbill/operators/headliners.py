@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from showbill.distributed.groups import top
-from showbill.distributed.measures import position
+from showbill.distributed.numbering import number_rows
 from showbill.functions.text import fold, year_or_total
 from showbill.model import CUSTOMER, RUNNING_ORDER
 from showbill.operators.schedule import bills, live_gigs, with_act_names
@@ -58,7 +58,7 @@ def headliners(t: Tables) -> DataFrame:
 def headliner_index(t: Tables) -> DataFrame:
     """All names that ever headlined, numbered alphabetically."""
     names = t.act.join(headline_acts(t).select("actid").distinct(), "actid").select("actname").distinct()
-    return t.groups("act").running(names, ["actname"], act_rank=position())
+    return number_rows(names, ["actname"], "act_rank")
 
 
 def headline_tickets(t: Tables) -> DataFrame:
@@ -122,7 +122,7 @@ def _ranked_sellers(t: Tables) -> DataFrame:
     sellers = act_year_sales(t).groupBy("actname").agg(
         F.sum("year_ticket_sold").alias("total"), F.collect_list(F.struct("year", "year_ticket_sold")).alias("years")
     )
-    return t.groups("act").running(sellers, ["total", "actname"], act_rank=position())
+    return number_rows(sellers, ["total", "actname"], "act_rank")
 
 
 def act_total_sales(t: Tables) -> DataFrame:

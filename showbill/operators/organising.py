@@ -9,14 +9,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from showbill import outcomes
-from showbill.distributed.groups import Groups
 from showbill.distributed.joins import skew_join
 from showbill.functions.clock import plus_minutes
 from showbill.functions.rules import HOUSE_RULES, Rules
 from showbill.model import ADULT, GOING_AHEAD, RUNNING_ORDER, SCHEMAS, STORED
 from showbill.operators.change import Change, highest_id, number_after
 from showbill.operators.lookups import resolve_venues
-from showbill.sources.scratch import materialize
 from showbill.sources.tables import Tables
 
 OUTCOMES = "organise_outcomes"
@@ -61,7 +59,7 @@ def _first_breach(rules: Rules) -> Column:
 
 
 def organise_decisions(
-    t: Tables, requests: DataFrame, rules: Rules = HOUSE_RULES, last_gigid: Column | None = None
+    t: Tables, requests: DataFrame, rules: Rules = HOUSE_RULES, last_gigid: int | None = None
 ) -> DataFrame:
     """Each request with its `outcome` and, if it is accepted, the new `gigid`, `venueid` and `gigdate`.
 
@@ -78,7 +76,7 @@ def organise_decisions(
     judged = judged.select("seq", outcome.alias("outcome"), "venueid", "gigtitle", "adult_price", "lineup")
 
     last_gigid = highest_id(t.gig, "gigid") if last_gigid is None else last_gigid
-    numbered = number_after(last_gigid, judged, "gigid", is_created(), Groups.of(requests))
+    numbered = number_after(last_gigid, judged, "gigid", is_created())
     return numbered.withColumns(
         {"venueid": F.when(is_created(), F.col("venueid")), "gigdate": F.when(is_created(), _gig_start())}
     )
@@ -106,7 +104,7 @@ def new_rows(decisions: DataFrame) -> dict[str, DataFrame]:
 
 def organise_gigs(t: Tables, requests: DataFrame, rules: Rules = HOUSE_RULES) -> Change:
     """Create every requested gig whose values and schedule are legal."""
-    decisions = materialize(organise_decisions(t, requests, rules))
+    decisions = organise_decisions(t, requests, rules)
     return Change(
         added=new_rows(decisions),
         records={OUTCOMES: decisions.select("seq", "outcome", "gigid", "venueid", "gigdate")},

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from showbill.distributed.groups import Groups
 from showbill.distributed.measures import Measure, following, position, previous
+from showbill.distributed.numbering import number_rows
 from showbill.functions.clock import clock_text, offtime
 from showbill.functions.rules import is_live
 from showbill.model import RUNNING_ORDER
@@ -72,5 +73,5 @@ def key_performances(t: Tables) -> DataFrame:
     """The performances with a gap-free serial key and a stored end, exact copies folded into a count."""
     columns = t.act_gig.columns
     folded = t.act_gig.groupBy(columns).agg(F.count("*").alias("copies"))
-    keyed = t.groups("act_gig").running(folded, ["gigid", *RUNNING_ORDER, "actfee"], performanceid=position())
+    keyed = number_rows(folded, ["gigid", *RUNNING_ORDER, "actfee"], "performanceid")
     return keyed.select("performanceid", *columns, offtime().alias("offtime"), "copies")

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from showbill.distributed.groups import Groups
 from showbill.distributed.joins import skew_join
-from showbill.distributed.measures import lowest, position
+from showbill.distributed.measures import lowest
+from showbill.distributed.numbering import number_rows
 from showbill.operators.lookups import resolve_acts
 from showbill.operators.schedule import bills, live_performances
 from showbill.sources.scratch import materialize
@@ -23,7 +24,7 @@ from showbill.sources.tables import Tables
 def replacement_acts(t: Tables, requests: DataFrame) -> DataFrame:
     """For each act asked to leave a bill it is on, the dearest free act of its genre at no higher fee."""
     acts = t.act.select("actid", "genre", "standardfee")
-    queue = materialize(t.groups("act").running(acts, ["genre", -F.col("standardfee"), "actid"], place=position()))
+    queue = number_rows(acts, ["genre", F.desc("standardfee"), "actid"], "place")
     vacancies = materialize(_vacancies(t, requests, queue))
 
     gigs = vacancies.select("gigid", "day").distinct()

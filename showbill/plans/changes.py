@@ -16,7 +16,7 @@ from showbill.model import STORED
 from showbill.operators import booking, cancelling, loading, organising, replay
 from showbill.operators.audit import audit_gigs
 from showbill.operators.change import Change
-from showbill.operators.change import assign_ids as number_rows
+from showbill.operators.change import assign_ids as with_new_ids
 from showbill.operators.lookups import resolve_acts
 from showbill.plans.targets import Ledger, publish_table
 from showbill.sources.scratch import materialize, scratch_scope
@@ -133,7 +133,7 @@ def affected_customers(spark: SparkSession, source: str, target: str | None = No
 def assign_ids(spark: SparkSession, source: str) -> DataFrame:
     """Reserve a ticket id for every booking call, continuing after the highest stored."""
     t = load_tables(spark, source)
-    return number_rows(t.booking_request.select("seq"), t.ticket, "ticketid")
+    return with_new_ids(t.booking_request.select("seq"), t.ticket, "ticketid")
 
 
 def booking_decisions(spark: SparkSession, source: str) -> DataFrame:

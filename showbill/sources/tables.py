@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import replace
 from functools import cache, wraps
 
 from pyspark.sql import DataFrame, SparkSession
@@ -67,8 +66,8 @@ class Tables:
         """How a table's rows spread over the keys. Measured once, then shared by all joins and windows."""
         known = self._groups[table]
         if keys not in known:
-            small = [groups for groups in known.values() if not groups.whole().hot]
-            known[keys] = replace(small[0], keys=keys) if small else Groups.of(self[table], *keys)
+            is_small = any(groups.is_small for groups in list(known.values()))
+            known[keys] = Groups(keys, {}, is_small) if is_small else Groups.of(self[table], *keys)
         return known[keys]
 
 

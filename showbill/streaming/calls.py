@@ -17,6 +17,7 @@ from showbill.functions.exact import or_zero
 from showbill.functions.rules import HOUSE_RULES, Rules
 from showbill.model import CANCELLED
 from showbill.operators import booking, cancelling, organising
+from showbill.operators.change import highest_id
 from showbill.operators.lookups import list_prices
 from showbill.operators.schedule import bills
 from showbill.operators.seating import houses
@@ -49,11 +50,6 @@ CHANGED_GIGS = Output(
 REFUND_EMAILS = Output(cancelling.EMAILS, "gigid long, ticketid long, customeremail string, refund int")
 
 
-def _highest(rows: DataFrame, id_column: str, otherwise: int) -> int:
-    highest = rows.agg(F.max(id_column)).first()[0]
-    return otherwise if highest is None else highest
-
-
 def start_booking(t: Tables, requests: DataFrame, target: str, every: str | None = None) -> StreamingQuery:
     """Sell tickets continuously into `NEW_TICKETS`, and list the other calls in `REFUSED_BOOKINGS`."""
 
@@ -61,15 +57,14 @@ def start_booking(t: Tables, requests: DataFrame, target: str, every: str | None
         last_id = before.marks["ticketid"]
         gigs = batch.select("gigid").distinct()
         prices = list_prices(t.narrow(gig_ticket=skew_join(t.gig_ticket, gigs, "gigid", "left_semi")))
-        calls = _first_deliveries(batch, before)
-        sales = materialize(booking.sell(calls, SEATS.read(before, only=gigs), prices, F.lit(last_id)))
+        sales = booking.sell(_first_deliveries(batch, before), SEATS.read(before, only=gigs), prices, last_id)
         sold = sales.where(booking.is_booked())
         seats = sold.groupBy("gigid").agg((F.max("seats_left") - F.count("*")).alias("seats_left"))
         rows = {NEW_TICKETS: sold, REFUSED_BOOKINGS: sales.where(~booking.is_booked()), SEATS: seats}
-        return Update(rows, {"ticketid": _highest(sold, "ticketid", last_id)})
+        return Update(rows, {"ticketid": highest_id(sold, "ticketid", last_id)})
 
     def opening_state() -> Update:
-        return Update({SEATS: houses(t)}, {"ticketid": _highest(t.ticket, "ticketid", 0)})
+        return Update({SEATS: houses(t)}, {"ticketid": highest_id(t.ticket, "ticketid")})
 
     seed(requests.sparkSession, target, opening_state)
     return start_applying(requests, target, apply, every)
@@ -93,16 +88,16 @@ def start_organising(
 
     def apply(batch: DataFrame, before: Snapshot) -> Update:
         last_id = before.marks["gigid"]
-        decisions = materialize(organising.organise_decisions(t, batch, rules, F.lit(last_id)))
+        decisions = organising.organise_decisions(t, batch, rules, last_id)
         rows = {
             NEW_GIGS: organising.new_gigs(decisions),
             NEW_PRICES: organising.new_prices(decisions),
             NEW_PERFORMANCES: organising.new_performances(decisions),
             REJECTED_GIGS: decisions.where(~organising.is_created()),
         }
-        return Update(rows, {"gigid": _highest(decisions, "gigid", last_id)})
+        return Update(rows, {"gigid": highest_id(decisions, "gigid", last_id)})
 
-    seed(requests.sparkSession, target, lambda: Update({}, {"gigid": _highest(t.gig, "gigid", 0)}))
+    seed(requests.sparkSession, target, lambda: Update({}, {"gigid": highest_id(t.gig, "gigid")}))
     return start_applying(requests, target, apply, every)
 
 

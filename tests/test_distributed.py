@@ -17,6 +17,7 @@ from showbill.distributed.cooccurrence import cooccurrence
 from showbill.distributed.groups import MIN_HOT_ROWS, Groups
 from showbill.distributed.joins import fan_out_join, skew_join
 from showbill.distributed.neighbours import neighbours_on_arrival
+from showbill.distributed.numbering import number_rows
 from showbill.distributed.ranges import blocks_holding, blocks_up_to
 from showbill.functions.exact import ceil_div, share_key
 from tests.support.tables import bag, rows
@@ -56,8 +57,7 @@ def skewed(cluster):
     )
 
 
-@pytest.mark.parametrize("keys", [("key",), ()])
-def test_sliced_windows_equal_plain_ones_and_no_task_gets_a_hot_group(skewed, keys):
+def test_sliced_windows_equal_plain_ones_and_no_task_gets_a_hot_group(skewed):
     rare = F.when(F.col("value") == 99, F.col("place"))
     wanted = {
         "position": measures.position(),
@@ -68,11 +68,18 @@ def test_sliced_windows_equal_plain_ones_and_no_task_gets_a_hot_group(skewed, ke
         "following": measures.following("value"),
         "group_total": measures.group_total("value"),
     }
-    sliced = Groups.of(skewed, *keys).running(skewed, ["place"], **wanted)
-    assert bag(sliced) == bag(Groups(keys, hot={}).running(skewed, ["place"], **wanted))
+    sliced = Groups.of(skewed, "key").running(skewed, ["place"], **wanted)
+    assert bag(sliced) == bag(Groups(("key",), hot={}).running(skewed, ["place"], **wanted))
     assert largest_task(sliced) < ROWS / 5
 
 
+def test_a_whole_table_is_numbered_in_many_tasks(skewed):
+    numbered = number_rows(skewed, [F.desc("value"), "place"], "number")
+    in_order = sorted(rows(skewed, "value", "place"), key=lambda row: (-row[0], row[1]))
+    assert sorted(rows(numbered, "number", "value", "place")) == [(n, *row) for n, row in enumerate(in_order, 1)]
+    assert len(numbered.inputFiles()) == 8
+
+
 def test_exact_copies_are_sliced_too(cluster):
     copies = cluster.range(ROWS, numPartitions=8).selectExpr("id DIV 1000000 AS key", "id DIV 1000000 AS place")
     numbered = Groups.of(copies, "key").running(copies, ["place"], position=measures.position())
