@@ -76,12 +76,22 @@ class Groups:
         repeated = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
         return scattered.join(repeated, [*on, "_salt"], how).drop("_salt")
 
-    def running(self, rows: DataFrame, order: Sequence[Value], **measures: Measure) -> DataFrame:
-        """Add a column for each measure, taken over the rows of a group in ascending `order`."""
+    def running(
+        self, rows: DataFrame, order: Sequence[Value], beside: DataFrame | None = None, **measures: Measure
+    ) -> DataFrame:
+        """Add a column for each measure, taken over the rows of a group in ascending `order`.
+
+        The result is then joined with `beside` on the keys, which for ordinary groups takes no further shuffle.
+        """
+        ordinary = _windowed(rows.where(~self._is_hot()) if self.hot else rows, self.keys, order, measures)
+        if beside is not None:
+            ordinary = ordinary.join(beside, list(self.keys))
         if not self.hot:
-            return _windowed(rows, self.keys, order, measures)
-        ordinary = _windowed(rows.where(~self._is_hot()), self.keys, order, measures)
-        return ordinary.unionByName(_windowed_in_slices(rows.where(self._is_hot()), self.keys, order, measures))
+            return ordinary
+        sliced = _windowed_in_slices(rows.where(self._is_hot()), self.keys, order, measures)
+        if beside is not None:
+            sliced = self.join(sliced, materialize(beside.where(self._is_hot())))
+        return ordinary.unionByName(sliced)
 
     def laid_out_in_order(self, rows: DataFrame) -> DataFrame:
         """Partition by ranges of the keys where no group is hot, so that a window and a sort share a shuffle."""

@@ -24,6 +24,7 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> Da
     """
     marks = {"_partition": F.spark_partition_id(), "_position": F.monotonically_increasing_id() % 2**_POSITION_BITS}
     stored = materialize(rows.orderBy(*order).withColumns(marks))
+    # One count per shuffle partition is all that is collected.
     sizes = dict(stored.groupBy("_partition").count().collect())
     firsts = accumulate((sizes.get(partition, 0) for partition in range(max(sizes, default=0))), initial=1)
     # One JSON literal enters the plan far faster than a literal for each partition.

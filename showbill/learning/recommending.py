@@ -29,6 +29,9 @@ from showbill.sources.tables import Tables
 # Votes are counted in whole millionths, so that sums and ties do not depend on the order of addition.
 _VOTE = 1_000_000
 
+# A customer's votes are counted in one task for every so many acts that they follow.
+_ACTS_PER_SHARD = 1000
+
 
 def recommend_acts(t: Tables, cutoff: date, choices: int = 5, neighbours: int = 10) -> DataFrame:
     """For each past customer, the best headliners that they have not yet bought for.
@@ -40,8 +43,7 @@ def recommend_acts(t: Tables, cutoff: date, choices: int = 5, neighbours: int =
     chart = number_rows(sales, [F.desc("sold"), "actid"], "act").drop("sold")
 
     history = materialize(_discoveries(t, t.groups("act_gig", "actid").join(headlined, chart).select("gigid", "act")))
-    scored = _candidates(history, _nearest_acts(history, neighbours), choices)
-    best = top(scored, ["customer"], [F.desc("score"), "act"], choices, "choice")
+    best = _best_new_acts(_votes(history, _nearest_acts(history, neighbours), choices), choices)
     customers = history.where(F.col("turn") == 1).select("customer", *CUSTOMER)
     named = skew_join(best, chart, "act").join(customers, "customer")
     return named.select(*CUSTOMER, F.col("choice").cast("int"), "actid")
@@ -77,14 +79,23 @@ def _nearest_acts(history: DataFrame, neighbours: int) -> DataFrame:
     return nearest.select("act", "neighbour", F.ceil(share * _VOTE).alias("score"))
 
 
-def _candidates(history: DataFrame, nearest: DataFrame, choices: int) -> DataFrame:
-    """`(customer, act, score)` for new acts: the neighbours of known ones, and enough from the top of the chart."""
-    liked = skew_join(history, nearest, "act").select("customer", F.col("neighbour").alias("act"), "score")
+def _votes(history: DataFrame, nearest: DataFrame, choices: int) -> DataFrame:
+    """A `score` for the neighbours of each known act, 0 for the top of the chart, and null for the known acts."""
+    voter = ["customer", "reach"]
+    liked = skew_join(history, nearest, "act").select(*voter, F.col("neighbour").alias("act"), "score")
     # The first reach + choices acts of the chart must include enough new ones. Each row lists its share of them.
     turn = F.col("turn")
     hits = F.sequence(turn, F.when(turn == F.col("reach"), turn + choices).otherwise(turn))
-    popular = history.select("customer", F.explode(hits).alias("act"), F.lit(0).alias("score"))
-    known = history.select("customer", "act", F.lit(True).alias("known"))
+    popular = history.select(*voter, F.explode(hits).alias("act"), F.lit(0).alias("score"))
+    return liked.unionByName(popular).unionByName(history.select(*voter, "act"), allowMissingColumns=True)
+
 
-    pooled = liked.unionByName(popular).unionByName(known, allowMissingColumns=True).groupBy("customer", "act")
-    return pooled.agg(F.sum("score").alias("score"), F.count("known").alias("known")).where(F.col("known") == 0)
+def _best_new_acts(votes: DataFrame, choices: int) -> DataFrame:
+    """One shuffle serves both the count and a first pick, so that only short lists travel a second time."""
+    shard = ["customer", "shard"]
+    gathered = votes.withColumn("shard", F.col("act") % ceil_div(F.col("reach"), _ACTS_PER_SHARD)).repartition(*shard)
+    counted = gathered.groupBy(*shard, "act").agg(
+        F.sum("score").alias("score"), F.bool_and(F.col("score").isNotNull()).alias("is_new")
+    )
+    order = [F.desc("score"), "act"]
+    return top(top(counted.where("is_new"), shard, order, choices, "choice"), ["customer"], order, choices, "choice")

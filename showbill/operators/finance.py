@@ -76,11 +76,10 @@ def average_ticket_price(t: Tables) -> DataFrame:
 def break_even_ticket(t: Tables) -> DataFrame:
     """The sale at which each live gig covered its costs, and its position; nulls if none did."""
     costs = gig_costs(t, live_gigs(t)).select("gigid", "total_cost")
-    audiences = t.groups("ticket", "gigid")
-    sales = audiences.running(
-        t.ticket.select("gigid", "ticketid", "cost"), ["ticketid"], takings=total("cost"), turn=position()
+    sales = t.groups("ticket", "gigid").running(
+        t.ticket.select("gigid", "ticketid", "cost"), ["ticketid"], beside=costs, takings=total("cost"), turn=position()
     )
-    covering = audiences.join(sales, costs).where(F.col("takings") >= F.col("total_cost"))
+    covering = sales.where(F.col("takings") >= F.col("total_cost"))
     first = covering.groupBy("gigid").agg(F.min("ticketid").alias("ticketid"), F.min("turn").alias("tickets_needed"))
     return costs.join(first, "gigid", "left")
 

@@ -109,11 +109,16 @@ def upsert_tickets(t: Tables, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     screened = materialize(_screen(lines, "ticket"))
     details = F.struct(*[column for column in STORED["ticket"] if column != "ticketid"])
     offered = _latest_sound(screened, "ticket", ["ticketid"]).select("ticketid", details.alias("new"))
-    both = t.ticket.select("ticketid", details.alias("old")).join(offered, "ticketid", "full")
+    # Only the ids meet the whole table. Where they are few enough to broadcast, it is not shuffled at all.
+    ids = materialize(offered.select("ticketid"))
+    untouched = t.ticket.join(ids, "ticketid", "left_anti").withColumn("effect", F.lit("unchanged"))
+    stored = t.ticket.join(ids, "ticketid", "left_semi").select("ticketid", details.alias("old"))
+
+    both = stored.join(offered, "ticketid", "full")
     old, new = F.col("old"), F.col("new")
     effect = F.when(old.isNull(), "inserted").when(old != new, "updated").otherwise("unchanged")
     merged = both.select("ticketid", F.coalesce("new", "old").alias("now"), effect.alias("effect"))
-    return merged.select("ticketid", "now.*", "effect"), _quarantine(screened)
+    return untouched.unionByName(merged.select("ticketid", "now.*", "effect")), _quarantine(screened)
 
 
 def upsert_prices(t: Tables, lines: DataFrame) -> tuple[DataFrame, DataFrame]:

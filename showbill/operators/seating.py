@@ -58,8 +58,7 @@ def occupancy(t: Tables) -> DataFrame:
 
 def number_seats(t: Tables) -> DataFrame:
     """The tickets of known gigs with a `seat` in order of sale, null for those beyond the capacity."""
-    audiences = t.groups("ticket", "gigid")
-    queued = audiences.running(t.ticket, ["ticketid"], turn=position())
-    queued = audiences.join(queued, materialize(with_venues(t, t.gig, "left").select("gigid", "capacity")))
+    capacities = with_venues(t, t.gig, "left").select("gigid", "capacity")
+    queued = t.groups("ticket", "gigid").running(t.ticket, ["ticketid"], beside=capacities, turn=position())
     seated = F.col("capacity").isNull() | (F.col("turn") <= F.col("capacity"))
     return queued.select(*t.ticket.columns, F.when(seated, F.col("turn")).alias("seat"))

@@ -27,6 +27,7 @@ def spark(tmp_path_factory):
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.codegen.cache.maxEntries": "5000",
+            "spark.stage.maxConsecutiveAttempts": "100",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             # A zone with clock changes exposes any step that treats wall-clock times as instants.
             "spark.sql.session.timeZone": "Europe/London",
