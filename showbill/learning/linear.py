@@ -69,6 +69,14 @@ def fit_logistic(rows: DataFrame, features: Features, label: Column) -> LinearMo
     return _fit(estimator, rows, features, label)
 
 
+def coarse_quantiles(value: Column, fractions: list[float]) -> Column:
+    """Exact quantiles of a small number taken to two decimal places, which leaves few distinct values to count.
+
+    A sketch would depend on the order of the rows, and so would every model fitted with it.
+    """
+    return F.percentile(F.rint(value * 100) / 100, fractions)
+
+
 def _within(feature: Column, lowest: float, highest: float) -> Column:
     """The feature as a number in its trusted range. Null counts as the lowest value."""
     return F.least(F.greatest(feature.cast("double"), F.lit(lowest)), F.lit(highest))
@@ -78,7 +86,7 @@ def _trusted_ranges(examples: DataFrame, names: list[str]) -> dict[str, list[flo
     """Yes-or-no features keep their whole range, however rare one answer is."""
     kinds = dict(examples.dtypes)
     measured = [name for name in names if kinds[name] != "boolean"]
-    quantiles = [F.percentile_approx(F.col(name).cast("double"), _TRUSTED_QUANTILES).alias(name) for name in measured]
+    quantiles = [coarse_quantiles(F.col(name), _TRUSTED_QUANTILES).alias(name) for name in measured]
     found = examples.agg(*quantiles).first().asDict()
     return {name: found.get(name) or [0.0, 1.0] for name in names}
 

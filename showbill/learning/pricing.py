@@ -24,7 +24,7 @@ from showbill.learning.gigs import (
     room_features,
     seated,
 )
-from showbill.learning.linear import Features, LinearModel, fit_linear
+from showbill.learning.linear import Features, LinearModel, coarse_quantiles, fit_linear
 from showbill.sources.snapshots import Snapshot
 from showbill.sources.tables import Tables
 
@@ -65,7 +65,7 @@ def fit_prices(t: Tables, facts: DataFrame, cutoff: date) -> PriceModel:
     going_rate = fit_linear(priced, _rate_features(), F.log("adult_price"))
     markup = F.col("adult_price") / F.exp(going_rate.score(_rate_features()))
     demand = fit_linear(priced, appeal_features() | {"markup": markup}, F.log1p("sold"))
-    lowest, highest = priced.agg(F.percentile_approx(markup, _COMMON_MARKUPS)).first()[0] or (1.0, 1.0)
+    lowest, highest = priced.agg(coarse_quantiles(markup, _COMMON_MARKUPS)).first()[0] or (1.0, 1.0)
     return PriceModel(going_rate, demand, lowest, highest)
 
 

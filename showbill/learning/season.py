@@ -53,7 +53,8 @@ class Season:
 
 
 def day_after_last_gig(t: Tables) -> date:
-    last = t.gig.agg(F.max("gigdate").cast("date")).first()[0]
+    """The default start of a season. Gigs parked in the year 9999 do not count."""
+    last = t.gig.where(F.year("gigdate") < date.max.year).agg(F.max("gigdate").cast("date")).first()[0]
     return (last or date.today()) + timedelta(days=1)
 
 

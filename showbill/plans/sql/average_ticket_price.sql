@@ -1,2 +1,2 @@
-SELECT coalesce(sum(cost), 0)::BIGINT AS income, count(*) AS tickets, avg(cost) AS average_price
+SELECT coalesce(sum(cost), 0)::BIGINT AS income, count(*) AS tickets, sum(cost)::DOUBLE / count(*) AS average_price
 FROM ticket SEMI JOIN live_gig USING (gigid)
