@@ -40,17 +40,19 @@ def _rewrite(ledger: Ledger, table: str, rows: DataFrame, **records: DataFrame)
 
 def organise_gigs(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Create each requested gig with its adult price and line-up, if its values and schedule are legal."""
-    return _apply_logs(Ledger(spark, source, target), ["gig_request"], organising.organise_gigs, organising.OUTCOMES)
+    ledger = Ledger(spark, source, target, reads=["gig_request", "venue", "act", "gig", "act_gig", "gig_ticket"])
+    return _apply_logs(ledger, ["gig_request"], organising.organise_gigs, organising.OUTCOMES)
 
 
 def book_tickets(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Sell tickets at list price, first come first served, while seats remain."""
-    return _apply_logs(Ledger(spark, source, target), ["booking_request"], booking.book_tickets, booking.OUTCOMES)
+    ledger = Ledger(spark, source, target, reads=["booking_request", "venue", "gig", "gig_ticket", "ticket"])
+    return _apply_logs(ledger, ["booking_request"], booking.book_tickets, booking.OUTCOMES)
 
 
 def cancel_acts(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Drop acts from gigs. Where a gig falls, cancel it, refund its tickets and list the emails to notify."""
-    ledger = Ledger(spark, source, target)
+    ledger = Ledger(spark, source, target, reads=["cancel_request", "venue", "act", "gig", "act_gig", "ticket"])
 
     def cancel(t: Tables, requests: DataFrame) -> Change:
         return cancelling.cancel_acts(t, requests, notified=ledger.record(cancelling.EMAILS))
@@ -60,7 +62,8 @@ def cancel_acts(spark: SparkSession, source: str, target: str | None = None) ->
 
 def replay_calls(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Apply organise, book and cancel calls in one order of arrival, with an audit before and after."""
-    ledger = Ledger(spark, source, target)
+    logs = ["gig_request", "booking_request", "cancel_request"]
+    ledger = Ledger(spark, source, target, reads=[*logs, *STORED])
 
     def apply(t: Tables, *logs: DataFrame) -> Change:
         change = replay.replay_calls(t, *logs, notified=ledger.record(cancelling.EMAILS))
@@ -69,7 +72,7 @@ def replay_calls(spark: SparkSession, source: str, target: str | None = None) ->
         missing = {name: t[name] for name in STORED if name not in ledger.snapshot and name not in change.added}
         return replace(change, replaced={**missing, **change.replaced, **audits})
 
-    outcomes = _apply_logs(ledger, ["gig_request", "booking_request", "cancel_request"], apply, replay.OUTCOMES)
+    outcomes = _apply_logs(ledger, logs, apply, replay.OUTCOMES)
     if len(ledger.snapshot.folders[cancelling.EMAILS]) == 1:
         return outcomes
     return replay.with_later_refunds(outcomes, ledger.snapshot.read(cancelling.EMAILS))
@@ -77,7 +80,8 @@ def replay_calls(spark: SparkSession, source: str, target: str | None = None) ->
 
 def import_rows(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Load the bulk feed into the six stored tables under all constraints, and quarantine what fails."""
-    return _apply_logs(Ledger(spark, source, target), ["import_line"], loading.import_rows, loading.OUTCOMES)
+    ledger = Ledger(spark, source, target, reads=["import_line", *STORED])
+    return _apply_logs(ledger, ["import_line"], loading.import_rows, loading.OUTCOMES)
 
 
 def upsert_tickets(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:

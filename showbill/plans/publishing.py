@@ -28,7 +28,7 @@ REPORTS = {
 
 def snapshot_tables(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Copy the six stored tables into a new snapshot, and describe what is read back from it."""
-    snapshot = write_tables(load_tables(spark, source, verify=True), target_folder(spark, target))
+    snapshot = write_tables(load_tables(spark, source, verify=True, upfront=STORED), target_folder(spark, target))
     return profiling.describe_tables(Tables(snapshot.read))
 
 
@@ -38,9 +38,7 @@ def publish_reports(
     """Publish the audit and the five reports from one state of the tables, and count their rows."""
     if not reports or not set(reports) <= set(REPORTS):
         raise ValueError(f"reports must be some of: {', '.join(REPORTS)}")
-    stored = load_tables(spark, source, verify=True)
-    # Opening a table lists its files. Doing that for all at the outset fixes the state that every report sees.
-    map_together(spark, lambda name: stored[name], STORED)
+    stored = load_tables(spark, source, verify=True, upfront=STORED)
     with scratch_scope():
         t = stored.storing(seating.sales_by_gig, headliners.live_headliners)
         tables = dict(map_together(spark, lambda name: (name, REPORTS[name](t)), reports))

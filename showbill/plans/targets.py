@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,10 +32,10 @@ class Ledger:
     a rerun applies nothing twice.
     """
 
-    def __init__(self, spark: SparkSession, source: str, target: str | None):
+    def __init__(self, spark: SparkSession, source: str, target: str | None, reads: Iterable[str] = ()):
         self.snapshot = Snapshot.current(spark, target_folder(spark, target))
         changed = {name: self.snapshot.read(name).select(*STORED[name]) for name in STORED if name in self.snapshot}
-        self.tables = load_tables(spark, source, verify=True).replace(**changed)
+        self.tables = load_tables(spark, source, verify=True, upfront=reads).replace(**changed)
         origin = Location(spark, source).absolute()
         self._origin = None if origin == Location(spark, self.snapshot.root).absolute() else origin
         self._marks: dict[str, int] = {}

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from functools import cache, wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
 from showbill.distributed.groups import Groups
+from showbill.distributed.threads import map_together
 from showbill.model import SCHEMAS, STORED
 from showbill.sources.files import Location
 from showbill.sources.scratch import materialize
@@ -108,11 +109,12 @@ def locate(snapshot: Snapshot, name: str) -> tuple[str, list[str]]:
     raise FileNotFoundError(f"{snapshot.root} holds no table {name}")
 
 
-def load_tables(spark: SparkSession, path: str, *, verify: bool = False) -> Tables:
+def load_tables(spark: SparkSession, path: str, *, verify: bool = False, upfront: Iterable[str] = ()) -> Tables:
     """Open a folder of `<table>.parquet` files or folders, or the current snapshot of a job's target.
 
     Spark reads a missing Parquet column as nulls. `verify` compares the files' own schema with the declared
-    one first; every job that publishes stored tables does so.
+    one first; every job that publishes stored tables does so. The tables in `upfront` are opened at once
+    rather than on first use, which fixes their lists of files and refuses bad input before any work is done.
     """
     snapshot = Snapshot.current(spark, path)
 
@@ -123,7 +125,9 @@ def load_tables(spark: SparkSession, path: str, *, verify: bool = False) -> Tabl
             conform(name, spark.read.parquet(*paths))
         return spark.read.schema(SCHEMAS[name]).parquet(*paths)
 
-    return Tables(open_table)
+    tables = Tables(open_table)
+    map_together(spark, lambda name: tables[name], upfront)
+    return tables
 
 
 def write_tables(t: Tables, path: str) -> Snapshot:

@@ -12,6 +12,8 @@ from showbill.session import get_session
 from tests.support import messy, sample
 from tests.support.tables import write_folder
 
+pytest_plugins = ["tests.support.side_by_side"]
+
 # The data is tiny and the plans are many, so the JVM is set up to start quickly rather than to peak.
 JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
 

@@ -14,6 +14,10 @@ THREADS = 6
 _RUN = pytest.StashKey[Future]()
 
 
+def pytest_configure(config):
+    config.addinivalue_line("markers", "side_by_side: run in a thread, beside the module's other marked tests")
+
+
 @pytest.fixture(scope="module", autouse=True)
 def _start_marked_tests(request, tmp_path_factory):
     def argument(test, name):
