@@ -7,9 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BROADCAST_ROWS = 200_000
-_MAX_FAN_OUT_SALTS = 256
-
 
 def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -39,20 +36,3 @@ def skew_join(rows: DataFrame, other: DataFrame, keys: str | Sequence[str], how:
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
     return null_safe_join(rows, other.dropna(subset=keys), keys, how)
-
-
-def fan_out_join(rows: DataFrame, other: DataFrame, *keys: str, broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """An inner join on keys with few values, each with many rows on both sides.
-
-    The output dwarfs the input, so Spark's own choices, which go by input size, would leave it to a few
-    tasks. `rows` is dealt evenly over the cluster instead. `other` is broadcast if a count proves it small,
-    and is otherwise repeated to meet a salt.
-    """
-    lanes = shuffle_partitions(rows)
-    if has_at_most(other, broadcast_rows):
-        return rows.repartition(lanes, *rows.columns).join(F.broadcast(other), list(keys))
-    salts = min(lanes, _MAX_FAN_OUT_SALTS)
-    scattered = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))
-    repeated = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    on = [*keys, "_salt"]
-    return scattered.repartition(lanes, *on).join(repeated.hint("merge"), on).drop("_salt")

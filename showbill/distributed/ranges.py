@@ -7,26 +7,54 @@ none. Joining on the block therefore yields each matching pair once and never bu
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from showbill.distributed.joins import has_at_most, shuffle_partitions
+
+BROADCAST_ROWS = 200_000
+
+_MAX_SALTS = 256
 _BITS = 32
 _INT_MAX = 2**31 - 1
 
 
-def blocks_holding(value: Column) -> Column:
-    """The blocks through which a non-negative int can match a limit."""
-    return _blocks(value.cast("long"), at_bits=0)
+def blocks_holding(rows: DataFrame, value: str) -> DataFrame:
+    """Each row once for every `block` through which its non-negative int can match a limit."""
+    return _blocks(rows, F.col(value).cast("long"), at_bits=0)
 
 
-def blocks_up_to(limit: Column) -> Column:
-    """The disjoint blocks that cover 0 to the limit; none for a negative limit."""
+def blocks_up_to(rows: DataFrame, limit: str) -> DataFrame:
+    """Each row once for every `block` of those that cover 0 to its limit. A negative limit has none."""
     bound = F.greatest(F.least(limit, F.lit(_INT_MAX)), F.lit(-1)).cast("long") + 1
-    return _blocks(bound, at_bits=1)
+    return _blocks(rows, bound, at_bits=1)
 
 
-def _blocks(number: Column, at_bits: int) -> Column:
+def _blocks(rows: DataFrame, number: Column, at_bits: int) -> DataFrame:
     """A block is named by the bits above one position, behind a leading 1 that keeps lengths apart."""
-    marked = number + 2**_BITS
-    positions = F.filter(F.sequence(F.lit(0), F.lit(_BITS - 1)), lambda bit: F.getbit(number, bit) == at_bits)
-    return F.transform(positions, lambda bit: F.call_function("shiftright", marked, bit + 1))
+    bit = F.col("_bit")
+    positions = rows.withColumn("_bit", F.explode(F.sequence(F.lit(0), F.lit(_BITS - 1))))
+    block = F.call_function("shiftright", number + 2**_BITS, bit + 1)
+    return positions.where(F.getbit(number, bit) == at_bits).withColumn("block", block).drop("_bit")
+
+
+def join_within_limit(
+    values: DataFrame, value: str, limits: DataFrame, limit: str, *also: str, broadcast_rows: int = BROADCAST_ROWS
+) -> DataFrame:
+    """Pair each row of `values` with the rows of `limits` that it does not exceed and agrees with in `also`.
+
+    The output dwarfs the input, so Spark's own choices, which go by input size, would leave it to a few
+    tasks. The values are dealt evenly over the cluster instead. The limits are broadcast if a count proves
+    them few, and are otherwise repeated to meet a salt.
+    """
+    lanes = shuffle_partitions(values)
+    dealt = blocks_holding(values.repartition(lanes, *values.columns), value)
+    covered = blocks_up_to(limits, limit)
+    if has_at_most(covered, broadcast_rows):
+        return dealt.join(F.broadcast(covered), ["block", *also]).drop("block")
+
+    salts = min(lanes, _MAX_SALTS)
+    on = ["block", *also, "_salt"]
+    scattered = dealt.withColumn("_salt", F.pmod(F.hash(*values.columns), salts)).repartition(lanes, *on)
+    repeated = covered.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    return scattered.join(repeated.hint("merge"), on).drop("block", "_salt")

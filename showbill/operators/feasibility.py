@@ -14,9 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from showbill.distributed.groups import Groups, top
-from showbill.distributed.joins import fan_out_join, skew_join
+from showbill.distributed.joins import skew_join
 from showbill.distributed.measures import position
-from showbill.distributed.ranges import blocks_holding, blocks_up_to
+from showbill.distributed.ranges import blocks_holding, blocks_up_to, join_within_limit
 from showbill.functions.exact import ceil_div, quotient, share_key, wide_product
 from showbill.operators.finance import average_ticket_price
 from showbill.sources.tables import Tables
@@ -46,15 +46,14 @@ class Market:
         fee are each divided by the price beforehand, which leaves only cheap additions to do for each pair.
         """
         venues = self.venues.withColumn("hire", self._in_tickets("hirecost"))
-        venues = venues.withColumn("block", F.explode(blocks_up_to(F.col("fee_limit"))))
         offers = acts.withColumn("fee", self._in_tickets("standardfee"))
-        offers = offers.withColumn("block", F.explode(blocks_holding(F.col("standardfee"))))
+        pairs = join_within_limit(offers, "standardfee", venues, "fee_limit", *also)
         left_over = ceil_div(F.col("hire.rest") + F.col("fee.rest"), self._divisor)
         costs = {
             "total_cost": F.col("hirecost").cast("long") + F.col("standardfee"),
             "ticket_required": F.col("hire.tickets") + F.col("fee.tickets") + left_over,
         }
-        return fan_out_join(offers, venues, "block", *also).withColumns(costs).drop("block", "hire", "fee")
+        return pairs.withColumns(costs).drop("hire", "fee")
 
     @property
     def _divisor(self) -> int:
@@ -97,20 +96,20 @@ def feasible_act_counts(t: Tables) -> DataFrame:
 
     Acts are counted per block of fees first, so a venue adds up at most 32 counts for each genre.
     """
-    # One more block, which all genres and venues share and which holds no act, yields the rows that count 0.
-    shared_block = F.lit(0).cast("long")
     fees = t.act.groupBy("genre", "standardfee").count()
-    fees = fees.withColumn("block", F.explode(F.array_append(blocks_holding(F.col("standardfee")), shared_block)))
-    holds_acts = F.col("block") != shared_block
-    blocks = fees.groupBy("genre", "block").agg(
-        F.sum(F.when(holds_acts, F.col("count")).otherwise(0)).alias("acts"),
-        F.max(F.when(holds_acts, F.col("standardfee"))).alias("fee"),
+    counts = blocks_holding(fees, "standardfee").groupBy("genre", "block").agg(
+        F.sum("count").alias("acts"), F.max("standardfee").alias("fee")
     )
-    venues = Market.of(t).venues.select(
-        "venueid", F.explode(F.array_append(blocks_up_to(F.col("fee_limit")), shared_block)).alias("block")
+    venues = Market.of(t).venues
+    covered = blocks_up_to(venues, "fee_limit")
+
+    # One more block, which all genres and venues share and which holds no act, yields the rows that count 0.
+    no_acts = fees.select("genre").distinct().withColumns({"block": F.lit(0), "acts": F.lit(0)})
+    counts = counts.unionByName(no_acts, allowMissingColumns=True)
+    covered = covered.unionByName(venues.withColumn("block", F.lit(0)))
+    return skew_join(counts, covered, "block").groupBy("venueid", "genre").agg(
+        F.sum("acts").alias("feasible_acts"), F.max("fee").alias("highest_fee")
     )
-    counted = fan_out_join(blocks, venues, "block").groupBy("venueid", "genre")
-    return counted.agg(F.sum("acts").alias("feasible_acts"), F.max("fee").alias("highest_fee"))
 
 
 def best_venues_per_act(t: Tables, choices: int = 3) -> DataFrame:

@@ -15,10 +15,10 @@ from showbill.distributed.assignment import best_assignments, cheapest_assignmen
 from showbill.distributed.components import connected_components
 from showbill.distributed.cooccurrence import cooccurrence
 from showbill.distributed.groups import MIN_HOT_ROWS, Groups
-from showbill.distributed.joins import fan_out_join, skew_join
+from showbill.distributed.joins import skew_join
 from showbill.distributed.neighbours import neighbours_on_arrival
 from showbill.distributed.numbering import number_rows
-from showbill.distributed.ranges import blocks_holding, blocks_up_to
+from showbill.distributed.ranges import join_within_limit
 from showbill.functions.exact import ceil_div, share_key
 from tests.support.tables import bag, rows
 
@@ -107,9 +107,8 @@ def test_a_join_with_an_aggregate_is_divided_only_by_these_joins(skewed):
 def test_blocks_match_each_value_within_a_limit_once(spark, broadcast_rows):
     values = [0, 1, 2, 3, 7, 8, 100, 2**30, 2**31 - 2, 2**31 - 1]
     limits = [-(2**40), -1, *values, 2**31, 2**60]
-    left = table(spark, value=values).withColumn("block", F.explode(blocks_holding(F.col("value"))))
-    right = table(spark, limit=limits).withColumn("block", F.explode(blocks_up_to(F.col("limit"))))
-    pairs = bag(fan_out_join(left, right, "block", broadcast_rows=broadcast_rows), "value", "limit")
+    left, right = table(spark, value=values), table(spark, limit=limits)
+    pairs = bag(join_within_limit(left, "value", right, "limit", broadcast_rows=broadcast_rows))
     assert pairs == Counter((value, limit) for value in values for limit in limits if value <= limit)
 
 
