@@ -3,8 +3,21 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
-from showbill.operators import audit, finance, headliners, schedule
+from showbill.operators import audit, finance, headliners, regulars, schedule
+
+
+@pytest.fixture(autouse=True)
+def explain_stored_steps(monkeypatch):
+    """A step that a job stores on the way is missing from its final plan, so it is explained as it is written."""
+    write = DataFrameWriter.parquet
+
+    def explain_and_write(writer, path):
+        writer._df.explain("formatted")
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explain_and_write)
 
 
 def plan_of(result, capsys) -> str:
@@ -23,6 +36,7 @@ def scans_of(table: str, plan: str) -> list[str]:
         (finance.average_ticket_price, ["gigid", "cost"]),
         (headliners.headline_sales, ["gigid"]),
         (audit.audit_gigs, ["gigid"]),
+        (regulars.regular_customers, ["gigid", "customername", "customeremail"]),
     ],
 )
 def test_reports_scan_the_tickets_once_and_narrowly(t, capsys, report, columns):
