@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 from datetime import date
 from typing import get_args, get_origin, get_type_hints
@@ -45,6 +46,8 @@ def _add_own_options(command: argparse.ArgumentParser, job: Callable) -> None:
 def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(arguments))
     name, target, rows_to_show = options.pop("job"), options.pop("target"), options.pop("show")
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("showbill").setLevel(logging.INFO)
     spark, job = get_session(), jobs()[name]
     if "target" in inspect.signature(job).parameters:
         result = job(spark, target=target, **options)

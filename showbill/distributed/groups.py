@@ -8,6 +8,7 @@ steers how work is divided: every row is processed, and results never depend on
 
 from __future__ import annotations
 
+import logging
 import math
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
@@ -20,6 +21,8 @@ from showbill.distributed.joins import has_at_most, null_safe_join, shuffle_part
 from showbill.distributed.measures import Measure, Value
 from showbill.sources.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 # The session setting for the size up to which a group is never worth splitting.
 MIN_HOT_ROWS = "spark.showbill.minHotRows"
 DEFAULT_MIN_HOT_ROWS = 500_000
@@ -59,7 +62,9 @@ class Groups:
         sizes = {group: seen / rate for group, seen in counts.orderBy(F.desc("count")).limit(shares + 1).collect()}
         table_rows = sizes.pop(None, 0)
         share = max(min_rows, table_rows / shares)
-        return cls(keys, {group: math.ceil(size / share) for group, size in sizes.items() if size > share})
+        hot = {group: math.ceil(size / share) for group, size in sizes.items() if size > share}
+        log.info("about %d rows have %d hot groups by %s", table_rows, len(hot), ", ".join(keys))
+        return cls(keys, hot)
 
     def join(self, rows: DataFrame, other: DataFrame, how: str = "inner", also: Sequence[str] = ()) -> DataFrame:
         """Join on the keys, and on the columns in `also`. `how` is inner or one of the left joins.

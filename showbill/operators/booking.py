@@ -14,7 +14,8 @@ from showbill.distributed.groups import Groups
 from showbill.distributed.measures import total
 from showbill.functions.exact import one_if, or_zero
 from showbill.model import CUSTOMER, SCHEMAS, STORED
-from showbill.operators.change import Change, highest_id, number_after
+from showbill.operators.change import Change
+from showbill.operators.ids import highest_id, number_after
 from showbill.operators.lookups import list_prices
 from showbill.operators.seating import houses, labelled_tickets
 from showbill.sources.scratch import materialize

@@ -1,14 +1,12 @@
-"""What a batch of calls does to the stored tables, and the ids that it hands out."""
+"""What a batch of calls does to the stored tables."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from showbill.distributed.numbering import number_rows
 from showbill.sources.tables import Tables
 
 
@@ -28,22 +26,3 @@ class Change:
     def applied_to(self, t: Tables) -> Tables:
         """The tables afterwards."""
         return t.append(**self.added).replace(**self.replaced)
-
-
-def highest_id(rows: DataFrame, id_column: str, if_none: int = 0) -> int:
-    highest = rows.agg(F.max(id_column)).first()[0]
-    return if_none if highest is None else highest
-
-
-def number_after(last_id: int, rows: DataFrame, id_column: str, accepted: Column) -> DataFrame:
-    """Give the accepted rows consecutive ids after `last_id` in `seq` order, and the others null.
-
-    The result is stored, and so may be read many times.
-    """
-    numbered = number_rows(rows, [accepted.desc(), "seq"], id_column)
-    return numbered.withColumn(id_column, F.when(accepted, F.col(id_column) + last_id))
-
-
-def assign_ids(new: DataFrame, existing: DataFrame, id_column: str) -> DataFrame:
-    """Give new rows gap-free ids that continue a table's, in `seq` order, however they are partitioned."""
-    return number_after(highest_id(existing, id_column), new.distinct(), id_column, F.lit(True))

@@ -13,7 +13,8 @@ from showbill.distributed.joins import skew_join
 from showbill.functions.clock import plus_minutes
 from showbill.functions.rules import HOUSE_RULES, Rules
 from showbill.model import ADULT, GOING_AHEAD, RUNNING_ORDER, SCHEMAS, STORED
-from showbill.operators.change import Change, highest_id, number_after
+from showbill.operators.change import Change
+from showbill.operators.ids import highest_id, number_after
 from showbill.operators.lookups import resolve_venues
 from showbill.sources.tables import Tables
 

@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 from showbill.distributed.joins import skew_join
 from showbill.functions.rules import HOUSE_RULES, Rules
 from showbill.operators import booking, cancelling, organising
-from showbill.operators.change import Change, highest_id
+from showbill.operators.change import Change
+from showbill.operators.ids import highest_id
 from showbill.operators.lookups import list_prices
 from showbill.operators.seating import houses
 from showbill.sources.scratch import materialize

@@ -2,6 +2,7 @@
 
 None touches its source. Each publishes all its tables to the target in one step, and a target can serve as
 the source of any other job. See `showbill.plans.targets.Ledger` for how jobs resume and build on each other.
+Those that apply a log take `until`, the last `seq` or `lineid` to apply, so that a backlog can go in stages.
 """
 
 from __future__ import annotations
@@ -13,19 +14,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from showbill.functions.rules import is_live
 from showbill.model import STORED
-from showbill.operators import booking, cancelling, loading, organising, replay
+from showbill.operators import booking, cancelling, ids, loading, organising, replay
 from showbill.operators.audit import audit_gigs
 from showbill.operators.change import Change
-from showbill.operators.change import assign_ids as with_new_ids
 from showbill.operators.lookups import resolve_acts
 from showbill.plans.targets import Ledger, publish_table
 from showbill.sources.scratch import materialize, scratch_scope
 from showbill.sources.tables import Tables, load_tables
 
 
-def _apply_logs(ledger: Ledger, logs: list[str], operator: Callable[..., Change], outcomes: str) -> DataFrame:
+def _apply_logs(
+    ledger: Ledger, logs: list[str], operator: Callable[..., Change], outcomes: str, until: int | None
+) -> DataFrame:
     """Apply whatever is pending in the logs, and return the outcomes of all runs so far."""
-    pending = [ledger.pending(log) for log in logs]
+    pending = [ledger.pending(log, until) for log in logs]
     if not ledger.is_up_to_date(outcomes):
         with scratch_scope():
             ledger.publish(operator(ledger.tables, *pending))
@@ -38,29 +40,29 @@ def _rewrite(ledger: Ledger, table: str, rows: DataFrame, **records: DataFrame)
     return ledger.snapshot.read(table)
 
 
-def organise_gigs(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def organise_gigs(spark: SparkSession, source: str, target: str | None = None, until: int | None = None) -> DataFrame:
     """Create each requested gig with its adult price and line-up, if its values and schedule are legal."""
     ledger = Ledger(spark, source, target, reads=["gig_request", "venue", "act", "gig", "act_gig", "gig_ticket"])
-    return _apply_logs(ledger, ["gig_request"], organising.organise_gigs, organising.OUTCOMES)
+    return _apply_logs(ledger, ["gig_request"], organising.organise_gigs, organising.OUTCOMES, until)
 
 
-def book_tickets(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def book_tickets(spark: SparkSession, source: str, target: str | None = None, until: int | None = None) -> DataFrame:
     """Sell tickets at list price, first come first served, while seats remain."""
     ledger = Ledger(spark, source, target, reads=["booking_request", "venue", "gig", "gig_ticket", "ticket"])
-    return _apply_logs(ledger, ["booking_request"], booking.book_tickets, booking.OUTCOMES)
+    return _apply_logs(ledger, ["booking_request"], booking.book_tickets, booking.OUTCOMES, until)
 
 
-def cancel_acts(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def cancel_acts(spark: SparkSession, source: str, target: str | None = None, until: int | None = None) -> DataFrame:
     """Drop acts from gigs. Where a gig falls, cancel it, refund its tickets and list the emails to notify."""
     ledger = Ledger(spark, source, target, reads=["cancel_request", "venue", "act", "gig", "act_gig", "ticket"])
 
     def cancel(t: Tables, requests: DataFrame) -> Change:
         return cancelling.cancel_acts(t, requests, notified=ledger.record(cancelling.EMAILS))
 
-    return _apply_logs(ledger, ["cancel_request"], cancel, cancelling.OUTCOMES)
+    return _apply_logs(ledger, ["cancel_request"], cancel, cancelling.OUTCOMES, until)
 
 
-def replay_calls(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def replay_calls(spark: SparkSession, source: str, target: str | None = None, until: int | None = None) -> DataFrame:
     """Apply organise, book and cancel calls in one order of arrival, with an audit before and after."""
     logs = ["gig_request", "booking_request", "cancel_request"]
     ledger = Ledger(spark, source, target, reads=[*logs, *STORED])
@@ -72,16 +74,16 @@ def replay_calls(spark: SparkSession, source: str, target: str | None = None) ->
         missing = {name: t[name] for name in STORED if name not in ledger.snapshot and name not in change.added}
         return replace(change, replaced={**missing, **change.replaced, **audits})
 
-    outcomes = _apply_logs(ledger, logs, apply, replay.OUTCOMES)
+    outcomes = _apply_logs(ledger, logs, apply, replay.OUTCOMES, until)
     if len(ledger.snapshot.folders[cancelling.EMAILS]) == 1:
         return outcomes
     return replay.with_later_refunds(outcomes, ledger.snapshot.read(cancelling.EMAILS))
 
 
-def import_rows(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def import_rows(spark: SparkSession, source: str, target: str | None = None, until: int | None = None) -> DataFrame:
     """Load the bulk feed into the six stored tables under all constraints, and quarantine what fails."""
     ledger = Ledger(spark, source, target, reads=["import_line", *STORED])
-    return _apply_logs(ledger, ["import_line"], loading.import_rows, loading.OUTCOMES)
+    return _apply_logs(ledger, ["import_line"], loading.import_rows, loading.OUTCOMES, until)
 
 
 def upsert_tickets(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -137,7 +139,7 @@ def affected_customers(spark: SparkSession, source: str, target: str | None = No
 def assign_ids(spark: SparkSession, source: str) -> DataFrame:
     """Reserve a ticket id for every booking call, continuing after the highest stored."""
     t = load_tables(spark, source)
-    return with_new_ids(t.booking_request.select("seq"), t.ticket, "ticketid")
+    return ids.assign_ids(t.booking_request.select("seq"), t.ticket, "ticketid")
 
 
 def booking_decisions(spark: SparkSession, source: str) -> DataFrame:

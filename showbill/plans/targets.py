@@ -40,12 +40,14 @@ class Ledger:
         self._origin = None if origin == Location(spark, self.snapshot.root).absolute() else origin
         self._marks: dict[str, int] = {}
 
-    def pending(self, log: str) -> DataFrame:
-        """The rows of a log after the last one applied. The next `publish` marks them as applied."""
+    def pending(self, log: str, until: int | None = None) -> DataFrame:
+        """The rows of a log after the last one applied, up to `until`. The next `publish` marks them as applied."""
         rows = self.tables[log]
         position = F.col(SCHEMAS[log].names[0])
         if log in self.snapshot.marks:
             rows = rows.where(position > self.snapshot.marks[log])
+        if until is not None:
+            rows = rows.where(position <= until)
         last = rows.agg(F.max(position)).first()[0]
         if last is not None:
             self._marks[log] = last

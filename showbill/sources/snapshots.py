@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import dataclasses
 import json
+import logging
 import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
@@ -24,6 +25,8 @@ from pyspark.sql.types import StructType
 from showbill.distributed.threads import map_together
 from showbill.sources.files import Location
 
+log = logging.getLogger(__name__)
+
 MANIFESTS = "_snapshots"
 
 
@@ -91,6 +94,7 @@ class Snapshot:
             "origin": origin or self.origin,
         }
         Location(self.spark, f"{self.root}/{MANIFESTS}/{version:012d}.json").create_text(json.dumps(state))
+        log.info("published version %d of %s: %s", version, self.root, ", ".join(tables))
         return Snapshot(self.spark, self.root, **state)
 
     def _read(self, table: str, folders: list[str]) -> DataFrame:

@@ -17,7 +17,7 @@ from showbill.functions.exact import or_zero
 from showbill.functions.rules import HOUSE_RULES, Rules
 from showbill.model import CANCELLED
 from showbill.operators import booking, cancelling, organising
-from showbill.operators.change import highest_id
+from showbill.operators.ids import highest_id
 from showbill.operators.lookups import list_prices
 from showbill.operators.schedule import bills
 from showbill.operators.seating import houses

@@ -16,10 +16,14 @@ from showbill.sources.tables import locate
 # By default a file source ignores files that are a week older than the newest it has seen.
 _ANY_AGE = "36500d"
 
+# A backlog is worked off in batches of this much input for each shuffle partition.
+_BYTES_PER_PARTITION = 128 * 2**20
 
-def table_stream(spark: SparkSession, source: str, name: str, bytes_per_batch: int = 64 * 2**30) -> DataFrame:
+
+def table_stream(spark: SparkSession, source: str, name: str) -> DataFrame:
     """Follow a table in place, be it one file or a folder that is only ever added to. Rows come in any order."""
     root, folders = locate(Snapshot.current(spark, source), name)
+    bytes_per_batch = _BYTES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
     reader = spark.readStream.schema(SCHEMAS[name]).options(maxBytesPerTrigger=bytes_per_batch, maxFileAge=_ANY_AGE)
     # The braces make this a glob, which unlike a plain path may name a single file.
     return reader.parquet(root + "/{" + ",".join(folders) + "}")
@@ -44,6 +48,8 @@ class Inbox:
 
     def deliver(self, log: DataFrame, batches: int) -> Iterator[int]:
         """Put the calls after those already delivered into the inbox, pausing after each range of `seq`."""
+        if batches < 1:
+            raise ValueError("batches must be at least 1")
         if not self.is_empty():
             last = self.spark.read.schema(self.schema).parquet(self._files).agg(F.max("seq")).scalar()
             log = log.where(F.col("seq") > last)

@@ -100,14 +100,11 @@ def test_jobs_that_share_a_target_build_on_each_other(spark, messy_tables, messy
 @pytest.mark.parametrize(("seed", "pause_at"), [(2, None), (3, 250), (4, 400)])
 def test_replay_equals_the_calls_one_by_one_however_it_is_split(spark, folder_of, target, seed, pause_at):
     tables = messy.tables(seed)
-    later = {log: [call for call in tables[log] if pause_at and call[0] > pause_at] for log in LOGS.values()}
-    sooner = {log: [call for call in tables[log] if call not in calls] for log, calls in later.items()}
-    source = folder_of(**tables | sooner)
-    outcomes = changes.replay_calls(spark, source, target)
+    source = folder_of(**tables)
+    outcomes = changes.replay_calls(spark, source, target, until=pause_at)
     assert bag(record(spark, target, "audit_before")) == expected_bag("audit_gigs", source)
     if pause_at:
-        for log, calls in later.items():
-            add_rows(source, log, calls)
+        assert max(Snapshot.current(spark, target).marks.values()) == max(rows(outcomes, "seq"))[0] <= pause_at
         outcomes = changes.replay_calls(spark, source, target)
 
     business = Business(tables)
