@@ -50,7 +50,7 @@ class LinearModel:
         """One row per term, which can be published in the same snapshot as the model's scores."""
         terms = {_INTERCEPT: Term(self.intercept, 1.0, 1.0), **self.terms}
         records = [{"term": name, **term._asdict()} for name, term in terms.items()]
-        return spark.createDataFrame(pa.Table.from_pylist(records)).coalesce(1)
+        return spark.createDataFrame(pa.Table.from_pylist(records))
 
     @classmethod
     def from_table(cls, stored: DataFrame) -> LinearModel:

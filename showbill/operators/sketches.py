@@ -1,4 +1,4 @@
-"""Audience figures from mergeable summaries, for when an exact answer would shuffle every customer."""
+"""Audience figures from small summaries, for when the plain way would shuffle every customer."""
 
 from __future__ import annotations
 
@@ -12,6 +12,7 @@ from showbill.model import CUSTOMER
 from showbill.operators.customers import yearly_spend
 from showbill.operators.headliners import live_headliners
 from showbill.operators.seating import labelled_tickets
+from showbill.sources.scratch import materialize
 from showbill.sources.tables import Tables
 
 # 2**13 registers give a standard error of about 1.1%.
@@ -20,6 +21,9 @@ _REGISTER_BITS = 13
 # A quantile's rank is off by at most one part in this many.
 _QUANTILE_ACCURACY = 2000
 
+# With this many hash buckets for each possible heavy buyer, few ordinary customers share a bucket with one.
+_BUCKETS_PER_BUYER = 16
+
 
 def audience_sketches(t: Tables) -> DataFrame:
     """Per headliner and year, the ticket count and a HyperLogLog sketch of the customers."""
@@ -56,12 +60,13 @@ def spend_quantiles(t: Tables, percents: Sequence[int] = (25, 50, 75, 90, 99)) -
 def heavy_buyers(t: Tables, one_in: int = 1000) -> DataFrame:
     """The folded emails that hold at least one in so many of all tickets, with their exact counts.
 
-    A frequent-items summary names a bounded list of suspects that misses no such email. A second scan counts
-    the suspects, so the mass of ordinary customers is never shuffled.
+    A first scan counts tickets per hash bucket. A heavy email makes its bucket heavy, and at most `one_in`
+    buckets can be. A second scan counts only the emails in those, so the mass of ordinary customers is never
+    shuffled (Fang et al., VLDB 1998).
     """
     emails = t.ticket.select(fold("customeremail").alias("email"))
-    summary = emails.freqItems(["email"], support=0.5 / one_in)
-    suspects = summary.select(F.explode("email_freqItems").alias("email"))
-    suspected = emails.join(F.broadcast(suspects), "email", "left_semi")
-    counts = suspected.groupBy("email").agg(F.count("*").alias("tickets"))
-    return counts.where(F.col("tickets") * one_in >= t.ticket.agg(F.count("*")).scalar())
+    emails = emails.withColumn("bucket", F.pmod(F.hash("email"), _BUCKETS_PER_BUYER * one_in))
+    buckets = materialize(emails.groupBy("bucket").agg(F.count("*").alias("tickets")))
+    is_heavy = F.col("tickets") * one_in >= buckets.agg(F.sum("tickets")).scalar()
+    suspects = emails.join(F.broadcast(buckets.where(is_heavy)), "bucket", "left_semi")
+    return suspects.groupBy("email").agg(F.count("*").alias("tickets")).where(is_heavy)

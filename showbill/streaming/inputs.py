@@ -54,7 +54,7 @@ class Inbox:
             last = self.spark.read.schema(self.schema).parquet(self._files).agg(F.max("seq")).scalar()
             log = log.where(F.col("seq") > last)
         fractions = [number / batches for number in range(1, batches + 1)]
-        ends = log.agg(F.percentile_approx("seq", fractions)).first()[0]
+        ends = log.agg(F.percentile_approx("seq", fractions, accuracy=30 * batches)).first()[0]
         if ends is None:
             return
 
