@@ -17,6 +17,7 @@ _READERS = {str: str, int: int, date: date.fromisoformat}
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """One subcommand for each job."""
     parser = argparse.ArgumentParser(prog="showbill", description="Run a job on a folder of booking tables.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
     for name, job in jobs().items():
@@ -44,6 +45,7 @@ def _add_own_options(command: argparse.ArgumentParser, job: Callable) -> None:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run one job. With `--target`, a job that writes nothing of its own has its result published there."""
     options = vars(build_parser().parse_args(arguments))
     name, target, rows_to_show = options.pop("job"), options.pop("target"), options.pop("show")
     logging.basicConfig(format="%(asctime)s %(message)s")

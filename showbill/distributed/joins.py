@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
+    """The session's measure of how many tasks a large step should have."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 

@@ -25,6 +25,7 @@ class Rules:
     max_set_minutes: int = 120
 
     def latest_start(self, previous_end: Column) -> Column:
+        """The last moment at which the next performance may legally start."""
         return plus_minutes(previous_end, self.max_gap_minutes)
 
     def changeover_breaches(self, previous_end: Column, ontime: Column) -> dict[str, Column]:
@@ -51,10 +52,12 @@ class Rules:
         return F.coalesce(*[F.when(broken, rule) for rule, broken in tests.items()])
 
     def bad_changeover(self, previous_end: Column, ontime: Column) -> Column:
+        """Whether a performance starts too early or too late."""
         too_early, too_late = self.changeover_breaches(previous_end, ontime).values()
         return too_early | too_late
 
     def bad_set(self, ontime: Column, duration: Column) -> Column:
+        """Whether a performance is too long or reaches midnight."""
         too_long, past_midnight = self.set_breaches(ontime, duration).values()
         return too_long | past_midnight
 

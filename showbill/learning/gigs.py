@@ -34,6 +34,7 @@ def gig_facts(t: Tables) -> DataFrame:
 
 
 def is_past(cutoff: date) -> Column:
+    """Whether the row's gig starts before the cut-off date."""
     return F.col("gigdate") < wall_clock(cutoff)
 
 

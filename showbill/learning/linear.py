@@ -25,6 +25,8 @@ _TRUSTED_QUANTILES = [0.005, 0.995]
 
 
 class Term(NamedTuple):
+    """A feature's weight, and the range within which its values are held."""
+
     weight: float
     lowest: float
     highest: float
@@ -32,6 +34,8 @@ class Term(NamedTuple):
 
 @dataclass(frozen=True)
 class LinearModel:
+    """Fitted weights. The caller supplies the features, under the names that they were fitted with."""
+
     intercept: float
     terms: Mapping[str, Term]
 
@@ -41,6 +45,7 @@ class LinearModel:
         return sum((_within(value, term.lowest, term.highest) * term.weight for term, value in terms), F.lit(0.0))
 
     def score(self, features: Features) -> Column:
+        """The prediction of a regression, or the log-odds of a logistic model."""
         return self.effect(features) + self.intercept
 
     def probability(self, features: Features) -> Column:

@@ -61,6 +61,7 @@ def _rate_features() -> Features:
 
 
 def fit_prices(t: Tables, facts: DataFrame, cutoff: date) -> PriceModel:
+    """Learn the going rate and the response to markups from past gigs that had an adult price."""
     priced = past_sales(t, facts.where(F.col("adult_price") > 0), cutoff)
     going_rate = fit_linear(priced, _rate_features(), F.log("adult_price"))
     markup = F.col("adult_price") / F.exp(going_rate.score(_rate_features()))

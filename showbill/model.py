@@ -100,6 +100,13 @@ STORED: dict[str, dict[str, Field]] = {
 # Performances and prices have no key: repeated rows are legal there.
 PRIMARY_KEYS = {"venue": "venueid", "act": "actid", "gig": "gigid", "ticket": "ticketid"}
 
+# The tables with a foreign key to each parent table. Such a column bears the name of the parent's key.
+CHILDREN = {
+    parent: children
+    for parent in PRIMARY_KEYS
+    if (children := [table for table, fields in STORED.items() if any(f.parent == parent for f in fields.values())])
+}
+
 
 def _struct(**columns: DataType) -> StructType:
     return StructType([StructField(name, kind) for name, kind in columns.items()])

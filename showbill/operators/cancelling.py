@@ -23,6 +23,7 @@ EMAILS = "refund_emails"
 
 
 def sinks_gig() -> Column:
+    """Whether the row's outcome cancels its gig."""
     return F.col("outcome").isin(*outcomes.GIG_FALLS)
 
 
@@ -95,6 +96,11 @@ def refund_notices(t: Tables, gigids: DataFrame) -> DataFrame:
     return t.groups("ticket", "gigid").join(tickets, _marked(gigids), "left_semi")
 
 
+def not_yet_notified(notices: DataFrame, notified: DataFrame | None) -> DataFrame:
+    """The refund notices, less those for tickets that an earlier batch has listed."""
+    return notices if notified is None else notices.join(notified, "ticketid", "left_anti").select(notices.columns)
+
+
 def affected_customers(t: Tables, gigids: DataFrame) -> DataFrame:
     """One email for each ticket of the given gigs, so a customer with three tickets appears three times."""
     return refund_notices(t, gigids).select("gigid", "customeremail")
@@ -120,7 +126,7 @@ def cancel_acts(
     fallen = decisions.where(sinks_gig()).groupBy("gigid").agg(F.min("seq").alias("seq"), F.max("sold").alias("emails"))
     emails, tally = refund_notices(t, fallen), fallen
     if notified is not None:
-        emails = materialize(emails.join(notified, "ticketid", "left_anti").select(emails.columns))
+        emails = materialize(not_yet_notified(emails, notified))
         tally = fallen.drop("emails").join(emails.groupBy("gigid").agg(F.count("*").alias("emails")), "gigid")
     results = decisions.join(tally.select("seq", "emails"), "seq", "left")
     return Change(

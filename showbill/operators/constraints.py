@@ -7,7 +7,7 @@ stored tables themselves.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
 from functools import reduce
 
@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from showbill.functions.exact import or_zero
-from showbill.model import PRIMARY_KEYS, STORED, Field
+from showbill.model import CHILDREN, PRIMARY_KEYS, STORED, Field
 from showbill.operators.loading import stored_ids
 from showbill.sources import feed
 from showbill.sources.tables import Tables
@@ -23,6 +23,8 @@ from showbill.sources.tables import Tables
 
 @dataclass(frozen=True)
 class Constraint:
+    """One declared rule on one stored column, as a report names it."""
+
     table: str
     column: str
     rule: str
@@ -47,8 +49,6 @@ LENGTHS = _declared(lambda f: f"LENGTH <= {f.max_length}", lambda f: f.max_lengt
 FOREIGN_KEYS = _declared(lambda f: f"REFERENCES {f.parent}", lambda f: f.parent is not None)
 UNIQUE_KEYS = [Constraint(table, column, "PRIMARY KEY") for table, column in PRIMARY_KEYS.items()]
 
-_PARENTS = sorted({key.field.parent for key in FOREIGN_KEYS})
-
 
 def _report(rows: DataFrame, counts: Mapping[Constraint, Column]) -> DataFrame:
     """Evaluate one aggregate per constraint in a single pass, and turn the answers into rows."""
@@ -65,10 +65,10 @@ def _report(rows: DataFrame, counts: Mapping[Constraint, Column]) -> DataFrame:
 
 
 def _count_lines(lines: DataFrame, constraints: list[Constraint], breaks: Callable[[Constraint], Column]) -> DataFrame:
-    shapely = feed.split_fields(lines).select(
+    well_formed = feed.split_fields(lines).select(
         "fields", F.coalesce(*[F.when(feed.offered_to(table), table) for table in STORED]).alias("tablename")
     )
-    return _report(shapely, {c: F.count_if((F.col("tablename") == c.table) & breaks(c)) for c in constraints})
+    return _report(well_formed, {c: F.count_if((F.col("tablename") == c.table) & breaks(c)) for c in constraints})
 
 
 def check_not_null(lines: DataFrame) -> DataFrame:
@@ -90,10 +90,10 @@ def _offered_value(constraint: Constraint) -> Column:
     return F.when(feed.offered_to(constraint.table), feed.value(constraint.table, constraint.column))
 
 
-def _all_ids(t: Tables, lines: DataFrame, tables: list[str]) -> DataFrame:
+def _all_ids(t: Tables, lines: DataFrame, tables: Collection[str]) -> DataFrame:
     """`(tablename, id)` for the stored and the offered rows of some tables. An unreadable id is null."""
     offered_id = F.coalesce(*[_offered_value(key) for key in UNIQUE_KEYS if key.table in tables])
-    offered = feed.split_fields(lines.where(F.col("tablename").isin(tables)))
+    offered = feed.split_fields(lines.where(F.col("tablename").isin(*tables)))
     return stored_ids(t, tables).unionByName(offered.select("tablename", offered_id.alias("id")))
 
 
@@ -114,14 +114,14 @@ def _count_orphans(pointers: DataFrame, ids: DataFrame) -> DataFrame:
 
 def check_primary_keys(t: Tables, lines: DataFrame) -> DataFrame:
     """The rows that would repeat an id if all offered rows were loaded."""
-    return _count_repeats(_all_ids(t, lines, list(PRIMARY_KEYS)))
+    return _count_repeats(_all_ids(t, lines, PRIMARY_KEYS))
 
 
 def check_foreign_keys(t: Tables, lines: DataFrame) -> DataFrame:
     """Offered rows whose act or gig is neither stored nor offered."""
     values = F.array(*[_offered_value(key) for key in FOREIGN_KEYS])
     children = feed.split_fields(lines.where(F.col("tablename").isin([key.table for key in FOREIGN_KEYS])))
-    return _count_orphans(children.select(F.posexplode(values).alias("number", "id")), _all_ids(t, lines, _PARENTS))
+    return _count_orphans(children.select(F.posexplode(values).alias("number", "id")), _all_ids(t, lines, CHILDREN))
 
 
 def stored_violations(t: Tables) -> DataFrame:
@@ -139,6 +139,6 @@ def stored_violations(t: Tables) -> DataFrame:
         t[key.table].select(F.lit(number).alias("number"), F.col(key.column).alias("id"))
         for number, key in enumerate(FOREIGN_KEYS)
     ]
-    reports.append(_count_repeats(stored_ids(t, list(PRIMARY_KEYS))))
-    reports.append(_count_orphans(reduce(DataFrame.unionByName, pointers), stored_ids(t, _PARENTS)))
+    reports.append(_count_repeats(stored_ids(t, PRIMARY_KEYS)))
+    reports.append(_count_orphans(reduce(DataFrame.unionByName, pointers), stored_ids(t, CHILDREN)))
     return reduce(DataFrame.unionByName, reports)

@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from showbill import outcomes
 from showbill.distributed.groups import top
 from showbill.distributed.joins import skew_join
-from showbill.model import PRIMARY_KEYS, STORED
+from showbill.model import CHILDREN, PRIMARY_KEYS, STORED
 from showbill.operators.change import Change
 from showbill.sources import feed
 from showbill.sources.scratch import materialize
@@ -22,12 +23,7 @@ QUARANTINE = "import_quarantine"
 _QUARANTINED = ("lineid", "tablename", "payload", "outcome")
 
 
-def children_of(parent: str) -> list[str]:
-    """The tables with a foreign key to the parent. It bears the name of the parent's key."""
-    return [table for table, fields in STORED.items() if any(field.parent == parent for field in fields.values())]
-
-
-def stored_ids(t: Tables, tables: list[str]) -> DataFrame:
+def stored_ids(t: Tables, tables: Iterable[str]) -> DataFrame:
     """`(tablename, id)` for every stored row of some keyed tables."""
     ids = [t[table].select(F.lit(table).alias("tablename"), F.col(PRIMARY_KEYS[table]).alias("id")) for table in tables]
     return reduce(DataFrame.unionByName, ids)
@@ -38,38 +34,15 @@ def import_rows(t: Tables, lines: DataFrame) -> Change:
 
     Of several sound lines with one id, the first is loaded. A parent may come after its children.
     """
-    lines = feed.split_fields(lines)
-    known_table = F.col("tablename").isin(*STORED)
-    fault = F.when(known_table, feed.by_table(feed.fault, STORED)).otherwise(outcomes.MALFORMED)
-    parents = [table for table in PRIMARY_KEYS if children_of(table)]
-    screened = materialize(
-        lines.select(
-            "lineid",
-            "tablename",
-            fault.alias("outcome"),
-            feed.by_table(lambda table: feed.value(table, PRIMARY_KEYS[table]), PRIMARY_KEYS).alias("id"),
-            *[_parent_id(parent).alias(parent) for parent in parents],
-        )
-    )
-
+    screened = materialize(_faults_and_ids(lines))
     sound = screened.where(F.col("outcome").isNull())
-    claims = sound.dropna(subset="id").select("tablename", "id", "lineid")
-    firsts = claims.groupBy("tablename", "id").agg(F.min("lineid").alias("lineid"))
-    granted = firsts.join(stored_ids(t, list(PRIMARY_KEYS)), ["tablename", "id"], "left_anti")
-    duplicates = claims.join(granted, "lineid", "left_anti")
-
-    # A sound claim is either loaded or repeats an id that exists, so either way its id can be a parent.
-    existing = stored_ids(t, parents).unionByName(firsts.where(F.col("tablename").isin(parents)).drop("lineid"))
-    needs = sound.unpivot("lineid", parents, "tablename", "id").dropna()
-    orphans = skew_join(needs, existing, ["tablename", "id"], "left_anti").select("lineid").distinct()
-
     rejections = (
         screened.select("lineid", "outcome")
         .dropna()
-        .unionByName(duplicates.select("lineid", F.lit(outcomes.DUPLICATE_KEY).alias("outcome")))
-        .unionByName(orphans.withColumn("outcome", F.lit(outcomes.MISSING_PARENT)))
+        .unionByName(_duplicate_lines(t, sound).withColumn("outcome", F.lit(outcomes.DUPLICATE_KEY)))
+        .unionByName(_orphan_lines(t, sound).withColumn("outcome", F.lit(outcomes.MISSING_PARENT)))
     )
-    judged = materialize(lines.drop("fields").join(rejections, "lineid", "left").fillna({"outcome": outcomes.LOADED}))
+    judged = materialize(lines.join(rejections, "lineid", "left").fillna({"outcome": outcomes.LOADED}))
 
     is_loaded = F.col("outcome") == outcomes.LOADED
     loaded = feed.split_fields(judged.where(is_loaded))
@@ -82,8 +55,35 @@ def import_rows(t: Tables, lines: DataFrame) -> Change:
     )
 
 
-def _parent_id(parent: str):
-    return feed.by_table(lambda child: feed.value(child, PRIMARY_KEYS[parent]), children_of(parent))
+def _faults_and_ids(lines: DataFrame) -> DataFrame:
+    """Each line's own fault as `outcome`, its `id`, and the id of each parent under that table's name."""
+
+    def key_of(owner: str, tables: list[str]) -> Column:
+        return feed.by_table(lambda table: feed.value(table, PRIMARY_KEYS[owner]), tables)
+
+    known_table = F.col("tablename").isin(*STORED)
+    return feed.split_fields(lines).select(
+        "lineid",
+        "tablename",
+        F.when(known_table, feed.by_table(feed.fault, STORED)).otherwise(outcomes.MALFORMED).alias("outcome"),
+        F.coalesce(*[key_of(table, [table]) for table in PRIMARY_KEYS]).alias("id"),
+        *[key_of(parent, children).alias(parent) for parent, children in CHILDREN.items()],
+    )
+
+
+def _duplicate_lines(t: Tables, sound: DataFrame) -> DataFrame:
+    claims = sound.dropna(subset="id")
+    firsts = claims.groupBy("tablename", "id").agg(F.min("lineid").alias("lineid"))
+    granted = firsts.join(stored_ids(t, PRIMARY_KEYS), ["tablename", "id"], "left_anti")
+    return claims.select("lineid").join(granted, "lineid", "left_anti")
+
+
+def _orphan_lines(t: Tables, sound: DataFrame) -> DataFrame:
+    # A sound line is either loaded or repeats an id that exists, so either way its id can be a parent.
+    offered = sound.where(F.col("tablename").isin(*CHILDREN)).select("tablename", "id").distinct()
+    needs = sound.unpivot("lineid", list(CHILDREN), "tablename", "id").dropna()
+    unmet = skew_join(needs, stored_ids(t, CHILDREN).unionByName(offered), ["tablename", "id"], "left_anti")
+    return unmet.select("lineid").distinct()
 
 
 def _screen(lines: DataFrame, table: str) -> DataFrame:

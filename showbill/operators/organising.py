@@ -84,10 +84,12 @@ def organise_decisions(
 
 
 def new_gigs(decisions: DataFrame) -> DataFrame:
+    """The gig of each accepted request."""
     return decisions.where(is_created()).withColumn("gigstatus", F.lit(GOING_AHEAD))
 
 
 def new_prices(decisions: DataFrame) -> DataFrame:
+    """The one listed price of each accepted request."""
     return decisions.where(is_created()).withColumns({"pricetype": F.lit(ADULT), "cost": F.col("adult_price")})
 
 

@@ -6,6 +6,7 @@ quadratic. Each job has its own way to avoid that.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
@@ -57,44 +58,58 @@ def similar_audiences(
     and Kaushik, ICDE 2006): its least heavy common customer must be followed, in both audiences, by enough
     heavier ones. `heavy_from` affects only the speed.
     """
+    bar = _Bar(min_shared, min_jaccard)
+    members = _audience_members(t, heavy_from).where((F.col("size") >= min_shared) & (F.col("reach") > 1))
+    members = materialize(members.drop("reach"))
+    candidates = materialize(_candidate_pairs(members, bar))
+    similar = _with_shared_counts(candidates, members).where(bar.cleared_with("shared"))
 
-    def is_enough(shared: Column, size_a: Column, size_b: Column) -> Column:
-        union = size_a + size_b - shared
-        return (shared >= min_shared) & (shared * min_jaccard.denominator >= union * min_jaccard.numerator)
+    names = t.act.select("actid", "actname")
+    named = skew_join(skew_join(similar, _side(names, "a"), "actid_a"), _side(names, "b"), "actid_b")
+    return named.select(
+        F.least("actname_a", "actname_b").alias("actname_a"),
+        F.greatest("actname_a", "actname_b").alias("actname_b"),
+        "shared",
+        _jaccard(),
+    )
 
-    def enough_for_pair(shared: Column) -> Column:
-        return is_enough(shared, F.col("size_a"), F.col("size_b"))
 
-    members = _audience_members(t, heavy_from).where((F.col("size") >= min_shared) & (F.col("reach") > 1))
-    members = materialize(members.drop("reach"))
+@dataclass(frozen=True)
+class _Bar:
+    min_shared: int
+    min_jaccard: Fraction
+
+    def cleared_with(self, shared: str, size_a: str = "size_a", size_b: str = "size_b") -> Column:
+        """Whether two audiences are similar, given the columns with their overlap and their sizes."""
+        common = F.col(shared)
+        union = F.col(size_a) + F.col(size_b) - common
+        share = self.min_jaccard
+        return (common >= self.min_shared) & (common * share.denominator >= union * share.numerator)
 
+
+def _candidate_pairs(members: DataFrame, bar: _Bar) -> DataFrame:
+    """The pairs that may be similar, each with the number of `light` customers that it shares."""
     # The best conceivable partner for the heaviest members of an audience consists of just those members.
-    in_prefix = is_enough(F.col("standing"), F.col("size"), F.col("standing"))
-    probes = members.where(~F.col("heavy") | in_prefix)
+    probes = members.where(~F.col("heavy") | bar.cleared_with("standing", "size", "standing"))
     first, second = _side(probes, "a", "customer", "heavy"), _side(probes.drop("heavy"), "b", "customer")
-    meetings = skew_join(first, second, "customer")
-    most_shared = F.when(F.col("heavy"), F.least("standing_a", "standing_b")).otherwise(F.least("size_a", "size_b"))
-    meetings = meetings.where((F.col("actid_a") < F.col("actid_b")) & enough_for_pair(most_shared))
+    at_most = F.when(F.col("heavy"), F.least("standing_a", "standing_b")).otherwise(F.least("size_a", "size_b"))
+    meetings = skew_join(first, second, "customer").withColumn("at_most", at_most)
+    meetings = meetings.where((F.col("actid_a") < F.col("actid_b")) & bar.cleared_with("at_most"))
 
-    pair = ["actid_a", "actid_b"]
-    candidates = meetings.groupBy(*pair, "size_a", "size_b", F.least("heavies_a", "heavies_b").alias("heavies"))
-    candidates = candidates.agg(F.count_if(~F.col("heavy")).alias("light"))
-    candidates = materialize(candidates.where(enough_for_pair(F.col("light") + F.col("heavies"))))
+    heavies = F.least("heavies_a", "heavies_b").alias("heavies")
+    pairs = meetings.groupBy("actid_a", "actid_b", "size_a", "size_b", heavies)
+    counted = pairs.agg(F.count_if(~F.col("heavy")).alias("light"))
+    return counted.withColumn("at_most", F.col("light") + F.col("heavies")).where(bar.cleared_with("at_most"))
 
+
+def _with_shared_counts(candidates: DataFrame, members: DataFrame) -> DataFrame:
+    """Add `shared`, by looking up the first audience's heavy members in the second."""
+    pair = ["actid_a", "actid_b"]
     heavy = members.where("heavy").select("actid", "customer")
     of_first = skew_join(candidates.select(pair), _side(heavy, "a", "customer"), "actid_a")
     of_both = skew_join(of_first, _side(heavy, "b", "customer"), ["actid_b", "customer"], "left_semi")
     counted = candidates.join(of_both.groupBy(pair).count(), pair, "left")
-    similar = counted.withColumn("shared", F.col("light") + or_zero("count")).where(enough_for_pair(F.col("shared")))
-
-    names = t.act.select("actid", "actname")
-    named = skew_join(skew_join(similar, _side(names, "a"), "actid_a"), _side(names, "b"), "actid_b")
-    return named.select(
-        F.least("actname_a", "actname_b").alias("actname_a"),
-        F.greatest("actname_a", "actname_b").alias("actname_b"),
-        "shared",
-        _jaccard(),
-    )
+    return counted.withColumn("shared", F.col("light") + or_zero("count"))
 
 
 def _audience_members(t: Tables, heavy_from: int) -> DataFrame:

@@ -13,9 +13,7 @@ At equal `seq`, organising comes first, then booking, then cancelling.
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from showbill.distributed.joins import skew_join
@@ -58,20 +56,13 @@ def replay_calls(
     after["ticket"] = after["ticket"].unionByName(sales.where(booking.is_booked()).select(t.ticket.columns))
     emails = cancelling.refund_notices(t, fallen)
     emails = emails.unionByName(sales.where(refunded).select(emails.columns))
-    if notified is not None:
-        emails = emails.join(notified, "ticketid", "left_anti").select(emails.columns)
-
-    results = {
-        "organise": openings.select("seq", "outcome", "gigid"),
-        "book": sales.select(
-            "seq", "outcome", F.col("asked_gigid").alias("gigid"), "ticketid", F.col("cost").alias("final_cost")
-        ),
-        "cancel": withdrawals.select("seq", "outcome").join(cancel_requests.select("seq", "gigid"), "seq"),
-    }
     return Change(
         added={"gig_ticket": organised.added["gig_ticket"]},
         replaced=after,
-        records={OUTCOMES: _by_kind(results), cancelling.EMAILS: emails},
+        records={
+            OUTCOMES: _all_outcomes(openings, sales, withdrawals.drop("gigid").join(cancel_requests, "seq")),
+            cancelling.EMAILS: cancelling.not_yet_notified(emails, notified),
+        },
     )
 
 
@@ -89,6 +80,10 @@ def _hide_future_gigs(requests: DataFrame, openings: DataFrame) -> DataFrame:
     return skew_join(requests, created, "gigid", "left").withColumns(hidden).drop("created_at")
 
 
-def _by_kind(results: dict[str, DataFrame]) -> DataFrame:
-    labelled = [rows.select(F.lit(kind).alias("kind"), "*") for kind, rows in results.items()]
-    return reduce(lambda first, second: first.unionByName(second, allowMissingColumns=True), labelled)
+def _all_outcomes(openings: DataFrame, sales: DataFrame, withdrawals: DataFrame) -> DataFrame:
+    def answers(kind: str, calls: DataFrame, *details: Column | str) -> DataFrame:
+        return calls.select(F.lit(kind).alias("kind"), "seq", "outcome", *details)
+
+    booked = answers("book", sales, F.col("asked_gigid").alias("gigid"), "ticketid", F.col("cost").alias("final_cost"))
+    others = answers("organise", openings, "gigid").union(answers("cancel", withdrawals, "gigid"))
+    return booked.unionByName(others, allowMissingColumns=True)

@@ -16,6 +16,7 @@ from showbill.sources.tables import load_tables
 
 
 def target_folder(spark: SparkSession, target: str | None) -> str:
+    """The given target, or else a new folder in the shared checkpoint folder."""
     return str(target) if target else new_folder(spark, "output")
 
 
@@ -58,6 +59,7 @@ class Ledger:
         return record in self.snapshot and not self._marks
 
     def record(self, name: str) -> DataFrame | None:
+        """What earlier runs have recorded under a name, if anything."""
         return self.snapshot.read(name) if name in self.snapshot else None
 
     def publish(self, change: Change) -> None:

@@ -48,6 +48,7 @@ class Snapshot:
 
     @classmethod
     def current(cls, spark: SparkSession, root: str) -> Snapshot:
+        """The latest state published under a root."""
         manifests = Location(spark, f"{root}/{MANIFESTS}")
         names = manifests.names()
         state = json.loads((manifests / names[-1]).read_text()) if names else {}

@@ -41,6 +41,7 @@ class Inbox:
         self._files = f"{self._delivered.path}/*"
 
     def stream(self) -> DataFrame:
+        """The delivered calls. A batch takes all that is new, so ranges of `seq` never overtake each other."""
         return self.spark.readStream.schema(self.schema).option("maxFileAge", _ANY_AGE).parquet(self._files)
 
     def is_empty(self) -> bool:
