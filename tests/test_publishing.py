@@ -1,6 +1,7 @@
 """Snapshots appear whole or not at all, and input of the wrong shape is refused."""
 
 from pathlib import Path
+from unittest.mock import Mock
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -124,6 +125,15 @@ def test_scratch_tables_live_in_the_shared_folder_until_their_scope_ends(spark,
     assert not path.exists()
 
 
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_never_falls_back_on_a_local_folder(master):
+    cluster = Mock(conf={}, sparkContext=Mock(master=master, getCheckpointDir=lambda: None))
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(cluster)
+    cluster.conf["spark.checkpoint.dir"] = "hdfs:///checkpoints/"
+    assert shared_folder(cluster) == "hdfs:///checkpoints"
+
+
 def test_the_command_line_passes_options_and_publishes(spark, folder_of, target, capsys):
     cli.main(["lineup", folder_of(**TABLES), "--gigid", "2", "--target", target])
     assert "Alpha" in capsys.readouterr().out
