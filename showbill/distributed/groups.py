@@ -27,8 +27,9 @@ log = logging.getLogger(__name__)
 MIN_HOT_ROWS = "spark.showbill.minHotRows"
 DEFAULT_MIN_HOT_ROWS = 100_000
 
-# A hot group holds at least one part in this many of its table, which bounds what a measurement collects.
-MAX_HOT_GROUPS = 8192
+# A table has one fair share per shuffle partition, within these limits. No more groups than shares can be hot,
+# so the upper limit also bounds what a measurement collects.
+MIN_SHARES, MAX_SHARES = 16, 8192
 
 # How often a group that is just hot is expected to show up in the measuring sample.
 _SIGHTINGS = 50
@@ -56,7 +57,7 @@ class Groups:
         min_rows = math.ceil(int(rows.sparkSession.conf.get(MIN_HOT_ROWS, str(DEFAULT_MIN_HOT_ROWS))) / growth)
         if has_at_most(rows, min_rows):
             return cls(keys, {}, is_small=True)
-        shares = min(4 * shuffle_partitions(rows), MAX_HOT_GROUPS)
+        shares = min(max(shuffle_partitions(rows), MIN_SHARES), MAX_SHARES)
         rate = min(1.0, _SIGHTINGS / min_rows)
         counts = rows.sample(rate, seed=0).select(F.xxhash64(*keys).alias("group")).rollup("group").count()
         sizes = {group: seen / rate for group, seen in counts.orderBy(F.desc("count")).limit(shares + 1).collect()}
@@ -106,10 +107,10 @@ class Groups:
         return F.xxhash64(*self.keys).isin(list(self.hot))
 
     def _salts(self) -> Column:
-        """At least two salts for each share of a group. Powers of four keep this to a few set lookups."""
+        """At least eight salts for each share of a group. Powers of four keep this to a few set lookups."""
         tiers = defaultdict(list)
         for group, shares in self.hot.items():
-            tiers[4 ** math.ceil(math.log(2 * shares, 4))].append(group)
+            tiers[4 ** math.ceil(math.log(8 * shares, 4))].append(group)
         lookups = [F.when(F.xxhash64(*self.keys).isin(groups), salts) for salts, groups in tiers.items()]
         return F.coalesce(*lookups, F.lit(1))
 
