@@ -14,8 +14,13 @@ def shuffle_partitions(rows: DataFrame) -> int:
 
 
 def has_at_most(rows: DataFrame, limit: int) -> bool:
-    """An exact size check that reads no column, and stops as soon as it has seen one row too many."""
-    return rows.select().offset(limit).isEmpty()
+    """An exact size check that reads no column, and opens no more partitions once it has seen a row too many."""
+    return not rows.select(F.lit(1)).offset(limit).take(1)
+
+
+def broadcast_if_small(rows: DataFrame, limit: int = 500_000) -> DataFrame:
+    """Mark stored, narrow rows for broadcast if there are at most `limit`. More are left to a shuffled join."""
+    return F.broadcast(rows) if has_at_most(rows, limit) else rows
 
 
 def null_safe_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
