@@ -5,10 +5,21 @@ from __future__ import annotations
 import os
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from showbill.llm import chunk_dedup, exact_dedup, mixing, packing, simhash, suffix_dedup, tokens, url_filter
+from showbill.llm import (
+    chunk_dedup,
+    exact_dedup,
+    mixing,
+    neighbours,
+    packing,
+    simhash,
+    suffix_dedup,
+    tokens,
+    toxicity,
+    url_filter,
+)
 from showbill.llm.url_filter import ALLOW, BLOCK
 
 # The default crawl policy, as (host, path, verdict).
@@ -33,12 +44,29 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
 
 
+def is_held_out() -> Column:
+    """Marks the fifth of all documents whose labels are kept back, for judging a model."""
+    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+
+
+def toxicity_model(spark: SparkSession, folder: str) -> toxicity.ToxicityModel:
+    """The model learned from the folder's labelled documents, other than those held out."""
+    labels = read_table(spark, folder, "labels").where(~is_held_out())
+    return toxicity.fit_toxicity(read_table(spark, folder, "documents"), labels)
+
+
 def judge_page_urls(spark: SparkSession, folder: str, rules: Sequence[tuple[str, str, str]] = SITE_RULES) -> DataFrame:
     """Allow or block every page by the longest rule that fits its URL. Pages that no rule fits are allowed."""
     listed = spark.createDataFrame(rules, "host string, path string, verdict string")
     return url_filter.judge_urls(read_table(spark, folder, "pages"), listed)
 
 
+def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document for toxicity and point out its toxic passages."""
+    scores = toxicity.score_toxicity(read_table(spark, folder, "documents"), toxicity_model(spark, folder))
+    return scores.select("doc_id", is_held_out().alias("held_out"), "score", "predicted", "passages")
+
+
 def find_exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Group the documents that differ at most in the case of A to Z, and name the one that stays of each group."""
     return exact_dedup.exact_duplicates(read_table(spark, folder, "documents")).withColumnRenamed("digest", "text_sha256")
@@ -74,3 +102,9 @@ def pack_documents(spark: SparkSession, folder: str, tokenizer_file: str | None
     docs = read_table(spark, folder, "documents")
     pieces = tokens.token_pieces(docs, tokenizer_file or default_tokenizer(), SEQUENCE_TOKENS)
     return packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+
+
+def find_neighbours(spark: SparkSession, folder: str, every: int = 20) -> DataFrame:
+    """Find the 20 embeddings with the largest inner product, for each one whose id is a multiple of `every`."""
+    vectors = read_table(spark, folder, "embeddings")
+    return neighbours.nearest_neighbours(vectors, vectors.where(F.col("vec_id") % every == 0))
