@@ -150,7 +150,9 @@ def _likeliest_curve(histogram: pa.Table, prior: ToxicityModel) -> dict[str, flo
         return weights @ np.log(np.where(toxic, chance, 1 - chance)) - abs(midpoint - prior.midpoint) / 10
 
     grid = product(np.arange(1, 40, 0.25).tolist(), (0.5, 1.0, 2.0, 4.0), (1e-4, 1e-3, 0.003, 0.01, 0.03, 0.1, 0.2))
-    return dict(zip(("midpoint", "spread", "floor"), max(grid, key=likelihood)))
+    # On these curves a text without any evidence stays below the threshold, even if most labels are toxic.
+    sober = (curve for curve in grid if curve[0] >= curve[1])
+    return dict(zip(("midpoint", "spread", "floor"), max(sober, key=likelihood)))
 
 
 def _scan(rows: DataFrame, model: ToxicityModel) -> DataFrame:
