@@ -7,13 +7,15 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
-from weakref import WeakSet
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from showbill.session import is_local
 from showbill.sources.files import Location
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a local session may go without one."""
@@ -46,7 +48,7 @@ class _ScratchFolder(Location):
 
 
 _made_in_scope: ContextVar[list[_ScratchFolder] | None] = ContextVar("made_in_scope", default=None)
-_materialized: WeakSet[DataFrame] = WeakSet()
+_materialized: WeakKeyDictionary[DataFrame, _ScratchFolder] = WeakKeyDictionary()
 
 
 def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
@@ -67,10 +69,27 @@ def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFram
     else:
         made.append(folder)
     table = spark.read.schema(rows.schema).parquet(folder.path)
-    _materialized.add(table)
+    _materialized[table] = folder
     return table
 
 
+def release(*tables: DataFrame) -> None:
+    """Remove tables that `materialize` made and that nothing will read again, without waiting for their scope."""
+    for table in tables:
+        _materialized.pop(table).remove()
+
+
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Inside the block, a query's shuffle files go when it ends, not when its plan is next garbage-collected."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Remove the scratch tables made inside the block when it ends, for work that has published its result."""
