@@ -12,28 +12,31 @@ anchor occurs nowhere else need not travel at all. Hashes only route; equality i
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from showbill.distributed.joins import shuffle_partitions, skew_join
+from showbill.distributed.joins import broadcast_if_small, shuffle_partitions, skew_join
 from showbill.llm.blocks import Block, blocks, run_starts, slices, sliding
 from showbill.llm.corpus import texts
 from showbill.llm.spans import cut_spans
-from showbill.sources.scratch import materialize
+from showbill.sources.scratch import materialize, release, releasing_shuffles
 
 # A digit and the number of its suffix's group make up one 64-bit sort key.
 _DIGIT_BYTES = 5
 _MAX_SUFFIXES = 2 ** (64 - 8 * _DIGIT_BYTES)
 # A bucket may exceed its planned size by this factor before it is sorted by the cluster instead of one task.
 _CROWDED = 2
+# The buckets are sorted in this many sweeps, and only one sweep's shuffle is on disk at a time.
+_SWEEPS = 3
 
 # A run of `suffixes` neighbouring suffixes with one anchor. `shared` is set once that is known to recur.
 _RUN = np.dtype([("anchor", "<u4"), ("start", "<i4"), ("suffixes", "<i2"), ("shared", "?"), ("doc_id", "<i8")])
 _LONGEST_RUN = 4096
+_BYTES_PER_RUN = 20
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _SPANS = "doc_id long, start int, end int"
 
@@ -56,17 +59,24 @@ def repeated_windows(documents: DataFrame, window: int, bucket_suffixes: int) ->
     """
     if window < 1 or not 0 < _CROWDED * bucket_suffixes <= _MAX_SUFFIXES:
         raise ValueError(f"window must be positive, and bucket_suffixes from 1 to {_MAX_SUFFIXES // _CROWDED}")
-    runs = materialize(_shared_runs(documents, window, 20 * bucket_suffixes))
-    buckets = _bucket_count(runs, "suffixes", bucket_suffixes)
-    bucket = F.pmod("anchor", F.lit(buckets)).alias("bucket")
-    sizes = runs.groupBy(bucket).agg(F.sum("suffixes").alias("size"))
-    crowded = materialize(sizes.where(F.col("size") > _CROWDED * bucket_suffixes).select("bucket"))
-
-    segments = _segments(documents, runs.select("*", bucket), window)
-    if crowded.isEmpty():
-        return _sort_in_tasks(segments, window)
-    spans = _sort_in_tasks(skew_join(segments, crowded, "bucket", "left_anti"), window)
-    return spans.unionByName(_sort_across_tasks(skew_join(segments, crowded, "bucket", "left_semi"), window))
+    with releasing_shuffles(documents.sparkSession):
+        runs = materialize(_shared_runs(documents, window, _BYTES_PER_RUN * bucket_suffixes))
+        bucket = F.pmod("anchor", F.lit(_bucket_count(runs, "suffixes", bucket_suffixes))).alias("bucket")
+        sizes = runs.groupBy(bucket).agg(F.sum("suffixes").alias("size"))
+        crowded = materialize(sizes.where(F.col("size") > _CROWDED * bucket_suffixes).select("bucket"))
+        segments = materialize(_segments(documents, runs.select("*", bucket), window))
+        release(runs)
+
+        def in_crowded(how: str) -> DataFrame:
+            return segments.join(broadcast_if_small(crowded), "bucket", how)
+
+        # Neighbouring segments overlap, so they are small when stored but large when shuffled.
+        sweeps = [in_crowded("left_anti").where(F.col("bucket") % _SWEEPS == sweep) for sweep in range(_SWEEPS)]
+        spans = [materialize(_sort_in_tasks(sweep, window)) for sweep in sweeps]
+        if not crowded.isEmpty():
+            spans.append(materialize(_sort_across_tasks(in_crowded("left_semi"), window)))
+        release(segments)
+    return reduce(DataFrame.unionByName, spans)
 
 
 def equal_groups(data: np.ndarray, suffixes: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
@@ -127,7 +137,7 @@ def _sort_across_tasks(segments: DataFrame, window: int) -> DataFrame:
         is_repeat = F.col("doc_id") > F.col("least")
         return marked.where(is_repeat).select("doc_id", "start", end), marked.where(~is_repeat)
 
-    whole, firsts = repeats_and_firsts(materialize(segments.drop("bucket")))
+    whole, firsts = repeats_and_firsts(segments.drop("bucket"))
     shifted = firsts.withColumn("shift", F.explode(F.sequence(F.lit(0), F.length("bytes") - window)))
     content = F.substring("bytes", F.col("shift") + 1, window).alias("bytes")
     single, _ = repeats_and_firsts(shifted.select("doc_id", (F.col("start") + F.col("shift")).alias("start"), content))
