@@ -19,7 +19,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from showbill.llm.corpus import or_empty
+from showbill.llm.corpus import let, or_empty
 
 _ESCAPE = "%"
 
@@ -64,7 +64,7 @@ class Template:
             found = F.transform(F.slice(pieces, 2, F.size(pieces)), self._parse_turn)
             return F.when(pieces[0] == "", found).otherwise(F.array_prepend(found, F.lit(None)))
 
-        return _let(F.split(formatted, _literally(self.start)), turns)
+        return let(F.split(formatted, _literally(self.start)), turns)
 
     def _parse_turn(self, piece: Column) -> Column:
         closing = self.end + "\n"
@@ -75,7 +75,7 @@ class Template:
             role, text = F.substring_index(body, "\n", 1), F.substr(body, F.instr(body, "\n") + 1)
             return F.when(well_formed, _turn(self.unescape(role, "\n"), self.unescape(text)))
 
-        return _let(F.left(piece, F.length(piece) - len(closing)), turn)
+        return let(F.left(piece, F.length(piece) - len(closing)), turn)
 
     def unescape(self, text: Column, *more: str) -> Column:
         return _replace(text, ((_encoded(character), character) for character in (*self._leads, *more, _ESCAPE)))
@@ -83,12 +83,13 @@ class Template:
     def escape_until_identical(self, role: Column, text: Column) -> Column:
         """The turn under the weakest escaping that survives a round trip through the parser."""
         source = _turn(role, text)
-        attempts = [source, self._escaped(role, text, self.controls), self._escaped(role, text, [_ESCAPE, *self._leads])]
+        escalation = [self.controls, [_ESCAPE, *self._leads]]
+        attempts = [source, *(self._escaped(role, text, conflicts) for conflicts in escalation)]
 
         def if_identical(attempt: Column) -> Column:
             return F.when(self.parse(self.render(attempt)) == F.array(source), attempt)
 
-        return F.coalesce(*(_let(attempt, if_identical) for attempt in attempts))
+        return F.coalesce(*(let(attempt, if_identical) for attempt in attempts))
 
     @staticmethod
     def _escaped(role: Column, text: Column, conflicts: Iterable[str]) -> Column:
@@ -110,9 +111,9 @@ def format_conversations(
     parse back to its turns.
     """
     part = F.floor(F.col("turn") / turns_per_part) if turns_per_part else F.lit(0).cast("long")
-    said = turns.select("conv_id", part.alias("part"), "turn", *(or_empty(name).alias(name) for name in ("role", "text")))
-    safe = template.escape_until_identical(F.col("role"), F.col("text"))
-    escaped = said.select("conv_id", "part", "turn", safe.alias("safe"), F.xxhash64("role", "text").alias("checksum"))
+    said = or_empty("role"), or_empty("text")
+    checked = template.escape_until_identical(*said).alias("safe"), F.xxhash64(*said).alias("checksum")
+    escaped = turns.select("conv_id", part.alias("part"), "turn", *checked)
 
     # Only the escaped form is shuffled; the source, which settles ties, is recovered from it.
     safe = F.col("safe")
@@ -140,7 +141,7 @@ def read_back(conversations: DataFrame, template: Template = Template()) -> Data
         return F.array_join(F.transform("loss_spans", text), "")
 
     formatted = F.col("formatted")
-    recovered = {"turns": template.parse(formatted), "loss_text": _let(formatted.cast("binary"), under_mask)}
+    recovered = {"turns": template.parse(formatted), "loss_text": let(formatted.cast("binary"), under_mask)}
     return conversations.withColumns(recovered)
 
 
@@ -150,7 +151,7 @@ def _verified_text(turns: Column, template: Template) -> Column:
         failure = F.raise_error(F.format_string("conversation %s does not survive the template", "conv_id"))
         return F.when(recovered == turns["checksum"], formatted).otherwise(failure)
 
-    return _let(F.array_join(F.transform(turns["safe"], template.render), ""), verified)
+    return let(F.array_join(F.transform(turns["safe"], template.render), ""), verified)
 
 
 def _loss_spans(turns: Column, template: Template) -> Column:
@@ -168,11 +169,6 @@ def _turn(role: Column, text: Column) -> Column:
     return F.struct(role.alias("role"), text.alias("text"))
 
 
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Evaluate `value` once, however often `body` uses it."""
-    return F.transform(F.array(value), body)[0]
-
-
 def _replace(text: Column, rewrites: Iterable[tuple[str, str]]) -> Column:
     for old, new in rewrites:
         text = F.replace(text, F.lit(old), F.lit(new))

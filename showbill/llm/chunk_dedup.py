@@ -37,10 +37,10 @@ def remove_repeated_chunks(docs: DataFrame, radius: int = 24, min_bytes: int = 5
     Null and empty texts come back empty. Missing and repeated ids are treated as `corpus` says.
     """
     documents = texts(docs)
-    found = chunks(documents, radius)
-    holders = found.groupBy("digest_high", "digest_low").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+    found, digest = chunks(documents, radius), ["digest_high", "digest_low"]
+    holders = found.groupBy(digest).agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
     shared = holders.where(F.col("first") < F.col("last")).drop("last")
-    repeats = skew_join(found, shared, ["digest_high", "digest_low"]).where(F.col("doc_id") > F.col("first"))
+    repeats = skew_join(found, shared, digest).where(F.col("doc_id") > F.col("first"))
     passages = _runs(repeats).where(F.col("end") - F.col("start") >= min_bytes)
     return cut_spans(documents, passages).select(
         "doc_id",

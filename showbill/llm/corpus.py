@@ -8,6 +8,7 @@ stands. Operators read only the columns they name, so other columns may have any
 from __future__ import annotations
 
 import string
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -47,6 +48,11 @@ def quoted_columns(rows: DataFrame) -> list[str]:
     return ["`" + name.replace("`", "``") + "`" for name in rows.columns]
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """Evaluate `value` once, however often `body` uses it."""
+    return F.transform(F.array(value), body)[0]
+
+
 def or_empty(column: str) -> Column:
     return F.coalesce(F.col(column).cast("string"), F.lit(""))
 

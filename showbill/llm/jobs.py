@@ -69,7 +69,8 @@ def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 
 def find_exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Group the documents that differ at most in the case of A to Z, and name the one that stays of each group."""
-    return exact_dedup.exact_duplicates(read_table(spark, folder, "documents")).withColumnRenamed("digest", "text_sha256")
+    groups = exact_dedup.exact_duplicates(read_table(spark, folder, "documents"))
+    return groups.withColumnRenamed("digest", "text_sha256")
 
 
 def find_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

@@ -31,7 +31,8 @@ def mix_sources(
     positive weight gives nothing, and repeated weights add up. Ids are treated as `corpus` says.
     """
     documents = one_row_per_id(docs.select("doc_id", "source", or_empty("text").alias("text")))
-    sizes = materialize(documents.select("doc_id", "source", F.regexp_count("text", F.lit(WORD)).cast("long").alias("size")))
+    size = F.regexp_count("text", F.lit(WORD)).cast("long").alias("size")
+    sizes = materialize(documents.select("doc_id", "source", size))
     lined_up = number_rows(sizes, ["source", "size", F.xxhash64(F.lit(seed), "doc_id"), "doc_id"], "place")
 
     totals = lined_up.groupBy("source").agg(F.sum("size").alias("source_size"), F.min("place").alias("first_place"))

@@ -28,8 +28,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     Pieces of equal length are placed in an order that scatters neighbouring documents. A length that is null or
     not from 1 to `capacity` is an error.
     """
-    columns = F.struct("*").alias("columns")
-    stored = materialize(pieces.drop("sequence_id", "offset").select(F.monotonically_increasing_id().alias("row"), columns))
+    row, columns = F.monotonically_increasing_id().alias("row"), F.struct("*").alias("columns")
+    stored = materialize(pieces.drop("sequence_id", "offset").select(row, columns))
     sized = stored.select("row", "columns.doc_id", "columns.piece", "columns.length")
     allowed = F.when(F.col("length").between(1, capacity), F.col("length"))
     histogram = dict(sized.groupBy(allowed).count().collect())

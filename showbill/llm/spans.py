@@ -49,12 +49,13 @@ def _cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first_span = np.searchsorted(owners, np.arange(len(rows) + 1))
         removed_before = np.concatenate([[0], np.cumsum(ends - starts)])[first_span]
         kept_bounds = (block.bounds - removed_before).astype(np.int32)
+        spans = pa.StructArray.from_arrays([starts, ends], ["start", "end"])
         yield pa.record_batch(
             {
                 "doc_id": block.ids,
                 "n_bytes": np.diff(block.bounds),
                 "n_removed": np.diff(removed_before),
-                "spans": pa.ListArray.from_arrays(first_span, pa.StructArray.from_arrays([starts, ends], ["start", "end"])),
+                "spans": pa.ListArray.from_arrays(first_span, spans),
                 "kept": pa.Array.from_buffers(pa.binary(), len(rows), [None, *map(pa.py_buffer, (kept_bounds, kept))]),
             }
         )

@@ -211,7 +211,8 @@ def _term_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = np.sort(np.concatenate([owner + words.word, owner + words.stem]))
         owner, term = np.divmod(held[run_starts(held)], 2**32)
         weight, toxic = batch["weight"].to_numpy(), batch["toxic"].to_numpy()
-        sums = [np.bincount(term, (weight * side)[owner], len(words.terms)).astype(float) for side in (toxic, 1 - toxic)]
+        by_class = weight * toxic, weight * (1 - toxic)
+        sums = [np.bincount(term, weights[owner], len(words.terms)).astype(float) for weights in by_class]
         yield pa.record_batch([words.terms, *sums], names=["term", "toxic", "clean"])
 
 

@@ -60,7 +60,7 @@ def test_hostile_roles_and_texts_come_back_unchanged(spark, template):
 
 def test_nulls_ties_repeats_and_long_texts(spark):
     long = prose(1, 100_000)
-    rows = [(1, None, "user", "last"), (1, 0, "user", "b"), (1, 0, "user", "a"), (1, 0, "user", "a"), (1, 1, None, None)]
+    rows = [(1, None, "user", "last"), (1, 0, "user", "b"), *[(1, 0, "user", "a")] * 2, (1, 1, None, None)]
     found = keyed(round_trip(spark, [*rows, (None, 0, "assistant", long)], turns_per_part=None), "conv_id")
     assert found[1].turns == [("user", "a"), ("user", "a"), ("user", "b"), ("", ""), ("user", "last")]
     assert (found[1].loss_text, found[None].loss_text) == ("", long)

@@ -74,7 +74,8 @@ def test_documents_are_emitted_as_often_as_decided(spark):
     emitted = repeat_documents(docs, mix)
     assert emitted.columns == docs.columns
     assert set(keyed(mix)) == set(by_id(rows))
-    assert Counter(row.doc_id for row in emitted.collect()) == Counter({row.doc_id: row.copies for row in mix.collect()})
+    decided = Counter(dict(mix.select("doc_id", "copies").collect()))
+    assert Counter(row.doc_id for row in emitted.collect()) == decided
 
 
 def test_an_empty_table(spark):

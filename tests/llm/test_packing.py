@@ -72,7 +72,8 @@ def test_sequences_hold_exactly_the_ids_of_the_documents(spark, vocabulary):
     tricky = ["It's ΟΔΟΣ e\u0301 \u0301x İ", "a<|endoftext|>b <|endoftext|> .", "a\u00a0b\x1cc\x85d \x0b 12 ' s"]
     rows = [*enumerate([*tricky, *(prose(number, number) for number in range(80))]), *odd_documents()]
     packed = pack_pieces(token_pieces(table(spark, rows), path, max_tokens=128), 128)
-    sequences = {row.sequence_id: np.frombuffer(row.ids, "<u4").tolist() for row in assemble_sequences(packed).collect()}
+    assembled = assemble_sequences(packed).collect()
+    sequences = {row.sequence_id: np.frombuffer(row.ids, "<u4").tolist() for row in assembled}
     assert sorted(sequences) == list(range(len(sequences)))
     assert max(map(len, sequences.values())) == 128
 

@@ -38,7 +38,8 @@ def corpus():
 
 def test_components_equal_those_of_comparing_all_pairs(spark):
     prints = {doc_id: fingerprint(text) for doc_id, text in by_id(corpus()).items()}
-    expected = least_reachable(prints, [(a, b) for a, b in combinations(prints, 2) if distance(prints[a], prints[b]) <= 2])
+    close = [(a, b) for a, b in combinations(prints, 2) if distance(prints[a], prints[b]) <= 2]
+    expected = least_reachable(prints, close)
     assert any(distance(prints[doc_id], prints[least]) > 2 for doc_id, least in expected.items())
 
     docs = table(spark, corpus())
