@@ -13,7 +13,7 @@ from showbill.plans.catalog import jobs
 from showbill.plans.targets import publish_table
 from showbill.session import get_session
 
-_READERS = {str: str, int: int, date: date.fromisoformat}
+_READERS = {str: str, int: int, float: float, date: date.fromisoformat}
 
 
 def build_parser() -> argparse.ArgumentParser:

@@ -1,70 +1,136 @@
-"""Solving many assignment problems side by side, one per group."""
+"""The best matching among any number of offers, by pricing and repairing (column generation).
+
+Both parties to a chosen offer carry a price, and the two prices add up to its gain. By linear programming duality,
+a matching is the best possible once no offer gains more than the prices of its parties. In each pass Spark looks
+through all offers for those that do. A few per party become bids, and the matching is repaired to be the best among
+the bids so far. The repair thus sees a number of rows in proportion to the matching, never the table of offers.
+"""
 
 from __future__ import annotations
 
+import logging
 import sys
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from heapq import heappop, heappush
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from showbill.distributed.joins import shuffle_partitions
+from showbill.distributed.groups import top
+from showbill.sources.scratch import materialize
 
+log = logging.getLogger(__name__)
 
-def best_assignments(offers: DataFrame, keys: Sequence[str], left: str, right: str, gain: str) -> DataFrame:
-    """In each group, the offers of greatest total gain that use no `left` or `right` value twice.
-
-    Gains must be positive, and a pair may be offered only once. A group is solved in one task, so the
-    caller has to bound its size.
-    """
+# Gains are compared as whole numbers of these units, so that the proof of optimality suffers no rounding.
+GAIN_UNIT = 1e-6
+_BIDS = 12
 
-    def solve(group: pa.Table) -> pa.Table:
-        _, row = np.unique(group[left].to_numpy(), return_inverse=True)
-        _, column = np.unique(group[right].to_numpy(), return_inverse=True)
-        if row.max() > column.max():
-            row, column = column, row
-        gains = np.zeros((row.max() + 1, column.max() + 1))
-        gains[row, column] = group[gain].to_numpy()
-        return group.filter(cheapest_assignment(-gains)[column] == row)
 
-    # The groups are small in bytes but long in work, so adaptive execution must not pack them into one task.
-    return offers.repartition(shuffle_partitions(offers), *keys).groupBy(*keys).applyInArrow(solve, offers.schema)
-
-
-def cheapest_assignment(cost: np.ndarray) -> np.ndarray:
-    """The row that each column gets (-1 for none), for a matrix with no more rows than columns.
+def best_assignments(offers: DataFrame, keys: Sequence[str], left: str, right: str, gain: str) -> DataFrame:
+    """In each group, the offers of greatest total gain that use no `left` or `right` value twice.
 
-    This is the Hungarian method: rows are added one by one along a shortest augmenting path, with potentials
-    that keep the reduced costs non-negative.
+    Gains must be positive, and a pair may be offered only once. Each pass adds at most a dozen bids for every
+    value on the group's smaller side.
     """
-    row_count, column_count = cost.shape
-    row_potential, column_potential = np.zeros(row_count), np.zeros(column_count)
-    row_of, column_of = np.full(column_count, -1), np.full(row_count, -1)
-
-    for newcomer in range(row_count):
-        distance = np.full(column_count, np.inf)
-        reached_from = np.full(column_count, -1)
-        settled = np.zeros(column_count, dtype=bool)
-        row, travelled = newcomer, 0.0
-        while row >= 0:
-            via_row = travelled + cost[row] - row_potential[row] - column_potential
-            shorter = ~settled & (via_row < distance)
-            distance[shorter], reached_from[shorter] = via_row[shorter], row
-            column = np.argmin(np.where(settled, np.inf, distance))
-            settled[column] = True
-            row, travelled = row_of[column], distance[column]
-
-        displaced = settled & (row_of >= 0)
-        row_potential[newcomer] += travelled
-        row_potential[row_of[displaced]] += travelled - distance[displaced]
-        column_potential[settled] -= travelled - distance[settled]
-        while column >= 0:
-            row = reached_from[column]
-            row_of[column] = row
-            column_of[row], column = column, column_of[row]
-    return row_of
+    offers = materialize(offers)
+    edges = offers.select(*keys, left, right, F.ceil(F.col(gain) / GAIN_UNIT)).toDF(*keys, "left", "right", "gain")
+    free = F.lit(0).cast("long")
+    held = edges.limit(0).withColumns({"left_price": free, "right_price": free, "chosen": F.lit(False)})
+    for turn in count(1):
+        bids = materialize(_bids(edges, held.where("chosen"), keys, turn))
+        if bids.isEmpty():
+            log.info("no offer can improve the assignment after %d passes", turn)
+            chosen = held.where("chosen").select(*keys, F.col("left").alias(left), F.col("right").alias(right))
+            return offers.join(chosen, chosen.columns, "left_semi")
+        held = materialize(held.unionByName(bids).groupBy(*keys).applyInArrow(_repair, held.schema.toNullable()))
+
+
+def _bids(edges: DataFrame, chosen: DataFrame, keys: Sequence[str], turn: int) -> DataFrame:
+    """Offers that beat their parties' prices, by a lot that favours surplus, so that not all bid for the same few."""
+    for side in ("left", "right"):
+        edges = edges.join(chosen.select(*keys, side, f"{side}_price"), [*keys, side], "left")
+    surplus = F.col("gain") - F.col("left_price") - F.col("right_price")
+    chance = (F.pmod(F.xxhash64(F.lit(turn), "left", "right"), F.lit(2**32)) + 1) / 2**32
+    lot = -F.log(chance) / F.pow(surplus, 2)
+    bids = edges.fillna(0, ["left_price", "right_price"]).where(surplus > 0)
+    for side in ("right", "left"):
+        bids = top(bids, [*keys, side], [lot], _BIDS, "draw").drop("draw")
+    return bids.withColumn("chosen", F.lit(False))
+
+
+def _repair(bids: pa.Table) -> pa.Table:
+    lefts, left = np.unique(bids["left"].to_numpy(), return_inverse=True)
+    right = np.unique(bids["right"].to_numpy(), return_inverse=True)[1] + len(lefts)
+    chosen = bids["chosen"].to_numpy()
+    price, mate = np.zeros(right.max() + 1, np.int64), np.full(right.max() + 1, -1)
+    price[left], price[right] = bids["left_price"].to_numpy(), bids["right_price"].to_numpy()
+    mate[left[chosen]], mate[right[chosen]] = right[chosen], left[chosen]
+
+    matching = _Matching(price.tolist(), mate.tolist())
+    matching.improve(zip(left.tolist(), right.tolist(), bids["gain"].to_pylist()))
+    price, mate = np.array(matching.price), np.array(matching.mate)
+    repaired = {"left_price": price[left], "right_price": price[right], "chosen": mate[left] == right}
+    return pa.table({name: repaired.get(name, bids[name]) for name in bids.column_names})
+
+
+class _Matching:
+    """A matching of numbered parties, with the prices that prove it the best among some offers."""
+
+    def __init__(self, price: list[int], mate: list[int]):
+        self.price, self.mate = price, mate
+        self._offers: list[list[tuple[int, int]]] = [[] for _ in price]
+
+    def improve(self, offers: Iterable[tuple[int, int, int]]) -> None:
+        """Raise prices until they cover every offer, then find a mate for each party that has a price but none."""
+        price, mate = self.price, self.mate
+        for left, right, gain in offers:
+            self._offers[left].append((right, gain))
+            self._offers[right].append((left, gain))
+            if gain > price[left] + price[right]:
+                price[right] = gain - price[left]
+                if mate[right] >= 0:
+                    mate[mate[right]], mate[right] = -1, -1
+        for party in sorted(range(len(price)), key=price.__getitem__, reverse=True):
+            if mate[party] < 0 < price[party]:
+                self._settle(party)
+
+    def _settle(self, root: int) -> None:
+        """Follow the cheapest chain of swaps that ends at a free party, or at one whose price falls to zero."""
+        price, mate = self.price, self.mate
+        gives_up = -1
+        reached: dict[int, tuple[int, int]] = {}
+        queue: list[tuple[int, bool, int, int]] = []
+        seeker, spent, limit = root, 0, price[root]
+        while seeker >= 0:
+            asked = spent + price[seeker]
+            limit = min(limit, asked)
+            heappush(queue, (asked, False, gives_up, seeker))
+            for other, gain in self._offers[seeker]:
+                if (cost := asked + price[other] - gain) < limit and other not in reached:
+                    heappush(queue, (cost, mate[other] >= 0, other, seeker))
+                    limit = limit if mate[other] >= 0 else cost
+            spent, taken, other, via = heappop(queue)
+            while other in reached:
+                spent, taken, other, via = heappop(queue)
+            if taken:
+                reached[other] = spent, via
+            seeker = mate[other] if taken else -1
+
+        price[root] -= spent
+        for party, (cost, _) in reached.items():
+            price[party] += spent - cost
+            price[mate[party]] -= spent - cost
+        while True:
+            left_behind, mate[via] = mate[via], other
+            if other >= 0:
+                mate[other] = via
+            if via == root:
+                return
+            other, via = left_behind, reached[left_behind][1]
 
 
 # Tasks get these functions by value, so executors need not have the package installed.

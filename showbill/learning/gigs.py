@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from showbill.functions.clock import wall_clock
 from showbill.functions.rules import is_live
-from showbill.learning.linear import Features, LinearModel, fit_linear, fit_logistic
+from showbill.learning.linear import OUTLIERS, Features, LinearModel, fit_linear, fit_logistic
 from showbill.model import RUNNING_ORDER
 from showbill.operators.lookups import adult_prices
 from showbill.operators.seating import with_sales, with_venues
@@ -85,9 +85,9 @@ def past_sales(t: Tables, facts: DataFrame, cutoff: date) -> DataFrame:
     return materialize(with_sales(t, facts.where(is_on_sale() & is_past(cutoff))))
 
 
-def fit_sales(t: Tables, facts: DataFrame, cutoff: date) -> LinearModel:
+def fit_sales(t: Tables, facts: DataFrame, cutoff: date, outliers: float = OUTLIERS) -> LinearModel:
     """A regression of ln(1 + tickets sold)."""
-    return fit_linear(past_sales(t, facts, cutoff), _sales_features(), F.log1p("sold"))
+    return fit_linear(past_sales(t, facts, cutoff), _sales_features(), F.log1p("sold"), outliers)
 
 
 def seated(log_demand: Column) -> Column:
@@ -101,9 +101,9 @@ def predict_sales(model: LinearModel, facts: DataFrame, cutoff: date) -> DataFra
     return facts.where(is_on_sale() & ~is_past(cutoff)).select("gigid", forecast.alias("predicted_sold"))
 
 
-def fit_cancellations(facts: DataFrame, cutoff: date) -> LinearModel:
+def fit_cancellations(facts: DataFrame, cutoff: date, outliers: float = OUTLIERS) -> LinearModel:
     """A logistic regression of whether a gig was cancelled."""
-    return fit_logistic(facts.where(is_past(cutoff)), _risk_features(), ~is_live())
+    return fit_logistic(facts.where(is_past(cutoff)), _risk_features(), ~is_live(), outliers)
 
 
 def predict_cancellations(model: LinearModel, facts: DataFrame, cutoff: date) -> DataFrame:

@@ -19,9 +19,9 @@ Features = dict[str, Column]
 _INTERCEPT = "intercept"
 _PRIOR_WEIGHT = 1e-3
 
-# Features are held within these quantiles of their training values. A placeholder such as an online stage's
-# two billion seats then neither bends the fit nor draws a forecast far beyond anything seen.
-_TRUSTED_QUANTILES = [0.005, 0.995]
+# By default, features are held within their training values less this share at either end. A placeholder such as
+# an online stage's two billion seats then neither bends the fit nor draws a forecast far beyond anything seen.
+OUTLIERS = 0.005
 
 
 class Term(NamedTuple):
@@ -63,15 +63,16 @@ class LinearModel:
         return cls(terms.pop(_INTERCEPT).weight, terms)
 
 
-def fit_linear(rows: DataFrame, features: Features, label: Column) -> LinearModel:
+def fit_linear(rows: DataFrame, features: Features, label: Column, outliers: float = OUTLIERS) -> LinearModel:
     """Ridge regression by the normal equations."""
-    return _fit(LinearRegression(solver="normal", regParam=1e-3, weightCol="weight"), rows, features, label)
+    estimator = LinearRegression(solver="normal", regParam=1e-3, weightCol="weight")
+    return _fit(estimator, rows, features, label, outliers)
 
 
-def fit_logistic(rows: DataFrame, features: Features, label: Column) -> LinearModel:
+def fit_logistic(rows: DataFrame, features: Features, label: Column, outliers: float = OUTLIERS) -> LinearModel:
     """Logistic regression with a light ridge penalty."""
     estimator = LogisticRegression(family="binomial", regParam=1e-2, tol=1e-4, weightCol="weight")
-    return _fit(estimator, rows, features, label)
+    return _fit(estimator, rows, features, label, outliers)
 
 
 def coarse_quantiles(value: Column, fractions: list[float]) -> Column:
@@ -87,18 +88,20 @@ def _within(feature: Column, lowest: float, highest: float) -> Column:
     return F.least(F.greatest(feature.cast("double"), F.lit(lowest)), F.lit(highest))
 
 
-def _trusted_ranges(examples: DataFrame, names: list[str]) -> dict[str, list[float]]:
+def _trusted_ranges(examples: DataFrame, names: list[str], outliers: float) -> dict[str, list[float]]:
     """Yes-or-no features keep their whole range, however rare one answer is."""
     kinds = dict(examples.dtypes)
     measured = [name for name in names if kinds[name] != "boolean"]
-    quantiles = [coarse_quantiles(F.col(name), _TRUSTED_QUANTILES).alias(name) for name in measured]
+    quantiles = [coarse_quantiles(F.col(name), [outliers, 1 - outliers]).alias(name) for name in measured]
     found = examples.agg(*quantiles).first().asDict()
     return {name: found.get(name) or [0.0, 1.0] for name in names}
 
 
-def _fit(estimator: Estimator, rows: DataFrame, features: Features, label: Column) -> LinearModel:
+def _fit(estimator: Estimator, rows: DataFrame, features: Features, label: Column, outliers: float) -> LinearModel:
+    if not 0 <= outliers < 0.5:
+        raise ValueError("outliers must be at least 0 and below 0.5")
     examples = rows.withColumns({**features, "label": label.cast("double")})
-    ranges = _trusted_ranges(examples, list(features))
+    ranges = _trusted_ranges(examples, list(features), outliers)
     values = F.array(*[_within(F.col(name), *bounds) for name, bounds in ranges.items()])
     # A faint prior keeps the fit defined where there is no history, or where it shows only one outcome.
     prior = rows.sparkSession.range(0, 4, numPartitions=1).select(

@@ -8,6 +8,7 @@ nothing about any others. Other price types are assumed to move with the adult p
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
 
@@ -24,11 +25,13 @@ from showbill.learning.gigs import (
     room_features,
     seated,
 )
-from showbill.learning.linear import Features, LinearModel, coarse_quantiles, fit_linear
+from showbill.learning.linear import OUTLIERS, Features, LinearModel, coarse_quantiles, fit_linear
 from showbill.sources.snapshots import Snapshot
 from showbill.sources.tables import Tables
 
-_COMMON_MARKUPS = [0.05, 0.95]
+# By default, this share of past markups at either end counts as too rarely tried to be suggested.
+RARE_MARKUPS = 0.05
+
 _HIGHEST_PRICE = 2**31 - 1
 
 
@@ -60,18 +63,23 @@ def _rate_features() -> Features:
     return room_features() | closer_features()
 
 
-def fit_prices(t: Tables, facts: DataFrame, cutoff: date) -> PriceModel:
+def fit_prices(
+    t: Tables, facts: DataFrame, cutoff: date, outliers: float = OUTLIERS, rare_markups: float = RARE_MARKUPS
+) -> PriceModel:
     """Learn the going rate and the response to markups from past gigs that had an adult price."""
     priced = past_sales(t, facts.where(F.col("adult_price") > 0), cutoff)
-    going_rate = fit_linear(priced, _rate_features(), F.log("adult_price"))
+    going_rate = fit_linear(priced, _rate_features(), F.log("adult_price"), outliers)
     markup = F.col("adult_price") / F.exp(going_rate.score(_rate_features()))
-    demand = fit_linear(priced, appeal_features() | {"markup": markup}, F.log1p("sold"))
-    lowest, highest = priced.agg(coarse_quantiles(markup, _COMMON_MARKUPS)).first()[0] or (1.0, 1.0)
+    demand = fit_linear(priced, appeal_features() | {"markup": markup}, F.log1p("sold"), outliers)
+    lowest, highest = priced.agg(coarse_quantiles(markup, [rare_markups, 1 - rare_markups])).first()[0] or (1.0, 1.0)
     return PriceModel(going_rate, demand, lowest, highest)
 
 
 def suggest_prices(model: PriceModel, facts: DataFrame, cutoff: date) -> DataFrame:
-    """Each coming gig's best whole price, with the sales and income expected at it and at the listed one."""
+    """Each coming gig's best whole price, with the sales and income expected at it.
+
+    The income at the listed price is given for comparison. Outside the common markups it is an extrapolation.
+    """
     slope = model.demand.terms["markup"].weight
     rate, free_demand = F.col("going_rate"), F.col("free_demand")
     coming = facts.where(is_on_sale() & ~is_past(cutoff)).withColumns(
@@ -84,26 +92,36 @@ def suggest_prices(model: PriceModel, facts: DataFrame, cutoff: date) -> DataFra
     def sold_at(price: Column) -> Column:
         return seated(free_demand + slope * price / rate)
 
-    def prospects(price: Column) -> Column:
-        return F.struct((price * sold_at(price)).alias("income"), -price, price.alias("price"))
+    def income_at(price: Column) -> Column:
+        return price * sold_at(price)
 
-    candidates = _candidate_prices(rate * model.lowest_markup, rate * model.highest_markup)
-    best = F.array_max(F.transform(F.array_compact(F.array_append(candidates, F.col("adult_price"))), prospects))
-    return coming.withColumn("best", best).select(
+    best = best_whole_price(income_at, rate * model.lowest_markup, rate * model.highest_markup)
+    return coming.withColumn("suggested_price", best).select(
         "gigid",
         F.col("adult_price").alias("listed_price"),
-        F.col("best.price").alias("suggested_price"),
-        sold_at(F.col("best.price")).alias("expected_sold"),
-        F.col("best.income").alias("expected_income"),
-        prospects(F.col("adult_price"))["income"].alias("income_at_listed_price"),
+        "suggested_price",
+        sold_at(F.col("suggested_price")).alias("expected_sold"),
+        income_at(F.col("suggested_price")).alias("expected_income"),
+        income_at(F.col("adult_price")).alias("income_at_listed_price"),
     )
 
 
-def _candidate_prices(lowest: Column, highest: Column, steps: int = 200) -> Column:
-    """Every whole price in a range, or evenly spaced ones where the range is wider than `steps`."""
+def best_whole_price(income_at: Callable[[Column], Column], lowest: Column, highest: Column) -> Column:
+    """The least price with the greatest income, between the whole prices nearest to two amounts.
+
+    Income rises while the house is full or demand holds, and then falls, so bisection finds its peak in a range
+    of any width. Only if demand grows with the price can the top of the range be better.
+    """
 
     def nearest_price(amount: Column) -> Column:
-        return F.greatest(F.least(F.round(amount), F.lit(_HIGHEST_PRICE)), F.lit(1)).cast("int")
+        return F.greatest(F.least(F.round(amount), F.lit(_HIGHEST_PRICE)), F.lit(1)).cast("long")
+
+    def halve(ends: Column, _: Column) -> Column:
+        middle = F.shiftright(ends[0] + ends[1], 1)
+        rising = (middle < ends[1]) & (income_at(middle + 1) > income_at(middle))
+        return F.when(rising, F.array(middle + 1, ends[1])).otherwise(F.array(ends[0], middle))
 
     first, last = nearest_price(lowest), nearest_price(highest)
-    return F.sequence(first, last, F.greatest(F.ceil((last - first) / steps), F.lit(1)).cast("int"))
+    peak = F.aggregate(F.array_repeat(F.lit(0), _HIGHEST_PRICE.bit_length()), F.array(first, last), halve)[0]
+    prospects = F.transform(F.array(peak, last), lambda price: F.struct(-income_at(price), price.alias("price")))
+    return F.array_min(prospects)["price"].cast("int")

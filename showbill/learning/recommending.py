@@ -4,16 +4,20 @@ Two acts are alike if customers went on from one to the other. Counting only suc
 keeps the work linear even for a box office, and each customer's votes are diluted by how many acts they
 follow, so that resellers hardly count. Acts are known throughout by their rank in popularity, which also
 breaks ties and fills up short lists.
+
+A candidate is as good as its strongest link to an act that the customer knows. Every link counts, yet a known
+act's links need to be read, strongest first, only until enough of them have led to something new.
 """
 
 from __future__ import annotations
 
 from datetime import date
+from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from showbill.distributed.groups import top
+from showbill.distributed.groups import Groups, top
 from showbill.distributed.joins import skew_join
 from showbill.distributed.measures import group_total, lowest, position, previous
 from showbill.distributed.numbering import number_rows
@@ -33,17 +37,14 @@ _VOTE = 1_000_000
 _ACTS_PER_SHARD = 1000
 
 
-def recommend_acts(t: Tables, cutoff: date, choices: int = 5, neighbours: int = 10) -> DataFrame:
-    """For each past customer, the best headliners that they have not yet bought for.
-
-    The model is the list of each act's nearest `neighbours`, learned from live gigs before the cut-off.
-    """
+def recommend_acts(t: Tables, cutoff: date, choices: int = 5) -> DataFrame:
+    """For each past customer, the best headliners that they have not bought for at live gigs before the cut-off."""
     headlined = materialize(bills(t).join(headline_acts(t, live_gigs(t).where(is_past(cutoff))), sales_by_gig(t)))
     sales = headlined.groupBy("actid").agg(F.sum("sold").alias("sold"))
     chart = number_rows(sales, [F.desc("sold"), "actid"], "act").drop("sold")
 
     history = materialize(_discoveries(t, t.groups("act_gig", "actid").join(headlined, chart).select("gigid", "act")))
-    best = _best_new_acts(_votes(history, _nearest_acts(history, neighbours), choices), choices)
+    best = _best_new_acts(_votes(history, strongest_new_links(history, _links(history), choices), choices), choices)
     customers = history.where(F.col("turn") == 1).select("customer", *CUSTOMER)
     named = skew_join(best, chart, "act").join(customers, "customer")
     return named.select(*CUSTOMER, F.col("choice").cast("int"), "actid")
@@ -66,7 +67,7 @@ def _discoveries(t: Tables, labels: DataFrame) -> DataFrame:
     )
 
 
-def _nearest_acts(history: DataFrame, neighbours: int) -> DataFrame:
+def _links(history: DataFrame) -> DataFrame:
     """`(act, neighbour, score)`. The neighbours of one act share one whole vote."""
     both_ways = F.array(
         F.struct("act", F.col("came_from").alias("neighbour")),
@@ -74,15 +75,35 @@ def _nearest_acts(history: DataFrame, neighbours: int) -> DataFrame:
     )
     moves = history.dropna(subset="came_from").select(F.inline(both_ways), "reach")
     votes = moves.groupBy("act", "neighbour").agg(F.sum(ceil_div(F.lit(_VOTE), F.col("reach"))).alias("votes"))
-    nearest = top(votes, ["act"], [F.desc("votes"), "neighbour"], neighbours, "closeness")
-    share = F.col("votes") / F.sum("votes").over(Window.partitionBy("act"))
-    return nearest.select("act", "neighbour", F.ceil(share * _VOTE).alias("score"))
+    totals = votes.groupBy("act").agg(F.sum("votes").alias("total"))
+    score = F.ceil(F.col("votes") / F.col("total") * _VOTE).alias("score")
+    return skew_join(votes, totals, "act").select("act", "neighbour", score)
 
 
-def _votes(history: DataFrame, nearest: DataFrame, choices: int) -> DataFrame:
-    """A `score` for the neighbours of each known act, 0 for the top of the chart, and null for the known acts."""
+def strongest_new_links(history: DataFrame, links: DataFrame, choices: int) -> DataFrame:
+    """For each act in a customer's history, at least its `choices` strongest links to acts outside that history.
+
+    Each pass reads eight times as far down the lists, for just the acts that have not yet given enough.
+    """
+    links = materialize(links)
+    order = [-F.col("score"), "neighbour"]
+    ranked = materialize(Groups.of(links, "act").running(links, order, rank=position(), degree=group_total(F.lit(1))))
+    known = history.select("customer", F.col("act").alias("neighbour"))
+    seeking, found, depth = history.select("customer", "reach", "act", F.lit(choices).alias("wanted")), [], 0
+    while not found or not seeking.isEmpty():
+        start, depth = depth + 1, max(2 * choices, 8 * depth)
+        offered = skew_join(seeking, ranked.where(F.col("rank").between(start, depth)), "act")
+        marked = materialize(offered.join(known.withColumn("known", F.lit(True)), known.columns, "left"))
+        found.append(marked.where(F.col("known").isNull()))
+        unread = marked.where(F.col("degree") > depth).groupBy("customer", "reach", "act")
+        wanted = F.max("wanted") - F.count_if(F.col("known").isNull())
+        seeking = materialize(unread.agg(wanted.alias("wanted")).where(F.col("wanted") > 0))
+    return reduce(DataFrame.unionByName, found).select("customer", "reach", F.col("neighbour").alias("act"), "score")
+
+
+def _votes(history: DataFrame, liked: DataFrame, choices: int) -> DataFrame:
+    """The `score` of the liked acts, 0 for the top of the chart, and null for the known acts."""
     voter = ["customer", "reach"]
-    liked = skew_join(history, nearest, "act").select(*voter, F.col("neighbour").alias("act"), "score")
     # The first reach + choices acts of the chart must include enough new ones. Each row lists its share of them.
     turn = F.col("turn")
     hits = F.sequence(turn, F.when(turn == F.col("reach"), turn + choices).otherwise(turn))
@@ -95,7 +116,7 @@ def _best_new_acts(votes: DataFrame, choices: int) -> DataFrame:
     shard = ["customer", "shard"]
     gathered = votes.withColumn("shard", F.col("act") % ceil_div(F.col("reach"), _ACTS_PER_SHARD)).repartition(*shard)
     counted = gathered.groupBy(*shard, "act").agg(
-        F.sum("score").alias("score"), F.bool_and(F.col("score").isNotNull()).alias("is_new")
+        F.max("score").alias("score"), F.bool_and(F.col("score").isNotNull()).alias("is_new")
     )
     order = [F.desc("score"), "act"]
     return top(top(counted.where("is_new"), shard, order, choices, "choice"), ["customer"], order, choices, "choice")

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from showbill.learning.linear import Features, LinearModel, fit_logistic
+from showbill.learning.linear import OUTLIERS, Features, LinearModel, fit_logistic
 from showbill.model import CUSTOMER
 from showbill.operators.customers import dated_visits
 from showbill.sources.tables import Tables
@@ -42,10 +42,10 @@ def _return_features(record: Column) -> Features:
     }
 
 
-def fit_returns(histories: DataFrame) -> LinearModel:
+def fit_returns(histories: DataFrame, outliers: float = OUTLIERS) -> LinearModel:
     """Learn from the last full year: who, of the customers known at its start, came during it."""
     known_then = histories.where(F.col("then.gigs") > 0)
-    return fit_logistic(known_then, _return_features(F.col("then")), F.col("now.gigs") > F.col("then.gigs"))
+    return fit_logistic(known_then, _return_features(F.col("then")), F.col("now.gigs") > F.col("then.gigs"), outliers)
 
 
 def predict_returns(model: LinearModel, histories: DataFrame) -> DataFrame:

@@ -4,14 +4,11 @@ A planned gig puts one act into one slot, which is a venue on a night. The act g
 tickets go at the average price. Neither a venue nor an act is used on a date that a live gig already takes,
 so the plan is legal and free of clashes by construction.
 
-Matching acts to slots is one huge assignment problem. Both are therefore ranked and dealt out like cards into
-pools, so that each pool is a miniature of the whole, and every pool is solved exactly. Splitting in this way
-loses little (Narayanan et al., SOSP 2021).
+Every act is weighed for every slot that can afford it, and the plan is provably the best of all.
 """
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 from datetime import date, datetime, time, timedelta
 
@@ -19,9 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from showbill.distributed.assignment import best_assignments
-from showbill.distributed.groups import Groups, top
 from showbill.distributed.joins import skew_join
-from showbill.distributed.measures import position
 from showbill.distributed.numbering import number_rows
 from showbill.functions.clock import offtime, plus_minutes, wall_clock
 from showbill.functions.exact import quotient
@@ -35,9 +30,6 @@ from showbill.sources.tables import Tables
 DOORS = time(20)
 SET_MINUTES = 90
 
-# The most slots in one pool. One task solves a pool, from at most the square of this many offers.
-POOL_SLOTS = 256
-
 
 @dataclass(frozen=True)
 class Season:
@@ -52,45 +44,32 @@ class Season:
             raise ValueError("gigs_per_act must lie between 1 and the number of nights")
 
 
-def day_after_last_gig(t: Tables) -> date:
+def day_after_last_gig(t: Tables, if_none: date) -> date:
     """The default start of a season. Gigs parked in the year 9999 do not count."""
     last = t.gig.where(F.year("gigdate") < date.max.year).agg(F.max("gigdate").cast("date")).first()[0]
-    return (last or date.today()) + timedelta(days=1)
+    return last + timedelta(days=1) if last else if_none
 
 
-def plan_season(t: Tables, sales: LinearModel, season: Season, pool_slots: int = POOL_SLOTS) -> DataFrame:
+def plan_season(t: Tables, sales: LinearModel, season: Season) -> DataFrame:
     """One row per planned gig, with its expected sales and profit."""
-    offers = season_offers(t, sales, season, pool_slots)
-    # Dropping a slot's lesser offers loses nothing: the other slots of its pool cannot take all its best acts.
-    offers = top(offers, ["period", "slot"], [F.desc("expected_profit"), "actid"], pool_slots, "preference")
-    chosen = best_assignments(offers, ["period", "pool"], "slot", "actid", "expected_profit")
+    chosen = best_assignments(season_offers(t, sales, season), ["period"], "slot", "actid", "expected_profit")
     return chosen.withColumn("duration", F.lit(SET_MINUTES)).select(
         "venueid", "actid", "gigdate", "duration", "actfee", "adult_price", "expected_sold", "expected_profit"
     )
 
 
-def season_offers(t: Tables, sales: LinearModel, season: Season, pool_slots: int = POOL_SLOTS) -> DataFrame:
-    """Every feasible gig within a pool that is expected to make a profit."""
+def season_offers(t: Tables, sales: LinearModel, season: Season) -> DataFrame:
+    """Every feasible gig that is expected to make a profit."""
     market = Market.of(t)
-    most_slots = t.venue.count() * math.ceil(season.nights / season.gigs_per_act)
-    pools = max(math.ceil(most_slots / pool_slots), 1)
-
     # The sales model is a sum, so the slot's and the act's parts are each worked out before they are paired.
     slots = _free_slots(t, market.venues, season).withColumn("adult_price", F.lit(round(market.price)))
-    slots = materialize(slots.withColumn("draw", sales.score(room_features() | date_features() | price_features())))
-    slots = Groups.of(slots, "period").running(slots, [-F.col("draw"), "hirecost", "venueid", "night"], slot=position())
-    acts = number_rows(t.act.select("actid", "standardfee"), [F.desc("standardfee"), "actid"], "rank").select(
-        "actid",
-        "standardfee",
-        sales.effect(closer_features()).alias("pull"),
-        (F.col("rank") % pools).alias("pool"),
-        F.explode(F.lit(list(range(season.gigs_per_act)))).alias("period"),
-    )
-    gigs = Market(market.price, slots.withColumn("pool", F.col("slot") % pools)).affordable(acts, "period", "pool")
+    slots = slots.withColumn("draw", sales.score(room_features() | date_features() | price_features()))
+    acts = t.act.select("actid", "standardfee", sales.effect(closer_features()).alias("pull"))
+    gigs = Market(market.price, number_rows(slots, ["venueid", "night"], "slot")).affordable(acts)
 
     sold = seated(F.col("draw") + F.col("pull"))
     offers = gigs.select(
-        *("period", "pool", "slot", "night", "venueid", "actid", "gigdate", "adult_price"),
+        *("period", "slot", "night", "venueid", "actid", "gigdate", "adult_price"),
         F.col("standardfee").alias("actfee"),
         sold.alias("expected_sold"),
         (sold * F.col("adult_price") - F.col("total_cost")).alias("expected_profit"),

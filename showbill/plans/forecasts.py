@@ -2,6 +2,9 @@
 
 Each forecast publishes its fitted model beside its scores. Given that target as `model_from`, a later run
 scores new rows with the stored model and does not train.
+
+`outliers` is the share of training values, at either end of each numeric feature, that a model does not trust.
+Values beyond them count as the nearest trusted one, in fitting and in scoring. With 0 it trusts all it has seen.
 """
 
 from __future__ import annotations
@@ -11,7 +14,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from showbill.learning import gigs, pricing, recommending, returning, season, segments
-from showbill.learning.linear import LinearModel
+from showbill.learning.linear import OUTLIERS, LinearModel
 from showbill.plans.targets import publish_table
 from showbill.sources.scratch import materialize, scratch_scope
 from showbill.sources.snapshots import Snapshot
@@ -25,50 +28,74 @@ def _stored_model(spark: SparkSession, folder: str | None, name: str) -> LinearM
 
 
 def predict_ticket_sales(
-    spark: SparkSession, source: str, target: str | None = None, cutoff: date = CUTOFF, model_from: str | None = None
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    cutoff: date = CUTOFF,
+    model_from: str | None = None,
+    outliers: float = OUTLIERS,
 ) -> DataFrame:
     """Forecast how many tickets coming gigs will sell."""
     t = load_tables(spark, source)
     with scratch_scope():
         facts = materialize(gigs.gig_facts(t))
-        model = _stored_model(spark, model_from, "sales_model") or gigs.fit_sales(t, facts, cutoff)
+        model = _stored_model(spark, model_from, "sales_model") or gigs.fit_sales(t, facts, cutoff, outliers)
         forecast = gigs.predict_sales(model, facts, cutoff)
         return publish_table(spark, target, "sales_forecast", forecast, sales_model=model.to_table(spark))
 
 
 def predict_cancellations(
-    spark: SparkSession, source: str, target: str | None = None, cutoff: date = CUTOFF, model_from: str | None = None
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    cutoff: date = CUTOFF,
+    model_from: str | None = None,
+    outliers: float = OUTLIERS,
 ) -> DataFrame:
     """Score coming gigs by their risk of being cancelled."""
     with scratch_scope():
         facts = materialize(gigs.gig_facts(load_tables(spark, source)))
-        model = _stored_model(spark, model_from, "risk_model") or gigs.fit_cancellations(facts, cutoff)
+        model = _stored_model(spark, model_from, "risk_model") or gigs.fit_cancellations(facts, cutoff, outliers)
         risks = gigs.predict_cancellations(model, facts, cutoff)
         return publish_table(spark, target, "cancellation_risks", risks, risk_model=model.to_table(spark))
 
 
 def predict_returning_customers(
-    spark: SparkSession, source: str, target: str | None = None, cutoff: date = CUTOFF, model_from: str | None = None
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    cutoff: date = CUTOFF,
+    model_from: str | None = None,
+    outliers: float = OUTLIERS,
 ) -> DataFrame:
     """Score past customers by how likely they are to buy again in the coming year."""
     with scratch_scope():
         histories = materialize(returning.customer_histories(load_tables(spark, source), cutoff))
-        model = _stored_model(spark, model_from, "return_model") or returning.fit_returns(histories)
+        model = _stored_model(spark, model_from, "return_model") or returning.fit_returns(histories, outliers)
         chances = returning.predict_returns(model, histories)
         return publish_table(spark, target, "return_chances", chances, return_model=model.to_table(spark))
 
 
 def suggest_adult_prices(
-    spark: SparkSession, source: str, target: str | None = None, cutoff: date = CUTOFF, model_from: str | None = None
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    cutoff: date = CUTOFF,
+    model_from: str | None = None,
+    outliers: float = OUTLIERS,
+    rare_markups: float = pricing.RARE_MARKUPS,
 ) -> DataFrame:
-    """Suggest the adult price that earns each coming gig the most within its capacity."""
+    """Suggest the adult price that earns each coming gig the most within its capacity.
+
+    Every whole price is considered whose markup lies among those tried before, less `rare_markups` at either end.
+    """
     t = load_tables(spark, source)
     with scratch_scope():
         facts = materialize(gigs.gig_facts(t))
         if model_from:
             model = pricing.PriceModel.from_snapshot(Snapshot.current(spark, model_from))
         else:
-            model = pricing.fit_prices(t, facts, cutoff)
+            model = pricing.fit_prices(t, facts, cutoff, outliers, rare_markups)
         suggestions = pricing.suggest_prices(model, facts, cutoff)
         return publish_table(spark, target, "suggested_prices", suggestions, **model.to_tables(spark))
 
@@ -80,12 +107,13 @@ def plan_season(
     first_night: date | None = None,
     nights: int = 28,
     gigs_per_act: int = 1,
+    outliers: float = OUTLIERS,
 ) -> DataFrame:
     """Plan a season of legal, clash-free gigs for the highest expected profit, by default after the last gig."""
     t = load_tables(spark, source)
-    dates = season.Season(first_night or season.day_after_last_gig(t), nights, gigs_per_act)
+    dates = season.Season(first_night or season.day_after_last_gig(t, if_none=CUTOFF), nights, gigs_per_act)
     with scratch_scope():
-        sales = gigs.fit_sales(t, gigs.gig_facts(t), dates.first_night)
+        sales = gigs.fit_sales(t, gigs.gig_facts(t), dates.first_night, outliers)
         return publish_table(spark, target, "season_plan", season.plan_season(t, sales, dates))
 
 

@@ -8,11 +8,15 @@ from random import Random
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from showbill.learning import season
-from showbill.learning.gigs import fit_sales, gig_facts
+from showbill.learning.gigs import fit_sales, gig_facts, seated
+from showbill.learning.pricing import best_whole_price
+from showbill.learning.recommending import strongest_new_links
 from showbill.plans import forecasts
 from showbill.sources.tables import load_tables
+from tests.support.hungarian import greatest_gain
 from tests.support.one_by_one import ROW, Business, first_broken_rule
 from tests.support.sample import ZOE
 from tests.support.tables import duck, expected_bag, rows
@@ -154,6 +158,20 @@ def test_a_stored_model_scores_without_any_history(spark, folder_of, messy_table
     assert comparable(job(spark, folder_of(**{**messy_tables, "ticket": []}), model_from=target)) == trained
 
 
+@pytest.mark.parametrize(
+    ("job", "table", "is_kept"),
+    [
+        (forecasts.predict_cancellations, "gig", lambda gig: gig[3] >= CUTOFF),
+        (forecasts.predict_returning_customers, "ticket", lambda ticket: ticket[4] == "Box Office"),
+    ],
+)
+def test_a_stored_classifier_scores_alike(spark, folder_of, messy_tables, messy_dir, target, job, table, is_kept):
+    trained = comparable(job(spark, messy_dir, target))
+    few = folder_of(**{**messy_tables, table: list(filter(is_kept, messy_tables[table]))})
+    reloaded = comparable(job(spark, few, model_from=target))
+    assert reloaded and set(reloaded) <= set(trained)
+
+
 def test_pricing_finds_the_peak_of_a_known_demand_curve(spark, folder_of):
     random = Random(11)
     prices = {gigid: random.randint(10, 50) for gigid in range(150)}
@@ -175,12 +193,11 @@ def test_pricing_finds_the_peak_of_a_known_demand_curve(spark, folder_of):
     assert advice.expected_income > advice.income_at_listed_price
 
 
-@pytest.mark.parametrize("pool_slots", [3, 256])
-def test_a_season_is_legal_feasible_and_free_of_clashes(spark, messy_tables, messy_dir, pool_slots):
+def test_a_season_is_legal_feasible_and_free_of_clashes(spark, messy_tables, messy_dir):
     t, business = load_tables(spark, messy_dir), Business(messy_tables)
     dates = season.Season(date(2025, 3, 29), nights=4, gigs_per_act=2)
     model = fit_sales(t, gig_facts(t), dates.first_night)
-    plan = season.plan_season(t, model, dates, pool_slots).collect()
+    plan = season.plan_season(t, model, dates).collect()
 
     live = {gig.gigid: gig for gig in business.rows["gig"] if gig.gigstatus != "Cancelled"}
     uses = Counter({("venue", gig.venueid, gig.gigdate.date()) for gig in live.values()})
@@ -194,13 +211,34 @@ def test_a_season_is_legal_feasible_and_free_of_clashes(spark, messy_tables, mes
     assert max(Counter(gig.actid for gig in plan).values()) <= 2
 
 
-def test_a_season_solved_in_pools_earns_nearly_as_much_as_the_best_possible(spark, data_dir):
+def test_a_season_earns_exactly_the_most_that_is_possible(spark, data_dir):
     t = load_tables(spark, str(data_dir / "sf0.01"))
     dates = season.Season(date(2026, 1, 1), nights=7)
     model = fit_sales(t, gig_facts(t), dates.first_night)
+    best = greatest_gain(rows(season.season_offers(t, model, dates).select("slot", "actid", "expected_profit")))
+    profit = sum(gain for (gain,) in rows(season.plan_season(t, model, dates), "expected_profit"))
+    assert profit == pytest.approx(best, abs=0.001)
+
+
+def test_the_best_price_equals_that_of_trying_every_one(spark):
+    random = Random(12)
+    curves = [
+        (number, random.uniform(0, 9), random.uniform(-0.004, 0.0005), random.choice([0, 5, 50, 10**6]), 1000 + number)
+        for number in range(200)
+    ]
+    gigs = spark.createDataFrame(curves, "gigid long, free double, slope double, capacity int, lowest int")
+
+    def income_at(price):
+        return price * seated(F.col("free") + F.col("slope") * price)
+
+    best = best_whole_price(income_at, F.col("lowest"), F.lit(5005))
+    prices = gigs.withColumn("price", F.explode(F.sequence("lowest", F.lit(5005))))
+    tried = prices.groupBy("gigid").agg(F.min(F.struct(-income_at(F.col("price")), "price"))["price"])
+    assert dict(rows(gigs.select("gigid", best))) == dict(rows(tried))
 
-    def profit(pool_slots: int) -> float:
-        return sum(gain for (gain,) in rows(season.plan_season(t, model, dates, pool_slots), "expected_profit"))
 
-    best = profit(t.venue.count() * dates.nights)
-    assert 0.98 * best < profit(season.POOL_SLOTS) <= best
+def test_a_link_counts_however_many_stronger_ones_lead_to_known_acts(spark):
+    links = spark.range(1, 300).selectExpr("0L AS act", "id AS neighbour", "1000 - id AS score")
+    history = spark.createDataFrame([(1, 200, act) for act in range(200)], "customer long, reach long, act long")
+    found = rows(strongest_new_links(history, links, 5).orderBy(F.desc("score")), "act")
+    assert found[:5] == [(act,) for act in range(200, 205)]
