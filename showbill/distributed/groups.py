@@ -54,10 +54,10 @@ class Groups:
 
         `growth` is the number of rows that each row will have become by the time the groups are used.
         """
-        min_rows = math.ceil(int(rows.sparkSession.conf.get(MIN_HOT_ROWS, str(DEFAULT_MIN_HOT_ROWS))) / growth)
+        min_rows = math.ceil(_min_hot_rows(rows) / growth)
         if has_at_most(rows, min_rows):
             return cls(keys, {}, is_small=True)
-        shares = min(max(shuffle_partitions(rows), MIN_SHARES), MAX_SHARES)
+        shares = _shares(rows)
         rate = min(1.0, _SIGHTINGS / min_rows)
         counts = rows.sample(rate, seed=0).select(F.xxhash64(*keys).alias("group")).rollup("group").count()
         sizes = {group: seen / rate for group, seen in counts.orderBy(F.desc("count")).limit(shares + 1).collect()}
@@ -115,6 +115,19 @@ class Groups:
         return F.coalesce(*lookups, F.lit(1))
 
 
+def fair_share(rows: DataFrame, row_count: int) -> float:
+    """The most rows that one group of a table of this size may have without being hot."""
+    return max(_min_hot_rows(rows), row_count / _shares(rows))
+
+
+def _min_hot_rows(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(MIN_HOT_ROWS, str(DEFAULT_MIN_HOT_ROWS)))
+
+
+def _shares(rows: DataFrame) -> int:
+    return min(max(shuffle_partitions(rows), MIN_SHARES), MAX_SHARES)
+
+
 def top(rows: DataFrame, keys: Sequence[str], order: Sequence[Value], limit: int, name: str) -> DataFrame:
     """The first `limit` rows of each group, numbered from 1 in the column `name`.
 

@@ -10,15 +10,17 @@ from __future__ import annotations
 from dataclasses import dataclass
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from showbill.distributed.groups import Groups, top
-from showbill.distributed.joins import skew_join
-from showbill.distributed.measures import position
+from showbill.distributed.groups import fair_share, top
+from showbill.distributed.joins import broadcast_if_small, skew_join
+from showbill.distributed.numbering import number_rows
 from showbill.distributed.ranges import blocks_holding, blocks_up_to, join_within_limit
-from showbill.functions.exact import ceil_div, quotient, share_key, wide_product
+from showbill.distributed.threads import map_together
+from showbill.functions.exact import ceil_div, or_zero, quotient, share_key, wide_product
 from showbill.operators.finance import average_ticket_price
+from showbill.sources.scratch import materialize
 from showbill.sources.tables import Tables
 
 
@@ -83,12 +85,28 @@ def feasible_pairs(t: Tables) -> DataFrame:
 
 
 def feasible_gigs(t: Tables) -> DataFrame:
-    """The feasible pairs by venue name, those that need the greatest share of the seats first."""
-    pairs = tickets_required(t).select("venueid", "actid", "venuename", "actname", "ticket_required", "capacity")
+    """The feasible pairs by venue name, those that need the greatest share of the seats first.
+
+    A name has at most one pair for each of its venues and each act. Where that fits a task, one range shuffle
+    serves both numbering and order. Otherwise one distributed sort numbers all pairs, and each name's first
+    number is subtracted. Either way the pairs are generated twice: to pick the ranges, and to fill them.
+    """
+    spark = t.act.sparkSession
+    namesakes = t.venue.groupBy("venuename").count().agg(or_zero(F.max("count")), or_zero(F.sum("count")))
+    steps = [lambda: tickets_required(t), t.act.count, namesakes.first]
+    pairs, acts, (most_namesakes, venues) = map_together(spark, lambda step: step(), steps)
+
+    pairs = pairs.select("venueid", "actid", "venuename", "actname", "ticket_required", "capacity")
     order = [-_seat_share(), "actname", "venueid", "actid"]
-    venues = Groups.of(pairs, "venuename")
-    placed = venues.running(venues.laid_out_in_order(pairs), order, place=position())
-    return placed.drop("capacity").orderBy("venuename", "place")
+    if acts * most_namesakes <= fair_share(pairs, acts * venues):
+        place = F.row_number().over(Window.partitionBy("venuename").orderBy(*order)).cast("long")
+        placed = pairs.repartitionByRange("venuename").withColumn("place", place)
+        return placed.drop("capacity").orderBy("venuename", "place")
+
+    numbered = number_rows(pairs, ["venuename", *order], "number")
+    firsts = broadcast_if_small(materialize(numbered.groupBy("venuename").agg(F.min("number").alias("first"))))
+    placed = skew_join(numbered, firsts, "venuename").withColumn("place", F.col("number") - F.col("first") + 1)
+    return placed.orderBy("number").drop("capacity", "number", "first")
 
 
 def feasible_act_counts(t: Tables) -> DataFrame:
