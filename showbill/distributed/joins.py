@@ -23,6 +23,21 @@ def broadcast_if_small(rows: DataFrame, limit: int = 500_000) -> DataFrame:
     return F.broadcast(rows) if has_at_most(rows, limit) else rows
 
 
+def matching(rows: DataFrame, keys: DataFrame, few: int = 200) -> DataFrame:
+    """The rows that equal one of the distinct `keys` in all its columns, of which the first is a text or an id.
+
+    Up to `few` keys also go into the scan, which then skips the files and pages that hold none of them. In a table
+    that is sorted by that first column, a small lookup thus costs the same however large the table is.
+    """
+    first = keys.columns[0]
+    values = [value for (value,) in keys.select(first).take(few + 1)]
+    if len(values) <= few:
+        rows = rows.where(F.col(first).isin(values))
+        if len(keys.columns) == 1:
+            return rows
+    return skew_join(rows, keys, keys.columns, "left_semi")
+
+
 def null_safe_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on equally named columns, with null matching null. `how` is inner or one of the left joins."""
     aliases = {key: f"_other_{key}" for key in keys}

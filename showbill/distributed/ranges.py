@@ -1,4 +1,4 @@
-"""Turning the condition `value <= limit` into an equi-join.
+"""Turning conditions such as `value <= limit` into equi-joins.
 
 The integers from 0 to a limit split into at most 32 aligned blocks whose sizes are powers of two, one for
 each bit set in limit + 1. A value within the limit lies in exactly one of them, and a greater value in
@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from showbill.distributed.joins import has_at_most, shuffle_partitions
+from showbill.distributed.joins import has_at_most, shuffle_partitions, skew_join
 
 BROADCAST_ROWS = 200_000
 
@@ -58,3 +58,26 @@ def join_within_limit(
     scattered = dealt.withColumn("_salt", F.pmod(F.hash(*values.columns), salts)).repartition(lanes, *on)
     repeated = covered.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     return scattered.join(repeated.hint("merge"), on).drop("block", "_salt")
+
+
+def least_covering(points: DataFrame, point: str, ranges: DataFrame, key: str, value: str) -> DataFrame:
+    """For each of `points(key, point)`, the least value of the `ranges(key, start, end, value)` that cover it.
+
+    All numbers are positive, and a range excludes its end. It splits into at most two aligned blocks of each size,
+    and a point lies in one of each, so no point is ever paired with a range.
+    """
+    level, start, end = F.col("level"), F.col("start"), F.col("end")
+
+    def at_each_level(rows: DataFrame, largest: str) -> DataFrame:
+        return rows.withColumn("level", F.explode(F.sequence(F.lit(0), F.length(F.bin(largest)) - 1)))
+
+    def block_of(number: Column) -> Column:
+        return F.call_function("shiftright", number, level)
+
+    first, beyond = block_of(start - 1) + 1, block_of(end)
+    # A block at either end is needed at this level if the other half of its parent lies outside the range.
+    ends = F.array_compact(F.array(F.when(first % 2 == 1, first), F.when(beyond % 2 == 1, beyond - 1)))
+    blocks = at_each_level(ranges, "end").where(first < beyond).withColumn("block", F.explode(ends))
+    least = blocks.groupBy(key, "level", "block").agg(F.min(value).alias(value))
+    located = at_each_level(points, point).withColumn("block", block_of(F.col(point)))
+    return skew_join(located, least, [key, "level", "block"]).groupBy(key, point).agg(F.min(value).alias(value))

@@ -1,4 +1,4 @@
-"""The data model: six stored tables with their constraints, three call logs and the bulk feed."""
+"""The data model: six stored tables with their constraints, three call logs, the bulk feed and migrated copies."""
 
 from __future__ import annotations
 
@@ -131,3 +131,13 @@ SCHEMAS: dict[str, StructType] = {
     "cancel_request": _struct(seq=ID, gigid=ID, actname=TEXT, requested_at=TIME),
     "import_line": _struct(lineid=ID, tablename=TEXT, payload=TEXT),
 }
+
+# The call logs, in the order in which calls with one `seq` are handled.
+CALL_LOGS = ("gig_request", "booking_request", "cancel_request")
+
+# The tables whose rows each concern one gig.
+BY_GIG = tuple(table for table, schema in SCHEMAS.items() if "gigid" in schema.names)
+
+# A migration leaves a copy of each stored table, with numbered rows and without any constraint.
+MIGRATED = {table: f"migrated_{table}" for table in STORED}
+SCHEMAS |= {copy: StructType([StructField("rowno", ID), *SCHEMAS[table]]) for table, copy in MIGRATED.items()}

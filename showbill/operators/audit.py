@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from showbill import outcomes
 from showbill.functions.clock import offtime, on_different_dates
+from showbill.functions.exact import or_zero
 from showbill.functions.rules import HOUSE_RULES, Rules
 from showbill.operators.schedule import live_gigs, live_performances, slots, with_act_names
-from showbill.operators.seating import houses, is_oversold, occupancy
+from showbill.operators.seating import houses, is_oversold, occupancy, sales_by_gig
+from showbill.sources.scratch import materialize
 from showbill.sources.tables import Tables
 
 
@@ -50,22 +52,23 @@ def rule_venue_overload(t: Tables) -> DataFrame:
     return occupancy(t).where("overloaded").select("gigid", "sold", "capacity")
 
 
-def _first_reasons(t: Tables, gigs: DataFrame, rules: Rules) -> DataFrame:
-    """`(gigid, reason)`: the first rule that each of the gigs breaks, or null.
+def first_reason(rule: Column, by_opener: Column) -> Column:
+    """What a row of `houses` with a bill breaks first, given the first schedule rule broken and by whom.
 
     Capacity is tested with every performance, after its schedule rules. An overload therefore ranks behind
-    the opener's faults and ahead of all later ones, and a gig with an empty bill breaks nothing.
+    the opener's faults and ahead of all later ones.
     """
+    return F.coalesce(F.when(by_opener, rule), F.when(is_oversold(), outcomes.VENUE_OVERLOAD), rule)
+
+
+def _first_reasons(t: Tables, gigs: DataFrame, rules: Rules) -> DataFrame:
+    """`(gigid, reason)`: the first rule that each of the gigs breaks, or null. An empty bill breaks nothing."""
     breach = rules.first_breach(F.col("previous_end"), F.col("ontime"), F.col("duration"))
     judged = slots(t, gigs).select("gigid", "slot", breach.alias("rule"))
     faults = judged.groupBy("gigid").agg(
         F.min(F.when(F.col("rule").isNotNull(), F.struct("slot", "rule"))).alias("first")
     )
-    reason = F.coalesce(
-        F.when(F.col("first.slot") == 1, F.col("first.rule")),
-        F.when(is_oversold(), outcomes.VENUE_OVERLOAD),
-        F.col("first.rule"),
-    )
+    reason = first_reason(F.col("first.rule"), F.col("first.slot") == 1)
     reasons = faults.join(houses(t), "gigid").select("gigid", reason.alias("reason"))
     return gigs.select("gigid").join(reasons, "gigid", "left")
 
@@ -76,6 +79,17 @@ def audit_gigs(t: Tables, rules: Rules = HOUSE_RULES) -> DataFrame:
     return reasons.select("gigid", F.col("reason").isNotNull().alias("violated"), "reason")
 
 
+def gig_states(t: Tables, rules: Rules = HOUSE_RULES) -> DataFrame:
+    """Every gig with its status, the size of its bill and its sales, and with the audit's verdict if it is live."""
+    sums = [F.count("*").alias("sold"), F.sum("cost").alias("income"), F.max("ticketid").alias("last_ticketid")]
+    sales = materialize(t.ticket.groupBy("gigid").agg(*sums))
+    sizes = t.act_gig.groupBy("gigid").agg(F.count("*").alias("performances"))
+    verdicts = audit_gigs(t.knowing(sales_by_gig, sales), rules)
+    gigs = t.gig.join(sizes, "gigid", "left").join(sales, "gigid", "left").join(verdicts, "gigid", "left")
+    counts = map(or_zero, ["performances", "sold", "income"])
+    return gigs.select("gigid", "gigstatus", *counts, "last_ticketid", "violated", "reason")
+
+
 def check_gigs(t: Tables, gigids: DataFrame, rules: Rules = HOUSE_RULES) -> DataFrame:
     """The audit of the given gigs, whatever their status. An unknown id is reported, but violates nothing."""
     wanted = gigids.select("gigid").dropna().distinct()

@@ -10,7 +10,7 @@ from showbill.distributed.joins import skew_join
 from showbill.functions.exact import or_zero
 from showbill.functions.rules import HOUSE_RULES, Rules, is_live
 from showbill.model import CANCELLED
-from showbill.operators.change import Change
+from showbill.operators.change import Change, Edit
 from showbill.operators.headliners import closing_act
 from showbill.operators.lookups import resolve_acts
 from showbill.operators.seating import houses
@@ -27,6 +27,11 @@ def sinks_gig() -> Column:
     return F.col("outcome").isin(*outcomes.GIG_FALLS)
 
 
+def removes_act() -> Column:
+    """Whether the row's outcome takes an act off a bill."""
+    return sinks_gig() | (F.col("outcome") == outcomes.REMOVED)
+
+
 def decide_cancellations(t: Tables, requests: DataFrame, seats: DataFrame, rules: Rules) -> DataFrame:
     """`(seq, gigid, actid, outcome, sold)`, given `seats(gigid, sold, seats_left)` for every gig.
 
@@ -106,12 +111,12 @@ def affected_customers(t: Tables, gigids: DataFrame) -> DataFrame:
     return refund_notices(t, gigids).select("gigid", "customeremail")
 
 
-def tables_after(t: Tables, removed: DataFrame, fallen: DataFrame) -> dict[str, DataFrame]:
-    """The three tables that change when `removed(gigid, actid)` leave and the gigs in `fallen` fall."""
+def edits(removed: DataFrame, fallen: DataFrame) -> dict[str, Edit]:
+    """What happens to the stored tables when `removed(gigid, actid)` leave and the gigs in `fallen` fall."""
     return {
-        "act_gig": remove_performances(t, removed),
-        "gig": cancel_gigs(t, fallen).drop("changed"),
-        "ticket": refund_tickets(t, fallen).drop("refund"),
+        "act_gig": Edit(removed, lambda t: remove_performances(t, removed)),
+        "gig": Edit(fallen, lambda t: cancel_gigs(t, fallen).drop("changed")),
+        "ticket": Edit(fallen, lambda t: refund_tickets(t, fallen).drop("refund")),
     }
 
 
@@ -130,6 +135,6 @@ def cancel_acts(
         tally = fallen.drop("emails").join(emails.groupBy("gigid").agg(F.count("*").alias("emails")), "gigid")
     results = decisions.join(tally.select("seq", "emails"), "seq", "left")
     return Change(
-        replaced=tables_after(t, decisions, fallen),
+        edited=edits(decisions.where(removes_act()), decisions.where(sinks_gig())),
         records={OUTCOMES: results.select("seq", "gigid", "outcome", or_zero("emails")), EMAILS: emails},
     )

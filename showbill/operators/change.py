@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
@@ -10,19 +10,30 @@ from pyspark.sql import DataFrame
 from showbill.sources.tables import Tables
 
 
+@dataclass(frozen=True)
+class Edit:
+    """A change to a stored table that leaves every row alone unless it belongs to one of the `gigs(gigid)`."""
+
+    gigs: DataFrame
+    rows_after: Callable[[Tables], DataFrame]
+    """The edited table, or the edited part of it if the tables hold only a part."""
+
+
 @dataclass(frozen=True)
 class Change:
     """A decided but unpublished change.
 
-    Rows that are only `added` to a stored table are kept apart from tables that are `replaced`, so that
-    publishing need not rewrite what it can append to. `records` are the outcomes, emails and quarantined
-    lines that must become visible together with the tables.
+    Rows that are only `added` to a stored table, and tables whose earlier rows are `edited` in part, are kept
+    apart from tables that are `replaced`, so that publishing writes no more than it must. `records` are the
+    outcomes, emails and quarantined lines that must become visible together with the tables.
     """
 
     added: Mapping[str, DataFrame] = field(default_factory=dict)
+    edited: Mapping[str, Edit] = field(default_factory=dict)
     replaced: Mapping[str, DataFrame] = field(default_factory=dict)
     records: Mapping[str, DataFrame] = field(default_factory=dict)
 
     def applied_to(self, t: Tables) -> Tables:
         """The tables afterwards."""
-        return t.append(**self.added).replace(**self.replaced)
+        edited = {name: edit.rows_after(t) for name, edit in self.edited.items()}
+        return t.replace(**edited).append(**self.added).replace(**self.replaced)

@@ -105,9 +105,9 @@ def new_rows(decisions: DataFrame) -> dict[str, DataFrame]:
     return {table: added.select(SCHEMAS[table].names) for table, added in rows.items()}
 
 
-def organise_gigs(t: Tables, requests: DataFrame, rules: Rules = HOUSE_RULES) -> Change:
+def organise_gigs(t: Tables, requests: DataFrame, rules: Rules = HOUSE_RULES, last_gigid: int | None = None) -> Change:
     """Create every requested gig whose values and schedule are legal."""
-    decisions = organise_decisions(t, requests, rules)
+    decisions = organise_decisions(t, requests, rules, last_gigid)
     return Change(
         added=new_rows(decisions),
         records={OUTCOMES: decisions.select("seq", "outcome", "gigid", "venueid", "gigdate")},

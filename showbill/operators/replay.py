@@ -13,59 +13,107 @@ At equal `seq`, organising comes first, then booking, then cancelling.
 
 from __future__ import annotations
 
+from dataclasses import replace
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from showbill.distributed.joins import skew_join
+from showbill.distributed.threads import map_together
 from showbill.functions.rules import HOUSE_RULES, Rules
 from showbill.operators import booking, cancelling, organising
+from showbill.operators.audit import audit_gigs
 from showbill.operators.change import Change
 from showbill.operators.ids import highest_id
 from showbill.operators.lookups import list_prices
-from showbill.operators.seating import houses
+from showbill.operators.seating import houses, sales_by_gig
 from showbill.sources.scratch import materialize
 from showbill.sources.tables import Tables
 
 OUTCOMES = "call_outcomes"
 
 
-def replay_calls(
-    t: Tables,
-    gig_requests: DataFrame,
-    booking_requests: DataFrame,
-    cancel_requests: DataFrame,
-    rules: Rules = HOUSE_RULES,
-    notified: DataFrame | None = None,
-) -> Change:
-    """Apply the three logs as one sequence. `notified` holds the emails that earlier batches listed."""
-    organised = organising.organise_gigs(t, gig_requests, rules)
+class LastIds(NamedTuple):
+    """The ids that new gigs and tickets continue after."""
+
+    gigid: int
+    ticketid: int
+
+    @classmethod
+    def of(cls, t: Tables) -> LastIds:
+        return cls(*map_together(t.gig.sparkSession, lambda name: highest_id(t[name], f"{name}id"), ["gig", "ticket"]))
+
+    def after(self, change: Change) -> LastIds:
+        gigs, tickets = change.added["gig"], change.added["ticket"]
+        return LastIds(highest_id(gigs, "gigid", self.gigid), highest_id(tickets, "ticketid", self.ticketid))
+
+
+class Decisions(NamedTuple):
+    """How a sequence of calls is answered. `seats` shows every gig, new ones too, before it is booked or cancelled."""
+
+    organised: Change
+    seats: DataFrame
+    sales: DataFrame
+    withdrawals: DataFrame
+
+
+def decide_calls(t: Tables, rules: Rules = HOUSE_RULES, last_ids: LastIds | None = None) -> Decisions:
+    """Answer the calls in the three logs. Given `last_ids`, the tables need to hold only the gigs that are named."""
+    last_ids = last_ids or LastIds.of(t)
+    organised = organising.organise_gigs(t, t.gig_request, rules, last_ids.gigid)
     openings = organised.records[organising.OUTCOMES]
-    staged = organised.applied_to(t)
-    seats = materialize(houses(staged).select("gigid", "sold", "seats_left"))
+    staged = organised.applied_to(t).knowing(sales_by_gig, sales_by_gig(t))
+    seats = materialize(houses(staged).select("gigid", "gigstatus", "sold", "income", "seats_left"))
+
+    def sell() -> DataFrame:
+        bookings = _hide_future_gigs(t.booking_request, openings)
+        return booking.sell(bookings, seats, list_prices(staged), last_ids.ticketid)
+
+    def withdraw() -> DataFrame:
+        cancellations = _hide_future_gigs(t.cancel_request, openings)
+        return materialize(cancelling.decide_cancellations(staged, cancellations, seats, rules))
+
+    return Decisions(organised, seats, *map_together(seats.sparkSession, lambda decide: decide(), [sell, withdraw]))
 
-    cancellations = _hide_future_gigs(cancel_requests, openings)
-    withdrawals = materialize(cancelling.decide_cancellations(staged, cancellations, seats, rules))
-    fallen = withdrawals.where(cancelling.sinks_gig()).groupBy("gigid").agg(F.max("seq").alias("last_fall"))
 
-    bookings = _hide_future_gigs(booking_requests, openings)
-    sales = booking.sell(bookings, seats, list_prices(staged), highest_id(t.ticket, "ticketid"))
+def replay_calls(
+    t: Tables, rules: Rules = HOUSE_RULES, notified: DataFrame | None = None, last_ids: LastIds | None = None
+) -> Change:
+    """Apply the three logs as one sequence. `notified` holds the emails that earlier batches listed."""
+    organised, _, sales, withdrawals = decide_calls(t, rules, last_ids)
+    falls = withdrawals.where(cancelling.sinks_gig())
+    fallen = falls.groupBy("gigid").agg(F.max("seq").alias("last_fall"))
     refunded = booking.is_booked() & (F.col("seq") <= F.col("last_fall"))
     sales = materialize(cancelling.refund_where(skew_join(sales, fallen, "gigid", "left"), refunded))
 
-    after = cancelling.tables_after(staged, withdrawals, fallen)
-    after["ticket"] = after["ticket"].unionByName(sales.where(booking.is_booked()).select(t.ticket.columns))
-    emails = cancelling.refund_notices(t, fallen)
+    edits = cancelling.edits(withdrawals.where(cancelling.removes_act()), falls)
+    created = t.narrow(**organised.added)
+    added = {name: edits[name].rows_after(created) if name in edits else created[name] for name in organised.added}
+    emails = cancelling.refund_notices(t, falls)
     emails = emails.unionByName(sales.where(refunded).select(emails.columns))
+    answered = withdrawals.drop("gigid").join(t.cancel_request, "seq")
     return Change(
-        added={"gig_ticket": organised.added["gig_ticket"]},
-        replaced=after,
+        added={**added, "ticket": sales.where(booking.is_booked()).select(t.ticket.columns)},
+        edited=edits,
         records={
-            OUTCOMES: _all_outcomes(openings, sales, withdrawals.drop("gigid").join(cancel_requests, "seq")),
+            OUTCOMES: _all_outcomes(organised.records[organising.OUTCOMES], sales, answered),
             cancelling.EMAILS: cancelling.not_yet_notified(emails, notified),
         },
     )
 
 
+def audited_replay(t: Tables, rules: Rules = HOUSE_RULES, notified: DataFrame | None = None) -> Change:
+    """`replay_calls` with an audit before and after. The stored tickets are summed once for all three."""
+    t = t.storing(sales_by_gig)
+    change = replay_calls(t, rules, notified)
+    # An audit needs only the counts, which refunds leave alone.
+    sales = sales_by_gig(t).unionByName(sales_by_gig(t.replace(ticket=change.added["ticket"])))
+    counts = sales.groupBy("gigid").agg(F.sum("sold").alias("sold"), F.lit(None).cast("long").alias("income"))
+    after = change.applied_to(t).knowing(sales_by_gig, counts)
+    return replace(change, replaced={"audit_before": audit_gigs(t, rules), "audit_after": audit_gigs(after, rules)})
+
+
 def with_later_refunds(outcomes: DataFrame, emails: DataFrame) -> DataFrame:
     """Bring `final_cost` up to date for tickets that were refunded by a later batch than sold them."""
     refunded = skew_join(outcomes, emails.select("ticketid", F.lit(0).alias("cost_now")), "ticketid", "left")

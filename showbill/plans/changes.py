@@ -1,36 +1,45 @@
 """Jobs that change the stored tables.
 
 None touches its source. Each publishes all its tables to the target in one step, and a target can serve as
-the source of any other job. See `showbill.plans.targets.Ledger` for how jobs resume and build on each other.
+the source of any other job. See `showbill.operators.ledger` for how jobs resume and build on each other.
 Those that apply a log take `until`, the last `seq` or `lineid` to apply, so that a backlog can go in stages.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from dataclasses import replace
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from showbill.distributed.threads import map_together
 from showbill.functions.rules import is_live
-from showbill.model import STORED
+from showbill.model import CALL_LOGS, STORED
 from showbill.operators import booking, cancelling, ids, loading, organising, replay
-from showbill.operators.audit import audit_gigs
 from showbill.operators.change import Change
+from showbill.operators.ledger import Ledger
 from showbill.operators.lookups import resolve_acts
-from showbill.plans.targets import Ledger, publish_table
+from showbill.plans.targets import publish_table, target_folder
 from showbill.sources.scratch import materialize, scratch_scope
 from showbill.sources.tables import Tables, load_tables
 
 
+def _ledger(spark: SparkSession, source: str, target: str | None, reads: Iterable[str] = ()) -> Ledger:
+    return Ledger(spark, source, target_folder(spark, target), reads)
+
+
 def _apply_logs(
-    ledger: Ledger, logs: list[str], operator: Callable[..., Change], outcomes: str, until: int | None
+    ledger: Ledger,
+    logs: Iterable[str],
+    operator: Callable[..., Change],
+    outcomes: str,
+    until: int | None,
+    pin: Iterable[str] = (),
 ) -> DataFrame:
     """Apply whatever is pending in the logs, and return the outcomes of all runs so far."""
-    pending = [ledger.pending(log, until) for log in logs]
+    pending = map_together(ledger.snapshot.spark, lambda log: ledger.pending(log, until), logs)
     if not ledger.is_up_to_date(outcomes):
         with scratch_scope():
-            ledger.publish(operator(ledger.tables, *pending))
+            ledger.publish(operator(ledger.tables, *pending), pin)
     return ledger.snapshot.read(outcomes)
 
 
@@ -42,19 +51,19 @@ def _rewrite(ledger: Ledger, table: str, rows: DataFrame, **records: DataFrame)
 
 def organise_gigs(spark: SparkSession, source: str, target: str | None = None, until: int | None = None) -> DataFrame:
     """Create each requested gig with its adult price and line-up, if its values and schedule are legal."""
-    ledger = Ledger(spark, source, target, reads=["gig_request", "venue", "act", "gig", "act_gig", "gig_ticket"])
+    ledger = _ledger(spark, source, target, reads=["gig_request", "venue", "act", "gig", "act_gig", "gig_ticket"])
     return _apply_logs(ledger, ["gig_request"], organising.organise_gigs, organising.OUTCOMES, until)
 
 
 def book_tickets(spark: SparkSession, source: str, target: str | None = None, until: int | None = None) -> DataFrame:
     """Sell tickets at list price, first come first served, while seats remain."""
-    ledger = Ledger(spark, source, target, reads=["booking_request", "venue", "gig", "gig_ticket", "ticket"])
+    ledger = _ledger(spark, source, target, reads=["booking_request", "venue", "gig", "gig_ticket", "ticket"])
     return _apply_logs(ledger, ["booking_request"], booking.book_tickets, booking.OUTCOMES, until)
 
 
 def cancel_acts(spark: SparkSession, source: str, target: str | None = None, until: int | None = None) -> DataFrame:
     """Drop acts from gigs. Where a gig falls, cancel it, refund its tickets and list the emails to notify."""
-    ledger = Ledger(spark, source, target, reads=["cancel_request", "venue", "act", "gig", "act_gig", "ticket"])
+    ledger = _ledger(spark, source, target, reads=["cancel_request", "venue", "act", "gig", "act_gig", "ticket"])
 
     def cancel(t: Tables, requests: DataFrame) -> Change:
         return cancelling.cancel_acts(t, requests, notified=ledger.record(cancelling.EMAILS))
@@ -64,17 +73,12 @@ def cancel_acts(spark: SparkSession, source: str, target: str | None = None, unt
 
 def replay_calls(spark: SparkSession, source: str, target: str | None = None, until: int | None = None) -> DataFrame:
     """Apply organise, book and cancel calls in one order of arrival, with an audit before and after."""
-    logs = ["gig_request", "booking_request", "cancel_request"]
-    ledger = Ledger(spark, source, target, reads=[*logs, *STORED])
+    ledger = _ledger(spark, source, target, reads=[*CALL_LOGS, *STORED])
 
     def apply(t: Tables, *logs: DataFrame) -> Change:
-        change = replay.replay_calls(t, *logs, notified=ledger.record(cancelling.EMAILS))
-        audits = {"audit_before": audit_gigs(t), "audit_after": audit_gigs(change.applied_to(t))}
-        # Taking over all six tables makes the snapshot complete in itself.
-        missing = {name: t[name] for name in STORED if name not in ledger.snapshot and name not in change.added}
-        return replace(change, replaced={**missing, **change.replaced, **audits})
+        return replay.audited_replay(t.replace(**dict(zip(CALL_LOGS, logs))), notified=ledger.record(cancelling.EMAILS))
 
-    outcomes = _apply_logs(ledger, logs, apply, replay.OUTCOMES, until)
+    outcomes = _apply_logs(ledger, CALL_LOGS, apply, replay.OUTCOMES, until, pin=STORED)
     if len(ledger.snapshot.folders[cancelling.EMAILS]) == 1:
         return outcomes
     return replay.with_later_refunds(outcomes, ledger.snapshot.read(cancelling.EMAILS))
@@ -82,13 +86,13 @@ def replay_calls(spark: SparkSession, source: str, target: str | None = None, un
 
 def import_rows(spark: SparkSession, source: str, target: str | None = None, until: int | None = None) -> DataFrame:
     """Load the bulk feed into the six stored tables under all constraints, and quarantine what fails."""
-    ledger = Ledger(spark, source, target, reads=["import_line", *STORED])
+    ledger = _ledger(spark, source, target, reads=["import_line", *STORED])
     return _apply_logs(ledger, ["import_line"], loading.import_rows, loading.OUTCOMES, until)
 
 
 def upsert_tickets(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Merge new and corrected tickets from the bulk feed. The latest sound line for an id wins."""
-    ledger = Ledger(spark, source, target)
+    ledger = _ledger(spark, source, target)
     with scratch_scope():
         merged, faulty = loading.upsert_tickets(ledger.tables, ledger.tables.import_line)
         ledger.publish(Change(replaced={"ticket": merged, "ticket_quarantine": faulty}))
@@ -97,7 +101,7 @@ def upsert_tickets(spark: SparkSession, source: str, target: str | None = None)
 
 def upsert_prices(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Merge price changes from the bulk feed. The latest sound line for a gig and type wins."""
-    ledger = Ledger(spark, source, target)
+    ledger = _ledger(spark, source, target)
     with scratch_scope():
         merged, faulty = loading.upsert_prices(ledger.tables, ledger.tables.import_line)
         ledger.publish(Change(replaced={"gig_ticket": merged, "price_quarantine": faulty}))
@@ -106,21 +110,21 @@ def upsert_prices(spark: SparkSession, source: str, target: str | None = None) -
 
 def remove_performances(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Delete the requested acts from the requested gigs, without checking any rule."""
-    ledger = Ledger(spark, source, target)
+    ledger = _ledger(spark, source, target)
     t = ledger.tables
     return _rewrite(ledger, "act_gig", cancelling.remove_performances(t, resolve_acts(t, t.cancel_request)))
 
 
 def cancel_gigs(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Cancel every gig whose closing act withdraws."""
-    ledger = Ledger(spark, source, target)
+    ledger = _ledger(spark, source, target)
     t = ledger.tables
     return _rewrite(ledger, "gig", cancelling.cancel_gigs(t, cancelling.gigs_losing_closer(t, t.cancel_request)))
 
 
 def refund_tickets(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Refund the tickets of gigs that are cancelled or lose their closing act, and record what is owed."""
-    ledger = Ledger(spark, source, target)
+    ledger = _ledger(spark, source, target)
     t = ledger.tables
     with scratch_scope():
         called_off = t.gig.where(~is_live()).select("gigid")

@@ -14,7 +14,7 @@ from showbill.operators import audit, feasibility, finance, headliners, profilin
 from showbill.plans.targets import target_folder
 from showbill.sources.scratch import scratch_scope
 from showbill.sources.snapshots import Snapshot
-from showbill.sources.tables import Tables, load_tables, write_tables
+from showbill.sources.tables import Tables, load_tables, open_tables, write_tables
 
 REPORTS = {
     "audit_gigs": audit.audit_gigs,
@@ -28,7 +28,8 @@ REPORTS = {
 
 def snapshot_tables(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Copy the six stored tables into a new snapshot, and describe what is read back from it."""
-    snapshot = write_tables(load_tables(spark, source, verify=True, upfront=STORED), target_folder(spark, target))
+    original = Snapshot.current(spark, source)
+    snapshot = write_tables(open_tables(original, upfront=STORED), target_folder(spark, target), copy_of=original)
     return profiling.describe_tables(Tables(snapshot.read))
 
 
@@ -38,7 +39,7 @@ def publish_reports(
     """Publish the audit and the five reports from one state of the tables, and count their rows."""
     if not reports or not set(reports) <= set(REPORTS):
         raise ValueError(f"reports must be some of: {', '.join(REPORTS)}")
-    stored = load_tables(spark, source, verify=True, upfront=STORED)
+    stored = load_tables(spark, source, upfront=STORED)
     with scratch_scope():
         t = stored.storing(seating.sales_by_gig, headliners.live_headliners)
         tables = dict(map_together(spark, lambda name: (name, REPORTS[name](t)), reports))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from showbill.operators import constraints, profiling
+from showbill.operators import constraints, migration, profiling
 from showbill.sources.tables import load_tables
 
 
@@ -40,6 +40,11 @@ def check_stored_tables(spark: SparkSession, source: str) -> DataFrame:
     return constraints.stored_violations(load_tables(spark, source))
 
 
+def reconcile_migration(spark: SparkSession, source: str) -> DataFrame:
+    """List what a migration lost, added, repeated or altered in its copies of the six stored tables."""
+    return migration.reconcile_migration(load_tables(spark, source))
+
+
 def describe_tables(spark: SparkSession, source: str) -> DataFrame:
     """Give the row count, distinct values and range of every stored column."""
     return profiling.describe_tables(load_tables(spark, source))

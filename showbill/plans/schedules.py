@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from showbill.operators import audit, clashes, repair, schedule, seating, stand_ins, withdrawals
+from showbill.operators import audit, clashes, history, repair, schedule, seating, stand_ins, withdrawals
 from showbill.plans.targets import publish_table
+from showbill.sources.scratch import scratch_scope
 from showbill.sources.tables import load_tables
 
 
@@ -34,12 +36,24 @@ def audit_gigs(spark: SparkSession, source: str) -> DataFrame:
     return audit.audit_gigs(load_tables(spark, source))
 
 
-def check_gigs(spark: SparkSession, source: str) -> DataFrame:
-    """Audit just the gigs that booking and cancel calls name, cancelled and unknown ones included."""
+def check_gigs(spark: SparkSession, source: str, gigid: int | None = None) -> DataFrame:
+    """Audit one gig, or else just those that booking and cancel calls name, cancelled and unknown ones included."""
     t = load_tables(spark, source)
+    if gigid is not None:
+        return audit.check_gigs(t.of_gig(gigid), spark.range(1).select(F.lit(gigid).cast("long").alias("gigid")))
     return audit.check_gigs(t, t.booking_request.select("gigid").union(t.cancel_request.select("gigid")))
 
 
+def gig_history(
+    spark: SparkSession, source: str, target: str | None = None, gigid: int | None = None, seq: int | None = None
+) -> DataFrame:
+    """Publish every checked state that the calls take each gig, or one, through; given a seq, show those in force."""
+    t = load_tables(spark, source)
+    with scratch_scope():
+        versions = publish_table(spark, target, "gig_history", history.gig_history(t, gigid))
+    return versions if seq is None else history.in_force_after(versions, seq)
+
+
 def audit_whole_bills(spark: SparkSession, source: str) -> DataFrame:
     """Audit live gigs more strictly: two hours per act in all, and the whole bill on one date."""
     return audit.audit_whole_bills(load_tables(spark, source))

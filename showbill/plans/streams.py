@@ -6,56 +6,73 @@ live source instead, call the `start_*` functions of `showbill.streaming` direct
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from showbill.model import CALL_LOGS
+from showbill.operators import audit
 from showbill.plans.targets import target_folder
 from showbill.sources.snapshots import Snapshot
 from showbill.sources.tables import Tables, load_tables
-from showbill.streaming import calls, demand, matching, sales, sessions
+from showbill.streaming import calls, demand, live, matching, sales, sessions
 from showbill.streaming.inputs import Inbox, table_stream
 
-Starter = Callable[[Tables, DataFrame, str], StreamingQuery]
-
 
 def _run_in_order(
-    spark: SparkSession, source: str, target: str | None, log: str, start: Starter, batches: int
+    spark: SparkSession,
+    source: str,
+    target: str | None,
+    logs: Sequence[str],
+    start: Callable[..., StreamingQuery],
+    batches: int,
 ) -> Snapshot:
-    """Feed a log to a stream by ascending `seq`, letting it catch up after each delivery."""
+    """Feed logs by ascending `seq` to `start(tables, *streams, target)`, letting it catch up after each delivery."""
     folder = target_folder(spark, target)
-    t = load_tables(spark, source, verify=True)
-    inbox = Inbox(spark, f"{folder}/inbox", log)
+    t = load_tables(spark, source)
+    inbox = Inbox(spark, f"{folder}/inbox", logs)
     if not inbox.is_empty():
-        start(t, inbox.stream(), folder).awaitTermination()
-    for _ in inbox.deliver(t[log], batches):
-        start(t, inbox.stream(), folder).awaitTermination()
+        start(t, *inbox.streams(), folder).awaitTermination()
+    for _ in inbox.deliver(t, batches):
+        start(t, *inbox.streams(), folder).awaitTermination()
     return Snapshot.current(spark, folder)
 
 
+def stream_replay_calls(spark: SparkSession, source: str, target: str | None = None, batches: int = 3) -> DataFrame:
+    """Apply organise, book and cancel calls as they arrive to one state, which every report can read."""
+    folder = target_folder(spark, target)
+    ledger = live.open_ledger(spark, source, folder)
+
+    def start(_: Tables, organising: DataFrame, booking: DataFrame, cancelling: DataFrame, __: str) -> StreamingQuery:
+        return live.start_replaying(ledger, organising, booking, cancelling)
+
+    _run_in_order(spark, source, folder, CALL_LOGS, start, batches)
+    return audit.gig_states(load_tables(spark, folder))
+
+
 def stream_book_tickets(spark: SparkSession, source: str, target: str | None = None, batches: int = 3) -> DataFrame:
     """Sell tickets as booking calls arrive, never overselling across batches or restarts."""
-    state = _run_in_order(spark, source, target, "booking_request", calls.start_booking, batches)
+    state = _run_in_order(spark, source, target, ["booking_request"], calls.start_booking, batches)
     return calls.NEW_TICKETS.read(state)
 
 
 def stream_organise_gigs(spark: SparkSession, source: str, target: str | None = None, batches: int = 3) -> DataFrame:
     """Create gigs as organise calls arrive, keeping gigs, prices and line-ups in step."""
-    state = _run_in_order(spark, source, target, "gig_request", calls.start_organising, batches)
+    state = _run_in_order(spark, source, target, ["gig_request"], calls.start_organising, batches)
     return calls.created_lineups(state)
 
 
 def stream_cancel_acts(spark: SparkSession, source: str, target: str | None = None, batches: int = 3) -> DataFrame:
     """Apply withdrawals as they arrive, keeping each gig's bill, status and refunds current."""
-    state = _run_in_order(spark, source, target, "cancel_request", calls.start_cancelling, batches)
+    state = _run_in_order(spark, source, target, ["cancel_request"], calls.start_cancelling, batches)
     return calls.CHANGED_GIGS.read(state)
 
 
 def stream_ingest_bookings(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Land the raw booking calls as a clean table by day, dropping redeliveries and quarantining faults."""
     folder = target_folder(spark, target)
-    queries = demand.start_ingesting(table_stream(spark, source, "booking_request"), folder)
+    queries = demand.start_ingesting(table_stream(spark, source, "booking_request", folder), folder)
     try:
         for query in queries:
             query.awaitTermination()
@@ -68,7 +85,7 @@ def stream_ingest_bookings(spark: SparkSession, source: str, target: str | None
 def stream_hourly_demand(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Keep a running count and list value of booking calls per gig and hour."""
     folder, t = target_folder(spark, target), load_tables(spark, source)
-    requests = table_stream(spark, source, "booking_request")
+    requests = table_stream(spark, source, "booking_request", folder)
     demand.start_hourly_demand(t, requests, t.groups("booking_request", "gigid"), folder).awaitTermination()
     return demand.HOURLY_DEMAND.current(spark, folder)
 
@@ -76,21 +93,21 @@ def stream_hourly_demand(spark: SparkSession, source: str, target: str | None =
 def stream_booking_rushes(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Raise an alert whenever a gig draws ten or more booking calls within ten minutes."""
     folder = target_folder(spark, target)
-    demand.start_rush_alerts(table_stream(spark, source, "booking_request"), folder).awaitTermination()
+    demand.start_rush_alerts(table_stream(spark, source, "booking_request", folder), folder).awaitTermination()
     return demand.RUSHES.current(spark, folder)
 
 
 def stream_booking_sessions(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Group each buyer's booking calls into visits, split by half an hour of silence."""
     folder = target_folder(spark, target)
-    sessions.start_sessions(table_stream(spark, source, "booking_request"), folder).awaitTermination()
+    sessions.start_sessions(table_stream(spark, source, "booking_request", folder), folder).awaitTermination()
     return sessions.SESSIONS.current(spark, folder)
 
 
 def stream_bookings_before_cancellation(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Find the bookings made within a day before an act asked to leave that gig."""
     folder = target_folder(spark, target)
-    logs = [table_stream(spark, source, log) for log in ("booking_request", "cancel_request")]
+    logs = [table_stream(spark, source, log, folder) for log in ("booking_request", "cancel_request")]
     matching.start_matching(*logs, folder).awaitTermination()
     return matching.MATCHED_BOOKINGS.current(spark, folder)
 
@@ -98,12 +115,12 @@ def stream_bookings_before_cancellation(spark: SparkSession, source: str, target
 def stream_break_even(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Keep a live board of how many adult tickets each gig still has to sell."""
     folder, t = target_folder(spark, target), load_tables(spark, source)
-    sales.start_break_even_board(t, table_stream(spark, source, "ticket"), folder).awaitTermination()
+    sales.start_break_even_board(t, table_stream(spark, source, "ticket", folder), folder).awaitTermination()
     return sales.BREAK_EVEN_BOARD.current(spark, folder)
 
 
 def stream_headline_sales(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Keep tickets, income and exact audience size per headliner and year current."""
     folder, t = target_folder(spark, target), load_tables(spark, source)
-    sales.start_headline_board(t, table_stream(spark, source, "ticket"), folder).awaitTermination()
+    sales.start_headline_board(t, table_stream(spark, source, "ticket", folder), folder).awaitTermination()
     return sales.HEADLINE_BOARD.current(spark, folder)

@@ -1,18 +1,11 @@
-"""Where jobs publish, and how a job continues from what its target already holds."""
+"""Where jobs publish."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from showbill.model import SCHEMAS, STORED
-from showbill.operators.change import Change
-from showbill.sources.files import Location
 from showbill.sources.scratch import new_folder
 from showbill.sources.snapshots import Snapshot
-from showbill.sources.tables import load_tables
 
 
 def target_folder(spark: SparkSession, target: str | None) -> str:
@@ -23,53 +16,3 @@ def target_folder(spark: SparkSession, target: str | None) -> str:
 def publish_table(spark: SparkSession, target: str | None, name: str, rows: DataFrame, **also: DataFrame) -> DataFrame:
     """Publish one derived table, along with any that belong to it, and read it back."""
     return Snapshot.current(spark, target_folder(spark, target)).publish(replace={name: rows, **also}).read(name)
-
-
-class Ledger:
-    """The stored tables as a job finds them, and the means to publish its change to them.
-
-    The source holds the opening state and the call logs. The target holds every table that has changed
-    since, and how far each log has been applied. Jobs that share a target therefore build on each other, and
-    a rerun applies nothing twice.
-    """
-
-    def __init__(self, spark: SparkSession, source: str, target: str | None, reads: Iterable[str] = ()):
-        self.snapshot = Snapshot.current(spark, target_folder(spark, target))
-        changed = {name: self.snapshot.read(name).select(*STORED[name]) for name in STORED if name in self.snapshot}
-        self.tables = load_tables(spark, source, verify=True, upfront=reads).replace(**changed)
-        origin = Location(spark, source).absolute()
-        self._origin = None if origin == Location(spark, self.snapshot.root).absolute() else origin
-        self._marks: dict[str, int] = {}
-
-    def pending(self, log: str, until: int | None = None) -> DataFrame:
-        """The rows of a log after the last one applied, up to `until`. The next `publish` marks them as applied."""
-        rows = self.tables[log]
-        position = F.col(SCHEMAS[log].names[0])
-        if log in self.snapshot.marks:
-            rows = rows.where(position > self.snapshot.marks[log])
-        if until is not None:
-            rows = rows.where(position <= until)
-        last = rows.agg(F.max(position)).first()[0]
-        if last is not None:
-            self._marks[log] = last
-        return rows
-
-    def is_up_to_date(self, record: str) -> bool:
-        """Whether the job that keeps this record has run here before, and no log has anything pending."""
-        return record in self.snapshot and not self._marks
-
-    def record(self, name: str) -> DataFrame | None:
-        """What earlier runs have recorded under a name, if anything."""
-        return self.snapshot.read(name) if name in self.snapshot else None
-
-    def publish(self, change: Change) -> None:
-        """A table is written whole when the target first takes it over. From then on, rows are appended."""
-        after = change.applied_to(self.tables)
-        appended = {name: rows for name, rows in change.added.items() if name in self.snapshot}
-        taken_over = {name: after[name] for name in change.added if name not in appended}
-        self.snapshot = self.snapshot.publish(
-            replace={**taken_over, **change.replaced},
-            append={**appended, **change.records},
-            marks=self._marks,
-            origin=self._origin,
-        )

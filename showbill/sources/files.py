@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
+_HIDDEN = (".", "_")
+
 
 class Location:
     """A file or folder on a Hadoop-compatible file system."""
@@ -30,7 +33,26 @@ class Location:
         if not self.exists():
             return []
         found = (status.getPath().getName() for status in self._system.listStatus(self._path))
-        return sorted(name for name in found if not name.startswith((".", "_")))
+        return sorted(name for name in found if not name.startswith(_HIDDEN))
+
+    def files(self) -> Iterator[Location]:
+        """This file itself, or the visible files anywhere under this folder, listed as they are asked for."""
+        if self._system.getFileStatus(self._path).isFile():
+            yield self
+            return
+        entries = self._system.listStatusIterator(self._path)
+        while entries.hasNext():
+            name = entries.next().getPath().getName()
+            if not name.startswith(_HIDDEN):
+                yield from (self / name).files()
+
+    def read_tail(self, count: int) -> bytes:
+        stream = self._system.open(self._path)
+        try:
+            stream.seek(max(self._system.getFileStatus(self._path).getLen() - count, 0))
+            return bytes(stream.readAllBytes())
+        finally:
+            stream.close()
 
     def read_text(self) -> str:
         stream = self._system.open(self._path)

@@ -8,6 +8,9 @@ its target and then creates one small manifest that names the folders of every t
 
 The manifest with the highest version is current. A job that stops early leaves only unnamed folders, which
 no reader sees. Nothing is ever overwritten or deleted. A target has one writer at a time.
+
+A manifest may also name files and folders elsewhere, by their full path. That is how a job adds to a source's
+table, or changes a part of it, without copying the rest.
 """
 
 from __future__ import annotations
@@ -16,7 +19,7 @@ import dataclasses
 import json
 import logging
 import uuid
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,13 +32,16 @@ log = logging.getLogger(__name__)
 
 MANIFESTS = "_snapshots"
 
+# The mark under which a stream records its last batch. It means nothing apart from that stream's checkpoint.
+BATCH_MARK = "batch"
+
 
 @dataclass(frozen=True)
 class Snapshot:
     """One published state of a target folder. Version 0 is the state before anything was published.
 
-    `marks` records how far each input has been applied. `origin` is the folder that still holds the tables
-    which no job has changed here.
+    `marks` records how far each input has been applied. `origins` are the folders, nearest first, whose plain
+    files hold the logs and the tables that no job has changed.
     """
 
     spark: SparkSession
@@ -44,7 +50,7 @@ class Snapshot:
     folders: Mapping[str, list[str]] = field(default_factory=dict)
     schemas: Mapping[str, dict] = field(default_factory=dict)
     marks: Mapping[str, int] = field(default_factory=dict)
-    origin: str | None = None
+    origins: Sequence[str] = ()
 
     @classmethod
     def current(cls, spark: SparkSession, root: str) -> Snapshot:
@@ -58,7 +64,37 @@ class Snapshot:
         return table in self.folders
 
     def read(self, table: str) -> DataFrame:
-        return self._read(table, self.folders[table])
+        return self._read(table, self.paths(table))
+
+    def paths(self, table: str) -> list[str]:
+        """Where the rows of a table are."""
+        return [folder if ":/" in folder else f"{self.root}/{folder}" for folder in self.folders[table]]
+
+    def holding(self, table: str, paths: list[str], schema: StructType) -> Snapshot:
+        """This state with a table made up of the rows at some full paths, in whatever is published next."""
+        schemas = {**self.schemas, table: schema.jsonValue()}
+        return dataclasses.replace(self, folders={**self.folders, table: paths}, schemas=schemas)
+
+    def fed_by(self, source: Snapshot) -> Snapshot:
+        """This state, taking its logs and unchanged tables from wherever the source does."""
+        origins = dict.fromkeys([Location(self.spark, source.root).absolute(), *source.origins])
+        return dataclasses.replace(self, origins=list(origins))
+
+    def restarted_from(self, source: Snapshot) -> Snapshot:
+        """The source's state in this target. Tables, records and marks only make sense together, so all go over."""
+        located = dataclasses.replace(source, root=Location(self.spark, source.root).absolute())
+        folders = {table: located.paths(table) for table in source.folders}
+        marks = {name: mark for name, mark in source.marks.items() if name != BATCH_MARK}
+        return dataclasses.replace(self.fed_by(source), folders=folders, schemas=source.schemas, marks=marks)
+
+    def also_holding(self, other: Snapshot) -> Snapshot:
+        """This state with the tables of another state of the same target added."""
+        folders, schemas = {**self.folders, **other.folders}, {**self.schemas, **other.schemas}
+        return dataclasses.replace(self, folders=folders, schemas=schemas)
+
+    def emptied(self) -> Snapshot:
+        """This target with nothing carried over into whatever is published next."""
+        return Snapshot(self.spark, self.root, self.version)
 
     def without(self, *tables: str) -> Snapshot:
         """This state with some tables left out of whatever is published next."""
@@ -69,7 +105,7 @@ class Snapshot:
         """This state without a table's newest folders, and their rows. Appending those again merges them."""
         folders = self.folders[table]
         rest = dataclasses.replace(self, folders={**self.folders, table: folders[:-count]})
-        return rest, self._read(table, folders[-count:])
+        return rest, self._read(table, self.paths(table)[-count:])
 
     def publish(
         self,
@@ -77,7 +113,6 @@ class Snapshot:
         replace: Mapping[str, DataFrame] | None = None,
         append: Mapping[str, DataFrame] | None = None,
         marks: Mapping[str, int] | None = None,
-        origin: str | None = None,
     ) -> Snapshot:
         """Write the given rows and make them current in one step. Other tables carry over unwritten."""
         replace, append = replace or {}, append or {}
@@ -92,12 +127,11 @@ class Snapshot:
             "folders": kept | {name: [*kept.get(name, []), folder] for name, folder in written.items()},
             "schemas": {**self.schemas, **{name: rows.schema.jsonValue() for name, rows in tables.items()}},
             "marks": {**self.marks, **(marks or {})},
-            "origin": origin or self.origin,
+            "origins": self.origins,
         }
         Location(self.spark, f"{self.root}/{MANIFESTS}/{version:012d}.json").create_text(json.dumps(state))
         log.info("published version %d of %s: %s", version, self.root, ", ".join(tables))
         return Snapshot(self.spark, self.root, **state)
 
-    def _read(self, table: str, folders: list[str]) -> DataFrame:
-        paths = [f"{self.root}/{folder}" for folder in folders]
+    def _read(self, table: str, paths: list[str]) -> DataFrame:
         return self.spark.read.schema(StructType.fromJson(self.schemas[table])).parquet(*paths)

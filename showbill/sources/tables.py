@@ -4,12 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 from functools import cache, wraps
+from itertools import islice
+from urllib.parse import unquote
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
 from showbill.distributed.groups import Groups
 from showbill.distributed.threads import map_together
-from showbill.model import SCHEMAS, STORED
+from showbill.model import BY_GIG, SCHEMAS, STORED
 from showbill.sources.files import Location
 from showbill.sources.scratch import materialize
 from showbill.sources.snapshots import Snapshot
@@ -52,6 +59,16 @@ class Tables:
         narrowed._groups |= {name: dict(self._groups[name]) for name in subsets}
         return narrowed
 
+    def of_gig(self, gigid: int) -> Tables:
+        """The same state with every table that has a gigid cut down to one gig, by a filter in its scan."""
+        return Tables(lambda name: self[name].where(F.col("gigid") == gigid) if name in BY_GIG else self[name])
+
+    def knowing(self, known: View, rows: DataFrame) -> Tables:
+        """The same state with the rows of one view given, by a job that can tell them without computing it."""
+        told = self.replace()
+        told._stored_views[known] = rows
+        return told
+
     def storing(self, *views: View) -> Tables:
         """The same state with some views computed once, for a job whose operators would each repeat them."""
         sharing = self.replace()
@@ -87,42 +104,68 @@ def view(define: View) -> View:
 
 def conform(name: str, rows: DataFrame) -> DataFrame:
     """The declared columns of a table, in order. Raises `SchemaError` if one is missing or mistyped."""
-    found = {column.name.lower(): column.dataType.simpleString() for column in rows.schema}
+    _verify(name, rows.schema)
+    return rows.select(SCHEMAS[name].names)
+
+
+def _verify(name: str, schema: StructType) -> None:
+    found = {column.name.lower(): column.dataType.simpleString() for column in schema}
     for column in SCHEMAS[name]:
         declared = column.dataType.simpleString()
         if column.name not in found:
             raise SchemaError(f"{name}.{column.name} is missing")
         if found[column.name] != declared:
             raise SchemaError(f"{name}.{column.name} is {found[column.name]}, not {declared}")
-    return rows.select(SCHEMAS[name].names)
 
 
-def locate(snapshot: Snapshot, name: str) -> tuple[str, list[str]]:
-    """A root, and the folders under it that hold a table: as published, as plain files, or in the origin."""
+def _columns_in_file(name: str, file: Location) -> StructType:
+    """A Parquet file's own types for a table's columns. Reading its footer here saves the job that Spark would run."""
+    declared = SCHEMAS[name]
+    footer = file.read_tail(int.from_bytes(file.read_tail(8)[:4], "little") + 8)
+    inside = [column for column in pq.read_schema(pa.BufferReader(footer)) if column.name.lower() in declared.names]
+    in_path = [declared[column] for column in columns_in_path(name, file.path)]
+    return StructType([*in_path, *from_arrow_schema(pa.schema(inside), prefer_timestamp_ntz=True)])
+
+
+def columns_in_path(name: str, path: str) -> list[str]:
+    """The columns of a table that a file in a partitioned folder takes from its path."""
+    return [column for column in SCHEMAS[name].names if f"/{column}=" in path.lower()]
+
+
+def locate(snapshot: Snapshot, name: str) -> list[str]:
+    """The paths that hold a table: as published, or else as plain files in the root or an origin."""
     if name in snapshot:
-        return snapshot.root, snapshot.folders[name]
-    plain = f"{name}.parquet"
-    if Location(snapshot.spark, f"{snapshot.root}/{plain}").exists():
-        return snapshot.root, [plain]
-    if snapshot.origin:
-        return locate(Snapshot.current(snapshot.spark, snapshot.origin), name)
+        return snapshot.paths(name)
+    for root in (snapshot.root, *snapshot.origins):
+        plain = Location(snapshot.spark, f"{root}/{name}.parquet")
+        if plain.exists():
+            return [plain.path]
     raise FileNotFoundError(f"{snapshot.root} holds no table {name}")
 
 
-def load_tables(spark: SparkSession, path: str, *, verify: bool = False, upfront: Iterable[str] = ()) -> Tables:
-    """Open a folder of `<table>.parquet` files or folders, or the current snapshot of a job's target.
+def files_of(table: DataFrame) -> list[str]:
+    """The full paths of the files that an opened table reads."""
+    return sorted(map(file_path, table.inputFiles()))
+
+
+def file_path(uri: str) -> str:
+    """One spelling for the several in which Spark names a file."""
+    return unquote(uri).replace(":///", ":/", 1)
+
+
+def open_tables(snapshot: Snapshot, upfront: Iterable[str] = ()) -> Tables:
+    """The tables of one published state.
 
-    Spark reads a missing Parquet column as nulls. `verify` compares the files' own schema with the declared
-    one first; every job that publishes stored tables does so. The tables in `upfront` are opened at once
-    rather than on first use, which fixes their lists of files and refuses bad input before any work is done.
+    Spark would read a missing Parquet column as nulls, so a table is first compared with its declared schema.
+    Those in `upfront` are opened at once rather than on first use, which fixes their lists of files and refuses
+    bad input before any work is done.
     """
-    snapshot = Snapshot.current(spark, path)
+    spark = snapshot.spark
 
     def open_table(name: str) -> DataFrame:
-        root, folders = locate(snapshot, name)
-        paths = [f"{root}/{folder}" for folder in folders]
-        if verify:
-            conform(name, spark.read.parquet(*paths))
+        paths = locate(snapshot, name)
+        for file in islice(Location(spark, paths[0]).files(), 1) if paths else ():
+            _verify(name, _columns_in_file(name, file))
         return spark.read.schema(SCHEMAS[name]).parquet(*paths)
 
     tables = Tables(open_table)
@@ -130,7 +173,16 @@ def load_tables(spark: SparkSession, path: str, *, verify: bool = False, upfront
     return tables
 
 
-def write_tables(t: Tables, path: str) -> Snapshot:
-    """Publish the six stored tables as one snapshot that replaces the last."""
-    tables = {name: conform(name, t[name]) for name in STORED}
-    return Snapshot.current(t.venue.sparkSession, path).publish(replace=tables)
+def load_tables(spark: SparkSession, path: str, *, upfront: Iterable[str] = ()) -> Tables:
+    """Open a folder of `<table>.parquet` files or folders, or the current snapshot of a job's target."""
+    return open_tables(Snapshot.current(spark, path), upfront)
+
+
+def write_tables(t: Tables, path: str, copy_of: Snapshot | None = None) -> Snapshot:
+    """Publish the six stored tables as one snapshot that replaces the last, with all its marks and records.
+
+    If the tables are a copy of a published state, that state's marks and records come with them.
+    """
+    target = Snapshot.current(t.venue.sparkSession, path)
+    base = target.restarted_from(copy_of) if copy_of else target.emptied()
+    return base.publish(replace={name: conform(name, t[name]) for name in STORED})

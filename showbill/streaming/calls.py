@@ -11,15 +11,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from showbill import outcomes
-from showbill.distributed.joins import skew_join
+from showbill.distributed.joins import matching
 from showbill.functions.exact import or_zero
 from showbill.functions.rules import HOUSE_RULES, Rules
 from showbill.model import CANCELLED
 from showbill.operators import booking, cancelling, organising
+from showbill.operators.change import Change
 from showbill.operators.ids import highest_id
 from showbill.operators.lookups import list_prices
-from showbill.operators.schedule import bills
 from showbill.operators.seating import houses
 from showbill.sources.scratch import materialize
 from showbill.sources.snapshots import Snapshot
@@ -31,7 +30,7 @@ NEW_TICKETS = Output(
     "ticketid long, seq long, gigid long, pricetype string, cost int, customername string, customeremail string",
 )
 REFUSED_BOOKINGS = Output("refused_bookings", "seq long, gigid long, outcome string")
-SEATS = Output("seats", "gigid long, seats_left long", keys=("gigid",))
+SEATS = Output("seats", "gigid long, seats_left long", keys=("gigid",), indexed_by="gigid")
 
 NEW_GIGS = Output(
     "new_gigs", "gigid long, venueid long, gigtitle string, gigdate timestamp_ntz, gigstatus string, seq long"
@@ -42,12 +41,23 @@ NEW_PERFORMANCES = Output(
 )
 REJECTED_GIGS = Output("rejected_gigs", "seq long, outcome string")
 
-HOUSES = Output("houses", "gigid long, gigstatus string, sold long, income long, seats_left long")
-WITHDRAWALS = Output("withdrawals", "seq long, gigid long, actid long, outcome string")
+HOUSES = Output("houses", "gigid long, gigstatus string, sold long, income long, seats_left long", indexed_by="gigid")
+WITHDRAWALS = Output("withdrawals", "seq long, gigid long, actid long, outcome string", indexed_by="gigid")
 CHANGED_GIGS = Output(
-    "changed_gigs", "gigid long, performances long, cancelled_seq long, gigstatus string, refund long", keys=("gigid",)
+    "changed_gigs",
+    "gigid long, performances long, cancelled_seq long, gigstatus string, refund long",
+    keys=("gigid",),
+    indexed_by="gigid",
 )
 REFUND_EMAILS = Output(cancelling.EMAILS, "gigid long, ticketid long, customeremail string, refund int")
+# What withdrawals need of the stored tables, sorted by gig once so that no batch has to scan them.
+_OPENING = {
+    "gig": Output("opening_gigs", "gigid long, gigdate timestamp_ntz", indexed_by="gigid"),
+    "act_gig": Output(
+        "opening_bills", "actid long, gigid long, ontime timestamp_ntz, duration int", indexed_by="gigid"
+    ),
+    "ticket": Output("ticket_holders", "ticketid long, gigid long, cost int, customeremail string", indexed_by="gigid"),
+}
 
 
 def start_booking(t: Tables, requests: DataFrame, target: str, every: str | None = None) -> StreamingQuery:
@@ -56,7 +66,7 @@ def start_booking(t: Tables, requests: DataFrame, target: str, every: str | None
     def apply(batch: DataFrame, before: Snapshot) -> Update:
         last_id = before.marks["ticketid"]
         gigs = batch.select("gigid").distinct()
-        prices = list_prices(t.narrow(gig_ticket=skew_join(t.gig_ticket, gigs, "gigid", "left_semi")))
+        prices = list_prices(t.narrow(gig_ticket=matching(t.gig_ticket, gigs)))
         sales = booking.sell(_first_deliveries(batch, before), SEATS.read(before, only=gigs), prices, last_id)
         sold = sales.where(booking.is_booked())
         seats = sold.groupBy("gigid").agg((F.max("seats_left") - F.count("*")).alias("seats_left"))
@@ -115,29 +125,34 @@ def start_cancelling(
     """Apply withdrawals continuously, keeping `CHANGED_GIGS` current and listing `REFUND_EMAILS` once."""
 
     def apply(batch: DataFrame, before: Snapshot) -> Update:
-        named = t.narrow(act_gig=bills(t).join(t.act_gig, batch.select("gigid").distinct(), "left_semi"))
-        now = named.narrow(act_gig=cancelling.remove_performances(named, WITHDRAWALS.read(before)))
-        decisions = materialize(cancelling.decide_cancellations(now, batch, HOUSES.read(before), rules))
-        changed = materialize(_changed_gigs(now, decisions, before))
+        gigs = materialize(batch.select("gigid").distinct())
+        named = t.replace(**{table: opening.read(before, gigs) for table, opening in _OPENING.items()})
+        now = named.narrow(act_gig=cancelling.remove_performances(named, WITHDRAWALS.read(before, gigs)))
+        seats = HOUSES.read(before, gigs)
+        decisions = materialize(cancelling.decide_cancellations(now, batch, seats, rules))
+        changed = materialize(_changed_gigs(now, decisions, seats, CHANGED_GIGS.read(before, gigs)))
         rows = {WITHDRAWALS: decisions, CHANGED_GIGS: changed}
         fallen = changed.where("falls_now")
         if not fallen.isEmpty():
-            rows[REFUND_EMAILS] = cancelling.refund_notices(t, fallen)
+            rows[REFUND_EMAILS] = cancelling.refund_notices(named, fallen)
         return Update(rows)
 
-    seed(requests.sparkSession, target, lambda: Update({HOUSES: houses(t)}))
+    def opening_state() -> Update:
+        return Update({HOUSES: houses(t), **{opening: t[table] for table, opening in _OPENING.items()}})
+
+    seed(requests.sparkSession, target, opening_state)
     return start_applying(requests, target, apply, every)
 
 
-def _changed_gigs(t: Tables, decisions: DataFrame, before: Snapshot) -> DataFrame:
+def _changed_gigs(t: Tables, decisions: DataFrame, seats: DataFrame, earlier: DataFrame) -> DataFrame:
     """The new state of each gig that lost an act in this batch, and whether it `falls_now` for the first time."""
-    removals = decisions.where(cancelling.sinks_gig() | (F.col("outcome") == outcomes.REMOVED))
+    removals = decisions.where(cancelling.removes_act())
     gigs = removals.groupBy("gigid").agg(F.min(F.when(cancelling.sinks_gig(), F.col("seq"))).alias("fell_at"))
     remaining = cancelling.remove_performances(t, removals).groupBy("gigid").agg(F.count("*").alias("performances"))
     gigs = (
-        gigs.join(HOUSES.read(before), "gigid")
+        gigs.join(seats, "gigid")
         .join(remaining, "gigid", "left")
-        .join(CHANGED_GIGS.read(before, only=gigs.select("gigid")).select("gigid", "cancelled_seq"), "gigid", "left")
+        .join(earlier.select("gigid", "cancelled_seq"), "gigid", "left")
     )
     first_fall = F.coalesce("cancelled_seq", "fell_at")
     return gigs.select(
@@ -158,4 +173,4 @@ def with_streamed_changes(t: Tables, target: str) -> Tables:
     if WITHDRAWALS.name not in snapshot:
         return t
     fallen = CHANGED_GIGS.read(snapshot).dropna(subset="cancelled_seq")
-    return t.replace(**cancelling.tables_after(t, WITHDRAWALS.read(snapshot), fallen))
+    return Change(edited=cancelling.edits(WITHDRAWALS.read(snapshot), fallen)).applied_to(t)

@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+import re
 import uuid
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from showbill.distributed.threads import map_together
 from showbill.model import SCHEMAS
 from showbill.sources.files import Location
 from showbill.sources.snapshots import Snapshot
-from showbill.sources.tables import locate
+from showbill.sources.tables import Tables, files_of, locate
 
 # By default a file source ignores files that are a week older than the newest it has seen.
 _ANY_AGE = "36500d"
@@ -20,50 +24,89 @@ _ANY_AGE = "36500d"
 _BYTES_PER_PARTITION = 128 * 2**20
 
 
-def table_stream(spark: SparkSession, source: str, name: str) -> DataFrame:
-    """Follow a table in place, be it one file or a folder that is only ever added to. Rows come in any order."""
-    root, folders = locate(Snapshot.current(spark, source), name)
+class RewrittenTableError(RuntimeError):
+    """A stream cannot resume, because rows that it has counted now stand in other files."""
+
+
+def table_stream(spark: SparkSession, source: str, name: str, target: str | None = None) -> DataFrame:
+    """Follow a table in place, for as long as it is only added to. Rows come in any order.
+
+    A stream knows rows by their files, so it would count a rewritten file's rows again. Given its `target`, it
+    notes the files it follows, and raises `RewrittenTableError` on resuming if a job has replaced any of them.
+    """
+    snapshot = Snapshot.current(spark, source)
+    paths = [Location(spark, path).absolute() for path in locate(snapshot, name)]
+    if target:
+        files = files_of(spark.read.schema(SCHEMAS[name]).parquet(*paths))
+        _note_files(Location(spark, f"{target}/_inputs/{name}"), files, must_remain=name in snapshot)
+
+    by_system = defaultdict(list)
+    for path in paths:
+        system, within = re.fullmatch(r"([^:]+:(?://[^/]*)?)/(.*)", path).groups()
+        by_system[system].append(re.sub(r"[][{}*?,\\]", r"\\\g<0>", within))
     bytes_per_batch = _BYTES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
     reader = spark.readStream.schema(SCHEMAS[name]).options(maxBytesPerTrigger=bytes_per_batch, maxFileAge=_ANY_AGE)
-    # The braces make this a glob, which unlike a plain path may name a single file.
-    return reader.parquet(root + "/{" + ",".join(folders) + "}")
+    # The braces make a glob, which unlike a plain path may name single files.
+    streams = [reader.parquet(system + "/{" + ",".join(within) + "}") for system, within in by_system.items()]
+    return reduce(DataFrame.union, streams)
+
+
+def _note_files(notes: Location, files: list[str], must_remain: bool) -> None:
+    names = notes.names()
+    followed = (notes / names[-1]).read_text().splitlines() if names else []
+    gone = sorted(set(followed) - set(files))
+    if gone and must_remain:
+        raise RewrittenTableError(f"{gone[0]} has left the table since this stream read it; start in a new target")
+    if files != followed:
+        (notes / f"{len(names):012d}").create_text("\n".join(files))
 
 
 class Inbox:
-    """A folder through which a stored call log, whose files are in no order, reaches a stream by `seq`."""
+    """A folder through which stored call logs, whose files are in no order, reach a stream by `seq`."""
 
-    def __init__(self, spark: SparkSession, folder: str, log_name: str):
+    def __init__(self, spark: SparkSession, folder: str, logs: Sequence[str]):
         self.spark = spark
-        self.schema = SCHEMAS[log_name]
+        self.logs = logs
         self._waiting = Location(spark, f"{folder}/waiting")
         self._delivered = Location(spark, f"{folder}/delivered")
         self._delivered.make_folder()
-        self._files = f"{self._delivered.path}/*"
 
-    def stream(self) -> DataFrame:
-        """The delivered calls. A batch takes all that is new, so ranges of `seq` never overtake each other."""
-        return self.spark.readStream.schema(self.schema).option("maxFileAge", _ANY_AGE).parquet(self._files)
+    def streams(self) -> list[DataFrame]:
+        """Each log's delivered calls. A batch takes all that is new, so ranges of `seq` never overtake each other."""
+        reader = self.spark.readStream.option("maxFileAge", _ANY_AGE)
+        return [reader.schema(SCHEMAS[log]).parquet(f"{self._delivered.path}/*/{log}") for log in self.logs]
 
     def is_empty(self) -> bool:
         return not self._delivered.names()
 
-    def deliver(self, log: DataFrame, batches: int) -> Iterator[int]:
-        """Put the calls after those already delivered into the inbox, pausing after each range of `seq`."""
+    def deliver(self, t: Tables, batches: int) -> Iterator[int]:
+        """Put the calls after those already delivered into the inbox, pausing after each range of `seq`.
+
+        The calls of all logs in a range arrive together, in one folder that is named after the last `seq`.
+        """
         if batches < 1:
             raise ValueError("batches must be at least 1")
-        if not self.is_empty():
-            last = self.spark.read.schema(self.schema).parquet(self._files).agg(F.max("seq")).scalar()
-            log = log.where(F.col("seq") > last)
+        seq = F.col("seq")
+        is_new = F.lit(True) if self.is_empty() else seq > max(map(int, self._delivered.names()))
+        calls = {log: t[log].where(is_new) for log in self.logs}
+        seqs = reduce(DataFrame.union, [rows.select(seq) for rows in calls.values()])
         fractions = [number / batches for number in range(1, batches + 1)]
-        ends = log.agg(F.percentile_approx("seq", fractions, accuracy=30 * batches)).first()[0]
-        if ends is None:
+        ends = sorted(set(seqs.agg(F.percentile_approx(seq, fractions, accuracy=30 * batches)).first()[0] or []))
+        if not ends:
             return
 
-        run = uuid.uuid4().hex
-        batch = sum(((F.col("seq") > end).cast("int") for end in ends[:-1]), F.lit(0))
-        log.withColumn("batch", batch).write.partitionBy("batch").parquet((self._waiting / run).path)
-        for number in range(batches):
-            parcel = self._waiting / f"{run}/batch={number}"
-            if parcel.exists():
-                parcel.move_to(self._delivered / f"{run}-{number}")
-                yield number
+        waiting = self._waiting / uuid.uuid4().hex
+        batch = sum(((seq > end).cast("int") for end in ends[:-1]), F.lit(0))
+
+        def sort_out(log: str) -> None:
+            calls[log].withColumn("batch", batch).write.partitionBy("batch").parquet((waiting / log).path)
+
+        map_together(self.spark, sort_out, calls)
+        for number, end in enumerate(ends):
+            parcel = waiting / str(end)
+            parcel.make_folder()
+            for log in calls:
+                if (part := waiting / f"{log}/batch={number}").exists():
+                    part.move_to(parcel / log)
+            parcel.move_to(self._delivered / str(end))
+            yield number

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from showbill.distributed.groups import Groups
-from showbill.distributed.joins import skew_join
 from showbill.distributed.measures import lowest, total
 from showbill.functions.clock import latest_first, plus_minutes
 from showbill.functions.exact import one_if
@@ -23,7 +22,9 @@ from showbill.streaming.sink import Output, Update, start_applying
 MATCHED_BOOKINGS = Output(
     "matched_bookings", "booking_seq long, gigid long, cancel_seq long, matches long", keys=("booking_seq",)
 )
-_CALLS = Output("matched_calls", "seq long, gigid long, requested_at timestamp_ntz, cancels boolean")
+_CALLS = Output(
+    "matched_calls", "seq long, gigid long, requested_at timestamp_ntz, cancels boolean, day int", indexed_by="day"
+)
 
 _DAY_MINUTES = 24 * 60
 
@@ -61,24 +62,25 @@ def start_matching(
     def apply(batch: DataFrame, before: Snapshot) -> Update:
         calls = batch
         if _CALLS.name in before:
-            calls = materialize(_earlier_calls_near(batch, _CALLS.read(before)).unionByName(batch))
+            calls = materialize(_earlier_calls_near(batch, before).unionByName(batch))
         return Update({_CALLS: batch, MATCHED_BOOKINGS: match_bookings(calls)})
 
     def calls_of(log: DataFrame, cancels: bool) -> DataFrame:
-        return log.select("seq", "gigid", "requested_at", F.lit(cancels).alias("cancels")).dropna()
+        day = F.unix_date(F.col("requested_at").cast("date")).alias("day")
+        return log.select("seq", "gigid", "requested_at", F.lit(cancels).alias("cancels"), day).dropna()
 
     return start_applying(calls_of(bookings, False).union(calls_of(cancellations, True)), target, apply, every)
 
 
-def _earlier_calls_near(batch: DataFrame, history: DataFrame) -> DataFrame:
-    """The earlier bookings that the batch can change, and the cancel calls that any such booking can match."""
-    day = F.col("requested_at").cast("date")
+def _earlier_calls_near(batch: DataFrame, before: Snapshot) -> DataFrame:
+    """The earlier bookings that the batch can change, and the cancel calls that any such booking can match.
+
+    Only the days around those of the batch are read, so one very late call costs three more days, not all since.
+    """
 
     def days_around(calls: DataFrame, offsets: list[int], cancels: bool) -> DataFrame:
-        days = F.array(*[F.date_add(day, offset) for offset in offsets])
-        return calls.select("gigid", F.explode(days).alias("day"), F.lit(cancels).alias("cancels"))
+        days = F.array(*[F.col("day") + offset for offset in offsets])
+        return calls.select(F.explode(days).alias("day"), "gigid", F.lit(cancels).alias("cancels"))
 
     wanted = days_around(batch.where("cancels"), [-1, 0], False).unionByName(days_around(batch, [-1, 0, 1], True))
-    # One bound for all gigs lets the scan skip the files of older batches.
-    recent = history.where(F.col("requested_at") >= wanted.agg(F.min("day").cast("timestamp_ntz")).scalar())
-    return skew_join(recent.withColumn("day", day), wanted.distinct(), wanted.columns, "left_semi").drop("day")
+    return _CALLS.read(before, only=wanted.distinct())

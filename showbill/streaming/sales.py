@@ -22,9 +22,16 @@ BREAK_EVEN_BOARD = Output(
     "break_even_board", "gigid long, sold long, income long, outstanding long, still_to_sell long", keys=("gigid",)
 )
 HEADLINE_BOARD = Output(
-    "headline_board", "actname string, year int, tickets long, income long, customers long", keys=("actname", "year")
+    "headline_board",
+    "actname string, year int, tickets long, income long, customers long",
+    keys=("actname", "year"),
+    indexed_by="actname",
+)
+_AUDIENCES = Output(
+    "headline_audiences",
+    "actname string, year int, customername string, customeremail string",
+    indexed_by="customeremail",
 )
-_AUDIENCES = Output("headline_audiences", "actname string, year int, customername string, customeremail string")
 
 
 def start_break_even_board(t: Tables, tickets: DataFrame, target: str, every: str | None = None) -> StreamingQuery:
@@ -56,7 +63,7 @@ def start_headline_board(t: Tables, tickets: DataFrame, target: str, every: str
         buyers = labelled_tickets(t.replace(ticket=batch), labels, "cost", *CUSTOMER).groupBy(member)
         buyers = buyers.agg(F.count("*").alias("tickets"), F.sum("cost").alias("income"))
         touched = labels.join(batch.select("gigid").distinct(), "gigid").select(entry).distinct()
-        seen = _AUDIENCES.read(before, only=touched).withColumn("customers", F.lit(0))
+        seen = _AUDIENCES.read(before, only=batch.select("customeremail").distinct()).withColumn("customers", F.lit(0))
         buyers = materialize(buyers.join(seen, member, "left").fillna({"customers": 1}))
 
         so_far = HEADLINE_BOARD.read(before, only=touched)

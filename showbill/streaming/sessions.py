@@ -25,8 +25,9 @@ SESSIONS = Output(
     "sessions",
     "email string, session_start timestamp_ntz, session_end timestamp_ntz, requests long, gigs long",
     keys=("email", "session_start"),
+    indexed_by="email",
 )
-_CALLS = Output("session_calls", "email string, requested_at timestamp_ntz, seq long, gigid long")
+_CALLS = Output("session_calls", "email string, requested_at timestamp_ntz, seq long, gigid long", indexed_by="email")
 
 
 def split_into_sessions(calls: DataFrame, gap_minutes: int) -> DataFrame:
@@ -49,7 +50,7 @@ def start_sessions(requests: DataFrame, target: str, every: str | None = None, g
             return Update({_CALLS: batch, SESSIONS: split_into_sessions(batch, gap_minutes)})
         known = SESSIONS.read(before, only=batch.select("email").distinct())
         reopened = materialize(_touched_sessions(known, batch, gap_minutes))
-        calls = materialize(_calls_of(reopened, _CALLS.read(before)).unionByName(batch))
+        calls = materialize(_calls_of(reopened, before).unionByName(batch))
         # A reopened session whose start does not come out again has been absorbed by another.
         sessions = split_into_sessions(calls, gap_minutes).join(reopened.drop("session_end"), [*SESSIONS.keys], "full")
         return Update({_CALLS: batch, SESSIONS: sessions.withColumn("deleted", F.col("requests").isNull())})
@@ -68,10 +69,11 @@ def _touched_sessions(sessions: DataFrame, batch: DataFrame, gap_minutes: int) -
     return skew_join(sessions, reach, "email").where(within_reach).select("email", "session_start", "session_end")
 
 
-def _calls_of(sessions: DataFrame, history: DataFrame) -> DataFrame:
+def _calls_of(sessions: DataFrame, before: Snapshot) -> DataFrame:
     """The calls of some sessions, which for each buyer must be consecutive."""
     spans = sessions.groupBy("email").agg(F.min("session_start").alias("since"), F.max("session_end").alias("until"))
-    # One bound for all buyers lets the scan skip the files of older batches.
+    # A small batch skips files by its buyers, and a large one by its earliest session.
+    history = _CALLS.read(before, only=spans.select("email"))
     recent = history.where(F.col("requested_at") >= sessions.agg(F.min("session_start")).scalar())
     inside = F.col("requested_at").between(F.col("since"), F.col("until"))
     return skew_join(recent, spans, "email").where(inside).select(history.columns)

@@ -17,11 +17,9 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from showbill.distributed.groups import top
-from showbill.distributed.joins import skew_join
+from showbill.distributed.joins import matching
 from showbill.sources.scratch import materialize, scratch_scope
-from showbill.sources.snapshots import Snapshot
-
-_BATCH_MARK = "batch"
+from showbill.sources.snapshots import BATCH_MARK, Snapshot
 
 # Every so many batches their folders are merged into one, and likewise every so many merged folders.
 FOLDERS_PER_MERGE = 16
@@ -41,25 +39,27 @@ _starting = threading.Lock()
 class Output:
     """A table that a stream maintains. It is append-only, unless it has keys to upsert by.
 
-    An upserted row with `deleted` set removes its key.
+    An upserted row with `deleted` set removes its key. A table that batches look things up in is stored sorted
+    by that column, `indexed_by`, so that a small batch reads little of it.
     """
 
     name: str
     columns: str
     keys: tuple[str, ...] = ()
+    indexed_by: str | None = None
 
     @property
     def schema(self) -> StructType:
         return StructType.fromDDL(self.columns)
 
     def read(self, snapshot: Snapshot, only: DataFrame | None = None) -> DataFrame:
-        """The table, or its rows that match those of `only`, which holds distinct values of some key columns."""
+        """The table, or its rows that match those of `only`, whose first column should be `indexed_by`."""
         schema = self.schema
         if self.name not in snapshot:
             return snapshot.spark.createDataFrame([], schema).limit(0)
         rows = snapshot.read(self.name)
         if only is not None:
-            rows = skew_join(rows, only, only.columns, "left_semi")
+            rows = matching(rows, only)
         if self.keys:
             rows = (self._newest(rows) if len(snapshot.folders[self.name]) > 1 else rows).where(~F.col("deleted"))
         return rows.select(schema.names)
@@ -78,9 +78,14 @@ class Output:
             deleted = F.col("deleted") if "deleted" in rows.columns else F.lit(False)
             columns += [deleted.alias("deleted"), F.lit(version).cast("long").alias("version")]
         stored = rows.select(columns)
-        if earlier is None:
+        if earlier is not None:
+            stored = self._newest(earlier.unionByName(stored)) if self.keys else earlier.unionByName(stored)
+        if not self.indexed_by:
             return stored
-        return self._newest(earlier.unionByName(stored)) if self.keys else earlier.unionByName(stored)
+        if earlier is not None or version == 1:
+            # The large folders are cut into ranges too. The hash lets a cut fall within a hot key.
+            stored = stored.repartitionByRange(self.indexed_by, F.hash(*self.schema.names))
+        return stored.sortWithinPartitions(self.indexed_by)
 
 
 @dataclass(frozen=True)
@@ -141,7 +146,7 @@ def _start_publishing(
 
     def on_batch(batch: DataFrame, number: int) -> None:
         nonlocal snapshot
-        applied = snapshot.marks.get(_BATCH_MARK, -1)
+        applied = snapshot.marks.get(BATCH_MARK, -1)
         if number < applied:
             raise RuntimeError(f"{target} has applied batch {applied}, but its checkpoint is back at {number}")
         if number == applied:
@@ -150,7 +155,7 @@ def _start_publishing(
             return
         with scratch_scope():
             update = to_update(batch, snapshot)
-            snapshot = publish(snapshot, Update(update.rows, {**update.marks, _BATCH_MARK: number}))
+            snapshot = publish(snapshot, Update(update.rows, {**update.marks, BATCH_MARK: number}))
 
     return start(stream.writeStream.outputMode("update").foreachBatch(on_batch), spark, f"{target}/_checkpoint", every)
 

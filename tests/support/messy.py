@@ -8,7 +8,7 @@ from __future__ import annotations
 from datetime import datetime, timedelta
 from random import Random
 
-from showbill.model import STORED
+from showbill.model import MIGRATED, STORED
 
 INT_MAX = 2**31 - 1
 LONG_MAX = 2**63 - 1
@@ -61,6 +61,12 @@ class _Business:
         }
         for table in self.tables.values():
             random.shuffle(table)
+        self.tables |= {copy: self._migrated(table) for table, copy in MIGRATED.items()}
+
+    def _migrated(self, table):
+        surviving = self._with_copies([row for row in self.tables[table] if self._mostly(True, False)])
+        damaged = [[self._mostly(value, None, chance=0.03) for value in row] for row in surviving]
+        return [(rowno, *row) for rowno, row in enumerate(damaged)]
 
     def _mostly(self, usual, *odd, chance=0.1):
         return self.pick(odd) if self.random.random() < chance else usual

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import Counter, namedtuple
 from datetime import timedelta
+from itertools import pairwise
 
 from showbill.model import SCHEMAS, STORED
 
@@ -40,11 +41,36 @@ class Business:
 
     def apply(self, *kinds: str) -> list[tuple]:
         """Handle the logs of some kinds, and give `(kind, seq, outcome, gigid, ticketid, final_cost)` per call."""
-        calls = {(call.seq, rank): (kind, call) for rank, kind in enumerate(kinds) for call in self.rows[LOGS[kind]]}
-        answers = [(kind, call.seq, *getattr(self, kind)(call)) for _, (kind, call) in sorted(calls.items())]
+        answers = list(self._answer(*kinds))
         costs = {ticket.ticketid: ticket.cost for ticket in self.rows["ticket"]}
         return [(*answer, costs.get(answer[-1])) for answer in answers]
 
+    def _answer(self, *kinds: str):
+        calls = {(call.seq, rank): (kind, call) for rank, kind in enumerate(kinds) for call in self.rows[LOGS[kind]]}
+        for _, (kind, call) in sorted(calls.items()):
+            yield kind, call.seq, *getattr(self, kind)(call)
+
+    def state(self, gig) -> tuple:
+        """A gig's `(gigstatus, performances, sold, income, reason)`."""
+        bill, tickets = in_running_order(self.find("act_gig", gigid=gig.gigid)), self.find("ticket", gigid=gig.gigid)
+        overload = "VENUE OVERLOAD" if bill and self._seats_left(gig) < 0 else None
+        reason = first_broken_rule(gig.gigdate, bill[:1]) or overload or first_broken_rule(gig.gigdate, bill)
+        return gig.gigstatus, len(bill), len(tickets), sum(ticket.cost for ticket in tickets), reason
+
+    def history(self) -> list[tuple]:
+        """Handle all logs, and give `(gigid, version, from_seq, to_seq, *state)` for every state of every gig."""
+        states = {gig.gigid: [(None, self.state(gig))] for gig in self.rows["gig"]}
+        for _, seq, _, gigid, _ in self._answer(*LOGS):
+            for gig in self.find("gig", gigid=gigid):
+                earlier = states.setdefault(gigid, [])
+                if not earlier or earlier[-1][1] != self.state(gig):
+                    earlier.append((seq, self.state(gig)))
+        return [
+            (gigid, version, since, until, *state)
+            for gigid, found in states.items()
+            for version, ((since, state), (until, _)) in enumerate(pairwise([*found, (None, None)]), 1)
+        ]
+
     def find(self, table, **values):
         return [row for row in self.rows[table] if all(getattr(row, name) == value for name, value in values.items())]
 

@@ -11,11 +11,12 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from showbill.model import SCHEMAS
+from showbill.model import SCHEMAS, STORED
 from showbill.plans.catalog import plain_sql
+from showbill.sources.tables import load_tables
 
 at = datetime.fromisoformat
 
@@ -46,6 +47,12 @@ def bag(result: DataFrame, *columns: str) -> Counter:
     return Counter(rows(result, *columns))
 
 
+def stored(spark: SparkSession, folder: str) -> dict[str, Counter]:
+    """The six stored tables of a source or target."""
+    t = load_tables(spark, folder)
+    return {table: bag(t[table]) for table in STORED}
+
+
 def duck(folder: str | Path) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view of each table in a source folder."""
     connection = duckdb.connect(config={"threads": 2})

@@ -12,7 +12,7 @@ from showbill.sources.tables import load_tables
 from tests.support import messy
 from tests.support.one_by_one import LOGS, Business
 from tests.support.sample import BOB, CY, TABLES, ZOE
-from tests.support.tables import add_rows, at, bag, expected_bag, rows
+from tests.support.tables import add_rows, at, bag, expected_bag, rows, stored
 
 pytestmark = pytest.mark.side_by_side
 
@@ -20,11 +20,6 @@ HEADLINER = "CANCEL GIG DUE TO HEADLINE ACT"
 RULES = "CANCEL GIG DUE TO INTERVAL / TIME CONFLICT"
 
 
-def stored(spark, folder) -> dict[str, Counter]:
-    t = load_tables(spark, folder)
-    return {table: bag(t[table]) for table in STORED}
-
-
 def record(spark, target, name):
     return Snapshot.current(spark, target).read(name)
 

@@ -2,24 +2,24 @@
 
 from collections import Counter
 from fractions import Fraction
-from itertools import combinations_with_replacement, permutations
+from itertools import combinations_with_replacement, product
 from random import Random
 
-import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from showbill.distributed import measures
-from showbill.distributed.assignment import best_assignments, cheapest_assignment
+from showbill.distributed.assignment import best_assignments
 from showbill.distributed.components import connected_components
 from showbill.distributed.cooccurrence import cooccurrence
 from showbill.distributed.groups import MIN_HOT_ROWS, Groups
-from showbill.distributed.joins import skew_join
+from showbill.distributed.joins import has_at_most, skew_join
 from showbill.distributed.neighbours import neighbours_on_arrival
 from showbill.distributed.numbering import number_rows
-from showbill.distributed.ranges import join_within_limit
+from showbill.distributed.ranges import join_within_limit, least_covering
 from showbill.functions.exact import ceil_div, share_key
+from tests.support.hungarian import greatest_gain
 from tests.support.tables import bag, rows
 
 pytestmark = pytest.mark.side_by_side
@@ -146,14 +146,39 @@ def test_cooccurrence_across_several_tiles(spark):
     assert {(a, b): count for a, b, count in rows(cooccurrence(table(spark, items=baskets).repartition(2)))} == expected
 
 
-@pytest.mark.parametrize("shape", [(1, 1), (1, 4), (3, 5), (5, 5), (4, 7)])
-def test_the_assignment_is_optimal(shape):
-    for seed in range(30):
-        cost = np.random.default_rng(seed).integers(-9, 1, shape).astype(float)
-        row_of = cheapest_assignment(cost)
-        best = min(cost[range(shape[0]), columns].sum() for columns in permutations(range(shape[1]), shape[0]))
-        assert sorted(row_of[row_of >= 0]) == list(range(shape[0]))
-        assert sum(cost[row, column] for column, row in enumerate(row_of) if row >= 0) == best
+def test_assignments_are_the_best_possible(spark):
+    random, offers = Random(5), []
+    for group in range(60):
+        lefts, rights = random.randint(1, 60), random.randint(1, 60)
+        density, most = random.random(), random.choice([3, 99])
+        pairs = [pair for pair in product(range(lefts), range(rights)) if random.random() < density]
+        offers += [(group, *pair, float(random.randint(1, most))) for pair in pairs]
+    offered = spark.createDataFrame(offers, "group long, a long, b long, gain double")
+    chosen = rows(best_assignments(offered, ["group"], "a", "b", "gain"))
+    assert all(len({(offer[0], offer[side]) for offer in chosen}) == len(chosen) for side in (1, 2))
+    best = sum(greatest_gain([offer[1:] for offer in offers if offer[0] == group]) for group in range(60))
+    assert sum(gain for *_, gain in chosen) == best
+
+
+def test_a_size_check_opens_no_more_partitions_than_it_needs(spark):
+    first_only = spark.range(0, 40_000, numPartitions=40).where(F.assert_true(F.col("id") < 1000).isNull())
+    assert not has_at_most(first_only, 100)
+    assert has_at_most(spark.range(100), 100) and not has_at_most(spark.range(101), 100)
+
+
+def test_each_point_gets_the_least_value_of_the_ranges_around_it(spark):
+    random = Random(6)
+    ranges = [(key, *sorted(random.sample(range(1, 70), 2)), random.randint(0, 99)) for key in [*range(30)] * 3]
+    points = list(product(range(30), range(1, 70)))
+    found = least_covering(
+        spark.createDataFrame(points, "key long, point long"),
+        "point",
+        spark.createDataFrame(ranges, "key long, start long, end long, value long"),
+        "key",
+        "value",
+    )
+    around = {(key, at): [r[3] for r in ranges if r[0] == key and r[1] <= at < r[2]] for key, at in points}
+    assert sorted(rows(found)) == [(*point, min(values)) for point, values in around.items() if values]
 
 
 def test_assignments_beat_greed_and_use_only_what_is_offered(spark):

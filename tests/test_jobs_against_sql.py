@@ -3,6 +3,7 @@
 from collections import Counter
 
 import pytest
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from showbill.plans.catalog import jobs, plain_sql
 from tests.support.tables import duck, rows
@@ -23,6 +24,25 @@ SORTED_BY = {
 SLOW_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
+def check_plan(result: DataFrame) -> None:
+    plan = result._jdf.queryExecution().sparkPlan().toString()
+    assert not [operator for operator in SLOW_OPERATORS if operator in plan]
+
+
+@pytest.fixture(scope="module")
+def checked_writes():
+    """The plans of all that a job stores or publishes on the way are checked too, not only its last."""
+    write = DataFrameWriter.parquet
+
+    def check_and_write(writer, path):
+        check_plan(writer._df)
+        write(writer, path)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", check_and_write)
+        yield
+
+
 def to_nine_places(found: list[tuple]) -> Counter:
     return Counter(tuple(round(value, 9) if isinstance(value, float) else value for value in row) for row in found)
 
@@ -31,8 +51,7 @@ def run_and_check(session, folder: str, job: str) -> list[tuple]:
     result = jobs()[job](session, folder)
     found = rows(result)
 
-    plan = result._jdf.queryExecution().executedPlan().toString()
-    assert not [operator for operator in SLOW_OPERATORS if operator in plan]
+    check_plan(result)
     if job in SORTED_BY:
         positions = [result.columns.index(column) for column in SORTED_BY[job]]
         keys = [[row[position] for position in positions] for row in found]
@@ -46,11 +65,11 @@ def run_and_check(session, folder: str, job: str) -> list[tuple]:
     return found
 
 
-def test_on_generated_tables(spark, data_dir, job):
+def test_on_generated_tables(spark, checked_writes, data_dir, job):
     assert run_and_check(spark, str(data_dir / "sf0.01"), job)
 
 
-def test_on_messy_tables_with_hot_groups_split(splitting_spark, messy_dir, job):
+def test_on_messy_tables_with_hot_groups_split(splitting_spark, checked_writes, messy_dir, job):
     assert run_and_check(splitting_spark, messy_dir, job)
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from showbill import Tables, cli, load_tables, write_tables
 from showbill.model import STORED
-from showbill.plans import changes, publishing, streams
+from showbill.plans import changes, publishing, schedules, streams
 from showbill.sources.scratch import materialize, scratch_scope, shared_folder
 from showbill.sources.snapshots import Snapshot
 from showbill.sources.tables import SchemaError
@@ -78,6 +78,14 @@ def test_input_of_the_wrong_shape_is_refused(spark, tmp_path, target, columns, c
     assert Snapshot.current(spark, target).version == 0
 
 
+def test_a_report_refuses_a_table_that_lacks_a_column(spark, folder_of):
+    source = folder_of(**TABLES)
+    [file] = Path(source, "gig.parquet").glob("*.parquet")
+    pq.write_table(pq.read_table(file).drop_columns("gigstatus"), file)
+    with pytest.raises(SchemaError, match="gig.gigstatus is missing"):
+        schedules.audit_gigs(spark, source)
+
+
 def test_tables_from_any_dataframes_are_put_in_the_declared_shape(t):
     shuffled = t.venue.select("capacity", F.lit("spare").alias("note"), "VenueID", "venuename", "hirecost")
     assert sorted(rows(Tables.of(venue=shuffled).venue)) == TABLES["venue"]

@@ -5,7 +5,9 @@ import re
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from showbill.operators import audit, finance, headliners, regulars, schedule
+from showbill.operators import audit, finance, headliners, regulars, replay, schedule
+from showbill.plans import money, schedules
+from tests.support.sample import TABLES
 
 
 @pytest.fixture(autouse=True)
@@ -49,3 +51,25 @@ def test_reports_scan_the_tickets_once_and_narrowly(t, capsys, report, columns):
 def test_the_lineup_of_one_gig_filters_in_the_scan(t, capsys):
     [scan] = scans_of("act_gig", plan_of(schedule.lineup(t, 3), capsys))
     assert "EqualTo(gigid,3)" in scan
+
+
+def test_checking_one_gig_filters_every_table_in_its_scan(spark, folder_of, capsys):
+    source = folder_of(**{**TABLES, "venue": [(1, "Hall", 100, 3)]})
+    checked = schedules.check_gigs(spark, source, gigid=1)
+    plan = plan_of(checked, capsys)
+    assert all("EqualTo(gigid,1)" in scan for table in ("gig", "act_gig", "ticket") for scan in scans_of(table, plan))
+    assert checked.collect() == [(1, True, "VENUE OVERLOAD")]
+    assert schedules.check_gigs(spark, source, gigid=99).collect() == [(99, False, "GIG NOT FOUND")]
+
+
+def test_a_replay_sums_the_stored_tickets_once_for_its_seats_and_both_audits(t, capsys):
+    change = replay.audited_replay(t)
+    sums = [scan for scan in scans_of("ticket", capsys.readouterr().out) if "struct<gigid:bigint,cost:int>" in scan]
+    assert len(sums) == 1
+    assert not [scan for verdicts in change.replaced.values() for scan in scans_of("ticket", plan_of(verdicts, capsys))]
+
+
+def test_feasible_pairs_come_from_one_plan_even_if_every_venue_is_hot(splitting_spark, messy_dir, capsys):
+    plan = plan_of(money.feasible_gigs(splitting_spark, messy_dir), capsys)
+    assert len(scans_of("act", plan)) == 1
+    assert plan.count("Arguments: rangepartitioning") == 2

@@ -7,14 +7,14 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from showbill.model import STORED
-from showbill.plans import streams
+from showbill.plans import schedules, streams
 from showbill.sources.snapshots import Snapshot
 from showbill.sources.tables import load_tables
 from showbill.streaming import calls, sink
 from showbill.streaming.inputs import table_stream
-from tests.support.one_by_one import Business
+from tests.support.one_by_one import LOGS, Business
 from tests.support.sample import TABLES, ZOE
-from tests.support.tables import add_rows, at, bag, expected_bag, rows
+from tests.support.tables import add_rows, at, bag, expected_bag, rows, stored
 
 pytestmark = pytest.mark.side_by_side
 
@@ -48,13 +48,23 @@ def power_cuts():
         yield planned
 
 
+def crash_before_commit(target: str, batch: int) -> None:
+    """Leave the checkpoint as a crash just after the batch's output would, so that Spark offers the batch again."""
+    commits = [*Path(target).rglob(f"commits/{batch}"), *Path(target).rglob(f"commits/.{batch}.crc")]
+    assert commits
+    for commit in commits:
+        commit.unlink()
+
+
 @pytest.mark.parametrize("name", ORDER_FREE)
-def test_rows_may_arrive_in_any_order_across_restarts(spark, folder_of, messy_tables, messy_dir, target, name):
+def test_rows_may_arrive_in_any_order_across_crashes(spark, folder_of, messy_tables, messy_dir, target, name):
     source = folder_of(**{table: found for table, found in messy_tables.items() if table not in ORDER_FREE[name]})
     for part in range(3):
         for table in ORDER_FREE[name]:
             add_rows(source, table, messy_tables[table][part::3])
         result = getattr(streams, name)(spark, source, target)
+        if part == 1:
+            crash_before_commit(target, batch=1)
     assert bag(result) == expected_bag(name, messy_dir)
 
 
@@ -76,6 +86,40 @@ def test_calls_are_applied_once_despite_a_failure(spark, messy_tables, messy_dir
     assert sum(recorded, Counter()) == Counter(a[1:3] for a in answers if a[2] not in ("CREATED", "BOOKED"))
 
 
+def test_live_calls_share_one_state_that_reports_can_read(spark, folder_of, messy_tables, target):
+    early = {log: [call for call in messy_tables[log] if call[0] <= 300] for log in LOGS.values()}
+    source, business = folder_of(**{**messy_tables, **early}), Business({**messy_tables, **early})
+    streams.stream_replay_calls(spark, source, target, batches=2)
+    business.apply(*LOGS)
+    assert bag(schedules.audit_gigs(spark, target)) == expected_bag("audit_gigs", folder_of(**business.rows))
+
+    crash_before_commit(target, batch=1)
+    for log in LOGS.values():
+        add_rows(source, log, [call for call in messy_tables[log] if call[0] > 300])
+    add_rows(source, "booking_request", early["booking_request"])
+    found = streams.stream_replay_calls(spark, source, target, batches=2)
+
+    business = Business(messy_tables)
+    answers = business.apply(*LOGS)
+    assert stored(spark, target) == business.stored()
+    snapshot = Snapshot.current(spark, target)
+    assert bag(snapshot.read("call_outcomes").drop("final_cost")) == Counter(answer[:-1] for answer in answers)
+    assert bag(snapshot.read("refund_emails")) == Counter(business.emailed.values())
+    states = Counter((gig.gigid, *business.state(gig)) for gig in business.rows["gig"] if gig.gigstatus != "Cancelled")
+    assert bag(found.dropna(subset="violated").drop("last_ticketid", "violated")) == states
+
+
+def test_a_small_lookup_does_not_read_unrelated_history(spark, target):
+    def rows_scanned(history: int) -> int:
+        seats = spark.range(history).selectExpr(f"id * 7919 % {history} AS gigid", "1 AS seats_left")
+        snapshot = sink.publish(Snapshot.current(spark, f"{target}/{history}"), sink.Update({calls.SEATS: seats}))
+        found = calls.SEATS.read(snapshot, only=spark.range(5, 8).toDF("gigid"))
+        assert len(found.collect()) == 3
+        return found._jdf.queryExecution().executedPlan().collectLeaves().head().longMetric("numOutputRows").value()
+
+    assert rows_scanned(3_000_000) <= rows_scanned(300_000) <= 30_000
+
+
 @pytest.mark.parametrize("published", [False, True])
 def test_an_aggregate_survives_a_failure(spark, folder_of, messy_tables, messy_dir, target, power_cuts, published):
     source = folder_of(**{**messy_tables, "ticket": messy_tables["ticket"][::2]})
