@@ -5,7 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 from typing import get_args, get_origin, get_type_hints
 
@@ -13,15 +13,17 @@ from showbill.plans.catalog import jobs
 from showbill.plans.targets import publish_table
 from showbill.session import get_session
 
+Catalog = Mapping[str, Callable]
+
 _READERS = {str: str, int: int, float: float, date: date.fromisoformat}
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """One subcommand for each job."""
-    parser = argparse.ArgumentParser(prog="showbill", description="Run a job on a folder of booking tables.")
+def build_parser(catalog: Catalog | None = None) -> argparse.ArgumentParser:
+    """One subcommand for each job, by default for those on the booking tables."""
+    parser = argparse.ArgumentParser(prog="showbill", description="Run a job on a folder of Parquet tables.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in jobs().items():
-        command = commands.add_parser(name, help=inspect.getdoc(job), description=inspect.getdoc(job))
+    for name, job in (catalog or jobs()).items():
+        command = commands.add_parser(name, help=inspect.getdoc(job).splitlines()[0], description=inspect.getdoc(job))
         command.add_argument("source", help="a folder of Parquet tables, or the target of an earlier job")
         command.add_argument("--target", help="the folder to publish to")
         command.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print (default: 20)")
@@ -44,13 +46,13 @@ def _add_own_options(command: argparse.ArgumentParser, job: Callable) -> None:
         )
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, catalog: Catalog | None = None) -> None:
     """Run one job. With `--target`, a job that writes nothing of its own has its result published there."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(catalog).parse_args(arguments))
     name, target, rows_to_show = options.pop("job"), options.pop("target"), options.pop("show")
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("showbill").setLevel(logging.INFO)
-    spark, job = get_session(), jobs()[name]
+    spark, job = get_session(), (catalog or jobs())[name]
     if "target" in inspect.signature(job).parameters:
         result = job(spark, target=target, **options)
     elif target:

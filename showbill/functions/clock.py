@@ -38,6 +38,11 @@ def latest_first(time: Column) -> Column:
     return (wall_clock(date(1970, 1, 1)) - time).cast("decimal(19,6)")
 
 
+def day_number(time: Column) -> Column:
+    """The time's date as a count of days, under which streams file their history."""
+    return F.unix_date(time.cast("date"))
+
+
 def on_different_dates(first: Column, second: Column) -> Column:
     return first.cast("date") != second.cast("date")
 

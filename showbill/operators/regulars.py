@@ -76,7 +76,8 @@ def _placed_regulars(t: Tables) -> DataFrame:
         "actname", F.lit(NO_REGULARS).alias("customername"), F.lit(0).alias("tickets")
     )
     rows = materialize(_regulars(t, labels).unionByName(stand_ins, allowMissingColumns=True))
-    placed = Groups.of(rows, "actname").running(rows, [-F.col("tickets"), *CUSTOMER], place=position())
+    audiences = Groups.of(rows, "actname")
+    placed = audiences.running(audiences.laid_out_in_order(rows), [-F.col("tickets"), *CUSTOMER], place=position())
     return placed.where((F.col("tickets") > 0) | (F.col("place") == 1)).select("actname", "place", *CUSTOMER, "tickets")
 
 

@@ -86,7 +86,7 @@ def stream_hourly_demand(spark: SparkSession, source: str, target: str | None =
     """Keep a running count and list value of booking calls per gig and hour."""
     folder, t = target_folder(spark, target), load_tables(spark, source)
     requests = table_stream(spark, source, "booking_request", folder)
-    demand.start_hourly_demand(t, requests, t.groups("booking_request", "gigid"), folder).awaitTermination()
+    demand.start_hourly_demand(t, requests, folder).awaitTermination()
     return demand.HOURLY_DEMAND.current(spark, folder)
 
 

@@ -12,18 +12,21 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from showbill import outcomes
-from showbill.distributed.groups import Groups
+from showbill.distributed.joins import matching, skew_join
 from showbill.functions.clock import floor_to_minutes
 from showbill.functions.exact import or_zero
 from showbill.model import CUSTOMER, SCHEMAS, STORED
 from showbill.operators.lookups import list_prices
+from showbill.sources.scratch import materialize
+from showbill.sources.snapshots import Snapshot
 from showbill.sources.tables import Tables
-from showbill.streaming.sink import Output, start, start_upserting
+from showbill.streaming.sink import Output, Update, start, start_applying, start_upserting
 
 HOURLY_DEMAND = Output(
     "hourly_demand",
     "gigid long, hour_start timestamp_ntz, requests long, priced long, list_value long",
     keys=("gigid", "hour_start"),
+    indexed_by="gigid",
 )
 RUSHES = Output(
     "rushes", "gigid long, window_start timestamp_ntz, requests long, first_seq long", keys=("gigid", "window_start")
@@ -70,20 +73,26 @@ def landed_calls(spark: SparkSession, target: str) -> DataFrame:
     return clean.unionByName(quarantine)
 
 
-def start_hourly_demand(
-    t: Tables, requests: DataFrame, gigs: Groups, target: str, every: str | None = None
-) -> StreamingQuery:
+def start_hourly_demand(t: Tables, requests: DataFrame, target: str, every: str | None = None) -> StreamingQuery:
     """Keep the number and list value of calls per gig and hour in `HOURLY_DEMAND`.
 
-    `gigs` measures earlier calls by gig. It tells the join with the price list which gigs to salt.
+    Calls are counted before they meet the price list, so a gig may turn hot at any time without crowding a task.
     """
-    priced = gigs.join(_dated_calls(requests, "pricetype"), list_prices(t), "left", also=["pricetype"])
-    hours = priced.groupBy("gigid", floor_to_minutes(F.col("requested_at"), 60).alias("hour_start")).agg(
-        F.count("*").alias("requests"),
-        F.count("list_price").alias("priced"),
-        or_zero(F.sum("list_price")).alias("list_value"),
-    )
-    return start_upserting(hours, target, HOURLY_DEMAND, every)
+    hour = list(HOURLY_DEMAND.keys)
+
+    def apply(batch: DataFrame, before: Snapshot) -> Update:
+        calls = batch.withColumn("hour_start", floor_to_minutes(F.col("requested_at"), 60))
+        counts = materialize(calls.groupBy(*hour, "pricetype").agg(F.count("*").alias("requests")))
+        prices = list_prices(t.narrow(gig_ticket=matching(t.gig_ticket, counts.select("gigid").distinct())))
+        value = F.col("requests") * F.col("list_price")
+        valued = skew_join(counts, prices, ["gigid", "pricetype"], "left").select(
+            *hour, "requests", F.when(value.isNotNull(), F.col("requests")).alias("priced"), value.alias("list_value")
+        )
+        so_far = HOURLY_DEMAND.read(before, only=counts.select(hour).distinct())
+        sums = [or_zero(F.sum(column)).alias(column) for column in ("requests", "priced", "list_value")]
+        return Update({HOURLY_DEMAND: valued.unionByName(so_far).groupBy(hour).agg(*sums)})
+
+    return start_applying(_dated_calls(requests, "pricetype"), target, apply, every)
 
 
 def start_rush_alerts(

@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from showbill.distributed.groups import Groups
 from showbill.distributed.measures import lowest, total
-from showbill.functions.clock import latest_first, plus_minutes
+from showbill.functions.clock import day_number, latest_first, plus_minutes
 from showbill.functions.exact import one_if
 from showbill.sources.scratch import materialize
 from showbill.sources.snapshots import Snapshot
@@ -66,7 +66,7 @@ def start_matching(
         return Update({_CALLS: batch, MATCHED_BOOKINGS: match_bookings(calls)})
 
     def calls_of(log: DataFrame, cancels: bool) -> DataFrame:
-        day = F.unix_date(F.col("requested_at").cast("date")).alias("day")
+        day = day_number(F.col("requested_at")).alias("day")
         return log.select("seq", "gigid", "requested_at", F.lit(cancels).alias("cancels"), day).dropna()
 
     return start_applying(calls_of(bookings, False).union(calls_of(cancellations, True)), target, apply, every)

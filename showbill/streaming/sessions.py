@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from showbill.distributed.groups import Groups
 from showbill.distributed.joins import skew_join
 from showbill.distributed.measures import highest, previous
-from showbill.functions.clock import plus_minutes
+from showbill.functions.clock import day_number, plus_minutes
 from showbill.functions.text import fold
 from showbill.sources.scratch import materialize
 from showbill.sources.snapshots import Snapshot
@@ -27,7 +27,9 @@ SESSIONS = Output(
     keys=("email", "session_start"),
     indexed_by="email",
 )
-_CALLS = Output("session_calls", "email string, requested_at timestamp_ntz, seq long, gigid long", indexed_by="email")
+_CALLS = Output(
+    "session_calls", "email string, requested_at timestamp_ntz, seq long, gigid long, day int", indexed_by="day"
+)
 
 
 def split_into_sessions(calls: DataFrame, gap_minutes: int) -> DataFrame:
@@ -57,7 +59,7 @@ def start_sessions(requests: DataFrame, target: str, every: str | None = None, g
 
     calls = requests.select(fold("customeremail").alias("email"), "requested_at", "seq", "gigid")
     usable = calls.where((F.col("email") != "") & F.col("requested_at").isNotNull())
-    return start_applying(usable, target, apply, every)
+    return start_applying(usable.withColumn("day", day_number(F.col("requested_at"))), target, apply, every)
 
 
 def _touched_sessions(sessions: DataFrame, batch: DataFrame, gap_minutes: int) -> DataFrame:
@@ -70,10 +72,10 @@ def _touched_sessions(sessions: DataFrame, batch: DataFrame, gap_minutes: int) -
 
 
 def _calls_of(sessions: DataFrame, before: Snapshot) -> DataFrame:
-    """The calls of some sessions, which for each buyer must be consecutive."""
-    spans = sessions.groupBy("email").agg(F.min("session_start").alias("since"), F.max("session_end").alias("until"))
-    # A small batch skips files by its buyers, and a large one by its earliest session.
-    history = _CALLS.read(before, only=spans.select("email"))
-    recent = history.where(F.col("requested_at") >= sessions.agg(F.min("session_start")).scalar())
+    """The calls of some sessions, which for each buyer must be consecutive. Only their days are read."""
+    start, end = F.col("session_start"), F.col("session_end")
+    days = sessions.select(F.explode(F.sequence(day_number(start), day_number(end))).alias("day"), "email").distinct()
+    history = _CALLS.read(before, only=days)
+    spans = sessions.groupBy("email").agg(F.min(start).alias("since"), F.max(end).alias("until"))
     inside = F.col("requested_at").between(F.col("since"), F.col("until"))
-    return skew_join(recent, spans, "email").where(inside).select(history.columns)
+    return skew_join(history, spans, "email").where(inside).select(history.columns)

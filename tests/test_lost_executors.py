@@ -1,45 +1,11 @@
 """Results stay whole when finished work is lost and has to be computed again."""
 
-import threading
-
-import pytest
-
 from showbill.plans.catalog import jobs
+from tests.support.losses import losing_shuffles
 from tests.support.tables import bag, expected_bag
 
-JOB_GROUP = "unlucky"
-
-
-@pytest.fixture
-def losing_shuffles(spark):
-    """Keeps making Spark forget all shuffle output, as the loss of its only executor would."""
-    tracker = spark._jvm.org.apache.spark.SparkEnv.get().mapOutputTracker()
-    finished = threading.Event()
-
-    def lose_output() -> None:
-        # The pauses grow, so that even a slow machine gets its work done.
-        pause = 0.2
-        while not finished.wait(pause):
-            tracker.removeOutputsOnExecutor(spark.conf.get("spark.executor.id"))
-            pause *= 1.01
-
-    losses = threading.Thread(target=lose_output)
-    spark.sparkContext.setLocalProperty("spark.jobGroup.id", JOB_GROUP)
-    losses.start()
-    yield
-    finished.set()
-    losses.join()
-    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
-
-
-def repeated_stages(spark) -> int:
-    status = spark.sparkContext.statusTracker()
-    stages = [stage for job in status.getJobIdsForGroup(JOB_GROUP) for stage in status.getJobInfo(job).stageIds]
-    return sum(info.currentAttemptId for info in map(status.getStageInfo, stages) if info)
-
 
-@pytest.mark.usefixtures("losing_shuffles")
 def test_jobs_that_salt_slice_number_and_iterate_give_the_same_result(spark, splitting_spark, messy_dir):
-    for name in ("book_tickets", "running_order", "key_performances", "customer_identities"):
-        assert bag(jobs()[name](splitting_spark, messy_dir)) == expected_bag(name, messy_dir)
-    assert repeated_stages(spark) > 0
+    with losing_shuffles(spark):
+        for name in ("book_tickets", "running_order", "key_performances", "customer_identities"):
+            assert bag(jobs()[name](splitting_spark, messy_dir)) == expected_bag(name, messy_dir)
