@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from showbill.llm import (
+    chat,
     chunk_dedup,
     exact_dedup,
     mixing,
@@ -20,23 +21,16 @@ from showbill.llm import (
     toxicity,
     url_filter,
 )
-from showbill.llm.url_filter import ALLOW, BLOCK
-
-# The default crawl policy, as (host, path, verdict).
-SITE_RULES = (
-    ("org", "/", ALLOW),
-    ("example.org", "/es/", BLOCK),
-    ("example.org", "/en/1", BLOCK),
-    ("com", "/fr/", ALLOW),
-    ("com", "/de/", BLOCK),
-)
+
+# The default crawl policy. A rule is a verdict, a space, and a host followed by the start of a path.
+SITE_RULES = ("allow org/", "block example.org/es/", "block example.org/en/1", "allow com/fr/", "block com/de/")
 SOURCE_WEIGHTS = (1, 2, 3)
 TOKENIZER = "word_bpe_49k.json"
 SEQUENCE_TOKENS = 2048
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
+    return spark.read.parquet(f"{source.rstrip('/')}/{name}.parquet")
 
 
 def default_tokenizer() -> str:
@@ -49,63 +43,82 @@ def is_held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
 
 
-def toxicity_model(spark: SparkSession, folder: str) -> toxicity.ToxicityModel:
+def toxicity_model(spark: SparkSession, source: str) -> toxicity.ToxicityModel:
     """The model learned from the folder's labelled documents, other than those held out."""
-    labels = read_table(spark, folder, "labels").where(~is_held_out())
-    return toxicity.fit_toxicity(read_table(spark, folder, "documents"), labels)
+    labels = read_table(spark, source, "labels").where(~is_held_out())
+    return toxicity.fit_toxicity(read_table(spark, source, "documents"), labels)
 
 
-def judge_page_urls(spark: SparkSession, folder: str, rules: Sequence[tuple[str, str, str]] = SITE_RULES) -> DataFrame:
+def judge_page_urls(spark: SparkSession, source: str, rules: Sequence[str] = SITE_RULES) -> DataFrame:
     """Allow or block every page by the longest rule that fits its URL. Pages that no rule fits are allowed."""
-    listed = spark.createDataFrame(rules, "host string, path string, verdict string")
-    return url_filter.judge_urls(read_table(spark, folder, "pages"), listed)
+    listed = url_filter.parse_rules(spark.createDataFrame([(rule,) for rule in rules], "value string"))
+    return url_filter.judge_urls(read_table(spark, source, "pages"), listed)
 
 
-def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+def score_toxicity(spark: SparkSession, source: str) -> DataFrame:
     """Score every document for toxicity and point out its toxic passages."""
-    scores = toxicity.score_toxicity(read_table(spark, folder, "documents"), toxicity_model(spark, folder))
+    scores = toxicity.score_toxicity(read_table(spark, source, "documents"), toxicity_model(spark, source))
     return scores.select("doc_id", is_held_out().alias("held_out"), "score", "predicted", "passages")
 
 
-def find_exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+def find_exact_duplicates(spark: SparkSession, source: str) -> DataFrame:
     """Group the documents that differ at most in the case of A to Z, and name the one that stays of each group."""
-    groups = exact_dedup.exact_duplicates(read_table(spark, folder, "documents"))
+    groups = exact_dedup.exact_duplicates(read_table(spark, source, "documents"))
     return groups.withColumnRenamed("digest", "text_sha256")
 
 
-def find_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+def find_near_duplicates(spark: SparkSession, source: str) -> DataFrame:
     """Give every document its SimHash fingerprint, and its group of those linked by two differing bits or fewer."""
-    classes = simhash.near_duplicates(read_table(spark, folder, "documents"))
+    classes = simhash.near_duplicates(read_table(spark, source, "documents"))
     return classes.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 
-def remove_repeated_chunks(spark: SparkSession, folder: str) -> DataFrame:
+def remove_repeated_chunks(spark: SparkSession, source: str) -> DataFrame:
     """Give every document's text without the passages whose chunks occur in earlier documents."""
-    return chunk_dedup.remove_repeated_chunks(read_table(spark, folder, "documents"))
+    return chunk_dedup.remove_repeated_chunks(read_table(spark, source, "documents"))
 
 
-def remove_repeated_windows(spark: SparkSession, folder: str) -> DataFrame:
+def remove_repeated_windows(spark: SparkSession, source: str) -> DataFrame:
     """Report what is left of every document without the 50-byte strings that occur in earlier documents."""
-    cut = suffix_dedup.remove_repeated_windows(read_table(spark, folder, "documents"))
+    cut = suffix_dedup.remove_repeated_windows(read_table(spark, source, "documents"))
     n_spans, kept_sha256 = F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256")
     return cut.select("doc_id", "n_bytes", "n_removed", n_spans, kept_sha256)
 
 
-def mix_sources(spark: SparkSession, folder: str, weights: Sequence[float] = SOURCE_WEIGHTS) -> DataFrame:
+def mix_sources(spark: SparkSession, source: str, weights: Sequence[float] = SOURCE_WEIGHTS) -> DataFrame:
     """Decide how many words of every document go into a mix as large as the corpus, with weights dealt in turn."""
-    docs = read_table(spark, folder, "documents")
+    docs = read_table(spark, source, "documents")
     mix = mixing.mix_sources(docs, mixing.cyclic_weights(docs, weights))
     return mix.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
 
 
-def pack_documents(spark: SparkSession, folder: str, tokenizer_file: str | None = None) -> DataFrame:
+def format_conversations(spark: SparkSession, source: str) -> DataFrame:
+    """Render every conversation as training text, with the ranges of it that a model should learn from."""
+    return chat.format_conversations(read_table(spark, source, "conversations"))
+
+
+def pack_documents(spark: SparkSession, source: str, tokenizer_file: str | None = None) -> DataFrame:
     """Lay all documents out in training sequences, and list each piece's place with a checksum of its ids."""
-    docs = read_table(spark, folder, "documents")
+    docs = read_table(spark, source, "documents")
     pieces = tokens.token_pieces(docs, tokenizer_file or default_tokenizer(), SEQUENCE_TOKENS)
     return packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 
 
-def find_neighbours(spark: SparkSession, folder: str, every: int = 20) -> DataFrame:
+def find_neighbours(spark: SparkSession, source: str, every: int = 20) -> DataFrame:
     """Find the 20 embeddings with the largest inner product, for each one whose id is a multiple of `every`."""
-    vectors = read_table(spark, folder, "embeddings")
+    vectors = read_table(spark, source, "embeddings")
     return neighbours.nearest_neighbours(vectors, vectors.where(F.col("vec_id") % every == 0))
+
+
+JOBS = (
+    judge_page_urls,
+    score_toxicity,
+    find_exact_duplicates,
+    find_near_duplicates,
+    remove_repeated_chunks,
+    remove_repeated_windows,
+    mix_sources,
+    format_conversations,
+    pack_documents,
+    find_neighbours,
+)

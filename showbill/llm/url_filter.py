@@ -15,6 +15,7 @@ from showbill.sources.scratch import materialize
 
 ALLOW, BLOCK = "allow", "block"
 
+_RULE_LINE = rf"^\s*({ALLOW}|{BLOCK})\s+([^/\s]+)(\S*)\s*$"
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 _TOKEN = r"[A-Za-z0-9]+"
 # A run beside a wildcard or at the open end of a pattern may be only a part of the URL's token.
@@ -49,6 +50,13 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW, key: st
     return judged.select(F.col("key").alias(key), "host", "path", "winner.rule", verdict)
 
 
+def parse_rules(lines: DataFrame) -> DataFrame:
+    """Read `lines(value)` such as `block example.org/ads/`, as a text file gives them. Other lines are skipped."""
+    verdict, host, path = (F.regexp_extract("value", _RULE_LINE, group) for group in (1, 2, 3))
+    rules = lines.where(F.col("value").rlike(_RULE_LINE))
+    return rules.select(host.alias("host"), path.alias("path"), verdict.alias("verdict"))
+
+
 def index_rules(rules: DataFrame, tokens: DataFrame) -> DataFrame:
     """Each distinct rule with its regular expression, under its literal token that is rarest in `tokens(token)`."""
     usable = rules.where((F.length("host") > 0) & F.col("verdict").isNotNull())

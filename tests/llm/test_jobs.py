@@ -7,11 +7,20 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from showbill import cli
 from showbill.llm import jobs, plain_sql
+from showbill.sources.snapshots import Snapshot
 
 pytestmark = pytest.mark.side_by_side
 
 
+def test_a_job_runs_from_the_command_line(spark, data_dir, target):
+    options = ["--rules", "block *", "allow org", "--target", target, "--show", "0"]
+    cli.main(["judge_page_urls", str(data_dir / "sf0.001"), *options], {job.__name__: job for job in jobs.JOBS})
+    judged = Snapshot.current(spark, target).read("judge_page_urls").collect()
+    assert {(row.host.endswith(".org"), row.verdict) for row in judged} == {(True, "allow"), (False, "block")}
+
+
 @pytest.mark.parametrize(
     ("job", "sql", "scale"),
     [

@@ -4,7 +4,7 @@ import re
 import pytest
 
 from showbill.llm.jobs import SITE_RULES
-from showbill.llm.url_filter import index_rules, judge_urls
+from showbill.llm.url_filter import index_rules, judge_urls, parse_rules
 from tests.llm.samples import LOWER_ASCII, table
 
 pytestmark = pytest.mark.side_by_side
@@ -49,7 +49,10 @@ def test_the_longest_fitting_rule_decides(spark):
         "": ("", "", None, "allow"),
         None: ("", "", None, "allow"),
     }
-    assert judged(spark, list(expected), SITE_RULES) == list(expected.values())
+    lines = [(line,) for line in (*SITE_RULES, "# block org/", "", None)]
+    rules = parse_rules(table(spark, lines, "value string")).collect()
+    assert len(rules) == len(SITE_RULES)
+    assert judged(spark, list(expected), rules) == list(expected.values())
 
 
 def test_the_index_loses_no_rule_that_fits(spark):
@@ -81,5 +84,5 @@ def test_odd_rules_and_rows(spark):
 
 
 def test_empty_tables(spark):
-    assert judged(spark, [], SITE_RULES) == []
+    assert judged(spark, [], [("org", "/", "block")]) == []
     assert judged(spark, ["x://a.com/"], []) == [("a.com", "/", None, "allow")]
