@@ -16,12 +16,12 @@ from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from showbill.distributed.joins import broadcast_if_small, shuffle_partitions, skew_join
 from showbill.llm.blocks import Block, blocks, run_starts, slices, sliding
-from showbill.llm.corpus import texts
+from showbill.llm.corpus import let, texts
 from showbill.llm.spans import cut_spans
 from showbill.sources.scratch import materialize, release, releasing_shuffles
 
@@ -146,11 +146,17 @@ def _sort_across_tasks(segments: DataFrame, window: int) -> DataFrame:
 
 def _segments(documents: DataFrame, runs: DataFrame, window: int) -> DataFrame:
     """The bytes that the windows of each run cover, as (bucket, doc_id, start, bytes)."""
-    run = F.struct("bucket", "start", "suffixes")
-    by_document = runs.repartition("doc_id").groupBy("doc_id").agg(F.collect_list(run).alias("runs"))
-    found = documents.select("doc_id", F.col("text").cast("binary")).join(by_document, "doc_id")
-    content = F.substring("text", F.col("start") + 1, F.col("suffixes") + (window - 1)).alias("bytes")
-    return found.select("doc_id", "text", F.inline("runs")).select("bucket", "doc_id", "start", content)
+    listed = F.collect_list(F.struct("bucket", "start", "suffixes")).alias("runs")
+    by_document = runs.repartition("doc_id").groupBy("doc_id").agg(listed)
+
+    def cut(data: Column) -> Column:
+        def segment(run: Column) -> Column:
+            return run.withField("bytes", F.substring(data, run["start"] + 1, run["suffixes"] + (window - 1)))
+
+        return F.transform("runs", segment)
+
+    segments = F.inline(let(F.col("text").cast("binary"), cut))
+    return documents.join(by_document, "doc_id").select("doc_id", segments).drop("suffixes")
 
 
 def _bucket_count(rows: DataFrame, size: str, bucket_size: int) -> int:
@@ -160,8 +166,11 @@ def _bucket_count(rows: DataFrame, size: str, bucket_size: int) -> int:
 def _shared_runs(documents: DataFrame, window: int, bucket_bytes: int) -> DataFrame:
     """The runs (doc_id, start, suffixes, anchor) whose anchor recurs. Every repeated window lies in one."""
     buckets = _bucket_count(documents.select(F.octet_length("text").alias("bytes")), "bytes", bucket_bytes)
-    parcels = documents.mapInArrow(partial(_parcels_of_runs, window, buckets), "bucket long, runs binary")
-    return parcels.groupBy("bucket").applyInArrow(_keep_shared, "doc_id long, start int, suffixes short, anchor int")
+    # Where a run goes depends on its neighbours, so a task that is run again must meet them in the same order.
+    ordered = documents.sortWithinPartitions("doc_id")
+    parcels = ordered.mapInArrow(partial(_parcels_of_runs, window, buckets), "bucket int, runs binary")
+    dealt = parcels.repartitionById(buckets, "bucket").groupBy("bucket")
+    return dealt.applyInArrow(_keep_shared, "doc_id long, start int, suffixes short, anchor int")
 
 
 def _parcels_of_runs(window: int, buckets: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -171,7 +180,7 @@ def _parcels_of_runs(window: int, buckets: int, batches: Iterable[pa.RecordBatch
         _, firsts, inverse, counts = np.unique(anchors, return_index=True, return_inverse=True, return_counts=True)
         runs["shared"] = counts[inverse] > 1
         # One run of each anchor has to meet its like. The others are known to be shared and may go anywhere.
-        bucket = np.arange(len(runs)) % buckets
+        bucket = np.arange(len(runs), dtype=np.int32) % buckets
         bucket[firsts] = (anchors[firsts] >> np.uint64(32)) % np.uint64(buckets)
         order = np.argsort(bucket, kind="stable")
         heads = np.flatnonzero(run_starts(bucket[order]))
