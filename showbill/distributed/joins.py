@@ -24,13 +24,13 @@ def broadcast_if_small(rows: DataFrame, limit: int = 500_000) -> DataFrame:
 
 
 def matching(rows: DataFrame, keys: DataFrame, few: int = 200) -> DataFrame:
-    """The rows that equal one of the distinct `keys` in all its columns, of which the first is a text or an id.
+    """The rows that equal one of the distinct `keys` in all its columns, of which the first is text or an integer.
 
-    Up to `few` keys also go into the scan, which then skips the files and pages that hold none of them. In a table
-    that is sorted by that first column, a small lookup thus costs the same however large the table is.
+    Up to `few` values of that first column also go into the scan, which skips the files and pages without them.
+    In a table that is sorted by it, a small lookup thus costs the same however large the table is.
     """
     first = keys.columns[0]
-    values = [value for (value,) in keys.select(first).take(few + 1)]
+    values = [value for (value,) in keys.select(first).distinct().take(few + 1)]
     if len(values) <= few:
         rows = rows.where(F.col(first).isin(values))
         if len(keys.columns) == 1:
