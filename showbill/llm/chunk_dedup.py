@@ -3,6 +3,9 @@
 A gear rolling hash runs over each text, and a chunk ends wherever that hash is the largest for some bytes around.
 Whether a place is a boundary thus depends only on the bytes near it. An insertion moves no boundary further away,
 and a passage is cut alike wherever it stands. Chunks are then matched by digest.
+
+The two ends of a passage share their chunks with other text. So each run of repeated chunks is finally compared
+with the place where it was first seen, and grown for as long as the words around it agree.
 """
 
 from __future__ import annotations
@@ -13,36 +16,39 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from showbill.distributed.joins import skew_join
+from showbill.functions.exact import quotient
 from showbill.llm.blocks import Block, blocks, sliding
 from showbill.llm.corpus import texts
-from showbill.llm.spans import cut_spans
+from showbill.llm.spans import cut_spans, read_spans
+from showbill.sources.scratch import materialize, releasing_shuffles
 
 # The gear hash is h = (h << 2) + GEAR[byte] in 32 bits, so it forgets a byte after 16 more.
 GEAR = np.array([xxhash.xxh32_intdigest(bytes([byte])) for byte in range(256)], np.uint32)
 GEAR_SHIFT = 2
 GEAR_BYTES = 32 // GEAR_SHIFT
 
+# A document's id and a position in it make one number, whose minimum is cheaper to take than a pair's.
+_POSITIONS = 2**31
+
 
 def remove_repeated_chunks(docs: DataFrame, radius: int = 24, min_bytes: int = 50) -> DataFrame:
-    """Remove the passages whose chunks all occur in documents with smaller ids.
+    """Remove the passages that hold a chunk of a document with a smaller id.
 
-    Gives doc_id, the remaining `text`, n_bytes, n_removed, n_spans and the removed byte ranges `spans`. A run of
-    repeated chunks under `min_bytes` stays, since short phrases repeat by chance. So do the ends of a passage that
-    share a chunk with other text, and repeats within one document. Characters are never split.
+    Gives doc_id, the remaining `text`, n_bytes, n_removed, n_spans and the removed byte ranges `spans`. A passage
+    under `min_bytes` stays, since short phrases repeat by chance, and so do repeats within one document.
+    Characters are never split.
 
     Null and empty texts come back empty. Missing and repeated ids are treated as `corpus` says.
     """
     documents = texts(docs)
-    found, digest = chunks(documents, radius), ["digest_high", "digest_low"]
-    holders = found.groupBy(digest).agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-    shared = holders.where(F.col("first") < F.col("last")).drop("last")
-    repeats = skew_join(found, shared, digest).where(F.col("doc_id") > F.col("first"))
-    passages = _runs(repeats).where(F.col("end") - F.col("start") >= min_bytes)
-    return cut_spans(documents, passages).select(
+    with releasing_shuffles(docs.sparkSession):
+        ends = materialize(_ends_of_runs(_repeats(chunks(documents, radius))))
+        passages = materialize(_grown(ends, documents, reach_bits=(GEAR_BYTES + 4 * radius).bit_length()))
+    return cut_spans(documents, passages.where(F.col("end") - F.col("start") >= min_bytes)).select(
         "doc_id",
         F.col("kept").cast("string").alias("text"),
         "n_bytes",
@@ -97,9 +103,61 @@ def _chunk_batches(radius: int, batches: Iterable[pa.RecordBatch]) -> Iterator[p
         )
 
 
-def _runs(ranges: DataFrame) -> DataFrame:
-    """Unite adjacent ranges: along a run, the number of bytes left uncovered so far stays the same."""
-    so_far = Window.partitionBy("doc_id").orderBy("start").rowsBetween(Window.unboundedPreceding, 0)
-    uncovered = F.col("end") - F.sum(F.col("end") - F.col("start")).over(so_far)
-    runs = ranges.select("doc_id", "start", "end", uncovered.alias("run")).groupBy("doc_id", "run")
-    return runs.agg(F.min("start").alias("start"), F.max("end").alias("end")).drop("run")
+def _repeats(found: DataFrame) -> DataFrame:
+    """The chunks that an earlier document holds, with the `source` and `source_start` of their first sighting."""
+    digest, first = ["digest_high", "digest_low"], F.col("first")
+    sighting = F.col("doc_id").cast("decimal(19,0)") * _POSITIONS + F.col("start")
+    holders = found.groupBy(digest).agg(F.min(sighting).alias("first"), F.max("doc_id").alias("last"))
+    start = F.pmod(first, _POSITIONS).cast("int")
+    sources = holders.withColumns({"source": quotient(first - start, _POSITIONS), "source_start": start})
+    shared = sources.where(F.col("source") < F.col("last")).drop("first", "last")
+    return skew_join(found, shared, digest).where(F.col("doc_id") > F.col("source")).drop(*digest)
+
+
+def _ends_of_runs(repeats: DataFrame) -> DataFrame:
+    """Unite adjacent chunks. Each run gives a row for its left and for its right end, which is `at` some byte."""
+    length, so_far = F.col("end") - F.col("start"), Window.partitionBy("doc_id").orderBy("start")
+
+    def side(is_left: bool, at: Column, source_at: Column) -> Column:
+        return F.struct(at.alias("at"), F.lit(is_left).alias("is_left"), "source", source_at.alias("source_at"))
+
+    left = side(True, F.col("start"), F.col("source_start"))
+    right = side(False, F.col("end"), F.col("source_start") + length)
+    # Along a run, the number of bytes left uncovered so far stays the same.
+    numbered = repeats.withColumn("run", F.col("end") - F.sum(length).over(so_far))
+    runs = numbered.groupBy("doc_id", "run").agg(F.array(F.min(left), F.max(right)).alias("ends"))
+    return runs.select("doc_id", "run", F.inline("ends"))
+
+
+def _grown(ends: DataFrame, documents: DataFrame, reach_bits: int) -> DataFrame:
+    """Each run as (doc_id, start, end), with either end moved over the words that it shares with its source."""
+    is_left, at, reach = F.col("is_left"), F.col("at"), 2**reach_bits
+    own, theirs = ["doc_id", "at", "is_left"], ["source", "source_at", "is_left"]
+    length = F.when(is_left, F.least(at, F.lit(reach))).otherwise(reach)
+    places = ends.select(own).union(ends.select(theirs)).distinct()
+    beyond = places.withColumns({"start": F.when(is_left, at - length).otherwise(at), "length": length})
+    margins = materialize(read_spans(documents, beyond).select(*own, "bytes"))
+
+    compared = skew_join(ends, margins.toDF(*theirs, "source_bytes"), theirs).join(margins, own)
+    agreed = _agreement(F.col("bytes"), F.col("source_bytes"), is_left, reach_bits)
+    moved = compared.select("doc_id", "run", (at + F.when(is_left, -1).otherwise(1) * agreed).alias("at"))
+    return moved.groupBy("doc_id", "run").agg(F.min(at).alias("start"), F.max(at).alias("end")).drop("run")
+
+
+def _agreement(own: Column, other: Column, backwards: Column, bits: int) -> Column:
+    """How many bytes two margins share at their start or end, found by bisection, up to the last whole word."""
+
+    def outermost(margin: Column, count: Column) -> Column:
+        return F.substring(margin, F.when(backwards, -count).otherwise(1), count)
+
+    def grow(count: Column, step: Column) -> Column:
+        more = count + step
+        fits = more <= F.least(F.length(own), F.length(other))
+        return F.when(fits & (outermost(own, more) == outermost(other, more)), more).otherwise(count)
+
+    def ends_word(count: Column) -> Column:
+        outside = F.substring(own, F.when(backwards, F.length(own) - count).otherwise(count + 1), 1)
+        return (count == F.length(own)) | (outside <= b" ")
+
+    shared = F.aggregate(F.lit([2**bit for bit in reversed(range(bits))]), F.lit(0), grow)
+    return F.coalesce(F.array_max(F.filter(F.sequence(F.lit(0), shared), ends_word)), F.lit(0))

@@ -1,4 +1,4 @@
-"""Cutting ranges of bytes out of documents."""
+"""Reading ranges of bytes from documents, and cutting them out."""
 
 from __future__ import annotations
 
@@ -7,14 +7,29 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from showbill.llm.blocks import Block, slices
+from showbill.llm.corpus import let
 
 _CUT = "doc_id long, n_bytes long, n_removed long, spans array<struct<start: int, end: int>>, kept binary"
 
 
+def read_spans(documents: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Add its `bytes` to each of `wanted(doc_id, start, length, ...)`. A text is copied once for all its ranges."""
+    listed = F.collect_list(F.struct(wanted.drop("doc_id").columns)).alias("wanted")
+    by_document = wanted.repartition("doc_id").groupBy("doc_id").agg(listed)
+
+    def filled(data: Column) -> Column:
+        def with_bytes(span: Column) -> Column:
+            return span.withField("bytes", F.substring(data, span["start"] + 1, span["length"]))
+
+        return F.transform("wanted", with_bytes)
+
+    return documents.join(by_document, "doc_id").select("doc_id", F.inline(let(F.col("text").cast("binary"), filled)))
+
+
 def cut_spans(documents: DataFrame, unwanted: DataFrame) -> DataFrame:
     """Remove the byte ranges `unwanted(doc_id, start, end)`, which may overlap, from `documents(doc_id, text)`.
 

@@ -16,13 +16,13 @@ from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from showbill.distributed.joins import broadcast_if_small, shuffle_partitions, skew_join
 from showbill.llm.blocks import Block, blocks, run_starts, slices, sliding
-from showbill.llm.corpus import let, texts
-from showbill.llm.spans import cut_spans
+from showbill.llm.corpus import texts
+from showbill.llm.spans import cut_spans, read_spans
 from showbill.sources.scratch import materialize, release, releasing_shuffles
 
 # A digit and the number of its suffix's group make up one 64-bit sort key.
@@ -64,7 +64,8 @@ def repeated_windows(documents: DataFrame, window: int, bucket_suffixes: int) ->
         bucket = F.pmod("anchor", F.lit(_bucket_count(runs, "suffixes", bucket_suffixes))).alias("bucket")
         sizes = runs.groupBy(bucket).agg(F.sum("suffixes").alias("size"))
         crowded = materialize(sizes.where(F.col("size") > _CROWDED * bucket_suffixes).select("bucket"))
-        segments = materialize(_segments(documents, runs.select("*", bucket), window))
+        covered = runs.select(bucket, "doc_id", "start", (F.col("suffixes") + (window - 1)).alias("length"))
+        segments = materialize(read_spans(documents, covered).drop("length"))
         release(runs)
 
         def in_crowded(how: str) -> DataFrame:
@@ -144,21 +145,6 @@ def _sort_across_tasks(segments: DataFrame, window: int) -> DataFrame:
     return whole.unionByName(single)
 
 
-def _segments(documents: DataFrame, runs: DataFrame, window: int) -> DataFrame:
-    """The bytes that the windows of each run cover, as (bucket, doc_id, start, bytes)."""
-    listed = F.collect_list(F.struct("bucket", "start", "suffixes")).alias("runs")
-    by_document = runs.repartition("doc_id").groupBy("doc_id").agg(listed)
-
-    def cut(data: Column) -> Column:
-        def segment(run: Column) -> Column:
-            return run.withField("bytes", F.substring(data, run["start"] + 1, run["suffixes"] + (window - 1)))
-
-        return F.transform("runs", segment)
-
-    segments = F.inline(let(F.col("text").cast("binary"), cut))
-    return documents.join(by_document, "doc_id").select("doc_id", segments).drop("suffixes")
-
-
 def _bucket_count(rows: DataFrame, size: str, bucket_size: int) -> int:
     return max(shuffle_partitions(rows), (rows.agg(F.sum(size)).first()[0] or 0) // bucket_size + 1)
 

@@ -1,5 +1,6 @@
 from collections import defaultdict
 from itertools import groupby
+from os.path import commonprefix
 
 import numpy as np
 import pytest
@@ -28,7 +29,13 @@ def chunked_one_by_one(data):
         for place in range(GEAR_BYTES + RADIUS, len(data) - RADIUS)
         if max(height[place - RADIUS : place]) < height[place] >= max(height[place + 1 : place + RADIUS + 1])
     ]
-    return [data[start:end] for start, end in zip([0, *cuts], [*cuts, len(data)])]
+    return [(start, data[start:end]) for start, end in zip([0, *cuts], [*cuts, len(data)])]
+
+
+def agreement(own, other, direction):
+    own, other = own[::direction] + b" ", other[::direction]
+    shared = len(commonprefix([own[:-1][:127], other]))
+    return max((count for count in range(shared + 1) if own[count] <= ord(" ")), default=0)
 
 
 def test_the_hash_equals_one_rolled_byte_by_byte():
@@ -39,16 +46,26 @@ def test_the_hash_equals_one_rolled_byte_by_byte():
 def test_it_equals_a_pass_over_the_documents_in_order(spark):
     rows = [(n, f"{prose(n, n)} {prose(f'passage {n % 9}', 60)}\n{prose(-n, 30)}") for n in range(1, 60)]
     rows += [(100, "a" * 5000), (101, "a" * 5000), (102, "short"), (103, "short"), *odd_documents()]
-    found, seen = keyed(remove_repeated_chunks(table(spark, rows))), set()
+    rows += [(110, f"é {prose('cut', 60)} é"), (111, f"© {prose('cut', 60)} è")]
+    found, seen = keyed(remove_repeated_chunks(table(spark, rows))), {}
     assert set(found) == set(by_id(rows))
+    assert found[111].text == "©  è"
     for doc_id, text in sorted(by_id(rows).items()):
-        pieces = chunked_one_by_one(text.encode())
-        runs = [(repeated, b"".join(run)) for repeated, run in groupby(pieces, seen.__contains__)]
-        kept = [run for repeated, run in runs if not (repeated and len(run) >= 50)]
-        seen.update(pieces)
+        data, removed = text.encode(), set()
+        pieces = chunked_one_by_one(data)
+        for run in (list(run) for repeated, run in groupby(pieces, lambda piece: piece[1] in seen) if repeated):
+            (start, first), (last_start, last) = run[0], run[-1]
+            (source, source_start), (last_source, last_source_start) = seen[first], seen[last]
+            start -= agreement(data[:start], source[:source_start], -1)
+            end = last_start + len(last)
+            end += agreement(data[end:], last_source[last_source_start + len(last) :], 1)
+            removed.update(range(start, end) if end - start >= 50 else [])
+        for start, piece in pieces:
+            seen.setdefault(piece, (data, start))
         row = found[doc_id]
-        assert (row.text, row.n_spans) == (b"".join(kept).decode(), len(runs) - len(kept))
-        assert row.n_bytes - row.n_removed == len(row.text.encode())
+        assert row.text.encode() == bytes(byte for place, byte in enumerate(data) if place not in removed)
+        assert (row.n_bytes, row.n_removed) == (len(data), len(removed))
+        assert row.n_spans == sum(place - 1 not in removed for place in removed)
 
 
 def test_repeated_passages_go_and_everything_else_stays(spark):
@@ -58,7 +75,7 @@ def test_repeated_passages_go_and_everything_else_stays(spark):
     found = keyed(remove_repeated_chunks(table(spark, rows)))
     assert all(found[n].text == rows[n][1] for n in [*range(100), 200])
     assert all(found[n].n_spans == 1 and found[n].text.startswith(prose(n, 20)) for n in range(100, 200))
-    assert sum(row.n_removed for row in found.values()) > 0.7 * len("".join(passages).encode())
+    assert sum(row.n_removed for row in found.values()) > 0.99 * len("".join(passages).encode())
 
 
 def test_an_insertion_changes_only_the_chunks_around_it(spark):
