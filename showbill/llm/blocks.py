@@ -9,6 +9,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+_LARGE_SLICE = 2**20
+
 
 @dataclass(frozen=True)
 class Block:
@@ -39,12 +41,19 @@ class Block:
 
 
 def slices(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
-    """Cut batches between rows, so that all texts of a slice start within `size` bytes of each other."""
+    """Cut batches between rows, so that all texts of a slice start within `size` bytes of each other.
+
+    Allocators would hold on to what the work on a slice has freed for as long as the worker lives, at the cost of
+    the JVM beside it. So that memory is handed back after each large slice.
+    """
     for batch in batches:
         lengths = pc.binary_length(batch["text"]).to_numpy().astype(np.int64)
         firsts = np.flatnonzero(run_starts((np.cumsum(lengths) - lengths) // size))
         for first, end in zip(firsts, [*firsts[1:], len(batch)]):
             yield batch.slice(first, end - first)
+            if size >= _LARGE_SLICE:
+                for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+                    pool.release_unused()
 
 
 def blocks(batches: Iterable[pa.RecordBatch], size: int = 2**17) -> Iterator[Block]:

@@ -11,7 +11,7 @@ import math
 import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
-from itertools import chain, product
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -39,6 +39,7 @@ PRIOR_LOG_ODDS, LEAST_LOG_ODDS = -8.0, -5.0
 LEAST_ODDS_RATIO = 5.0
 
 _WORD = re.compile(r"\w+")
+_SLICE_BYTES = 2**21
 _SHINGLE_WORDS = 5
 _FAMILY_HASHES = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
 _PASSAGE = pa.struct({"start": pa.int32(), "end": pa.int32(), "log_odds": pa.float64(), "p_value": pa.float64()})
@@ -162,11 +163,11 @@ def _scan(rows: DataFrame, model: ToxicityModel) -> DataFrame:
 
     def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, log_odds = lexicon.value["term"].combine_chunks(), lexicon.value["log_odds"]
-        for batch in slices(batches, 2**22):
+        for batch in slices(batches, _SLICE_BYTES):
             words = _Words(batch["text"])
             by_term = log_odds.take(pc.index_in(words.terms, known)).fill_null(-drift).to_numpy()
             scores = np.split(np.maximum(by_term[words.word], by_term[words.stem]), words.ends[:-1])
-            surprises, passages = zip(*(_judge(*pair, drift) for pair in zip(words.texts, scores)))
+            surprises, passages = zip(*(_judge(*pair, drift) for pair in zip(batch["text"], scores)))
             judged = batch.drop_columns("text").append_column("surprise", pa.array(surprises))
             yield judged.append_column("passages", pa.array(passages, pa.list_(_PASSAGE)))
 
@@ -174,12 +175,12 @@ def _scan(rows: DataFrame, model: ToxicityModel) -> DataFrame:
     return rows.mapInArrow(scan, f"{rows.drop('text').schema.toDDL()}, {found}")
 
 
-def _judge(text: str, scores: np.ndarray, drift: float) -> tuple[float, list[tuple]]:
+def _judge(text: pa.Scalar, scores: np.ndarray, drift: float) -> tuple[float, list[tuple]]:
     segments = {segment: surprise(segment.score, len(scores), drift) for segment in maximal_segments(scores)}
     significant = {segment: value for segment, value in segments.items() if value > -math.log(SIGNIFICANCE)}
     if not significant:
         return max(segments.values(), default=surprise(0.0, len(scores), drift)), []
-    places = [word.span() for word in _WORD.finditer(text)]
+    places = [word.span() for word in _WORD.finditer(text.as_py())]
     passages = [
         (places[start][0], places[end - 1][1], score, -math.expm1(-math.exp(-value)))
         for (start, end, score), value in significant.items()
@@ -191,21 +192,25 @@ class _Words:
     """The words of some texts in a row. `word` and `stem` give each one's numbers in the distinct `terms`."""
 
     def __init__(self, column: pa.Array):
-        self.texts = column.to_pylist()
-        found = [_WORD.findall(text) for text in self.texts]
-        self.ends = np.cumsum([len(words) for words in found])
-        written = pa.array(list(chain.from_iterable(found)), pa.string()).dictionary_encode()
-        words = pc.utf8_lower(written.dictionary)
+        # Only the distinct stretches between white space go through the regular expression.
+        split = pc.ascii_split_whitespace(column)
+        stretches = split.flatten().dictionary_encode()
+        within = pa.array(map(_WORD.findall, stretches.dictionary.to_pylist()), pa.list_(pa.string()))
+        written = pa.ListArray.from_arrays(within.offsets, np.arange(len(within.values), dtype=np.int32))
+        written = written.take(stretches.indices)
+        self.ends = written.offsets.take(split.offsets[1:]).to_numpy()
+
+        words = pc.utf8_lower(within.values)
         cut = pc.binary_join_element_wise(pc.utf8_slice_codeunits(words, 0, STEM_LETTERS), "-", "")
         stems = pc.if_else(pc.greater(pc.utf8_length(words), STEM_LETTERS), cut, words)
         numbered = pa.concat_arrays([words, stems]).dictionary_encode()
         self.terms = numbered.dictionary
-        self.word, self.stem = numbered.indices.to_numpy().reshape(2, -1)[:, written.indices.to_numpy()]
+        self.word, self.stem = numbered.indices.to_numpy().reshape(2, -1)[:, written.values.to_numpy()]
 
 
 def _term_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each term, the summed weight of the toxic and of the clean documents that hold it."""
-    for batch in slices(batches, 2**22):
+    for batch in slices(batches, _SLICE_BYTES):
         words = _Words(batch["text"])
         owner = np.repeat(np.arange(len(batch)) << 32, np.diff(words.ends, prepend=0))
         held = np.sort(np.concatenate([owner + words.word, owner + words.stem]))
@@ -218,7 +223,7 @@ def _term_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _families(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A few min-hashes of each text's shingles. Near copies almost surely agree in one of them."""
-    for batch in slices(batches, 2**22):
+    for batch in slices(batches, _SLICE_BYTES):
         least = []
         for text in batch["text"].cast(pa.binary()).to_pylist():
             words = np.fromiter(map(xxhash.xxh3_64_intdigest, text.lower().split() or [b""]), np.uint64)
