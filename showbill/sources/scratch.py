@@ -82,12 +82,13 @@ def release(*tables: DataFrame) -> None:
 @contextmanager
 def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Inside the block, a query's shuffle files go when it ends, not when its plan is next garbage-collected."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    was_on = spark.conf.get(_SHUFFLE_CLEANUP) == "true"
     spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
         yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+        if not was_on:
+            spark.conf.set(_SHUFFLE_CLEANUP, "false")
 
 
 @contextmanager
