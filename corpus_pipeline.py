@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from showbill.llm import exact_dedup, jobs, mixing, packing, simhash, tokens, toxicity
 from showbill.session import get_session
-from showbill.sources.scratch import materialize
+from showbill.sources.scratch import materialize, release
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,10 +55,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each result is stored as Parquet in the shared folder."""
-    docs = jobs.read_table(spark, sf_dir, "documents")
+    """Apply the stages to the folder's documents. Each result is stored as Parquet until the next is complete."""
+    docs = given = jobs.read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        kept = materialize(stage(spark, docs, sf_dir))
+        if docs is not given:
+            release(docs)
+        docs = kept
     return docs
 
 
