@@ -107,8 +107,8 @@ def format_conversations(
     endless one; its parts concatenate to the whole. With None, every conversation is a single part 0.
 
     A null role or text is empty. Every row is a turn, repeated ones too; they go by turn (null last), then role,
-    then text. Rows without a conv_id form one conversation. The job fails rather than give a text that does not
-    parse back to its turns.
+    then text. Rows without a conv_id form one conversation. Texts are kept whole, other columns are ignored, and
+    no turns give no rows. The job fails rather than give a text that does not parse back to its turns.
     """
     part = F.floor(F.col("turn") / turns_per_part) if turns_per_part else F.lit(0).cast("long")
     said = or_empty("role"), or_empty("text")

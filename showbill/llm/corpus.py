@@ -2,7 +2,8 @@
 
 A document is a row with an integer `doc_id` and a `text`. A null text counts as empty. A row without an id is
 no document and takes no part. Rows that share an id are one document, for which the row with the greatest text
-stands. Operators read only the columns they name, so other columns may have any names.
+stands. Operators read only the columns they name, so other columns may have any names. A text of any length is
+processed whole, and an empty table gives an empty result.
 """
 
 from __future__ import annotations

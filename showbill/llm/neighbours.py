@@ -56,7 +56,8 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, search: Search =
 
     Both tables have vec_id and embedding, and a query never finds the vector with its own id. A row takes no part
     if its id or vector is null, or the vector is zero or has a null or non-finite component. Of rows that share
-    an id the greatest vector counts, and short vectors are padded with zeros.
+    an id the greatest vector counts, and short vectors are padded with zeros. Other columns are ignored. With fewer
+    candidates than `search.neighbours` a query gets them all, and if either table is empty so is the result.
     """
     vectors, queries = usable_vectors(vectors), materialize(usable_vectors(queries))
     count = vectors.count()

@@ -33,7 +33,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW, key: st
 
     A URL that is null or lacks `://` has an empty host and path. Where no rule fits, `rule` is null and the
     verdict is `default`. Every row of `pages` gives one row, also if its key is null or repeated. A rule's null
-    path is empty, and a rule without a host or a verdict is ignored.
+    path is empty, and a rule without a host or a verdict is ignored, as are all other columns. Either table may be
+    empty, and a URL may have any length.
     """
     part = [F.regexp_extract(or_empty("url"), _HOST_AND_PATH, group) for group in (1, 2)]
     located = pages.select(F.col(key).alias("key"), lower_ascii(part[0]).alias("host"), part[1].alias("path"))
