@@ -19,8 +19,9 @@ from showbill.llm.corpus import or_empty
 ID_TYPE = np.dtype("<u4")
 
 _IDS = pa.large_list(pa.uint32())
+_LINE_WORDS = 64
 _REMEMBERED_BYTES = 2**26
-_SPACING_PROBE = " It's  one,\ttwo .\n\nThree 4 5 \r\n"
+_SPACING_PROBE = " It's  one,\ttwo .\n\nThree 4 5 \r\nIt's"
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, max_tokens: int = 2048, end_id: int = 0) -> DataFrame:
@@ -63,13 +64,19 @@ class Encoder:
         return self._word_by_word(texts) if self._ignores_spacing else self._whole(texts)
 
     def _whole(self, texts: pa.Array) -> pa.LargeListArray:
-        encodings = (
-            encoding
-            for some in batched(texts.to_pylist(), 256)
-            for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
-        )
+        encodings = (self._tokenizer.encode(text, add_special_tokens=False) for text in texts.to_pylist())
         return pa.array([encoding.ids for encoding in encodings], _IDS)
 
+    def _in_lines(self, words: pa.Array) -> pa.LargeListArray:
+        """Encode many words in each call, which halves the cost, and tell them apart again by their offsets."""
+        word_starts = np.concatenate([[0], np.cumsum(pc.utf8_length(words).to_numpy() + 1)])
+        ids, token_starts = [], []
+        for line, line_start in zip(batched(words.to_pylist(), _LINE_WORDS), word_starts[::_LINE_WORDS].tolist()):
+            encoding = self._tokenizer.encode(" ".join(line), add_special_tokens=False)
+            ids += encoding.ids
+            token_starts += [line_start + start for start, _ in encoding.offsets]
+        return pa.LargeListArray.from_arrays(np.searchsorted(token_starts, word_starts), pa.array(ids, pa.uint32()))
+
     def _word_by_word(self, texts: pa.Array) -> pa.LargeListArray:
         split = pc.ascii_split_whitespace(texts.cast(pa.large_string()))
         words = split.flatten().dictionary_encode()
@@ -82,7 +89,7 @@ class Encoder:
         remembered = np.flatnonzero(hits >= 0)
         unknown = np.setdiff1d(np.arange(len(words)), hits[remembered], assume_unique=True)
         new_words = words.take(unknown)
-        new_ids = self._whole(new_words)
+        new_ids = self._in_lines(new_words)
         found = pa.concat_arrays([self._ids.take(remembered), new_ids])
         if self._words.nbytes + self._ids.nbytes < _REMEMBERED_BYTES:
             self._words, self._ids = pa.concat_arrays([self._words, new_words]), pa.concat_arrays([self._ids, new_ids])
