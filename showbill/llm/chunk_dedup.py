@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from showbill.distributed.joins import skew_join
 from showbill.functions.exact import quotient
-from showbill.llm.blocks import Block, blocks, sliding
+from showbill.llm.blocks import Block, blocks, ranges, sliding
 from showbill.llm.corpus import texts
 from showbill.llm.spans import cut_spans, read_spans
 from showbill.sources.scratch import materialize, releasing_shuffles
@@ -31,6 +31,7 @@ GEAR = np.array([xxhash.xxh32_intdigest(bytes([byte])) for byte in range(256)],
 GEAR_SHIFT = 2
 GEAR_BYTES = 32 // GEAR_SHIFT
 
+_LONGEST_RADII = 8
 # A document's id and a position in it make one number, whose minimum is cheaper to take than a pair's.
 _POSITIONS = 2**31
 
@@ -61,7 +62,8 @@ def remove_repeated_chunks(docs: DataFrame, radius: int = 24, min_bytes: int = 5
 def chunks(documents: DataFrame, radius: int = 24) -> DataFrame:
     """Cut `documents(doc_id, text)` into byte ranges (doc_id, start, end) with a 128-bit digest in two longs.
 
-    Chunks have at least `radius` bytes unless the text is shorter, and about twice as many on average.
+    Chunks have at least `radius` bytes unless the text is shorter, and about twice as many on average. Text
+    that repeats with a short period has no peaks, and is cut at fixed distances.
     """
     schema = "doc_id long, start int, end int, digest_high long, digest_low long"
     return documents.mapInArrow(partial(_chunk_batches, radius), schema)
@@ -76,19 +78,28 @@ def gear_hashes(data: np.ndarray) -> np.ndarray:
     return hashes
 
 
-def _chunk_starts(block: Block, radius: int) -> np.ndarray:
+def _chunk_edges(block: Block, radius: int) -> np.ndarray:
+    """The start of every chunk in a block, and the end of the last."""
     begins_character = (block.data & 0xC0) != 0x80
     height = gear_hashes(block.data) * begins_character
     highest = sliding(np.maximum, np.pad(height, radius), radius)
     peaks = (height > highest[: len(height)]) & (height >= highest[radius + 1 :])
     peaks &= block.inside(GEAR_BYTES + radius, radius + 1)
     peaks[block.bounds[block.bounds < len(peaks)]] = True
-    return np.flatnonzero(peaks)
+    edges = np.append(np.flatnonzero(peaks), len(peaks))
+
+    longest = _LONGEST_RADII * radius
+    counts = np.maximum((np.diff(edges) - 2 * radius - 3) // longest, 0)
+    forced = np.repeat(edges[:-1], counts) + longest * ranges(np.ones_like(counts), counts)
+    # A character has up to three bytes after its first.
+    for _ in range(3):
+        forced += ~begins_character[forced]
+    return np.sort(np.concatenate([edges, forced]))
 
 
 def _chunk_batches(radius: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block in blocks(batches):
-        edges = np.append(_chunk_starts(block, radius), len(block.data))
+        edges = _chunk_edges(block, radius)
         starts, ends, data = edges[:-1], edges[1:], block.data.tobytes()
         digests = b"".join([xxhash.xxh3_128_digest(data[a:b]) for a, b in zip(starts.tolist(), ends.tolist())])
         halves, owners = np.frombuffer(digests, np.int64), block.owners(starts)

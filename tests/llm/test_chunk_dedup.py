@@ -29,6 +29,10 @@ def chunked_one_by_one(data):
         for place in range(GEAR_BYTES + RADIUS, len(data) - RADIUS)
         if max(height[place - RADIUS : place]) < height[place] >= max(height[place + 1 : place + RADIUS + 1])
     ]
+    for start, end in zip([0, *cuts], [*cuts, len(data)]):
+        for place in range(start + 8 * RADIUS, end - 2 * RADIUS - 2, 8 * RADIUS):
+            cuts.append(next(cut for cut in range(place, end) if data[cut] & 0xC0 != 0x80))
+    cuts.sort()
     return [(start, data[start:end]) for start, end in zip([0, *cuts], [*cuts, len(data)])]
 
 
@@ -47,9 +51,10 @@ def test_it_equals_a_pass_over_the_documents_in_order(spark):
     rows = [(n, f"{prose(n, n)} {prose(f'passage {n % 9}', 60)}\n{prose(-n, 30)}") for n in range(1, 60)]
     rows += [(100, "a" * 5000), (101, "a" * 5000), (102, "short"), (103, "short"), *odd_documents()]
     rows += [(110, f"é {prose('cut', 60)} é"), (111, f"© {prose('cut', 60)} è")]
+    rows += [(120, "語é " * 900), (121, "語é " * 500), (122, "x" + "語" * 500)]
     found, seen = keyed(remove_repeated_chunks(table(spark, rows))), {}
     assert set(found) == set(by_id(rows))
-    assert found[111].text == "©  è"
+    assert (found[111].text, found[121].text) == ("©  è", "")
     for doc_id, text in sorted(by_id(rows).items()):
         data, removed = text.encode(), set()
         pieces = chunked_one_by_one(data)
