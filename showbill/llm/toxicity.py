@@ -8,10 +8,9 @@ say how surprising they are for a text of that length, and labelled documents tu
 from __future__ import annotations
 
 import math
-import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
-from itertools import product
+from itertools import pairwise, product, starmap
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +23,7 @@ from showbill.distributed.joins import broadcast_if_small, skew_join
 from showbill.llm.blocks import run_starts, slices
 from showbill.llm.corpus import texts, without
 from showbill.llm.segments import joint_surprise, maximal_segments, surprise
-from showbill.sources.scratch import materialize
+from showbill.sources.scratch import materialize, scratch_scope
 
 THRESHOLD = 0.5
 # A passage is significant if chance would put one like it in fewer than this share of such texts.
@@ -38,7 +37,7 @@ PRIOR_LOG_ODDS, LEAST_LOG_ODDS = -8.0, -5.0
 # A toxic term is at least this many times likelier in toxic text.
 LEAST_ODDS_RATIO = 5.0
 
-_WORD = re.compile(r"\w+")
+_BETWEEN_WORDS = r"[^\pL\pM\pN_]+"
 _SLICE_BYTES = 2**21
 _SHINGLE_WORDS = 5
 _FAMILY_HASHES = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
@@ -59,6 +58,7 @@ class ToxicityModel:
     floor: float = 0.0
 
 
+@scratch_scope()
 def fit_toxicity(docs: DataFrame, labels: DataFrame, least_share: float = 1e-6) -> ToxicityModel:
     """Learn from all documents that `labels(doc_id, toxic)` marks 0 or 1; of several labels the highest holds.
 
@@ -166,8 +166,9 @@ def _scan(rows: DataFrame, model: ToxicityModel) -> DataFrame:
         for batch in slices(batches, _SLICE_BYTES):
             words = _Words(batch["text"])
             by_term = log_odds.take(pc.index_in(words.terms, known)).fill_null(-drift).to_numpy()
-            scores = np.split(np.maximum(by_term[words.word], by_term[words.stem]), words.ends[:-1])
-            surprises, passages = zip(*(_judge(*pair, drift) for pair in zip(batch["text"], scores)))
+            scores = np.maximum(by_term[words.word], by_term[words.stem])
+            owned = zip(batch["text"], starmap(slice, pairwise(words.bounds.tolist())))
+            surprises, passages = zip(*(_judge(text, words.written[own], scores[own], drift) for text, own in owned))
             judged = batch.drop_columns("text").append_column("surprise", pa.array(surprises))
             yield judged.append_column("passages", pa.array(passages, pa.list_(_PASSAGE)))
 
@@ -175,12 +176,16 @@ def _scan(rows: DataFrame, model: ToxicityModel) -> DataFrame:
     return rows.mapInArrow(scan, f"{rows.drop('text').schema.toDDL()}, {found}")
 
 
-def _judge(text: pa.Scalar, scores: np.ndarray, drift: float) -> tuple[float, list[tuple]]:
+def _judge(text: pa.Scalar, words: pa.Array, scores: np.ndarray, drift: float) -> tuple[float, list[tuple]]:
     segments = {segment: surprise(segment.score, len(scores), drift) for segment in maximal_segments(scores)}
     significant = {segment: value for segment, value in segments.items() if value > -math.log(SIGNIFICANCE)}
     if not significant:
         return max(segments.values(), default=surprise(0.0, len(scores), drift)), []
-    places = [word.span() for word in _WORD.finditer(text.as_py())]
+
+    characters, place, places = text.as_py(), 0, []
+    for word in words.dictionary_decode().to_numpy(zero_copy_only=False):
+        place = characters.index(word, place) + len(word)
+        places.append((place - len(word), place))
     passages = [
         (places[start][0], places[end - 1][1], score, -math.expm1(-math.exp(-value)))
         for (start, end, score), value in significant.items()
@@ -195,12 +200,13 @@ class _Words:
         # Only the distinct stretches between white space go through the regular expression.
         split = pc.ascii_split_whitespace(column)
         stretches = split.flatten().dictionary_encode()
-        within = pa.array(map(_WORD.findall, stretches.dictionary.to_pylist()), pa.list_(pa.string()))
-        written = pa.ListArray.from_arrays(within.offsets, np.arange(len(within.values), dtype=np.int32))
-        written = written.take(stretches.indices)
-        self.ends = written.offsets.take(split.offsets[1:]).to_numpy()
+        parts = pc.split_pattern_regex(stretches.dictionary, _BETWEEN_WORDS)
+        filled = np.flatnonzero(pc.binary_length(parts.values)).astype(np.int32)
+        written = pa.ListArray.from_arrays(np.searchsorted(filled, parts.offsets), filled).take(stretches.indices)
+        self.bounds = written.offsets.take(split.offsets).to_numpy()
+        self.written = pa.DictionaryArray.from_arrays(written.values, parts.values)
 
-        words = pc.utf8_lower(within.values)
+        words = pc.utf8_lower(parts.values)
         cut = pc.binary_join_element_wise(pc.utf8_slice_codeunits(words, 0, STEM_LETTERS), "-", "")
         stems = pc.if_else(pc.greater(pc.utf8_length(words), STEM_LETTERS), cut, words)
         numbered = pa.concat_arrays([words, stems]).dictionary_encode()
@@ -212,7 +218,7 @@ def _term_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each term, the summed weight of the toxic and of the clean documents that hold it."""
     for batch in slices(batches, _SLICE_BYTES):
         words = _Words(batch["text"])
-        owner = np.repeat(np.arange(len(batch)) << 32, np.diff(words.ends, prepend=0))
+        owner = np.repeat(np.arange(len(batch)) << 32, np.diff(words.bounds))
         held = np.sort(np.concatenate([owner + words.word, owner + words.stem]))
         owner, term = np.divmod(held[run_starts(held)], 2**32)
         weight, toxic = batch["weight"].to_numpy(), batch["toxic"].to_numpy()
