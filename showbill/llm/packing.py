@@ -13,7 +13,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from showbill.distributed.joins import broadcast_if_small
 from showbill.distributed.numbering import number_rows
 from showbill.llm.bin_patterns import Pattern, pack_sizes
 from showbill.sources.scratch import materialize
@@ -26,7 +25,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
 
     Every row is packed, also repeated ones and those without an id; columns of those two names are replaced.
     Pieces of equal length are placed in an order that scatters neighbouring documents. A length that is null or
-    not from 1 to `capacity` is an error.
+    not from 1 to `capacity` is an error. No pieces give no sequences.
     """
     row, columns = F.monotonically_increasing_id().alias("row"), F.struct("*").alias("columns")
     stored = materialize(pieces.drop("sequence_id", "offset").select(row, columns))
@@ -41,14 +40,14 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     ranked = number_rows(sized, ["length", F.xxhash64("doc_id", "piece"), "row"], "rank")
     nth = F.col("rank") - F.col("first_rank")
     places = ranked.join(slots, "length").where((nth >= 0) & (nth < F.col("pieces")))
-    # Dealing round the sequences keeps the copies of a repeated document apart.
+    # Dealing to the sequences in turn keeps the copies of a repeated document apart.
     sequences = F.expr("pieces div per_sequence")
     places = places.select(
         "row",
         (F.col("first_sequence") + nth % sequences).alias("sequence_id"),
         (F.col("first_offset") + F.call_function("div", nth, sequences) * F.col("length")).alias("offset"),
     )
-    return stored.join(broadcast_if_small(materialize(places)), "row").select("columns.*", "sequence_id", "offset")
+    return stored.join(places, "row").select("columns.*", "sequence_id", "offset")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
