@@ -155,7 +155,7 @@ def _shared_runs(documents: DataFrame, window: int, bucket_bytes: int) -> DataFr
     # Where a run goes depends on its neighbours, so a task that is run again must meet them in the same order.
     ordered = documents.sortWithinPartitions("doc_id")
     parcels = ordered.mapInArrow(partial(_parcels_of_runs, window, buckets), "bucket int, runs binary")
-    dealt = parcels.repartitionById(buckets, "bucket").groupBy("bucket")
+    dealt = parcels.repartitionById(shuffle_partitions(documents), "bucket").groupBy("bucket")
     return dealt.applyInArrow(_keep_shared, "doc_id long, start int, suffixes short, anchor int")
 
 
