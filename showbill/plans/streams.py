@@ -7,6 +7,7 @@ live source instead, call the `start_*` functions of `showbill.streaming` direct
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -19,23 +20,25 @@ from showbill.sources.tables import Tables, load_tables
 from showbill.streaming import calls, demand, live, matching, sales, sessions
 from showbill.streaming.inputs import Inbox, table_stream
 
+Starter = Callable[[Tables, DataFrame, str], StreamingQuery]
 
-def _run_in_order(
-    spark: SparkSession,
-    source: str,
-    target: str | None,
-    logs: Sequence[str],
-    start: Callable[..., StreamingQuery],
-    batches: int,
-) -> Snapshot:
-    """Feed logs by ascending `seq` to `start(tables, *streams, target)`, letting it catch up after each delivery."""
-    folder = target_folder(spark, target)
-    t = load_tables(spark, source)
-    inbox = Inbox(spark, f"{folder}/inbox", logs)
+
+def _feed_in_order(
+    t: Tables, target: str, logs: Sequence[str], start: Callable[..., StreamingQuery], batches: int
+) -> None:
+    """Feed logs by ascending `seq` to the query over their streams, letting it catch up after each delivery."""
+    inbox = Inbox(t[logs[0]].sparkSession, f"{target}/inbox", logs)
     if not inbox.is_empty():
-        start(t, *inbox.streams(), folder).awaitTermination()
+        start(*inbox.streams()).awaitTermination()
     for _ in inbox.deliver(t, batches):
-        start(t, *inbox.streams(), folder).awaitTermination()
+        start(*inbox.streams()).awaitTermination()
+
+
+def _run_in_order(
+    spark: SparkSession, source: str, target: str | None, log: str, start: Starter, batches: int
+) -> Snapshot:
+    folder, t = target_folder(spark, target), load_tables(spark, source)
+    _feed_in_order(t, folder, [log], lambda requests: start(t, requests, folder), batches)
     return Snapshot.current(spark, folder)
 
 
@@ -43,29 +46,25 @@ def stream_replay_calls(spark: SparkSession, source: str, target: str | None = N
     """Apply organise, book and cancel calls as they arrive to one state, which every report can read."""
     folder = target_folder(spark, target)
     ledger = live.open_ledger(spark, source, folder)
-
-    def start(_: Tables, organising: DataFrame, booking: DataFrame, cancelling: DataFrame, __: str) -> StreamingQuery:
-        return live.start_replaying(ledger, organising, booking, cancelling)
-
-    _run_in_order(spark, source, folder, CALL_LOGS, start, batches)
-    return audit.gig_states(load_tables(spark, folder))
+    _feed_in_order(ledger.tables, folder, CALL_LOGS, partial(live.start_replaying, ledger), batches)
+    return audit.gig_states(ledger.tables)
 
 
 def stream_book_tickets(spark: SparkSession, source: str, target: str | None = None, batches: int = 3) -> DataFrame:
     """Sell tickets as booking calls arrive, never overselling across batches or restarts."""
-    state = _run_in_order(spark, source, target, ["booking_request"], calls.start_booking, batches)
+    state = _run_in_order(spark, source, target, "booking_request", calls.start_booking, batches)
     return calls.NEW_TICKETS.read(state)
 
 
 def stream_organise_gigs(spark: SparkSession, source: str, target: str | None = None, batches: int = 3) -> DataFrame:
     """Create gigs as organise calls arrive, keeping gigs, prices and line-ups in step."""
-    state = _run_in_order(spark, source, target, ["gig_request"], calls.start_organising, batches)
+    state = _run_in_order(spark, source, target, "gig_request", calls.start_organising, batches)
     return calls.created_lineups(state)
 
 
 def stream_cancel_acts(spark: SparkSession, source: str, target: str | None = None, batches: int = 3) -> DataFrame:
     """Apply withdrawals as they arrive, keeping each gig's bill, status and refunds current."""
-    state = _run_in_order(spark, source, target, ["cancel_request"], calls.start_cancelling, batches)
+    state = _run_in_order(spark, source, target, "cancel_request", calls.start_cancelling, batches)
     return calls.CHANGED_GIGS.read(state)
 
 
