@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from showbill.distributed.numbering import number_rows
 from showbill.llm.corpus import one_row_per_id
 from showbill.llm.curves import Curves
-from showbill.sources.scratch import materialize
+from showbill.sources.scratch import materialize, release, releasing_shuffles
 
 log = logging.getLogger(__name__)
 
@@ -38,11 +38,13 @@ class Search:
 
     `recall` is the share of true neighbours that windows must hold for about `sampled_queries` queries; a given
     `window` (vectors to either side) is used instead. The curves are centred on about `sampled_vectors` vectors.
-    A task holds at most `tile` vectors and as many queries.
+    A task holds at most `tile` vectors and as many queries, and the cluster's disks a copy of all vectors for each
+    of `curves_at_once`.
     """
 
     neighbours: int = 20
     curves: int = 8
+    curves_at_once: int = 4
     recall: float = 0.96
     window: int | None = None
     sampled_queries: int = 256
@@ -61,14 +63,21 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, search: Search =
     """
     vectors, queries = usable_vectors(vectors), materialize(usable_vectors(queries))
     count = vectors.count()
+    best = _ranked(vectors.sparkSession.createDataFrame([], _FOUND_COLUMNS).limit(0), search.neighbours)
     if not count or queries.isEmpty():
-        return _ranked(vectors.sparkSession.createDataFrame([], _FOUND_COLUMNS), search.neighbours)
+        return best
 
-    index, probes = _place_on_curves(vectors, queries, count, search)
-    window = max(search.window or _measure_window(vectors, queries, index, probes, search), search.neighbours + 1)
-    log.info("searching %d of %d vectors to either side, on %d curves", window, count, search.curves)
-    found = _search_windows(index.join(vectors, "vec_id"), probes, queries, count, window, search)
-    return _ranked(found.repartition("query_id").distinct(), search.neighbours)
+    with releasing_shuffles(vectors.sparkSession):
+        index, probes = _place_on_curves(vectors, queries, count, search)
+        window = max(search.window or _measure_window(vectors, queries, index, probes, search), search.neighbours + 1)
+        log.info("searching %d of %d vectors to either side, on %d curves", window, count, search.curves)
+        for first in range(0, search.curves, search.curves_at_once):
+            these = F.col("curve").between(first, first + search.curves_at_once - 1)
+            placed = index.where(these).join(vectors, "vec_id")
+            found = _search_windows(placed, probes.where(these), queries, count, window, search)
+            merged = found.unionByName(best.drop("rank")).repartition("query_id").distinct()
+            best = materialize(_ranked(merged, search.neighbours))
+    return best
 
 
 def exact_neighbours(vectors: DataFrame, few_queries: pa.Table, neighbours: int) -> DataFrame:
@@ -114,8 +123,10 @@ def _place_on_curves(vectors: DataFrame, queries: DataFrame, count: int, search:
                 yield pa.record_batch({**ids, "curve": np.full(len(along), curve), "key": along})
 
     keyed = materialize(both.mapInArrow(keys, "vec_id long, is_query boolean, curve long, key long"))
-    merged = number_rows(keyed, ["curve", "key", "vec_id", "is_query"], "merged").drop("key")
-    index, probes = (number_rows(merged.where(F.col("is_query") == side), ["merged"], "own") for side in (False, True))
+    merged = number_rows(keyed, ["curve", "key", "vec_id", "is_query"], "merged")
+    sides = (merged.where(F.col("is_query") == side).drop("key") for side in (False, True))
+    index, probes = (number_rows(side, ["merged"], "own") for side in sides)
+    release(keyed)
     earlier_curves = F.col("curve") * count
     batch = F.floor(F.col("own") / search.tile).alias("batch")
     return (
