@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 
 from showbill.llm.corpus import let, or_empty
 
+TURNS_PER_PART = 4096
+
 _ESCAPE = "%"
 
 
@@ -98,7 +100,7 @@ class Template:
 
 
 def format_conversations(
-    turns: DataFrame, template: Template = Template(), turns_per_part: int | None = 4096
+    turns: DataFrame, template: Template = Template(), turns_per_part: int | None = TURNS_PER_PART
 ) -> DataFrame:
     """Render `turns(conv_id, turn, role, text)` as conv_id, part, formatted and loss_spans.
 
@@ -110,10 +112,9 @@ def format_conversations(
     then text. Rows without a conv_id form one conversation. Texts are kept whole, other columns are ignored, and
     no turns give no rows. The job fails rather than give a text that does not parse back to its turns.
     """
-    part = F.floor(F.col("turn") / turns_per_part) if turns_per_part else F.lit(0).cast("long")
     said = or_empty("role"), or_empty("text")
     checked = template.escape_until_identical(*said).alias("safe"), F.xxhash64(*said).alias("checksum")
-    escaped = turns.select("conv_id", part.alias("part"), "turn", *checked)
+    escaped = turns.select("conv_id", _part(turns_per_part).alias("part"), "turn", *checked)
 
     # Only the escaped form is shuffled; the source, which settles ties, is recovered from it.
     safe = F.col("safe")
@@ -131,6 +132,17 @@ def format_conversations(
     )
 
 
+def split_conversations(turns: DataFrame, turns_per_part: int | None = TURNS_PER_PART) -> DataFrame:
+    """The conv_id of each conversation that is formatted in several parts. No text is read to tell.
+
+    Turns without a number make up a part of their own, which is null and belongs last.
+    """
+    parts = turns.select("conv_id", _part(turns_per_part).alias("part"))
+    partly_numbered = F.count("part").between(1, F.count("*") - 1)
+    is_split = (F.min("part") < F.max("part")) | partly_numbered
+    return parts.groupBy("conv_id").agg(is_split.alias("is_split")).where("is_split").select("conv_id")
+
+
 def read_back(conversations: DataFrame, template: Template = Template()) -> DataFrame:
     """Add what formatted conversations say: their `turns`, and the unescaped `loss_text` under their loss spans."""
 
@@ -145,6 +157,10 @@ def read_back(conversations: DataFrame, template: Template = Template()) -> Data
     return conversations.withColumns(recovered)
 
 
+def _part(turns_per_part: int | None) -> Column:
+    return F.floor(F.col("turn") / turns_per_part) if turns_per_part else F.lit(0).cast("long")
+
+
 def _verified_text(turns: Column, template: Template) -> Column:
     def verified(formatted: Column) -> Column:
         recovered = F.transform(template.parse(formatted), lambda turn: F.xxhash64(turn["role"], turn["text"]))

@@ -5,7 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from showbill.llm.chat import Template, format_conversations, read_back
+from showbill.llm.chat import Template, format_conversations, read_back, split_conversations
 from tests.llm.samples import keyed, plan_of, prose, table
 
 pytestmark = pytest.mark.side_by_side
@@ -73,6 +73,14 @@ def test_parts_concatenate_to_the_whole(spark):
     assert "".join(part.formatted for part in parts) == round_trip(spark, rows).first().formatted
 
 
+def test_the_conversations_with_several_parts_are_known_beforehand(spark):
+    numbers = {1: [0, 9], 2: [9, 10], 3: [None, None], 4: [0, None], 5: [-1, 0], 6: [25, 25], None: [0, 30]}
+    rows = [(conv_id, turn, "user", "hi") for conv_id, turns in numbers.items() for turn in turns]
+    several = round_trip(spark, rows, turns_per_part=10).groupBy("conv_id").count().where("count > 1")
+    known = split_conversations(table(spark, rows, TURNS), turns_per_part=10)
+    assert set(keyed(known, "conv_id")) == set(keyed(several, "conv_id")) == {2, 4, 5, None}
+
+
 def test_the_parser_refuses_what_breaks_the_grammar(spark):
     turn = "<|im_start|>user\nhi<|im_end|>\n"
     broken = ["x" + turn, turn + "x", "<|im_start|>user<|im_end|>\n", "<|im_start|>user\n<|im_end|><|im_end|>\n"]
