@@ -3,7 +3,8 @@
     spark-submit --conf spark.checkpoint.dir=hdfs:///checkpoints corpus_pipeline.py hdfs:///corpus hdfs:///packed
 
 Every stage works on all that the one before it kept. All but the last return rows of `documents`, with whatever
-columns those have. Null texts, and missing or repeated ids, are treated as `showbill.llm.corpus` says.
+columns those have, and with any nulls in them unchanged. Texts of any length are read whole, and no rows give no
+rows. Null texts, and missing or repeated ids, are treated as `showbill.llm.corpus` says.
 """
 
 from __future__ import annotations
@@ -19,28 +20,37 @@ from showbill.sources.scratch import materialize, release
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a model of the folder's labels finds toxic."""
+    """Drop the documents that a model of the folder's labels finds toxic. Null and empty texts stay."""
     return toxicity.drop_toxic(docs, jobs.toxicity_model(spark, sf_dir))
 
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the largest id of each group of copies."""
+    """Keep the document with the largest id of each group of copies. Null and empty texts are one group."""
     return exact_dedup.drop_exact_duplicates(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group whose fingerprints are linked."""
+    """Keep the document with the least id of each group whose fingerprints are linked.
+
+    Texts without words share the fingerprint zero, so they are in one group.
+    """
     return simhash.drop_near_duplicates(docs, shingle_words=3, max_distance=2)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Bring the sources to their weights, by taking each document from none to three times under its own id."""
+    """Bring the sources to their weights, by taking each document from none to three times under its own id.
+
+    A null source is a source of its own, and a source without words gives nothing.
+    """
     mix = mixing.mix_sources(docs, mixing.cyclic_weights(docs, jobs.SOURCE_WEIGHTS))
     return mixing.repeat_documents(docs, mix)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every row, repeats included, its token ids, their checksum and its place in a sequence."""
+    """Give every piece of every row, repeats included, its token ids, their checksum and its place in a sequence.
+
+    A null or empty text is one piece, which holds only the id that ends a document.
+    """
     pieces = tokens.token_pieces(docs, jobs.default_tokenizer(), jobs.SEQUENCE_TOKENS)
     return packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")), jobs.SEQUENCE_TOKENS)
 
