@@ -71,14 +71,9 @@ def stream_cancel_acts(spark: SparkSession, source: str, target: str | None = No
 def stream_ingest_bookings(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Land the raw booking calls as a clean table by day, dropping redeliveries and quarantining faults."""
     folder = target_folder(spark, target)
-    queries = demand.start_ingesting(table_stream(spark, source, "booking_request", folder), folder)
-    try:
-        for query in queries:
-            query.awaitTermination()
-    finally:
-        for query in queries:
-            query.stop()
-    return demand.landed_calls(spark, folder).select("seq", "verdict", "request_date")
+    demand.start_ingesting(table_stream(spark, source, "booking_request", folder), folder).awaitTermination()
+    landed = demand.clean_calls(spark, folder).unionByName(demand.quarantined_calls(spark, folder))
+    return landed.select("seq", "verdict", "request_date")
 
 
 def stream_hourly_demand(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:

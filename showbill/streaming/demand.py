@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from showbill import outcomes
-from showbill.distributed.joins import matching, skew_join
+from showbill.distributed.joins import matching, shuffle_partitions, skew_join
 from showbill.functions.clock import floor_to_minutes
 from showbill.functions.exact import or_zero
 from showbill.model import CUSTOMER, SCHEMAS, STORED
@@ -32,8 +32,8 @@ RUSHES = Output(
     "rushes", "gigid long, window_start timestamp_ntz, requests long, first_seq long", keys=("gigid", "window_start")
 )
 
-CLEAN_FOLDER = "clean"
-QUARANTINE_FOLDER = "quarantine"
+LANDED_FOLDER = "landed"
+CLEAN_TABLE, QUARANTINE = "clean", "quarantine"
 
 
 def _dated_calls(requests: DataFrame, *columns: str) -> DataFrame:
@@ -42,11 +42,13 @@ def _dated_calls(requests: DataFrame, *columns: str) -> DataFrame:
     return dated.select("seq", "gigid", "requested_at", *columns).dropDuplicates(["seq"])
 
 
-def start_ingesting(requests: DataFrame, target: str, every: str | None = None) -> list[StreamingQuery]:
+def start_ingesting(
+    requests: DataFrame, target: str, every: str | None = None, *, files_per_day: int = 64
+) -> StreamingQuery:
     """Land sound calls in a table with one folder per day, and the others in a quarantine.
 
-    Redeliveries are exact copies and so share a verdict. The two tables can therefore be written by two
-    queries, each with Spark's own exactly-once file sink.
+    Both tables lie under one of Spark's exactly-once file sinks, so the source is read once and a batch appears
+    in both or in neither. However many partitions the state has, a batch adds at most `files_per_day` to a folder.
     """
     values = [F.col(column) for column in SCHEMAS["booking_request"].names]
     too_long = [STORED["ticket"][column].too_long(F.col(column)) for column in ("pricetype", *CUSTOMER)]
@@ -55,22 +57,33 @@ def start_ingesting(requests: DataFrame, target: str, every: str | None = None)
         *[F.when(test, outcomes.TOO_LONG) for test in too_long],
         F.lit(outcomes.CLEAN),
     )
-    judged = requests.withColumns({"verdict": verdict, "request_date": F.col("requested_at").cast("date")})
+    is_clean = F.col("verdict") == outcomes.CLEAN
+    folders = {
+        "table": F.when(is_clean, CLEAN_TABLE).otherwise(QUARANTINE),
+        "request_date": F.when(is_clean, F.col("requested_at").cast("date")),
+    }
+    judged = requests.dropDuplicates(["seq"]).withColumn("verdict", verdict).withColumns(folders)
+    if files_per_day < shuffle_partitions(requests):
+        judged = judged.repartition(*folders, F.pmod(F.xxhash64("seq"), F.lit(files_per_day)))
+    writer = judged.writeStream.format("parquet").option("path", f"{target}/{LANDED_FOLDER}").partitionBy(*folders)
+    return start(writer, requests.sparkSession, f"{target}/_checkpoint", every)
 
-    def land(rows: DataFrame, folder: str, *by: str) -> StreamingQuery:
-        writer = rows.dropDuplicates(["seq"]).writeStream.format("parquet").option("path", f"{target}/{folder}")
-        return start(writer.partitionBy(*by), requests.sparkSession, f"{target}/_checkpoint/{folder}", every)
 
-    is_clean = F.col("verdict") == outcomes.CLEAN
-    clean, faulty = judged.where(is_clean), judged.where(~is_clean)
-    return [land(clean, CLEAN_FOLDER, "request_date"), land(faulty, QUARANTINE_FOLDER)]
+def clean_calls(spark: SparkSession, target: str) -> DataFrame:
+    """The sound calls that have landed. A filter on `request_date` opens only the folders of its days."""
+    return _landed(spark, target, CLEAN_TABLE)
+
+
+def quarantined_calls(spark: SparkSession, target: str) -> DataFrame:
+    """The faulty calls that have landed, each with its `verdict` and `request_date`."""
+    return _landed(spark, target, QUARANTINE).withColumn("request_date", F.col("requested_at").cast("date"))
 
 
-def landed_calls(spark: SparkSession, target: str) -> DataFrame:
-    """The clean table and the quarantine together, each call with its `verdict` and `request_date`."""
-    schema = StructType(list(SCHEMAS["booking_request"])).add("verdict", "string").add("request_date", "date")
-    clean, quarantine = (spark.read.schema(schema).parquet(f"{target}/{f}") for f in (CLEAN_FOLDER, QUARANTINE_FOLDER))
-    return clean.unionByName(quarantine)
+def _landed(spark: SparkSession, target: str, table: str) -> DataFrame:
+    """Reading from the sink's own folder follows its log, and so skips what a failed batch has left behind."""
+    schema = StructType(list(SCHEMAS["booking_request"]))
+    schema.add("verdict", "string").add("table", "string").add("request_date", "date")
+    return spark.read.schema(schema).parquet(f"{target}/{LANDED_FOLDER}").where(F.col("table") == table).drop("table")
 
 
 def start_hourly_demand(t: Tables, requests: DataFrame, target: str, every: str | None = None) -> StreamingQuery:

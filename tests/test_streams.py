@@ -10,7 +10,7 @@ from showbill.model import STORED
 from showbill.plans import schedules, streams
 from showbill.sources.snapshots import Snapshot
 from showbill.sources.tables import load_tables
-from showbill.streaming import calls, sink
+from showbill.streaming import calls, demand, sink
 from showbill.streaming.inputs import table_stream
 from tests.support.one_by_one import LOGS, Business
 from tests.support.sample import TABLES, ZOE
@@ -162,7 +162,28 @@ def test_a_late_call_joins_two_sessions_and_leaves_the_others(spark, folder_of,
 def test_clean_calls_land_in_one_folder_per_day(spark, messy_dir, target):
     landed = rows(streams.stream_ingest_bookings(spark, messy_dir, target))
     folders = {f"request_date={day}" for _, verdict, day in landed if verdict == "CLEAN"}
-    assert {path.name for path in Path(target, "clean").glob("request_date=*")} == folders
+    assert {path.name for path in Path(target, "landed", "table=clean").glob("request_date=*")} == folders
+
+
+def test_landing_reads_each_call_once_and_writes_few_files(spark, messy_tables, messy_dir, target):
+    query = demand.start_ingesting(table_stream(spark, messy_dir, "booking_request"), target, files_per_day=2)
+    query.awaitTermination()
+    assert sum(batch.numInputRows for batch in query.recentProgress) == len(messy_tables["booking_request"])
+    assert max(Counter(file.parent for file in Path(target, "landed").rglob("*.parquet")).values()) <= 2
+
+    clean, quarantined = demand.clean_calls(spark, target), demand.quarantined_calls(spark, target)
+    assert set(rows(clean, "verdict")) == {("CLEAN",)}
+    assert ("CLEAN",) not in rows(quarantined, "verdict")
+    sent = load_tables(spark, messy_dir).booking_request
+    assert bag(clean.unionByName(quarantined), *sent.columns) == bag(sent.distinct())
+
+
+def test_files_of_a_failed_landing_are_not_read(spark, messy_dir, target):
+    streams.stream_ingest_bookings(spark, messy_dir, target)
+    for file in list(Path(target, "landed").rglob("*.parquet")):
+        file.with_stem(f"{file.stem}-abandoned").write_bytes(file.read_bytes())
+    found = streams.stream_ingest_bookings(spark, messy_dir, target)
+    assert bag(found) == expected_bag("stream_ingest_bookings", messy_dir)
 
 
 def test_a_stream_refuses_a_target_that_another_checkpoint_has_written(spark, folder_of, target):
