@@ -8,6 +8,8 @@ from collections.abc import Iterator
 from pyspark.sql import SparkSession
 
 _HIDDEN = (".", "_")
+# Looked up by its whole name, since the JVM would search the class path anew for every part of a dotted one.
+_PATH_CLASS = "org.apache.hadoop.fs.Path"
 
 
 class Location:
@@ -16,7 +18,7 @@ class Location:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        self._path = getattr(spark._jvm, _PATH_CLASS)(self.path)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> Location:

@@ -64,6 +64,14 @@ def test_a_target_can_feed_a_stream_and_a_missing_table_cannot(spark, folder_of,
         streams.stream_booking_rushes(spark, str(tmp_path))
 
 
+@pytest.mark.parametrize("rows_per_group", [5000, 10])
+def test_the_schema_is_read_from_a_footer_of_any_length(spark, tmp_path, rows_per_group):
+    venues = pa.table({"venueid": range(5000), "venuename": ["Hall"] * 5000})
+    pq.write_table(venues, tmp_path / "venue.parquet", row_group_size=rows_per_group)
+    with pytest.raises(SchemaError, match="venue.hirecost is missing"):
+        load_tables(spark, str(tmp_path), upfront=["venue"])
+
+
 @pytest.mark.parametrize(
     ("columns", "complaint"),
     [
