@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from showbill.distributed.groups import top
+from showbill.distributed.joins import broadcast_if_small
 from showbill.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
@@ -30,107 +31,146 @@ GAIN_UNIT = 1e-6
 _BIDS = 12
 
 
-def best_assignments(offers: DataFrame, keys: Sequence[str], left: str, right: str, gain: str) -> DataFrame:
+def best_assignments(
+    offers: DataFrame, keys: Sequence[str], left: str, right: str, gain: str, capacity: str | None = None
+) -> DataFrame:
     """In each group, the offers of greatest total gain that use no `left` or `right` value twice.
 
+    `capacity` names a column that lets the row's `right` value be used that many times instead.
+
     Gains must be positive, and a pair may be offered only once. Each pass adds at most a dozen bids for every
-    value on the group's smaller side.
+    place on the group's smaller side.
     """
     offers = materialize(offers)
-    edges = offers.select(*keys, left, right, F.ceil(F.col(gain) / GAIN_UNIT)).toDF(*keys, "left", "right", "gain")
+    uses = F.col(capacity) if capacity else F.lit(1)
+    edges = offers.select(*keys, left, right, F.ceil(F.col(gain) / GAIN_UNIT), uses)
+    edges = edges.toDF(*keys, "left", "right", "gain", "capacity")
+    most_uses = edges.agg(F.max("capacity")).first()[0] or 1
     free = F.lit(0).cast("long")
     held = edges.limit(0).withColumns({"left_price": free, "right_price": free, "chosen": F.lit(False)})
     for turn in count(1):
-        bids = materialize(_bids(edges, held.where("chosen"), keys, turn))
+        chosen = broadcast_if_small(held.where("chosen"))
+        bids = materialize(_bids(edges, chosen, keys, turn, most_uses))
         if bids.isEmpty():
             log.info("no offer can improve the assignment after %d passes", turn)
-            chosen = held.where("chosen").select(*keys, F.col("left").alias(left), F.col("right").alias(right))
+            chosen = chosen.select(*keys, F.col("left").alias(left), F.col("right").alias(right))
             return offers.join(chosen, chosen.columns, "left_semi")
         held = materialize(held.unionByName(bids).groupBy(*keys).applyInArrow(_repair, held.schema.toNullable()))
 
 
-def _bids(edges: DataFrame, chosen: DataFrame, keys: Sequence[str], turn: int) -> DataFrame:
+def _bids(edges: DataFrame, chosen: DataFrame, keys: Sequence[str], turn: int, most_uses: int) -> DataFrame:
     """Offers that beat their parties' prices, by a lot that favours surplus, so that not all bid for the same few."""
     for side in ("left", "right"):
-        edges = edges.join(chosen.select(*keys, side, f"{side}_price"), [*keys, side], "left")
+        prices = chosen.select(*keys, side, f"{side}_price")
+        is_repeated = side == "right" and most_uses > 1
+        edges = edges.join(prices.distinct() if is_repeated else prices, [*keys, side], "left")
     surplus = F.col("gain") - F.col("left_price") - F.col("right_price")
     chance = (F.pmod(F.xxhash64(F.lit(turn), "left", "right"), F.lit(2**32)) + 1) / 2**32
     lot = -F.log(chance) / F.pow(surplus, 2)
     bids = edges.fillna(0, ["left_price", "right_price"]).where(surplus > 0)
-    for side in ("right", "left"):
-        bids = top(bids, [*keys, side], [lot], _BIDS, "draw").drop("draw")
-    return bids.withColumn("chosen", F.lit(False))
+    bids = top(bids, [*keys, "right"], [lot], _BIDS * most_uses, "draw")
+    bids = top(bids.where(F.col("draw") <= _BIDS * F.col("capacity")), [*keys, "left"], [lot], _BIDS, "draw")
+    return bids.drop("draw").withColumn("chosen", F.lit(False))
 
 
 def _repair(bids: pa.Table) -> pa.Table:
     lefts, left = np.unique(bids["left"].to_numpy(), return_inverse=True)
     right = np.unique(bids["right"].to_numpy(), return_inverse=True)[1] + len(lefts)
     chosen = bids["chosen"].to_numpy()
-    price, mate = np.zeros(right.max() + 1, np.int64), np.full(right.max() + 1, -1)
+    price, capacity = np.zeros(right.max() + 1, np.int64), np.ones(right.max() + 1, np.int64)
     price[left], price[right] = bids["left_price"].to_numpy(), bids["right_price"].to_numpy()
-    mate[left[chosen]], mate[right[chosen]] = right[chosen], left[chosen]
+    capacity[right] = bids["capacity"].to_numpy()
 
-    matching = _Matching(price.tolist(), mate.tolist())
+    matching = _Matching(price.tolist(), capacity.tolist(), zip(left[chosen].tolist(), right[chosen].tolist()))
     matching.improve(zip(left.tolist(), right.tolist(), bids["gain"].to_pylist()))
-    price, mate = np.array(matching.price), np.array(matching.mate)
-    repaired = {"left_price": price[left], "right_price": price[right], "chosen": mate[left] == right}
+    price = np.array(matching.price)
+    chosen = [other in matching.mates[party] for party, other in zip(left.tolist(), right.tolist())]
+    repaired = {"left_price": price[left], "right_price": price[right], "chosen": chosen}
     return pa.table({name: repaired.get(name, bids[name]) for name in bids.column_names})
 
 
 class _Matching:
-    """A matching of numbered parties, with the prices that prove it the best among some offers."""
+    """A matching of numbered parties, with the prices that prove it the best among some offers.
+
+    Only a party on the right may have the capacity for several mates.
+    """
 
-    def __init__(self, price: list[int], mate: list[int]):
-        self.price, self.mate = price, mate
+    def __init__(self, price: list[int], capacity: list[int], pairs: Iterable[tuple[int, int]]):
+        self.price, self._capacity = price, capacity
+        self.mates: list[set[int]] = [set() for _ in price]
         self._offers: list[list[tuple[int, int]]] = [[] for _ in price]
+        for pair in pairs:
+            self._pair(*pair)
 
     def improve(self, offers: Iterable[tuple[int, int, int]]) -> None:
-        """Raise prices until they cover every offer, then find a mate for each party that has a price but none."""
-        price, mate = self.price, self.mate
+        """Raise prices until they cover every offer, then find mates for each party that has both a price and room."""
+        price = self.price
         for left, right, gain in offers:
             self._offers[left].append((right, gain))
             self._offers[right].append((left, gain))
-            if gain > price[left] + price[right]:
-                price[right] = gain - price[left]
-                if mate[right] >= 0:
-                    mate[mate[right]], mate[right] = -1, -1
+            if (surplus := gain - price[left] - price[right]) > 0:
+                # A rise costs a party its mates, so it goes to one that has at most one.
+                dearer = right if self._capacity[right] == 1 else left
+                price[dearer] += surplus
+                for mate in list(self.mates[dearer]):
+                    self._part(dearer, mate)
         for party in sorted(range(len(price)), key=price.__getitem__, reverse=True):
-            if mate[party] < 0 < price[party]:
+            while price[party] > 0 and not self._is_full(party):
                 self._settle(party)
 
     def _settle(self, root: int) -> None:
-        """Follow the cheapest chain of swaps that ends at a free party, or at one whose price falls to zero."""
-        price, mate = self.price, self.mate
+        """Follow the cheapest chain of swaps that ends at a party with room, or at one whose price falls to zero."""
+        price = self.price
         gives_up = -1
         reached: dict[int, tuple[int, int]] = {}
+        ousted = {root: (0, gives_up)}
+        cheapest: dict[int, int] = {}
         queue: list[tuple[int, bool, int, int]] = []
-        seeker, spent, limit = root, 0, price[root]
-        while seeker >= 0:
-            asked = spent + price[seeker]
-            limit = min(limit, asked)
-            heappush(queue, (asked, False, gives_up, seeker))
-            for other, gain in self._offers[seeker]:
-                if (cost := asked + price[other] - gain) < limit and other not in reached:
-                    heappush(queue, (cost, mate[other] >= 0, other, seeker))
-                    limit = limit if mate[other] >= 0 else cost
+        seekers, spent, limit = [root], 0, price[root]
+        while True:
+            for seeker in seekers:
+                if (asked := spent + price[seeker]) <= limit:
+                    limit = asked
+                    heappush(queue, (asked, False, gives_up, seeker))
+                for other, gain in self._offers[seeker]:
+                    if other in reached:
+                        continue
+                    if (cost := asked + price[other] - gain) < limit and cost <= cheapest.get(other, cost):
+                        cheapest[other], taken = cost, self._is_full(other)
+                        heappush(queue, (cost, taken, other, seeker))
+                        limit = limit if taken else cost
             spent, taken, other, via = heappop(queue)
             while other in reached:
                 spent, taken, other, via = heappop(queue)
-            if taken:
-                reached[other] = spent, via
-            seeker = mate[other] if taken else -1
+            if not taken:
+                break
+            reached[other] = spent, via
+            seekers = [mate for mate in self.mates[other] if mate not in ousted]
+            ousted |= dict.fromkeys(seekers, (spent, other))
 
-        price[root] -= spent
         for party, (cost, _) in reached.items():
             price[party] += spent - cost
-            price[mate[party]] -= spent - cost
+        for party, (cost, _) in ousted.items():
+            price[party] -= spent - cost
         while True:
-            left_behind, mate[via] = mate[via], other
-            if other >= 0:
-                mate[other] = via
+            if other != gives_up:
+                self._pair(via, other)
             if via == root:
                 return
-            other, via = left_behind, reached[left_behind][1]
+            other = ousted[via][1]
+            self._part(via, other)
+            via = reached[other][1]
+
+    def _is_full(self, party: int) -> bool:
+        return len(self.mates[party]) >= self._capacity[party]
+
+    def _pair(self, party: int, other: int) -> None:
+        self.mates[party].add(other)
+        self.mates[other].add(party)
+
+    def _part(self, party: int, other: int) -> None:
+        self.mates[party].remove(other)
+        self.mates[other].remove(party)
 
 
 # Tasks get these functions by value, so executors need not have the package installed.

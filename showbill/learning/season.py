@@ -4,7 +4,9 @@ A planned gig puts one act into one slot, which is a venue on a night. The act g
 tickets go at the average price. Neither a venue nor an act is used on a date that a live gig already takes,
 so the plan is legal and free of clashes by construction.
 
-Every act is weighed for every slot that can afford it, and the plan is provably the best of all.
+Every act is weighed for every slot that can afford it, and the plan is provably the best of all. Acts with the same
+fee and the same free nights earn the same in every slot. Where acts outnumber slots, each such pool is weighed once
+and may fill as many slots as it has acts.
 """
 
 from __future__ import annotations
@@ -12,11 +14,13 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import date, datetime, time, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from showbill.distributed.assignment import best_assignments
-from showbill.distributed.joins import skew_join
+from showbill.distributed.groups import Groups
+from showbill.distributed.joins import has_at_most, skew_join
+from showbill.distributed.measures import group_total, lowest, position
 from showbill.distributed.numbering import number_rows
 from showbill.functions.clock import offtime, plus_minutes, wall_clock
 from showbill.functions.exact import quotient
@@ -52,32 +56,61 @@ def day_after_last_gig(t: Tables, if_none: date) -> date:
 
 def plan_season(t: Tables, sales: LinearModel, season: Season) -> DataFrame:
     """One row per planned gig, with its expected sales and profit."""
-    chosen = best_assignments(season_offers(t, sales, season), ["period"], "slot", "actid", "expected_profit")
+    if has_at_most(t.act, t.venue.count() * season.nights):
+        chosen = best_assignments(season_offers(t, sales, season), ["period"], "slot", "actid", "expected_profit")
+    else:
+        chosen = _best_offers_by_pool(t, sales, season)
     return chosen.withColumn("duration", F.lit(SET_MINUTES)).select(
         "venueid", "actid", "gigdate", "duration", "actfee", "adult_price", "expected_sold", "expected_profit"
     )
 
 
-def season_offers(t: Tables, sales: LinearModel, season: Season) -> DataFrame:
-    """Every feasible gig that is expected to make a profit."""
+def _best_offers_by_pool(t: Tables, sales: LinearModel, season: Season) -> DataFrame:
+    """The first act of each pool bids for all of them, and the slots that it wins are then dealt out by actid."""
+    pooled = materialize(_pooled_acts(t, season))
+    offers = season_offers(t, sales, season, pooled.where(F.col("turn") == 1), "pool_size")
+    won = best_assignments(offers, ["period"], "slot", "actid", "expected_profit", capacity="pool_size")
+    turn = F.row_number().over(Window.partitionBy("period", "pool").orderBy("slot"))
+    dealt = won.withColumnRenamed("actid", "pool").withColumn("turn", turn)
+    return dealt.join(pooled.select("pool", "turn", "actid"), ["pool", "turn"])
+
+
+def _pooled_acts(t: Tables, season: Season) -> DataFrame:
+    """Each act with its `pool`, named by the lowest actid there, its `turn` in that pool and the `pool_size`."""
+    diaries = _engagements(t, season).groupBy("actid").agg(F.sort_array(F.collect_list("night")).alias("nights"))
+    acts = materialize(t.act.select("actid", "standardfee").distinct().join(diaries, "actid", "left"))
+    pools = Groups.of(acts, "standardfee", "nights")
+    return pools.running(acts, ["actid"], pool=lowest("actid"), turn=position(), pool_size=group_total(F.lit(1)))
+
+
+def season_offers(
+    t: Tables, sales: LinearModel, season: Season, acts: DataFrame | None = None, *also: str
+) -> DataFrame:
+    """Every feasible gig that is expected to make a profit, for all acts or for some, with their `also` columns."""
     market = Market.of(t)
     # The sales model is a sum, so the slot's and the act's parts are each worked out before they are paired.
     slots = _free_slots(t, market.venues, season).withColumn("adult_price", F.lit(round(market.price)))
     slots = slots.withColumn("draw", sales.score(room_features() | date_features() | price_features()))
-    acts = t.act.select("actid", "standardfee", sales.effect(closer_features()).alias("pull"))
+    acts = t.act if acts is None else acts
+    acts = acts.select("actid", "standardfee", *also, sales.effect(closer_features()).alias("pull"))
     gigs = Market(market.price, number_rows(slots, ["venueid", "night"], "slot")).affordable(acts)
 
     sold = seated(F.col("draw") + F.col("pull"))
     offers = gigs.select(
-        *("period", "slot", "night", "venueid", "actid", "gigdate", "adult_price"),
+        *("period", "slot", "night", "venueid", "actid", "gigdate", "adult_price", *also),
         F.col("standardfee").alias("actfee"),
         sold.alias("expected_sold"),
         (sold * F.col("adult_price") - F.col("total_cost")).alias("expected_profit"),
     )
-    engaged = materialize(_nights_taken(live_performances(t), "actid", F.col("ontime"), offtime(), season))
+    engaged = materialize(_engagements(t, season))
     return skew_join(offers.where(F.col("expected_profit") > 0), engaged, ["actid", "night"], "left_anti")
 
 
+def _engagements(t: Tables, season: Season) -> DataFrame:
+    """`(actid, night)` for each night of the season on which an act plays a live gig."""
+    return _nights_taken(live_performances(t), "actid", F.col("ontime"), offtime(), season)
+
+
 def _free_slots(t: Tables, venues: DataFrame, season: Season) -> DataFrame:
     """Each venue on each `night` that no live gig takes, with its `period` and `gigdate`."""
     bills = t.act_gig.groupBy("gigid").agg(F.min("ontime").alias("on"), F.max(offtime()).alias("off"))
