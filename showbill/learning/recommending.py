@@ -6,7 +6,8 @@ follow, so that resellers hardly count. Acts are known throughout by their rank
 breaks ties and fills up short lists.
 
 A candidate is as good as its strongest link to an act that the customer knows. Every link counts, yet a known
-act's links need to be read, strongest first, only until enough of them have led to something new.
+act's links need to be read, strongest first, only until enough of them have led to something new. For most customers
+the head of each list decides, and travels as one array. Only the others have their links read row by row.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from __future__ import annotations
 from datetime import date
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from showbill.distributed.groups import Groups, top
@@ -36,6 +37,9 @@ _VOTE = 1_000_000
 # A customer's votes are counted in one task for every so many acts that they follow.
 _ACTS_PER_SHARD = 1000
 
+# A link is packed into one bigint that sorts strongest first: its negated score, above this many bits for the act.
+_ACT_BITS = 40
+
 
 def recommend_acts(t: Tables, cutoff: date, choices: int = 5) -> DataFrame:
     """For each past customer, the best headliners that they have not bought for at live gigs before the cut-off."""
@@ -44,12 +48,54 @@ def recommend_acts(t: Tables, cutoff: date, choices: int = 5) -> DataFrame:
     chart = number_rows(sales, [F.desc("sold"), "actid"], "act").drop("sold")
 
     history = materialize(_discoveries(t, t.groups("act_gig", "actid").join(headlined, chart).select("gigid", "act")))
-    best = _best_new_acts(_votes(history, strongest_new_links(history, _links(history), choices), choices), choices)
+    best = best_new_acts(history, _links(history), choices)
     customers = history.where(F.col("turn") == 1).select("customer", *CUSTOMER)
     named = skew_join(best, chart, "act").join(customers, "customer")
     return named.select(*CUSTOMER, F.col("choice").cast("int"), "actid")
 
 
+def best_new_acts(history: DataFrame, links: DataFrame, choices: int) -> DataFrame:
+    """`(customer, choice, act)`: the best acts outside each history. Fillers may run past the end of the chart."""
+    links = materialize(links)
+    shortlists = materialize(_shortlists(history.where(F.col("reach") <= _ACTS_PER_SHARD), links, choices))
+    is_full = F.size("acts") == choices
+    decided = shortlists.where(is_full).select("customer", F.posexplode("acts").alias("index", "act"))
+
+    widely_known = history.where((F.col("reach") > _ACTS_PER_SHARD) & (F.col("turn") == 1))
+    undecided = shortlists.where(~is_full).select("customer").union(widely_known.select("customer"))
+    rest = history.select("customer", "reach", "turn", "act")
+    rest = materialize(skew_join(rest, materialize(undecided), "customer", "left_semi"))
+    counted = _count_votes(_votes(rest, strongest_new_links(rest, links, choices), choices), choices)
+    decided = decided.select("customer", (F.col("index") + 1).alias("choice"), "act")
+    return decided.union(counted.select(decided.columns))
+
+
+def _shortlists(history: DataFrame, links: DataFrame, choices: int) -> DataFrame:
+    """`(customer, acts)`: as many of the best new acts, in order, as the heads of the known acts' lists prove.
+
+    No unread link beats the last one of its head. So every link up to the strongest of those, the `horizon`, is known.
+    """
+    depth = 2 * choices
+    packed = links.select("act", (F.shiftleft(-F.col("score"), _ACT_BITS) + F.col("neighbour")).alias("link"))
+    heads = top(packed, ["act"], ["link"], depth, "rank").groupBy("act").agg(
+        F.sort_array(F.collect_list("link")).alias("head")
+    )
+    offered = skew_join(history.select("customer", "act"), heads, "act", "left").repartition("customer")
+    gathered = offered.groupBy("customer").agg(
+        F.collect_list("act").alias("known"),
+        F.sort_array(F.flatten(F.collect_list("head"))).alias("links"),
+        F.min(F.get("head", depth - 1)).alias("horizon"),
+    )
+
+    def neighbours(some: Column) -> Column:
+        return F.transform(some, lambda link: link.bitwiseAND(2**_ACT_BITS - 1))
+
+    proven = neighbours(F.filter("links", lambda link: link <= F.col("horizon")))
+    popular = F.sequence(F.lit(1).cast("long"), F.size("known") + choices)
+    ranking = F.when(F.col("horizon").isNull(), F.concat(neighbours(F.col("links")), popular)).otherwise(proven)
+    return gathered.select("customer", F.slice(F.array_except(ranking, "known"), 1, choices).alias("acts"))
+
+
 def _discoveries(t: Tables, labels: DataFrame) -> DataFrame:
     """Each customer's acts in the `turn` of first purchase, with the act they `came_from` and their `reach`.
 
@@ -111,7 +157,7 @@ def _votes(history: DataFrame, liked: DataFrame, choices: int) -> DataFrame:
     return liked.unionByName(popular).unionByName(history.select(*voter, "act"), allowMissingColumns=True)
 
 
-def _best_new_acts(votes: DataFrame, choices: int) -> DataFrame:
+def _count_votes(votes: DataFrame, choices: int) -> DataFrame:
     """One shuffle serves both the count and a first pick, so that only short lists travel a second time."""
     shard = ["customer", "shard"]
     gathered = votes.withColumn("shard", F.col("act") % ceil_div(F.col("reach"), _ACTS_PER_SHARD)).repartition(*shard)
