@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from showbill.distributed.groups import fair_share, top
-from showbill.distributed.joins import broadcast_if_small, skew_join
+from showbill.distributed.joins import broadcast_if_small, null_safe_join, shuffle_partitions, skew_join
 from showbill.distributed.numbering import number_rows
 from showbill.distributed.ranges import blocks_holding, blocks_up_to, join_within_limit
 from showbill.distributed.threads import map_together
@@ -23,6 +23,12 @@ from showbill.operators.finance import average_ticket_price
 from showbill.sources.scratch import materialize
 from showbill.sources.tables import Tables
 
+# Pairs far outnumber the input rows that a session's partitions are chosen for. A task sorts this many in memory.
+_PAIRS_PER_TASK = 1_000_000
+
+# A venue name's pairs are cut into this many bands for every doubling of their share of the seats.
+_BANDS_PER_DOUBLING = 16
+
 
 @dataclass(frozen=True)
 class Market:
@@ -72,9 +78,14 @@ def _seat_share() -> Column:
     return share_key(F.col("ticket_required"), F.col("capacity"))
 
 
-def tickets_required(t: Tables) -> DataFrame:
+def _share_band() -> Column:
+    """A coarse number that never falls as the share rises. It takes under a thousand values."""
+    return F.floor(F.log2(F.greatest(_seat_share(), F.lit(1))) * _BANDS_PER_DOUBLING)
+
+
+def tickets_required(t: Tables, market: Market | None = None) -> DataFrame:
     """Every venue and act that could break even together, with their cost and the tickets needed."""
-    pairs = Market.of(t).affordable(t.act.select("actid", "actname", "standardfee"))
+    pairs = (market or Market.of(t)).affordable(t.act.select("actid", "actname", "standardfee"))
     names = ["venueid", "actid", "venuename", "actname"]
     return pairs.select(*names, "hirecost", "standardfee", "total_cost", "capacity", "ticket_required")
 
@@ -87,21 +98,26 @@ def feasible_pairs(t: Tables) -> DataFrame:
 def feasible_gigs(t: Tables) -> DataFrame:
     """The feasible pairs by venue name, those that need the greatest share of the seats first.
 
-    A name has at most one pair for each of its venues and each act. Where that fits a task, one range shuffle
-    serves both numbering and order. Otherwise one distributed sort numbers all pairs, and each name's first
-    number is subtracted. Either way the pairs are generated twice: to pick the ranges, and to fill them.
+    A name's pairs are cut into bands of similar share, whose sizes follow from the number of acts at each fee. Every
+    band thus knows its first place, and one range shuffle of the pairs serves both numbering and order. Only if a
+    band outgrows a task does a distributed sort number all pairs, and each name's first number is subtracted.
+    Either way the pairs are generated twice: to pick the ranges, and to fill them.
     """
-    spark = t.act.sparkSession
-    namesakes = t.venue.groupBy("venuename").count().agg(or_zero(F.max("count")), or_zero(F.sum("count")))
-    steps = [lambda: tickets_required(t), t.act.count, namesakes.first]
-    pairs, acts, (most_namesakes, venues) = map_together(spark, lambda step: step(), steps)
+    steps = [lambda: Market.of(t), lambda: materialize(t.act.select("actid", "actname", "standardfee"))]
+    market, acts = map_together(t.act.sparkSession, lambda step: step(), steps)
+    bands = materialize(_bands(market, acts))
+    largest, total = bands.agg(or_zero(F.max("pairs")), or_zero(F.sum("pairs"))).first()
 
+    pairs = tickets_required(t.narrow(act=acts), market)
     pairs = pairs.select("venueid", "actid", "venuename", "actname", "ticket_required", "capacity")
     order = [-_seat_share(), "actname", "venueid", "actid"]
-    if acts * most_namesakes <= fair_share(pairs, acts * venues):
-        place = F.row_number().over(Window.partitionBy("venuename").orderBy(*order)).cast("long")
-        placed = pairs.repartitionByRange("venuename").withColumn("place", place)
-        return placed.drop("capacity").orderBy("venuename", "place")
+    if largest <= fair_share(pairs, total):
+        band = ["venuename", "before"]
+        starts = broadcast_if_small(bands.drop("pairs"))
+        banded = null_safe_join(pairs.withColumn("band", _share_band()), starts, ["venuename", "band"]).drop("band")
+        ranged = banded.repartitionByRange(max(shuffle_partitions(pairs), total // _PAIRS_PER_TASK), *band)
+        place = F.col("before") + F.row_number().over(Window.partitionBy(*band).orderBy(*order))
+        return ranged.withColumn("place", place).orderBy(*band, "place").drop("capacity", "before")
 
     numbered = number_rows(pairs, ["venuename", *order], "number")
     firsts = broadcast_if_small(materialize(numbered.groupBy("venuename").agg(F.min("number").alias("first"))))
@@ -109,6 +125,14 @@ def feasible_gigs(t: Tables) -> DataFrame:
     return placed.orderBy("number").drop("capacity", "number", "first")
 
 
+def _bands(market: Market, acts: DataFrame) -> DataFrame:
+    """`(venuename, band, pairs, before)`, where `before` counts the name's pairs in the bands of greater shares."""
+    fees = market.affordable(acts.groupBy("standardfee").count())
+    bands = fees.groupBy("venuename", _share_band().alias("band")).agg(F.sum("count").alias("pairs"))
+    so_far = F.sum("pairs").over(Window.partitionBy("venuename").orderBy(F.desc("band")))
+    return bands.withColumn("before", so_far - F.col("pairs"))
+
+
 def feasible_act_counts(t: Tables) -> DataFrame:
     """Per venue and genre, the number of feasible acts and their highest fee.
 
