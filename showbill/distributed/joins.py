@@ -7,6 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Up to this many values are worth listing in the filter of a scan.
+FEW = 200
+
 
 def shuffle_partitions(rows: DataFrame) -> int:
     """The session's measure of how many tasks a large step should have."""
@@ -23,15 +26,21 @@ def broadcast_if_small(rows: DataFrame, limit: int = 500_000) -> DataFrame:
     return F.broadcast(rows) if has_at_most(rows, limit) else rows
 
 
-def matching(rows: DataFrame, keys: DataFrame, few: int = 200) -> DataFrame:
+def few_values(rows: DataFrame, column: str, few: int = FEW) -> list | None:
+    """The distinct values of a column, or None if there are more than `few`."""
+    values = [value for (value,) in rows.select(column).distinct().take(few + 1)]
+    return values if len(values) <= few else None
+
+
+def matching(rows: DataFrame, keys: DataFrame, few: int = FEW) -> DataFrame:
     """The rows that equal one of the distinct `keys` in all its columns, of which the first is text or an integer.
 
     Up to `few` values of that first column also go into the scan, which skips the files and pages without them.
     In a table that is sorted by it, a small lookup thus costs the same however large the table is.
     """
     first = keys.columns[0]
-    values = [value for (value,) in keys.select(first).distinct().take(few + 1)]
-    if len(values) <= few:
+    values = few_values(keys, first, few)
+    if values is not None:
         rows = rows.where(F.col(first).isin(values))
         if len(keys.columns) == 1:
             return rows

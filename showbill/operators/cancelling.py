@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from showbill import outcomes
-from showbill.distributed.joins import skew_join
+from showbill.distributed.joins import has_at_most, skew_join
 from showbill.functions.exact import or_zero
 from showbill.functions.rules import HOUSE_RULES, Rules, is_live
 from showbill.model import CANCELLED
@@ -21,6 +21,9 @@ from showbill.sources.tables import Tables
 OUTCOMES = "cancel_outcomes"
 EMAILS = "refund_emails"
 
+# Up to this many bare gigids are sent to the tickets, rather than the tickets to them.
+_BROADCAST_GIGS = 1_000_000
+
 
 def sinks_gig() -> Column:
     """Whether the row's outcome cancels its gig."""
@@ -75,6 +78,14 @@ def _marked(gigids: DataFrame) -> DataFrame:
     return gigids.select("gigid").distinct().withColumn("marked", F.lit(True))
 
 
+def _join_marked(t: Tables, tickets: DataFrame, gigids: DataFrame, how: str) -> DataFrame:
+    """The gigs are counted first. Left to itself, Spark would shuffle all tickets before it learns how few they are."""
+    marked = materialize(_marked(gigids))
+    if has_at_most(marked, _BROADCAST_GIGS):
+        return tickets.join(F.broadcast(marked), "gigid", how)
+    return t.groups("ticket", "gigid").join(tickets, marked, how)
+
+
 def cancel_gigs(t: Tables, gigids: DataFrame) -> DataFrame:
     """The gig table with the given gigs cancelled, and `changed` on those that were live until now."""
     changed = F.col("marked").isNotNull() & is_live()
@@ -91,14 +102,14 @@ def refund_where(tickets: DataFrame, refunded: Column) -> DataFrame:
 
 def refund_tickets(t: Tables, gigids: DataFrame) -> DataFrame:
     """The ticket table with the given gigs refunded, and each ticket's `refund`."""
-    tickets = t.groups("ticket", "gigid").join(t.ticket, _marked(gigids), "left")
+    tickets = _join_marked(t, t.ticket, gigids, "left")
     return refund_where(tickets, F.col("marked")).select(*t.ticket.columns, "refund")
 
 
 def refund_notices(t: Tables, gigids: DataFrame) -> DataFrame:
     """`(gigid, ticketid, customeremail, refund)` for every ticket of the given gigs."""
     tickets = t.ticket.select("gigid", "ticketid", "customeremail", F.col("cost").alias("refund"))
-    return t.groups("ticket", "gigid").join(tickets, _marked(gigids), "left_semi")
+    return _join_marked(t, tickets, gigids, "left_semi")
 
 
 def not_yet_notified(notices: DataFrame, notified: DataFrame | None) -> DataFrame:

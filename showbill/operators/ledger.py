@@ -7,7 +7,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from showbill.distributed.joins import matching
+from showbill.distributed.joins import has_at_most, matching
 from showbill.distributed.threads import map_together
 from showbill.model import SCHEMAS
 from showbill.operators.change import Change, Edit
@@ -91,18 +91,22 @@ class Ledger:
             return files, None
         if len(files) == 1:
             return [], rows
-        holders = matching(rows.select("gigid", "_metadata.file_path"), gigs.select("gigid").distinct())
+        holders = matching(rows.select("gigid", "_metadata.file_path").distinct(), gigs.select("gigid").distinct())
         touched = {file_path(uri) for (uri,) in holders.select("file_path").distinct().collect()}
         moved = rows.sparkSession.read.schema(SCHEMAS[table]).parquet(*touched) if touched else None
         return [file for file in files if file not in touched], moved
 
     def _rewrite(self, table: str, edit: Edit) -> tuple[list[str], DataFrame | None]:
-        """Rewritten rows are laid out by ranges of gigid, so that the next edit of a gig touches few files."""
+        """Rewritten rows are laid out by ranges of gigid, so that the next edit of a gig touches few files.
+
+        No layout spares files from edits of more gigs than there are files, so those leave the rows in their order.
+        """
         in_place, rows = self._split(table, edit.gigs)
         if rows is None:
             return in_place, None
         edited = edit.rows_after(self.tables.narrow(**{table: rows}))
-        if len(rows.inputFiles()) > 1:
+        touched = len(rows.inputFiles())
+        if touched > 1 and has_at_most(edit.gigs.select("gigid").distinct(), touched + len(in_place)):
             # The first column lets a cut fall within a hot gig.
             edited = edited.repartitionByRange("gigid", rows.columns[0]).sortWithinPartitions("gigid")
         return in_place, edited

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from showbill.distributed.joins import matching
+from showbill.distributed.joins import few_values
 from showbill.distributed.threads import map_together
 from showbill.functions.rules import HOUSE_RULES, Rules
 from showbill.model import BY_GIG, CALL_LOGS, STORED
@@ -42,7 +42,7 @@ def start_replaying(
     """Apply three streams of calls, which must arrive by ascending `seq` from batch to batch.
 
     The last `seq` applied of each log is published with the tables, and a call at or before it is a redelivery.
-    That makes a batch safe to repeat. A batch looks only at the rows of the gigs that it names.
+    That makes a batch safe to repeat. A batch that names few gigs looks only at their rows.
     """
     spark = gig_requests.sparkSession
     last_ids = replay.LastIds.of(ledger.tables)
@@ -70,8 +70,12 @@ def start_replaying(
 def _replay_on_named_gigs(
     ledger: Ledger, calls: dict[str, DataFrame], rules: Rules, last_ids: replay.LastIds
 ) -> Change:
+    """Only a filter in the scans narrows the tables. A join would shuffle them anew for every step that reads them."""
     t, notified = ledger.tables, ledger.record(cancelling.EMAILS)
     booked, cancelled = (calls[log].select("gigid") for log in ("booking_request", "cancel_request"))
-    named = materialize(booked.union(cancelled).distinct())
-    concerned = t.replace(**calls, **{table: matching(t[table], named) for table in BY_GIG if table in STORED})
-    return replay.replay_calls(concerned, rules, notified and matching(notified, named), last_ids)
+    named = few_values(booked.union(cancelled), "gigid")
+    if named is not None:
+        is_named = F.col("gigid").isin(named)
+        t = t.replace(**{table: t[table].where(is_named) for table in BY_GIG if table in STORED})
+        notified = notified and notified.where(is_named)
+    return replay.replay_calls(t.replace(**calls), rules, notified, last_ids)
