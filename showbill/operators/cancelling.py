@@ -106,9 +106,9 @@ def refund_tickets(t: Tables, gigids: DataFrame) -> DataFrame:
     return refund_where(tickets, F.col("marked")).select(*t.ticket.columns, "refund")
 
 
-def refund_notices(t: Tables, gigids: DataFrame) -> DataFrame:
-    """`(gigid, ticketid, customeremail, refund)` for every ticket of the given gigs."""
-    tickets = t.ticket.select("gigid", "ticketid", "customeremail", F.col("cost").alias("refund"))
+def refund_notices(t: Tables, gigids: DataFrame, *also: str) -> DataFrame:
+    """`(gigid, ticketid, customeremail, refund)` and the `also` columns for every ticket of the given gigs."""
+    tickets = t.ticket.select("gigid", "ticketid", "customeremail", F.col("cost").alias("refund"), *also)
     return _join_marked(t, tickets, gigids, "left_semi")
 
 

@@ -17,6 +17,8 @@ class Edit:
     gigs: DataFrame
     rows_after: Callable[[Tables], DataFrame]
     """The edited table, or the edited part of it if the tables hold only a part."""
+    holders: DataFrame | None = None
+    """The `file_path` of every row of the gigs, if deciding the change has already found those rows."""
 
 
 @dataclass(frozen=True)

@@ -80,18 +80,21 @@ class Ledger:
         self.snapshot = snapshot.publish(replace=change.replaced, append=written, marks=self._marks)
         self.tables, self._marks = open_tables(self.snapshot), {}
 
-    def _split(self, table: str, gigs: DataFrame | None = None) -> tuple[list[str], DataFrame | None]:
-        """The files of a table that hold none of the gigs and can stay in place, and the rows of all others."""
+    def _split(self, table: str, edit: Edit | None = None) -> tuple[list[str], DataFrame | None]:
+        """The files of a table that hold none of the edited gigs and can stay in place, and the rows of all others."""
         rows = self.tables[table]
         files = files_of(rows)
         if files and columns_in_path(table, files[0]):
             # Taken out of a partitioned folder, a file would lose a column.
             return [], rows
-        if gigs is None or gigs.isEmpty():
+        if edit is None or edit.gigs.isEmpty():
             return files, None
         if len(files) == 1:
             return [], rows
-        holders = matching(rows.select("gigid", "_metadata.file_path").distinct(), gigs.select("gigid").distinct())
+        holders = edit.holders
+        if holders is None:
+            gigs = edit.gigs.select("gigid").distinct()
+            holders = matching(rows.select("gigid", "_metadata.file_path").distinct(), gigs)
         touched = {file_path(uri) for (uri,) in holders.select("file_path").distinct().collect()}
         moved = rows.sparkSession.read.schema(SCHEMAS[table]).parquet(*touched) if touched else None
         return [file for file in files if file not in touched], moved
@@ -101,7 +104,7 @@ class Ledger:
 
         No layout spares files from edits of more gigs than there are files, so those leave the rows in their order.
         """
-        in_place, rows = self._split(table, edit.gigs)
+        in_place, rows = self._split(table, edit)
         if rows is None:
             return in_place, None
         edited = edit.rows_after(self.tables.narrow(**{table: rows}))

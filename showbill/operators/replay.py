@@ -78,9 +78,16 @@ def decide_calls(t: Tables, rules: Rules = HOUSE_RULES, last_ids: LastIds | None
 
 
 def replay_calls(
-    t: Tables, rules: Rules = HOUSE_RULES, notified: DataFrame | None = None, last_ids: LastIds | None = None
+    t: Tables,
+    rules: Rules = HOUSE_RULES,
+    notified: DataFrame | None = None,
+    last_ids: LastIds | None = None,
+    note_files: bool = False,
 ) -> Change:
-    """Apply the three logs as one sequence. `notified` holds the emails that earlier batches listed."""
+    """Apply the three logs as one sequence. `notified` holds the emails that earlier batches listed.
+
+    With `note_files`, for tickets read straight from files, the scan for the emails also tells which to rewrite.
+    """
     organised, _, sales, withdrawals = decide_calls(t, rules, last_ids)
     falls = withdrawals.where(cancelling.sinks_gig())
     fallen = falls.groupBy("gigid").agg(F.max("seq").alias("last_fall"))
@@ -90,7 +97,12 @@ def replay_calls(
     edits = cancelling.edits(withdrawals.where(cancelling.removes_act()), falls)
     created = t.narrow(**organised.added)
     added = {name: edits[name].rows_after(created) if name in edits else created[name] for name in organised.added}
-    emails = cancelling.refund_notices(t, falls)
+    if note_files:
+        found = materialize(cancelling.refund_notices(t, falls, "_metadata.file_path"))
+        edits["ticket"] = replace(edits["ticket"], holders=found)
+        emails = found.drop("file_path")
+    else:
+        emails = cancelling.refund_notices(t, falls)
     emails = emails.unionByName(sales.where(refunded).select(emails.columns))
     answered = withdrawals.drop("gigid").join(t.cancel_request, "seq")
     return Change(
@@ -107,13 +119,16 @@ def audited_replay(t: Tables, rules: Rules = HOUSE_RULES, notified: DataFrame |
     """`replay_calls` with an audit before and after. The stored tickets are summed once for all three."""
     t = t.storing(sales_by_gig)
     change = replay_calls(t, rules, notified)
-    # An audit needs only the counts, which refunds leave alone.
-    sales = sales_by_gig(t).unionByName(sales_by_gig(t.replace(ticket=change.added["ticket"])))
-    counts = sales.groupBy("gigid").agg(F.sum("sold").alias("sold"), F.lit(None).cast("long").alias("income"))
-    after = change.applied_to(t).knowing(sales_by_gig, counts)
+    after = change.applied_to(t).knowing(sales_by_gig, counts_after(sales_by_gig(t), change))
     return replace(change, replaced={"audit_before": audit_gigs(t, rules), "audit_after": audit_gigs(after, rules)})
 
 
+def counts_after(sales: DataFrame, change: Change) -> DataFrame:
+    """`sales_by_gig` after a replay, with null income. Seats and audits need only counts, which refunds leave alone."""
+    together = sales.unionByName(sales_by_gig(Tables.of(ticket=change.added["ticket"])))
+    return together.groupBy("gigid").agg(F.sum("sold").alias("sold"), F.lit(None).cast("long").alias("income"))
+
+
 def with_later_refunds(outcomes: DataFrame, emails: DataFrame) -> DataFrame:
     """Bring `final_cost` up to date for tickets that were refunded by a later batch than sold them."""
     refunded = skew_join(outcomes, emails.select("ticketid", F.lit(0).alias("cost_now")), "ticketid", "left")

@@ -46,7 +46,8 @@ def stream_replay_calls(spark: SparkSession, source: str, target: str | None = N
     """Apply organise, book and cancel calls as they arrive to one state, which every report can read."""
     folder = target_folder(spark, target)
     ledger = live.open_ledger(spark, source, folder)
-    _feed_in_order(ledger.tables, folder, CALL_LOGS, partial(live.start_replaying, ledger), batches)
+    start = partial(live.start_replaying, ledger, totals=live.Totals(ledger))
+    _feed_in_order(ledger.tables, folder, CALL_LOGS, start, batches)
     return audit.gig_states(ledger.tables)
 
 

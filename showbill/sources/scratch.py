@@ -73,6 +73,14 @@ def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFram
     return table
 
 
+def keep(table: DataFrame) -> DataFrame:
+    """Let a table made in the current `scratch_scope` outlast it, until it is released or the application ends."""
+    folder = _materialized[table]
+    _made_in_scope.get().remove(folder)
+    folder.remove_on_exit()
+    return table
+
+
 def release(*tables: DataFrame) -> None:
     """Remove tables that `materialize` made and that nothing will read again, without waiting for their scope."""
     for table in tables:

@@ -19,7 +19,8 @@ from showbill.model import BY_GIG, CALL_LOGS, STORED
 from showbill.operators import cancelling, replay
 from showbill.operators.change import Change
 from showbill.operators.ledger import Ledger
-from showbill.sources.scratch import materialize, scratch_scope
+from showbill.operators.seating import sales_by_gig
+from showbill.sources.scratch import keep, materialize, release, scratch_scope
 from showbill.streaming import sink
 
 
@@ -31,6 +32,36 @@ def open_ledger(spark: SparkSession, source: str, target: str) -> Ledger:
     return ledger
 
 
+class Totals:
+    """The last ids and the tickets sold per gig. A batch hands them on, so that the next need not scan for them.
+
+    They last for one run only. After a stop or a failure, new ones are taken from the published tables.
+    """
+
+    def __init__(self, ledger: Ledger):
+        self._ledger = ledger
+        self._counts: DataFrame | None = None
+        self.last_ids = replay.LastIds.of(ledger.tables)
+
+    def counts(self) -> DataFrame:
+        """The rows of `sales_by_gig`, of which only `sold` is kept current."""
+        if self._counts is None:
+            self._counts = keep(materialize(sales_by_gig(self._ledger.tables)))
+        return self._counts
+
+    def forget_counts(self) -> None:
+        if self._counts is not None:
+            release(self._counts)
+            self._counts = None
+
+    def add(self, change: Change) -> None:
+        """Take in a change that has been published."""
+        self.last_ids = self.last_ids.after(change)
+        if self._counts is not None:
+            earlier, self._counts = self._counts, keep(materialize(replay.counts_after(self._counts, change)))
+            release(earlier)
+
+
 def start_replaying(
     ledger: Ledger,
     gig_requests: DataFrame,
@@ -38,17 +69,18 @@ def start_replaying(
     cancel_requests: DataFrame,
     every: str | None = None,
     rules: Rules = HOUSE_RULES,
+    totals: Totals | None = None,
 ) -> StreamingQuery:
     """Apply three streams of calls, which must arrive by ascending `seq` from batch to batch.
 
     The last `seq` applied of each log is published with the tables, and a call at or before it is a redelivery.
-    That makes a batch safe to repeat. A batch that names few gigs looks only at their rows.
+    That makes a batch safe to repeat. A batch that names few gigs looks only at their rows. Queries that follow
+    one another on a ledger may share its `totals`, as long as none has failed.
     """
     spark = gig_requests.sparkSession
-    last_ids = replay.LastIds.of(ledger.tables)
+    totals = totals or Totals(ledger)
 
     def apply(batch: DataFrame, _: int) -> None:
-        nonlocal last_ids
         with scratch_scope():
             arrived = materialize(batch, spark)
 
@@ -57,9 +89,9 @@ def start_replaying(
 
             calls = dict(map_together(spark, pending, CALL_LOGS))
             if not ledger.is_up_to_date(replay.OUTCOMES):
-                change = _replay_on_named_gigs(ledger, calls, rules, last_ids)
+                change = _replay_on_named_gigs(ledger, calls, rules, totals)
                 ledger.publish(change, pin=STORED)
-                last_ids = last_ids.after(change)
+                totals.add(change)
 
     streams = zip(CALL_LOGS, [gig_requests, booking_requests, cancel_requests])
     wrapped = [calls.select(F.struct("*").alias(log)) for log, calls in streams]
@@ -67,15 +99,17 @@ def start_replaying(
     return sink.start(merged.writeStream.foreachBatch(apply), spark, f"{ledger.snapshot.root}/_checkpoint", every)
 
 
-def _replay_on_named_gigs(
-    ledger: Ledger, calls: dict[str, DataFrame], rules: Rules, last_ids: replay.LastIds
-) -> Change:
+def _replay_on_named_gigs(ledger: Ledger, calls: dict[str, DataFrame], rules: Rules, totals: Totals) -> Change:
     """Only a filter in the scans narrows the tables. A join would shuffle them anew for every step that reads them."""
-    t, notified = ledger.tables, ledger.record(cancelling.EMAILS)
+    t, notified = ledger.tables.replace(**calls), ledger.record(cancelling.EMAILS)
     booked, cancelled = (calls[log].select("gigid") for log in ("booking_request", "cancel_request"))
     named = few_values(booked.union(cancelled), "gigid")
-    if named is not None:
+    if named is None:
+        t = t.knowing(sales_by_gig, totals.counts())
+    else:
+        # A small batch should not pay for keeping the counts of all gigs current.
+        totals.forget_counts()
         is_named = F.col("gigid").isin(named)
         t = t.replace(**{table: t[table].where(is_named) for table in BY_GIG if table in STORED})
         notified = notified and notified.where(is_named)
-    return replay.replay_calls(t.replace(**calls), rules, notified, last_ids)
+    return replay.replay_calls(t, rules, notified, totals.last_ids, note_files=True)
