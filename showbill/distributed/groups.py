reconcile_migration: pair and count rows in one shuffle per table

Symptom: Comparing the tables with their copies shuffled 3.46 times the input.
Evidence: Of 490 MB at 0.14 GB, 383 MB were ticket rows scattered by all their columns, and 68 MB were two more shuffles that only counted the rows of each id.
Fix: Rows go out once, in blocks of neighbouring ids that compress well together, and one sort both pairs and counts them. Hot ids are still spread by all columns, and values are still compared exactly.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1182 -> 966 s, shuffle 5.35 -> 3.26 GB, spill 0.00 -> 0.00 GB, read 1.59 -> 1.50 GB, longest task 21 -> 7 s, peak JVM execution memory of a task 671 -> 570 MB; at 6 GB of input CPU 4884 -> 3166 s, shuffle 33.31 -> 19.65 GB, spill 9.00 -> 0.00 GB, read 9.52 -> 8.98 GB, longest task 30 -> 10 s, peak JVM execution memory of a task 973 -> 805 MB; with hot keys, at 1 GB of input CPU 1433 -> 1182 s, shuffle 10.85 -> 3.41 GB, spill 0.00 -> 0.00 GB, read 1.57 -> 1.57 GB, longest task 16 -> 7 s, peak JVM execution memory of a task 671 -> 570 MB.

@@ -103,6 +103,10 @@ class Groups:
         """Partition by ranges of the keys where no group is hot, so that a window and a sort share a shuffle."""
         return rows if self.hot else rows.repartitionByRange(*self.keys)
 
+    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows of the ordinary groups and those of the hot ones, for work that has its own plan for each."""
+        return rows.where(~self._is_hot()), rows.where(self._is_hot())
+
     def _is_hot(self) -> Column:
         return F.xxhash64(*self.keys).isin(list(self.hot))
 
