@@ -13,7 +13,8 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from showbill.distributed.groups import fair_share, top
+from showbill.distributed import measures
+from showbill.distributed.groups import Groups, fair_share, top
 from showbill.distributed.joins import broadcast_if_small, null_safe_join, shuffle_partitions, skew_join
 from showbill.distributed.numbering import number_rows
 from showbill.distributed.ranges import blocks_holding, blocks_up_to, join_within_limit
@@ -29,6 +30,9 @@ _PAIRS_PER_TASK = 1_000_000
 # A venue name's pairs are cut into this many bands for every doubling of their share of the seats.
 _BANDS_PER_DOUBLING = 16
 
+# An offer is a venue with a fee that it can pay. Shuffling offers pays off if each stands for more pairs than this.
+_PAIRS_PER_OFFER = 4
+
 
 @dataclass(frozen=True)
 class Market:
@@ -101,21 +105,26 @@ def feasible_gigs(t: Tables) -> DataFrame:
     A name's pairs are cut into bands of similar share, whose sizes follow from the number of acts at each fee. Every
     band thus knows its first place, and one range shuffle of the pairs serves both numbering and order. Only if a
     band outgrows a task does a distributed sort number all pairs, and each name's first number is subtracted.
-    Either way the pairs are generated twice: to pick the ranges, and to fill them.
+    Either way the pairs are generated twice: to pick the ranges, and to fill them. Where acts share their fees and
+    the bands fit, no pair is shuffled at all: see `_paired_in_lanes`.
     """
     steps = [lambda: Market.of(t), lambda: materialize(t.act.select("actid", "actname", "standardfee"))]
     market, acts = map_together(t.act.sparkSession, lambda step: step(), steps)
     bands = materialize(_bands(market, acts))
-    largest, total = bands.agg(or_zero(F.max("pairs")), or_zero(F.sum("pairs"))).first()
+    largest, total, offers = bands.agg(*map(or_zero, [F.max("pairs"), F.sum("pairs"), F.sum("offers")])).first()
+    bands_fit = largest <= fair_share(acts, total)
+    lanes = max(shuffle_partitions(acts), total // _PAIRS_PER_TASK)
+    if bands_fit and total > _PAIRS_PER_OFFER * offers:
+        return _paired_in_lanes(t.narrow(act=acts), market, _with_lanes(bands, total, lanes), lanes)
 
     pairs = tickets_required(t.narrow(act=acts), market)
     pairs = pairs.select("venueid", "actid", "venuename", "actname", "ticket_required", "capacity")
     order = [-_seat_share(), "actname", "venueid", "actid"]
-    if largest <= fair_share(pairs, total):
+    if bands_fit:
         band = ["venuename", "before"]
-        starts = broadcast_if_small(bands.drop("pairs"))
+        starts = broadcast_if_small(bands.drop("pairs", "offers"))
         banded = null_safe_join(pairs.withColumn("band", _share_band()), starts, ["venuename", "band"]).drop("band")
-        ranged = banded.repartitionByRange(max(shuffle_partitions(pairs), total // _PAIRS_PER_TASK), *band)
+        ranged = banded.repartitionByRange(lanes, *band)
         place = F.col("before") + F.row_number().over(Window.partitionBy(*band).orderBy(*order))
         return ranged.withColumn("place", place).orderBy(*band, "place").drop("capacity", "before")
 
@@ -126,13 +135,48 @@ def feasible_gigs(t: Tables) -> DataFrame:
 
 
 def _bands(market: Market, acts: DataFrame) -> DataFrame:
-    """`(venuename, band, pairs, before)`, where `before` counts the name's pairs in the bands of greater shares."""
+    """`(venuename, band, pairs, offers, before)`. `before` counts the name's pairs in the bands of greater shares."""
     fees = market.affordable(acts.groupBy("standardfee").count())
-    bands = fees.groupBy("venuename", _share_band().alias("band")).agg(F.sum("count").alias("pairs"))
+    bands = fees.groupBy("venuename", _share_band().alias("band")).agg(
+        F.sum("count").alias("pairs"), F.count("*").alias("offers")
+    )
     so_far = F.sum("pairs").over(Window.partitionBy("venuename").orderBy(F.desc("band")))
     return bands.withColumn("before", so_far - F.col("pairs"))
 
 
+def _with_lanes(bands: DataFrame, total: int, lanes: int) -> DataFrame:
+    """Add each band's `start` in the whole report, and its `lane`. Lanes are consecutive and about equally long."""
+    bands = bands.withColumn("report", F.lit(0))
+    ended = Groups.of(bands, "report").running(bands, ["venuename", "before"], end=measures.total("pairs"))
+    start = F.col("end") - F.col("pairs")
+    lane = quotient(start, total // lanes + 1).cast("int")
+    return ended.select("venuename", "band", "before", start.alias("start"), lane.alias("lane"))
+
+
+def _paired_in_lanes(t: Tables, market: Market, bands: DataFrame, lanes: int) -> DataFrame:
+    """`feasible_gigs` with each pair formed in the task that sorts it.
+
+    A venue's offer of a fee holds for all acts with that fee. Offers go to the lanes of their bands, and an act goes
+    once to each lane that offers its fee, however many venues there do. Each lane is the partition of its number, so
+    sorting within the lanes orders the whole report.
+    """
+    offers = tickets_required(t.narrow(act=t.act.dropDuplicates(["standardfee"])), market)
+    offers = offers.withColumns({"share": _seat_share(), "band": _share_band()})
+    offers = offers.select("venueid", "venuename", "standardfee", "ticket_required", "share", "band")
+    offers = materialize(null_safe_join(offers, broadcast_if_small(bands), ["venuename", "band"]).drop("band"))
+    routes = broadcast_if_small(offers.select("standardfee", "lane").distinct())
+    # Acts multiply in this join, so they are first dealt evenly.
+    acts = skew_join(t.act.repartition(lanes, "actid"), routes, "standardfee")
+
+    # A merge join keeps both sides in their lanes.
+    acts, offers = (rows.repartitionById(lanes, "lane") for rows in (acts, offers))
+    pairs = acts.join(offers.hint("merge"), ["standardfee", "lane"])
+    band, order = ["start", "lane"], [F.desc_nulls_first("share"), "actname", "venueid", "actid"]
+    place = F.col("before") + F.row_number().over(Window.partitionBy(*band).orderBy(*order))
+    placed = pairs.withColumn("place", place).sortWithinPartitions(*band, *order)
+    return placed.select("venueid", "actid", "venuename", "actname", "ticket_required", "place")
+
+
 def feasible_act_counts(t: Tables) -> DataFrame:
     """Per venue and genre, the number of feasible acts and their highest fee.
 
